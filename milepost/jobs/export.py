@@ -3,19 +3,18 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from milepost import schemas
 from milepost.functions.text import weather_archive_key
 from milepost.operators.forecasts import (
     ALERTS,
     CURRENT,
+    RECORD_FIELDS,
     latest_per_city_minute,
     route_weather,
     validate_forecast_responses,
 )
 from milepost.operators.incidents import snapshot_csv, valid_snapshots, winning_snapshots
-from milepost.sinks.objects import read_objects, write_objects
+from milepost.sinks.objects import write_objects
 
-_MEMBERS = {CURRENT: schemas.OBSERVATION, ALERTS: schemas.ALERT}
 _JSON_OPTIONS = {"ignoreNullFields": "false", "timeZone": "UTC"}
 
 
@@ -35,16 +34,10 @@ def export_weather_objects(responses: DataFrame, output: str, record_type: str =
     objects = latest_per_city_minute(routed[record_type]).withColumns(
         {
             "path": weather_archive_key("city", F.lit(record_type), "ts"),
-            "content": F.to_json(F.struct(*_MEMBERS[record_type]), _JSON_OPTIONS),
+            "content": F.to_json(F.struct(*RECORD_FIELDS[record_type]), _JSON_OPTIONS),
         }
     )
     if record_type == ALERTS:
         lines = r"array_join(array_sort(collect_list(struct(position, content))).content, '\n') AS content"
         objects = objects.groupBy("path").agg(F.expr(lines))
     return write_objects(objects.select("path", "content"), output)
-
-
-def read_weather_objects(listing: DataFrame, root: str, record_type: str = CURRENT) -> DataFrame:
-    """The records in the listed weather objects, each with its ``object_key``."""
-    lines = read_objects(listing, root).selectExpr("path AS object_key", r"explode(split(content, '\n')) AS line")
-    return lines.select("object_key", F.inline(F.array(F.from_json("line", schemas.ddl(_MEMBERS[record_type])))))

@@ -15,6 +15,7 @@ from milepost.operators.rows import RESPONSE_ORDER, latest_per_key
 CURRENT = "current"
 ALERTS = "alerts"
 RECORD_TYPES = (CURRENT, ALERTS)
+RECORD_FIELDS = {CURRENT: schemas.OBSERVATION, ALERTS: schemas.ALERT}
 
 # Stored field to the member of `currently` that fills it.
 _READINGS = {

@@ -14,6 +14,7 @@ from milepost.session import new_run_folder
 from milepost.sinks.incident_archive import as_plain_csv_values, read_incident_archive
 from milepost.sinks.objects import read_objects
 from milepost.sinks.weather_archive import read_weather_archive
+from milepost.sources.objects import weather_object_records
 from milepost.sources.tables import read_table, read_tables, table_path
 from milepost.sources.transports import RecordedTransport
 from milepost.streaming.polling import poll_incidents_on_schedule, poll_log, poll_weather_on_schedule
@@ -106,4 +107,4 @@ def _weather_job(spark: SparkSession, data_dir: str, record_type: str) -> DataFr
 def _weather_export(spark: SparkSession, data_dir: str, record_type: str) -> DataFrame:
     output = new_run_folder(spark, f"{record_type}-objects")
     listing = export.export_weather_objects(read_table(spark, data_dir, "forecast_responses"), output, record_type)
-    return export.read_weather_objects(listing, output, record_type)
+    return weather_object_records(listing, output, record_type).withColumnRenamed("path", "object_key")

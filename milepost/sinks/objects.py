@@ -8,17 +8,18 @@ import gzip
 import posixpath
 import re
 import uuid
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 
 import pyarrow as pa
 import pyarrow.fs
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import StringType, StructField, StructType
+from pyspark.sql.types import StructType
 
 from milepost.session import checkpoint
 from milepost.sinks import locations
 
 _COMPRESSION_LEVEL = 9
+_GZIP_SIGNATURE = b"\x1f\x8b"
 
 # Names come from the data. Segments that a file system would act on are escaped to keep them under the root.
 _ESCAPED_SEGMENTS = {"": "%", ".": "%2E", "..": "%2E%2E"}
@@ -41,6 +42,27 @@ def write_objects(objects: DataFrame, root: str) -> DataFrame:
     return checkpoint(objects.mapInArrow(put_batches, objects.drop("content").schema))
 
 
+def list_objects(folders: DataFrame, root: str) -> DataFrame:
+    """Add ``path`` and ``modified_at`` for each gzip object directly in a row's ``folder`` under ``root``.
+
+    Tasks do the listing, and the result is spread anew so that a large folder isn't then read by one task.
+    """
+    uri = _store_uri(folders.sparkSession, root)
+
+    def list_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        store = _Store(uri)
+        for batch in batches:
+            for index, folder in enumerate(batch["folder"].to_pylist()):
+                if found := store.list(folder):
+                    rows = batch.take([index] * len(found))
+                    rows = rows.append_column("path", pa.array([f"{folder}/{info.base_name}" for info in found]))
+                    yield rows.append_column("modified_at", pa.array([info.mtime for info in found]))
+
+    schema = StructType([*folders.schema]).add("path", "string").add("modified_at", "timestamp")
+    tasks = folders.sparkSession.sparkContext.defaultParallelism
+    return checkpoint(folders.repartition(tasks, "folder").mapInArrow(list_batches, schema)).repartition(tasks, "path")
+
+
 def read_objects(listing: DataFrame, root: str) -> DataFrame:
     """Add ``content``: the unzipped text of the object at each row's ``path`` under ``root``."""
     uri = _store_uri(listing.sparkSession, root)
@@ -49,10 +71,15 @@ def read_objects(listing: DataFrame, root: str) -> DataFrame:
         store = _Store(uri)
         for batch in batches:
             for part in pa.Table.from_batches([batch]).to_batches(max_chunksize=256):
-                contents = [gzip.decompress(store.get(path)) for path in part["path"].to_pylist()]
+                contents = [_unzip(store.get(path)) for path in part["path"].to_pylist()]
                 yield part.append_column("content", pa.array(contents, pa.string()))
 
-    return listing.mapInArrow(get_batches, StructType([*listing.schema, StructField("content", StringType())]))
+    return listing.mapInArrow(get_batches, StructType([*listing.schema]).add("content", "string"))
+
+
+def _unzip(data: bytes) -> bytes:
+    """Some older uploads carry a gzip name but were never compressed."""
+    return gzip.decompress(data) if data.startswith(_GZIP_SIGNATURE) else data
 
 
 def _store_uri(spark: SparkSession, root: str) -> str:
@@ -82,6 +109,10 @@ class _Store:
         with self._files.open_input_file(self._locate(path)) as file:
             return file.read()
 
+    def list(self, folder: str) -> Sequence[pyarrow.fs.FileInfo]:
+        entries = self._files.get_file_info(pyarrow.fs.FileSelector(self._locate(folder), allow_not_found=True))
+        return [entry for entry in entries if entry.is_file and entry.extension == "gz"]
+
     def _write(self, target: str, data: bytes) -> None:
         with self._files.open_output_stream(target, compression=None) as file:
             file.write(data)

@@ -19,7 +19,7 @@ _RECORDS = {
     ALERTS: {**schemas.ALERT_ARCHIVE, **_ORIGIN, "position": "int"},
 }
 
-GZIP_JSON = FileFormat(
+_GZIP_JSON = FileFormat(
     "json",
     write_options={
         "compression": "gzip",
@@ -30,19 +30,15 @@ GZIP_JSON = FileFormat(
 )
 
 
-def weather_table(
-    spark: SparkSession, root: str, record_type: str, file_format: FileFormat = GZIP_JSON
-) -> PartitionedTable:
+def weather_table(spark: SparkSession, root: str, record_type: str) -> PartitionedTable:
     """The archive of ``current`` or ``alerts`` records under ``root``."""
     path = f"{root}/{record_type}"
-    return PartitionedTable(spark, path, _RECORDS[record_type], by_day("ts"), ("city", "ts"), file_format)
+    return PartitionedTable(spark, path, _RECORDS[record_type], by_day("ts"), ("city", "ts"), _GZIP_JSON)
 
 
-def write_weather_archive(
-    records: DataFrame, root: str, record_type: str, file_format: FileFormat = GZIP_JSON
-) -> None:
+def write_weather_archive(records: DataFrame, root: str, record_type: str) -> None:
     """Store records by city and minute. The latest response wins, and the rest of its day stays."""
-    weather_table(records.sparkSession, root, record_type, file_format).upsert(records, latest_per_city_minute)
+    weather_table(records.sparkSession, root, record_type).upsert(records, latest_per_city_minute)
 
 
 def read_weather_archive(
