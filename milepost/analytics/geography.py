@@ -58,29 +58,28 @@ def knock_on_pairs(history: DataFrame, reach: Reach = KNOCK_ON) -> DataFrame:
     Accidents first find the later *moments* at which anything began in the cells around them, and only then
     meet those incidents. So a crowded cell is split by time, and what began together is never paired.
     """
-    side = 2 * reach.km
-    onsets = with_position(mapped_incidents(history).select("incedent_id", "first_seen", "category", "road", "lon", "lat"))
-    incidents = checkpoint(onsets.withColumns({"cell": cell_of(side), "slot": time_slot("first_seen", reach.seconds)}))
+    side, onset = 2 * reach.km, ("incedent_id", "first_seen", "road", "lon", "lat")
+    placed = with_position(mapped_incidents(history).select(*onset, "category"))
+    incidents = checkpoint(placed.withColumns({"cell": cell_of(side), "slot": time_slot("first_seen", reach.seconds)}))
     accidents = incidents.where("category = 'Accident'").selectExpr(
-        "struct(incedent_id, first_seen, road, lon, lat) AS accident", *AXES, "explode(array(slot, slot + 1)) AS slot"
+        *[f"{name} AS accident_{name}" for name in onset], *AXES, "explode(array(slot, slot + 1)) AS slot"
     )
     moments = incidents.select("cell", "slot", "first_seen").distinct()
-    lag = "unix_micros(first_seen) - unix_micros(accident.first_seen) AS lag"
     return (
         in_cells_within(accidents, reach.km, side)
         .join(moments, ["cell", "slot"])
-        .selectExpr("accident", "cell", "first_seen", lag)
+        .withColumn("lag", F.expr("unix_micros(first_seen) - unix_micros(accident_first_seen)"))
         .where(f"lag BETWEEN 1 AND {reach.micros}")
         .join(incidents, ["cell", "first_seen"])
-        .withColumn("distance_km", haversine_km("accident.lon", "accident.lat", "lon", "lat"))
+        .withColumn("distance_km", haversine_km("accident_lon", "accident_lat", "lon", "lat"))
         .where(f"distance_km <= {reach.km}")
         .selectExpr(
-            "accident.incedent_id AS accident_id",
+            "accident_incedent_id AS accident_id",
             "incedent_id AS secondary_id",
             "distance_km",
             f"int(lag div {MINUTE * MICROS_PER_SECOND}) AS minutes_after",
             "category AS secondary_category",
-            "(road = accident.road) IS TRUE AS same_road",
+            "(road = accident_road) IS TRUE AS same_road",
         )
     )
 

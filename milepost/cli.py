@@ -75,16 +75,33 @@ def query(spark: SparkSession, name: str, data: str, output: str | None = None)
 
 
 @_command
-def poll_incidents(spark: SparkSession, regions: str, url: str, key_variable: str, output: str, once: bool) -> None:
+def poll_incidents(
+    spark: SparkSession,
+    regions: str,
+    url: str,
+    key_variable: str,
+    output: str,
+    once: bool,
+    retry_wait: float = INCIDENTS.retry_wait_seconds,
+) -> None:
     """Poll the incident service every five minutes, with the access key from an environment variable."""
-    boxes, feed = read_parquet(spark, regions, schemas.REGION), replace(INCIDENTS, base_url=url)
+    boxes = read_parquet(spark, regions, schemas.REGION)
+    feed = replace(INCIDENTS, base_url=url, retry_wait_seconds=retry_wait)
     polling.poll_incidents_on_schedule(boxes, _live(key_variable), output, feed, once).awaitTermination()
 
 
 @_command
-def poll_weather(spark: SparkSession, cities: str, url: str, key_variable: str, output: str, once: bool) -> None:
+def poll_weather(
+    spark: SparkSession,
+    cities: str,
+    url: str,
+    key_variable: str,
+    output: str,
+    once: bool,
+    retry_wait: float = WEATHER.retry_wait_seconds,
+) -> None:
     """Poll the weather service every hour for the cities in a JDBC database, catalog table or Parquet path."""
-    feed = replace(WEATHER, base_url=url)
+    feed = replace(WEATHER, base_url=url, retry_wait_seconds=retry_wait)
     polling.poll_weather_on_schedule(spark, cities, _live(key_variable), output, feed, once).awaitTermination()
 
 
@@ -194,6 +211,8 @@ def _add_options(parser: argparse.ArgumentParser, function: Callable[..., None])
         flag = f"--{parameter.name.replace('_', '-')}"
         if parameter.annotation is bool:
             parser.add_argument(flag, action="store_true")
+        elif parameter.annotation is float:
+            parser.add_argument(flag, type=float, default=parameter.default, help="default: %(default)s")
         else:
             parser.add_argument(flag, required=parameter.default is parameter.empty)
 

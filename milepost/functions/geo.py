@@ -3,7 +3,7 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from milepost.functions import ColumnOrName
+from milepost.functions import ColumnOrName, let
 from milepost.functions.json_values import json_number, parse_json_value
 from milepost.functions.text import plain_decimal
 
@@ -71,4 +71,4 @@ def _checked_point(numbers: Column, lon_index: int, lat_index: int) -> Column:
         lon, lat = F.get(pair, lon_index), F.get(pair, lat_index)
         return F.when((F.size(pair) == 2) & on_earth(lon, lat), F.struct(lon.alias("lon"), lat.alias("lat")))
 
-    return F.transform(F.array(numbers), check)[0]
+    return let(numbers, check)

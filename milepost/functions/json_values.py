@@ -7,7 +7,7 @@ the number ``6`` against the text ``"6"``. In a variant an absent key is SQL nul
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from milepost.functions import ColumnOrName
+from milepost.functions import ColumnOrName, let
 
 # 9999-12-31T23:59:59Z, the last second that an object name can spell.
 LAST_EPOCH_SECOND = 253_402_300_799
@@ -26,8 +26,7 @@ def parse_json_value(text: ColumnOrName) -> Column:
     def unseal(pair: Column) -> Column:
         return F.when(F.try_variant_get(pair, "$[1]", "string") == seal, member(pair, "$[0]"))
 
-    # Going through a one-element array lets both lookups share one parse.
-    return F.transform(F.array(sealed), unseal)[0]
+    return let(sealed, unseal)
 
 
 def member(value: ColumnOrName, path: str) -> Column:

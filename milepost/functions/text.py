@@ -7,7 +7,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from milepost.feeds import KEY_PLACEHOLDER
-from milepost.functions import ColumnOrName
+from milepost.functions import ColumnOrName, as_column, let
 from milepost.functions.times import epoch_minute, parse_iso_time
 
 # Names of stored objects: by minute for incidents, and by city, record type and minute for weather.
@@ -36,7 +36,14 @@ def city_slug(name: ColumnOrName) -> Column:
 
 def plain_decimal(number: ColumnOrName) -> Column:
     """The shortest decimal that keeps a double's value, with at least one place and no exponent."""
-    return F.call_function("format_number", number, F.lit(_PLAIN_DECIMAL))
+
+    def without_spare_digit(text: Column) -> Column:
+        # For a few long decimals the JVM writes one digit more than the value needs.
+        places = F.length(F.substring_index(text, ".", -1))
+        shorter = F.printf(F.format_string("%%.%df", places - 1), number)
+        return F.when((places > 12) & (shorter.cast("double") == as_column(number)), shorter).otherwise(text)
+
+    return let(F.call_function("format_number", number, F.lit(_PLAIN_DECIMAL)), without_spare_digit)
 
 
 def incident_archive_key(time: ColumnOrName) -> Column:

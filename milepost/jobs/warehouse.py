@@ -1,6 +1,7 @@
 """Loading uploaded CSV snapshots into the warehouse, and checking the warehouse against them."""
 
 import logging
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -12,7 +13,7 @@ from milepost.operators.csv_files import load_report, loaded_rows, validate_uplo
 from milepost.session import cached, checkpoint
 from milepost.sinks.partitioned import PartitionedTable
 from milepost.sinks.quarantine import quarantine_files
-from milepost.sinks.warehouse import append_file_rows
+from milepost.sinks.warehouse import append_file_rows, unloaded_rows
 from milepost.sources.tables import read_parquet
 
 _log = logging.getLogger(__name__)
@@ -27,11 +28,24 @@ def load_incident_table(
     return load_files(validate_uploads(read_parquet(spark, source, schemas.CSV_FILE)), table, quarantine, location)
 
 
-def load_files(judged: DataFrame, table: str, quarantine: str, location: str | None = None) -> int:
-    """Set the bad files aside, append the good ones that the table lacks, and return the rows loaded."""
+def load_files(
+    judged: DataFrame,
+    table: str,
+    quarantine: str,
+    location: str | None = None,
+    announce: Callable[[int], None] | None = None,
+) -> int:
+    """Set the bad files aside, append the good ones that the table lacks, and return the rows loaded.
+
+    ``announce`` is told that number before the rows are appended.
+    """
     with cached(judged) as files:
         quarantine_files(files, quarantine)
-        count = append_file_rows(loaded_rows(files), table, location)
+        rows = unloaded_rows(loaded_rows(files), table)
+        count = rows.count()
+        if announce is not None:
+            announce(count)
+        append_file_rows(rows, table, location)
     _log.info("%s received %d rows", table, count)
     return count
 

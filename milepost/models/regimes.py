@@ -1,6 +1,12 @@
-"""Typical kinds of driving weather, found by k-means over five standardized readings."""
+"""Typical kinds of driving weather, found by k-means over five standardized readings.
 
-from pyspark.ml.clustering import KMeans, KMeansModel
+The saved model is a Parquet table of one row: each reading's mean and spread, and the centres.
+"""
+
+import json
+from collections.abc import Sequence
+
+from pyspark.ml.clustering import KMeans
 from pyspark.sql import DataFrame
 
 from milepost.analytics.weather import possible
@@ -8,28 +14,49 @@ from milepost.models.features import vector
 
 MEASURES = ("temp", "wind_speed", "visibility", "cloud_cover", "precip_intensity")
 
-_SCALING = ", ".join(f"{name} struct<mean: double, spread: double>" for name in MEASURES)
+_MODEL = "means array<double>, spreads array<double>, centres array<array<double>>"
 
 
 def train_regimes(observations: DataFrame, model_path: str, regimes: int = 6, seed: int = 7) -> None:
-    """Save the scaling and the centres under ``model_path``, which must be new."""
+    """Save the scaling and the centres at ``model_path``, which must be new.
+
+    If there are no more distinct observations than regimes, each is a centre of its own.
+    """
     usable = _usable(observations)
-    moments = "struct(avg({0}) AS mean, if(min({0}) = max({0}), 0D, stddev_pop({0})) AS spread) AS {0}"
-    usable.selectExpr(*map(moments.format, MEASURES)).write.parquet(f"{model_path}/scaling")
-    points = _standardized(usable, model_path).select("features")
-    KMeans(k=regimes, seed=seed, maxIter=50, tol=0.01).fit(points).save(f"{model_path}/centres")
+    means, spreads, variety = usable.selectExpr(
+        _per_measure("coalesce(avg({0}), 0D)"),
+        _per_measure("if(min({0}) < max({0}), stddev_pop({0}), 0D)"),
+        f"approx_count_distinct(xxhash64({', '.join(MEASURES)}))",
+    ).first()
+    scores = _scores(means, spreads)
+    few = usable.selectExpr(*scores).distinct().take(regimes + 1) if variety <= 2 * regimes else None
+    if few is not None and len(few) <= regimes:
+        centres = sorted(map(list, few))
+    else:
+        model = KMeans(k=regimes, seed=seed, maxIter=50, tol=0.01).fit(usable.select(vector(scores).alias("features")))
+        centres = [centre.tolist() for centre in model.clusterCenters()]
+    learned = json.dumps({"means": means, "spreads": spreads, "centres": centres})
+    usable.sparkSession.sql(f"SELECT inline(array(from_json(?, '{_MODEL}')))", [learned]).write.parquet(model_path)
 
 
 def assign_regimes(observations: DataFrame, model_path: str) -> DataFrame:
-    """``city, ts, regime`` for each observation whose five readings are all possible."""
-    points = _standardized(_usable(observations), model_path)
-    return KMeansModel.load(f"{model_path}/centres").transform(points).selectExpr("city", "ts", "prediction AS regime")
+    """``city, ts, regime`` for each observation whose five readings are all possible: its nearest centre."""
+    means, spreads, centres = observations.sparkSession.read.schema(_MODEL).parquet(model_path).first()
+    scores = [f"{score} AS {name}" for name, score in zip(MEASURES, _scores(means, spreads), strict=True)]
+    distances = [
+        " + ".join(f"pow({name} - {value}D, 2)" for name, value in zip(MEASURES, centre, strict=True))
+        for centre in centres
+    ]
+    return (
+        _usable(observations)
+        .selectExpr("city", "ts", *scores)
+        .selectExpr("city", "ts", f"CAST(array({', '.join(distances)}) AS array<double>) AS distances")
+        .selectExpr("city", "ts", "int(array_position(distances, array_min(distances)) - 1) AS regime")
+    )
 
 
 def learn_and_assign_regimes(observations: DataFrame, model_path: str) -> DataFrame:
     """Learn the regimes from ``observations`` and assign each to one."""
-    if _usable(observations).isEmpty():
-        return observations.selectExpr("city", "ts", "0 AS regime").where("false")
     train_regimes(observations, model_path)
     return assign_regimes(observations, model_path)
 
@@ -38,7 +65,11 @@ def _usable(observations: DataFrame) -> DataFrame:
     return observations.select("city", "ts", *[possible(name).alias(name) for name in MEASURES]).dropna(subset=MEASURES)
 
 
-def _standardized(usable: DataFrame, model_path: str) -> DataFrame:
-    scaling = usable.sparkSession.read.schema(_SCALING).parquet(f"{model_path}/scaling").first().asDict()
-    scores = [f"({name} - {mean}D) / {spread}D" if spread else "0" for name, (mean, spread) in scaling.items()]
-    return usable.withColumn("features", vector(scores))
+def _per_measure(template: str) -> str:
+    return f"array({', '.join(map(template.format, MEASURES))})"
+
+
+def _scores(means: Sequence[float], spreads: Sequence[float]) -> list[str]:
+    """The standardized readings. One that never varied is 0."""
+    scaling = zip(MEASURES, means, spreads, strict=True)
+    return [f"({name} - {mean}D) / {spread}D" if spread else "0D" for name, mean, spread in scaling]

@@ -17,7 +17,13 @@ _RECORD = r'(?:[^"\n]++|"[^"]*+")++'
 
 # Fields are read as text and converted afterwards, to tell a bad value from a bad record.
 _FIELDS_AS_TEXT = schemas.ddl(dict.fromkeys([*schemas.INCIDENT, "malformed"], "string"))
-_DIALECT = {"escape": '"', "lineSep": "\n", "mode": "PERMISSIVE", "columnNameOfCorruptRecord": "malformed"}
+_DIALECT = {
+    "escape": '"',
+    "charToEscapeQuoteEscaping": '"',
+    "lineSep": "\n",
+    "mode": "PERMISSIVE",
+    "columnNameOfCorruptRecord": "malformed",
+}
 
 
 def validate_csv_files(files: DataFrame) -> DataFrame:

@@ -37,7 +37,7 @@ _MANIFEST_ENTRY: schemas.Schema = {
 }
 
 # Null is an empty field and empty text is "". Spaces and line breaks within fields are left alone.
-_DIALECT = {"header": True, "encoding": "UTF-8", "escape": '"', "lineSep": "\n"}
+_DIALECT = {"header": True, "encoding": "UTF-8", "escape": '"', "charToEscapeQuoteEscaping": '"', "lineSep": "\n"}
 _GZIP_CSV = FileFormat(
     "csv",
     write_options={

@@ -18,20 +18,25 @@ def observation_table(spark: SparkSession, path: str) -> PartitionedTable:
     return PartitionedTable(spark, path, schemas.WEATHER_ARCHIVE, by_day("ts"), sort_by=("city", "ts"))
 
 
-def append_file_rows(rows: DataFrame, table: str, location: str | None = None) -> int:
-    """Append the rows of the files that the catalog ``table`` lacks, and return how many there were.
+def unloaded_rows(rows: DataFrame, table: str) -> DataFrame:
+    """The rows of uploaded files that the catalog ``table`` lacks, with their ``day``.
 
-    A missing table is created, at ``location`` if one is given. The table is its own record of what was
-    loaded: a file's rows of one day go to a single data file, so they are all there or all absent.
+    The table is its own record of what was loaded: see :func:`append_file_rows`.
     """
     spark = rows.sparkSession
     rows = rows.withColumn("day", utc_day("date"))
-    if spark.catalog.tableExists(table):
-        spark.catalog.refreshTable(table)
-        days = [row.day for row in rows.select("day").distinct().collect()]
-        loaded = spark.table(table).where(F.col("day").isin(days)).select("file_id", "day").distinct()
-        rows = rows.join(loaded, ["file_id", "day"], "left_anti")
-    count = rows.count()
+    if not spark.catalog.tableExists(table):
+        return rows
+    spark.catalog.refreshTable(table)
+    days = [row.day for row in rows.select("day").distinct().collect()]
+    loaded = spark.table(table).where(F.col("day").isin(days)).select("file_id", "day").distinct()
+    return rows.join(loaded, ["file_id", "day"], "left_anti")
+
+
+def append_file_rows(rows: DataFrame, table: str, location: str | None = None) -> None:
+    """Append :func:`unloaded_rows` to the catalog ``table``. A missing table is created, at ``location`` if given.
+
+    A file's rows of one day go to a single data file, so after a stop they are all there or all absent.
+    """
     writer = rows.repartitionByRange("day", "region", "file_id").write
     (writer.option("path", location) if location else writer).saveAsTable(table, "parquet", "append", "day")
-    return count

@@ -1,6 +1,7 @@
 """The archive and warehouse jobs, applied to each batch that lands."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from milepost.feeds import INCIDENTS, WEATHER
@@ -9,7 +10,7 @@ from milepost.jobs.warehouse import load_files
 from milepost.operators.csv_files import validate_csv_files
 from milepost.operators.rows import latest_per_key
 from milepost.session import checkpoint
-from milepost.sinks.partitioned import PartitionedTable, by_day
+from milepost.sinks.partitioned import Layout, PartitionedTable
 from milepost.streaming.runner import start
 
 
@@ -24,21 +25,28 @@ def stream_weather(responses: DataFrame, output: str, drain: bool = False) -> St
 
 
 def load_log(spark: SparkSession, output: str) -> PartitionedTable:
-    """The rows that each finished batch of :func:`stream_warehouse_load` appended."""
+    """The number of rows that each batch of :func:`stream_warehouse_load` loads."""
     schema = {"batch_id": "bigint", "loaded_at": "timestamp", "rows_loaded": "bigint"}
-    return PartitionedTable(spark, f"{output}/loads", schema, by_day("loaded_at"))
+    thousands = Layout("thousand", "batch_id", F.expr("string(batch_id div 1000)"))
+    return PartitionedTable(spark, f"{output}/loads", schema, thousands)
 
 
 def stream_warehouse_load(
     files: DataFrame, table: str, output: str, location: str | None = None, drain: bool = False
 ) -> StreamingQuery:
-    """Append each good CSV file to the catalog ``table`` exactly once. A second upload of a key is a new file."""
+    """Append each good CSV file to the catalog ``table`` exactly once. A second upload of a key is a new file.
+
+    A batch is logged before it is appended, because a repeat of it would find its rows already there.
+    """
 
     def load(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
+
+        def log(count: int) -> None:
+            entry = "SELECT bigint(?) AS batch_id, current_timestamp() AS loaded_at, bigint(?) AS rows_loaded"
+            load_log(spark, output).append_missing(spark.sql(entry, [batch_id, count]), ["batch_id"])
+
         uploads = checkpoint(latest_per_key(batch, ["file_id"], ["uploaded_at"]))
-        count = load_files(validate_csv_files(uploads), table, output, location)
-        entry = "SELECT bigint(:batch) AS batch_id, current_timestamp() AS loaded_at, bigint(:count) AS rows_loaded"
-        load_log(spark, output).append(spark.sql(entry, {"batch": batch_id, "count": count}))
+        load_files(validate_csv_files(uploads), table, output, location, announce=log)
 
     return start(files, load, output, INCIDENTS, drain)
