@@ -5,7 +5,7 @@ from collections.abc import Iterator
 from pathlib import Path
 
 import pytest
-from hypothesis import HealthCheck, settings
+from hypothesis import HealthCheck, Phase, settings
 from pyspark.sql import SparkSession
 
 from milepost.session import build_session
@@ -14,7 +14,12 @@ from tests.support.builders import write_tables
 
 # Each example runs a Spark job over a whole list of values, so a few go a long way.
 settings.register_profile(
-    "spark", max_examples=8, deadline=None, database=None, derandomize=True, suppress_health_check=list(HealthCheck)
+    "spark",
+    max_examples=8,
+    deadline=None,
+    derandomize=True,
+    phases=[Phase.generate],
+    suppress_health_check=list(HealthCheck),
 )
 settings.load_profile("spark")
 

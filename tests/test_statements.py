@@ -15,9 +15,10 @@ STATED = [name for name in statement_names() if name in QUERIES]
 @pytest.mark.parametrize("tables", ["awkward_dir", "sample_dir"])
 def test_query_matches_its_statement(spark, request, tables, name):
     data_dir = request.getfixturevalue(tables)
-    expected = run_statement(name, data_dir)
-    assert expected.num_rows > 0
-    assert differences(QUERIES[name](spark, str(data_dir)).toArrow(), expected) == ""
+    result, expected = QUERIES[name](spark, str(data_dir)), run_statement(name, data_dir)
+    assert differences(result.toArrow(), expected) == ""
+    # Counting prunes every column, which gives Spark quite another plan.
+    assert result.count() == expected.num_rows > 0
 
 
 @pytest.mark.parametrize("name", sorted(QUERIES))
