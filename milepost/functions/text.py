@@ -40,7 +40,7 @@ def plain_decimal(number: ColumnOrName) -> Column:
     def without_spare_digit(text: Column) -> Column:
         # For a few long decimals the JVM writes one digit more than the value needs.
         places = F.length(F.substring_index(text, ".", -1))
-        shorter = F.printf(F.format_string("%%.%df", places - 1), number)
+        shorter = F.printf(F.concat(F.lit("%."), (places - 1).cast("string"), F.lit("f")), number)
         return F.when((places > 12) & (shorter.cast("double") == as_column(number)), shorter).otherwise(text)
 
     return let(F.call_function("format_number", number, F.lit(_PLAIN_DECIMAL)), without_spare_digit)

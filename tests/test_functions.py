@@ -113,7 +113,7 @@ def test_redaction_removes_every_key_and_is_stable(spark):
 def test_plain_decimals_are_the_shortest_that_keep_the_value(spark, numbers):
     numbers = [*numbers, 41.0, 1e-5, 2e-3, 12345678.5, 5e-324, 0.1 + 0.2]
     expected = [np.format_float_positional(number, trim="0") for number in numbers]
-    assert evaluate(spark, "double", numbers, text.plain_decimal("v")) == expected
+    assert evaluate(spark, "double", [*numbers, None], text.plain_decimal("v")) == [*expected, None]
 
 
 @given(st.lists(st.text('ab ,"\r\n\\ñ😀') | st.none(), min_size=20))
