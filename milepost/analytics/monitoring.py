@@ -8,7 +8,7 @@ from milepost.functions.text import redact_keys
 from milepost.functions.times import HOUR, floor_time, time_slot
 from milepost.operators.cities import city_sites
 from milepost.operators.forecasts import validate_forecast_responses
-from milepost.operators.incidents import valid_snapshots, validate_incident_responses, winning_snapshots
+from milepost.operators.incidents import Detail, valid_snapshots, validate_incident_responses, winning_snapshots
 from milepost.operators.requests import region_targets, responses_by_run
 from milepost.operators.responses import accepted, both_feeds, request_failure
 from milepost.operators.rows import RESPONSE_ORDER
@@ -95,7 +95,7 @@ def unserved_runs(
     key, ticks = ["feed", "request_key"], ticks.distinct()
     schedule = ticks.withColumn("turn", F.row_number().over(Window.partitionBy("feed").orderBy("tick_at")))
     judged = {
-        INCIDENTS: validate_incident_responses(incident_responses),
+        INCIDENTS: validate_incident_responses(incident_responses, Detail.OUTLINE),
         WEATHER: validate_forecast_responses(forecast_responses),
     }
     incident_turns, weather_turns = (
@@ -143,7 +143,7 @@ def outages(pieces: DataFrame) -> DataFrame:
 def frozen_runs(incident_responses: DataFrame) -> DataFrame:
     """Runs of a region's snapshots that carry one traffic model id, which means that the feed stood still."""
     model = "traffic_model_id"
-    winners = winning_snapshots(valid_snapshots(incident_responses)).select("region", "minute", model)
+    winners = winning_snapshots(valid_snapshots(incident_responses, Detail.OUTLINE)).select("region", "minute", model)
     return (
         number_runs(winners, ["region"], "minute", lambda before: before(model) == F.col(model), "run")
         .groupBy("region", "run", model)
@@ -154,4 +154,5 @@ def frozen_runs(incident_responses: DataFrame) -> DataFrame:
 
 
 def _judge_both(incident_responses: DataFrame, forecast_responses: DataFrame) -> DataFrame:
-    return both_feeds(validate_incident_responses(incident_responses), validate_forecast_responses(forecast_responses))
+    incidents = validate_incident_responses(incident_responses, Detail.OUTLINE).drop("payload")
+    return both_feeds(incidents, validate_forecast_responses(forecast_responses).drop("payload"))

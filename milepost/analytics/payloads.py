@@ -5,16 +5,19 @@ from pyspark.sql import functions as F
 
 from milepost.functions.codes import decode_category, decode_magnitude
 from milepost.functions.geo import on_earth
-from milepost.functions.json_values import json_integer, json_type
+from milepost.functions.json_values import json_integer, json_type, parse_json_value
 from milepost.functions.text import city_slug
 from milepost.operators.forecasts import forecast_coordinates, validate_forecast_responses
-from milepost.operators.incidents import flatten_clusters, valid_snapshots
-from milepost.operators.responses import accepted, parse_payloads, split_http_errors
+from milepost.operators.incidents import Detail, flatten_clusters, valid_snapshots
+from milepost.operators.responses import accepted, split_http_errors
+from milepost.operators.rows import with_computed_once
 from milepost.session import checkpoint
 
 # A forecast fits a site if both its coordinates differ from the site's by less than this.
 FIT_DEGREES = 0.1
 
+_ANY_OBJECT = "map<string, variant>"
+
 
 def code_audit(incident_responses: DataFrame) -> DataFrame:
     """The raw category (``ic``) and magnitude (``ty``) codes with their labels and how often each occurs."""
@@ -24,7 +27,7 @@ def code_audit(incident_responses: DataFrame) -> DataFrame:
     ]
     label = F.when(F.col("field") == "ic", decode_category("code")).otherwise(decode_magnitude("code"))
     return (
-        flatten_clusters(valid_snapshots(incident_responses))
+        flatten_clusters(valid_snapshots(incident_responses, Detail.OUTLINE))
         .select("response_id", F.inline(F.array(*codes)))
         .groupBy("field", "code")
         .agg(F.expr("count(*) AS children"), F.expr("count(DISTINCT response_id) AS responses"))
@@ -34,20 +37,20 @@ def code_audit(incident_responses: DataFrame) -> DataFrame:
 
 def field_profile(incident_responses: DataFrame, forecast_responses: DataFrame) -> DataFrame:
     """Which keys and JSON types occur in incidents, forecasts and their ``currently``, valid or not."""
-    incident_bodies, forecast_bodies = (
-        parse_payloads(split_http_errors(responses)[0]) for responses in (incident_responses, forecast_responses)
-    )
-    children = "flatten(array_compact(try_variant_get(payload, '$.tm.poi', 'array<struct<cpoi: array<variant>>>').cpoi))"
-    incidents = incident_bodies.selectExpr("'incident' AS scope", f"explode({children}) AS part")
-    forecasts = forecast_bodies.selectExpr(
-        "stack(2, 'forecast', payload, 'currently', try_variant_get(payload, '$.currently')) AS (scope, part)"
+    answered_incidents, _ = split_http_errors(incident_responses)
+    answered_forecasts, _ = split_http_errors(forecast_responses)
+    clusters = parse_json_value("body", "$.tm.poi", f"array<struct<cpoi: array<{_ANY_OBJECT}>>>")["cpoi"]
+    children = F.explode(F.flatten(F.array_compact(clusters)))
+    incidents = answered_incidents.select(F.lit("incident").alias("scope"), children.alias("part"))
+    forecasts = with_computed_once(answered_forecasts, "root", parse_json_value("body", kind=_ANY_OBJECT)).selectExpr(
+        f"stack(2, 'forecast', root, 'currently', try_cast(root['currently'] AS {_ANY_OBJECT})) AS (scope, part)"
     )
     # Each object also lists one entry without a key, which counts the object itself.
-    entries = "array_append(map_entries(try_cast(part AS map<string, variant>)), NULL)"
+    entries = "array_append(map_entries(part), NULL)"
     counts = checkpoint(
         incidents.union(forecasts)
         .selectExpr("scope", f"explode({entries}) AS entry")
-        .groupBy("scope", F.col("entry.key").alias("field"), json_type("entry.value").alias("json_type"))
+        .groupBy("scope", F.col("entry.key").alias("field"), json_type(F.col("entry.value")).alias("json_type"))
         .agg(F.expr("count(*) AS occurrences"))
     )
     objects = counts.where("field IS NULL").selectExpr("scope", "occurrences AS objects")

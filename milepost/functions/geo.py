@@ -1,9 +1,12 @@
 """Points: writing and reading their stored text, and measuring between them."""
 
+import re
+from collections.abc import Sequence
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from milepost.functions import ColumnOrName, let
+from milepost.functions import ColumnOrName, as_column, let
 from milepost.functions.json_values import json_number, parse_json_value
 from milepost.functions.text import plain_decimal
 
@@ -14,6 +17,8 @@ _POINT = '{"type":"Point","coordinates":[%s,%s]}'
 _LEGACY_INCIDENT_POINT = "{'type': 'Point', 'coordinates': [%s, %s]}"
 _LEGACY_WEATHER_POINT = '{"coordinates": [%s, %s], "type": "Point"}'
 
+_PLAIN_NUMBER = r"-?(?:0|[1-9]\d*+)(?:\.\d++)?"
+
 
 def geojson_point(lon: ColumnOrName, lat: ColumnOrName) -> Column:
     """A GeoJSON Point. A missing number is written as null."""
@@ -36,20 +41,22 @@ def weather_point(lat: ColumnOrName, lon: ColumnOrName, legacy: bool = False) ->
 
 
 def point_numbers(location: ColumnOrName) -> Column:
-    """The coordinates of a JSON Point in stored order, unchecked, with null for what isn't a number."""
-    coordinates = F.try_variant_get(parse_json_value(location), "$.coordinates", "array<variant>")
-    return F.transform(coordinates, json_number)
+    """The coordinates of a well-formed Point in stored order, with null for a missing number."""
+    listed = F.substring_index(F.substring_index(location, "[", -1), "]", 1)
+    return F.split(listed, ",").try_cast("array<double>")
 
 
 def read_incident_point(location: ColumnOrName) -> Column:
     """``(lon, lat)`` of an incident location in either quoting, or null unless it is a place on Earth."""
     as_json = F.replace(F.replace(location, F.lit("'"), F.lit('"')), F.lit("None"), F.lit("null"))
-    return _checked_point(point_numbers(as_json), lon_index=0, lat_index=1)
+    numbers = _read_numbers(location, [_POINT, _LEGACY_INCIDENT_POINT], as_json)
+    return _checked_point(numbers, lon_index=0, lat_index=1)
 
 
 def read_weather_point(location: ColumnOrName) -> Column:
     """``(lon, lat)`` of a latitude-first weather location, or null unless it is a place on Earth."""
-    return _checked_point(point_numbers(location), lon_index=1, lat_index=0)
+    numbers = _read_numbers(location, [_LEGACY_WEATHER_POINT, _POINT], as_json=location)
+    return _checked_point(numbers, lon_index=1, lat_index=0)
 
 
 def on_earth(lon: ColumnOrName, lat: ColumnOrName) -> Column:
@@ -66,6 +73,13 @@ def haversine_km(lon: str, lat: str, other_lon: str, other_lat: str) -> Column:
     return F.expr(f"{2 * EARTH_RADIUS_KM}D * asin(sqrt({half_chord_squared}))")
 
 
+def _read_numbers(location: ColumnOrName, spellings: Sequence[str], as_json: ColumnOrName) -> Column:
+    """Nearly every location has one of the known ``spellings``. Only the others go through a JSON parser."""
+    known = "|".join(re.escape(spelling) % (_PLAIN_NUMBER, _PLAIN_NUMBER) for spelling in spellings)
+    parsed = F.transform(parse_json_value(as_json, "$.coordinates", "array<variant>"), json_number)
+    return F.when(as_column(location).rlike(rf"\A(?:{known})\z"), point_numbers(location)).otherwise(parsed)
+
+
 def _checked_point(numbers: Column, lon_index: int, lat_index: int) -> Column:
     def check(pair: Column) -> Column:
         lon, lat = F.get(pair, lon_index), F.get(pair, lat_index)

@@ -1,7 +1,12 @@
-"""Strict reading of JSON through Spark's variant type.
+"""Strict reading of JSON.
 
-The feeds give meaning to things that ``from_json`` blurs: an absent key against one that holds null, and
-the number ``6`` against the text ``"6"``. In a variant an absent key is SQL null and a JSON null is a value.
+The feeds give meaning to things that ordinary column types blur: an absent key against one that holds null,
+and the number ``6`` against the text ``"6"``. Members for which that matters are declared as variants. There an
+absent key is SQL null, a JSON null is a value, and the JSON type is still known when the value is converted.
+
+Spark's parsers stop after the first value and ignore whatever follows it. So a text is *sealed* before it is
+parsed: it becomes the first element of an array whose second holds the text's own hash. Only a text that ends
+with its value leaves the hash in that place.
 """
 
 from pyspark.sql import Column
@@ -12,42 +17,58 @@ from milepost.functions import ColumnOrName, let
 # 9999-12-31T23:59:59Z, the last second that an object name can spell.
 LAST_EPOCH_SECOND = 253_402_300_799
 
+_STANDARD_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+
+# The JSON types by the first letters of Spark's names for them. Every other type is a number.
+_JSON_TYPES = {"STR": "string", "BOO": "boolean", "VOI": "null", "ARR": "array", "OBJ": "object"}
+
 
-def parse_json_value(text: ColumnOrName) -> Column:
-    """``text`` as a variant, or null unless it is exactly one JSON value.
+def parse_json_object(text: ColumnOrName, members: str) -> Column:
+    """``text`` as a struct of the declared ``members``, or null unless it is one JSON object that fits them.
 
-    Spark's parser stops after the first value and ignores what follows. So the text is parsed as the
-    first element of an array whose second is the text's own hash: only a text that ends with its value
-    leaves the hash in that place.
+    Members that aren't declared are skipped without being decoded.
     """
-    seal = F.xxhash64(text).cast("string")
-    sealed = F.try_parse_json(F.concat(F.lit("["), text, F.lit(","), seal, F.lit("]")))
+    seal = F.xxhash64(text)
+    sealed = F.concat(F.lit('{"_pair":['), text, F.lit(',{"_seal":'), seal.cast("string"), F.lit("}]}"))
+    schema = f"_pair array<struct<{members}, _seal: bigint>>, _misfit string"
+    parsed = F.from_json(sealed, schema, {**_STANDARD_JSON, "columnNameOfCorruptRecord": "_misfit"})
+
+    def is_intact(envelope: Column) -> Column:
+        return envelope["_misfit"].isNull() & (F.get(envelope["_pair"], 1)["_seal"] == seal)
+
+    intact = F.get(F.filter(F.array(parsed), is_intact), 0)
+    return intact["_pair"][0]
+
+
+def parse_json_value(text: ColumnOrName, path: str = "$", kind: str = "variant") -> Column:
+    """What lies at ``path`` in ``text``, as the type ``kind``, or null unless the text is exactly one JSON value."""
 
     def unseal(pair: Column) -> Column:
-        return F.when(F.try_variant_get(pair, "$[1]", "string") == seal, member(pair, "$[0]"))
+        return F.when(_has_seal(pair, text), F.try_variant_get(pair, path.replace("$", "$[0]", 1), kind))
 
-    return let(sealed, unseal)
+    return let(_sealed_variant(text), unseal)
 
 
-def member(value: ColumnOrName, path: str) -> Column:
-    """The variant at ``path``, or SQL null if the path leads nowhere."""
-    return F.try_variant_get(value, path, "variant")
+def is_json_value(text: ColumnOrName) -> Column:
+    """Whether ``text`` is exactly one JSON value. The text ``null`` is one, and SQL null isn't."""
+    return _has_seal(_sealed_variant(text), text)
 
 
-def json_number(value: Column) -> Column:
+def json_number(value: ColumnOrName) -> Column:
     """A JSON number as a double. Anything else, numeric text included, is null."""
     return F.to_json(value).try_cast("double")
 
 
 def json_integer(value: Column) -> Column:
-    """A whole JSON number that fits 64 bits (``6.0`` is 6), or null."""
-    return F.when(json_number(value) % 1 == 0, value.try_cast("bigint"))
+    """A whole JSON number that fits 64 bits (``6.0`` and ``6e0`` are 6), or null."""
+    with_exponent = F.when(json_number(value) % 1 == 0, value.try_cast("bigint"))
+    return F.coalesce(F.to_json(value).try_cast("bigint"), with_exponent)
 
 
 def json_epoch(value: Column) -> Column:
     """A whole JSON number of seconds between the epoch and the end of year 9999, or null."""
     seconds = json_integer(value)
-    return F.when(value.try_cast("bigint").between(0, LAST_EPOCH_SECOND), seconds)
+    return F.when(seconds.between(0, LAST_EPOCH_SECOND), seconds)
 
 
 def json_text(value: Column) -> Column:
@@ -55,7 +76,16 @@ def json_text(value: Column) -> Column:
     return F.when(F.schema_of_variant(value) == "STRING", value.try_cast("string"))
 
 
-def json_type(value: ColumnOrName) -> Column:
+def json_type(value: Column) -> Column:
     """The JSON type of a variant: string, number, boolean, null, array or object."""
-    spark_type = F.lower(F.regexp_extract(F.schema_of_variant(value), "^[A-Z]+", 0))
-    return F.regexp_replace(F.regexp_replace(spark_type, "bigint|decimal|double", "number"), "void", "null")
+    names = F.create_map(*[F.lit(text) for entry in _JSON_TYPES.items() for text in entry])
+    named = F.try_element_at(names, F.substring(F.schema_of_variant(value), 1, 3))
+    return F.when(value.isNotNull(), F.coalesce(named, F.lit("number")))
+
+
+def _sealed_variant(text: ColumnOrName) -> Column:
+    return F.try_parse_json(F.concat(F.lit("["), text, F.lit(","), F.xxhash64(text).cast("string"), F.lit("]")))
+
+
+def _has_seal(pair: Column, text: ColumnOrName) -> Column:
+    return F.try_variant_get(pair, "$[1]", "bigint").eqNullSafe(F.xxhash64(text))

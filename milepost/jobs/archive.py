@@ -2,6 +2,7 @@
 
 from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -17,8 +18,9 @@ from milepost.operators.forecasts import (
     validate_forecast_responses,
 )
 from milepost.operators.incidents import incident_snapshots, validate_incident_responses
+from milepost.operators.responses import require_all_accepted
 from milepost.operators.rows import union_all
-from milepost.session import cached, checkpoint
+from milepost.session import cached, checkpoint, meanwhile
 from milepost.sinks.incident_archive import write_incident_archive
 from milepost.sinks.quarantine import quarantine_alerts, quarantine_responses
 from milepost.sinks.weather_archive import weather_table, write_weather_archive
@@ -27,10 +29,15 @@ from milepost.sources.tables import read_parquet
 
 @contextmanager
 def screened(judged: DataFrame, output: str, strict: bool = False) -> Iterator[DataFrame]:
-    """Quarantine the rejected responses under ``output``, and keep all at hand so that bodies are parsed once."""
+    """Keep the judged responses at hand, so that bodies are parsed once, and quarantine the rejected meanwhile.
+
+    With ``strict``, a rejected response fails the run before anything is written under ``output``.
+    """
     with cached(judged.withColumn("body", F.expr("if(verdict = 'ok', NULL, body)"))) as kept:
-        quarantine_responses(kept, output, strict)
-        yield kept
+        if strict:
+            require_all_accepted(kept)
+        with meanwhile(kept.sparkSession, partial(quarantine_responses, kept, output)):
+            yield kept
 
 
 def record_verdicts(judged: DataFrame, output: str, strict: bool = False) -> DataFrame:
@@ -67,11 +74,11 @@ def archive_weather(
 
 def store_weather(judged: DataFrame, output: str, record_types: Sequence[str] = RECORD_TYPES) -> dict[str, DataFrame]:
     """Route judged forecasts to their archives, and return the records that were offered to each."""
-    if ALERTS in record_types:
-        quarantine_alerts(validate_alerts(judged), output)
     routed = route_weather(judged, record_types)
-    for record_type, records in routed.items():
-        write_weather_archive(records, output, record_type)
+    writes = [partial(write_weather_archive, records, output, record_type) for record_type, records in routed.items()]
+    with meanwhile(judged.sparkSession, *writes):
+        if ALERTS in record_types:
+            quarantine_alerts(validate_alerts(judged), output)
     return routed
 
 

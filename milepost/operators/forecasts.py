@@ -7,10 +7,10 @@ from pyspark.sql import functions as F
 
 from milepost import schemas
 from milepost.functions.geo import weather_point
-from milepost.functions.json_values import json_epoch, json_number, member
+from milepost.functions.json_values import json_epoch, json_number, json_text
 from milepost.functions.times import MINUTE, epoch_timestamp, time_slot
-from milepost.operators.responses import accepted, has_members, validate_required
-from milepost.operators.rows import RESPONSE_ORDER, latest_per_key
+from milepost.operators.responses import accepted, has_members, parse_payloads, validate_required
+from milepost.operators.rows import RESPONSE_ORDER, latest_per_key, with_computed_once
 
 CURRENT = "current"
 ALERTS = "alerts"
@@ -37,20 +37,21 @@ _READINGS = {
 _OPTIONAL_READINGS = ("precip_type", "precip_intensity_error")
 
 _REQUIRED_IN_FORECAST = (
-    "$.latitude",
-    "$.longitude",
-    "$.timezone",
-    "$.currently.time",
-    *[f"$.currently.{key}" for field, key in _READINGS.items() if field not in _OPTIONAL_READINGS],
+    "latitude",
+    "longitude",
+    "timezone",
+    "currently.time",
+    *[f"currently.{key}" for field, key in _READINGS.items() if field not in _OPTIONAL_READINGS],
 )
-_REQUIRED_IN_ALERT = ("$.time", "$.expires", "$.title", "$.description", "$.uri")
+_REQUIRED_IN_ALERT = ("time", "expires", "title", "description", "uri")
 
 
 def validate_forecast_responses(responses: DataFrame) -> DataFrame:
     """Judge each response. Its alerts and its Date header never affect the verdict."""
-    observed_at = epoch_timestamp(json_epoch(member("payload", "$.currently.time")))
-    shape = has_members("payload", _REQUIRED_IN_FORECAST)
-    return validate_required(responses, shape, observed_at, untimed="bad_time")
+    currently = f"currently: struct<{_variants('time', *_READINGS.values())}>"
+    parsed = parse_payloads(responses, f"{_variants('latitude', 'longitude', 'timezone', 'alerts')}, {currently}")
+    observed_at = epoch_timestamp(json_epoch(F.col("payload.currently.time")))
+    return validate_required(parsed, has_members("payload", _REQUIRED_IN_FORECAST), observed_at, untimed="bad_time")
 
 
 def project_current_weather(judged: DataFrame, legacy: bool = False) -> DataFrame:
@@ -58,7 +59,7 @@ def project_current_weather(judged: DataFrame, legacy: bool = False) -> DataFram
     lat, lon = forecast_coordinates("payload")
     fields = {
         "ts": F.unix_seconds("data_time"),
-        "timezone": F.try_variant_get("payload", "$.timezone", "string"),
+        "timezone": F.col("payload.timezone").try_cast("string"),
         "location": weather_point(lat, lon, legacy),
         **{field: _reading(field, legacy) for field in _READINGS},
         "lat": lat,
@@ -69,22 +70,23 @@ def project_current_weather(judged: DataFrame, legacy: bool = False) -> DataFram
 
 
 def validate_alerts(judged: DataFrame) -> DataFrame:
-    """One row per alert of an accepted forecast, each judged alone. ``alerts`` may be an array or one value."""
-    sent = member("payload", "$.alerts")
-    listed = F.coalesce(sent.try_cast("array<variant>"), F.when(~F.is_variant_null(sent), F.array(sent)))
+    """One row per alert of an accepted forecast, each judged alone. ``alerts`` may be an array or one value.
+
+    ``sent`` is the alert as it came, and ``alert`` holds its known members.
+    """
+    given = F.col("payload.alerts")
+    listed = F.coalesce(given.try_cast("array<variant>"), F.array(given))
     lat, lon = forecast_coordinates("payload")
     alerts = accepted(judged).select(
         *RESPONSE_ORDER,
         F.col("request_key").alias("city"),
         lat.alias("forecast_lat"),
         lon.alias("forecast_lon"),
-        F.posexplode(F.when(sent.isNotNull(), listed)).alias("position", "alert"),
+        F.posexplode(F.when(given.isNotNull() & ~F.is_variant_null(given), listed)).alias("position", "sent"),
     )
-    timed = alerts.withColumns(
-        {
-            "ts": json_epoch(member("alert", "$.time")),
-            "expires": epoch_timestamp(json_epoch(member("alert", "$.expires"))),
-        }
+    members = F.col("sent").try_cast(f"struct<{_variants(*_REQUIRED_IN_ALERT, 'latitude', 'longitude')}>")
+    timed = with_computed_once(alerts, "alert", members).withColumns(
+        {"ts": json_epoch(F.col("alert.time")), "expires": epoch_timestamp(json_epoch(F.col("alert.expires")))}
     )
     verdict = (
         F.when(~has_members("alert", _REQUIRED_IN_ALERT), "bad_shape")
@@ -94,6 +96,11 @@ def validate_alerts(judged: DataFrame) -> DataFrame:
     return timed.withColumn("verdict", verdict)
 
 
+def alert_report(judged_alerts: DataFrame) -> DataFrame:
+    """Each alert's place in its response, its ``uri`` if that is text, and its verdict."""
+    return judged_alerts.select("response_id", "position", "city", json_text(F.col("alert.uri")).alias("uri"), "verdict")
+
+
 def project_alerts(judged_alerts: DataFrame, legacy: bool = False) -> DataFrame:
     """One record per accepted alert, placed at its own coordinates if it has both, else at the forecast's."""
     lat, lon = forecast_coordinates("alert")
@@ -102,7 +109,7 @@ def project_alerts(judged_alerts: DataFrame, legacy: bool = False) -> DataFrame:
         "lat": F.when(has_own, lat).otherwise(F.col("forecast_lat")),
         "lon": F.when(has_own, lon).otherwise(F.col("forecast_lon")),
     }
-    texts = {key: F.try_variant_get("alert", f"$.{key}", "string") for key in ("title", "description", "uri")}
+    texts = {key: F.col(f"alert.{key}").try_cast("string") for key in ("title", "description", "uri")}
     return (
         accepted(judged_alerts)
         .withColumns({**place, **texts})
@@ -134,12 +141,16 @@ def latest_per_city_minute(records: DataFrame) -> DataFrame:
 
 
 def forecast_coordinates(value: str) -> tuple[Column, Column]:
-    """Latitude and longitude of the forecast or alert in the variant column named ``value``."""
-    return json_number(member(value, "$.latitude")), json_number(member(value, "$.longitude"))
+    """Latitude and longitude of the forecast or alert in the column named ``value``."""
+    return json_number(f"{value}.latitude"), json_number(f"{value}.longitude")
 
 
 def _reading(field: str, legacy: bool) -> Column:
-    kind, path = schemas.OBSERVATION[field], f"$.currently.{_READINGS[field]}"
+    kind, value = schemas.OBSERVATION[field], f"payload.currently.{_READINGS[field]}"
     if legacy and field in _OPTIONAL_READINGS:
         return F.lit(None).cast(kind)
-    return json_number(member("payload", path)) if kind == "double" else F.try_variant_get("payload", path, kind)
+    return json_number(value) if kind == "double" else F.col(value).try_cast(kind)
+
+
+def _variants(*members: str) -> str:
+    return ", ".join(f"{member}: variant" for member in members)

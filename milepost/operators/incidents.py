@@ -5,48 +5,55 @@ children are incidents; an entry without one is a lone incident. A snapshot is w
 the minute of the response's Date header.
 """
 
+from enum import Enum
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from milepost import schemas
 from milepost.functions.codes import decode_category, decode_magnitude
 from milepost.functions.geo import incident_point
-from milepost.functions.json_values import json_integer, json_number, member
+from milepost.functions.json_values import json_integer, json_number
 from milepost.functions.text import csv_record, incident_archive_key
 from milepost.functions.times import MINUTE, floor_time, http_date_minute, parse_http_date
-from milepost.operators.responses import accepted, has_members, validate_required
+from milepost.operators.responses import accepted, has_members, parse_payloads, validate_required
 from milepost.operators.rows import RESPONSE_ORDER, latest_per_key
 
 SNAPSHOT_KEY = ("region", "minute")
 ROW_KEY = ("response_id", "poi_pos", "child_pos")
 ROW_COLUMNS = (*ROW_KEY, "region", *schemas.INCIDENT, "lon", "lat")
 
-# An incident as the feed sends it. Numbers stay variants until their JSON type has been checked.
-_INCIDENT_MEMBERS = """
-    id: string, p: struct<x: variant, y: variant>, ic: variant, ty: variant,
-    d: string, ed: string, c: string, f: string, t: string, l: variant, dl: variant, r: string
-"""
-_REQUIRED_MEMBERS = "id: variant, p: struct<x: variant, y: variant>, ic: variant, ty: variant"
-_MODEL_ID = '$.tm["@id"]'
-
-_CLUSTERS_ARE_COMPLETE = f"""
-    forall(try_variant_get(payload, '$.tm.poi', 'array<struct<cpoi: variant>>'), entry ->
-        entry IS NOT NULL AND (
-            entry.cpoi IS NULL
-            OR forall(try_cast(entry.cpoi AS array<struct<{_REQUIRED_MEMBERS}>>), child ->
-                child.id IS NOT NULL AND child.ic IS NOT NULL AND child.ty IS NOT NULL
-                AND child.p.x IS NOT NULL AND child.p.y IS NOT NULL)))
-"""
-_CHILD_COUNT = """
-    aggregate(try_cast(poi AS array<struct<cpoi: array<variant>>>), 0L,
-              (total, entry) -> total + coalesce(array_size(entry.cpoi), 0))
+# The members of an incident. A variant tells an absent key from null, and a number from numeric text.
+_REQUIRED = "id: variant, ic: variant, ty: variant"
+_POINT = "struct<x: variant, y: variant>"
+_OPTIONAL = "d: string, ed: string, c: string, f: string, t: string, l: variant, dl: variant, r: string"
+
+_CLUSTERS_ARE_COMPLETE = """
+    forall(payload.tm.poi, entry -> entry IS NOT NULL AND (entry.cpoi IS NULL OR forall(entry.cpoi, child ->
+        child.id IS NOT NULL AND child.ic IS NOT NULL AND child.ty IS NOT NULL
+        AND child.p.x IS NOT NULL AND child.p.y IS NOT NULL)))
 """
+_CHILD_COUNT = "aggregate(poi, 0L, (total, entry) -> total + coalesce(array_size(entry.cpoi), 0))"
+
+
+class Detail(Enum):
+    """How much of each ``poi`` entry is decoded. The verdicts are the same for all."""
 
+    OUTLINE = f"cpoi: array<struct<{_REQUIRED}, p: {_POINT}>>"
+    """The required members of the clusters' children: enough to judge and to count them."""
 
-def validate_incident_responses(responses: DataFrame) -> DataFrame:
+    CLUSTERS = f"cpoi: array<struct<{_REQUIRED}, p: {_POINT}, {_OPTIONAL}>>"
+    """Everything that the archive stores."""
+
+    LONE = f"{OUTLINE}, {_REQUIRED}, p: variant, {_OPTIONAL}"
+    """The outline and the entries' own members, of which nothing is required."""
+
+
+def validate_incident_responses(responses: DataFrame, detail: Detail = Detail.CLUSTERS) -> DataFrame:
     """Judge each response. One incomplete child rejects it whole, and so does an unreadable Date header."""
-    shape = has_members("payload", [_MODEL_ID]) & F.expr(_CLUSTERS_ARE_COMPLETE)
-    return validate_required(responses, shape, parse_http_date("http_date"), untimed="bad_date")
+    parsed = parse_payloads(responses, f"tm: struct<`@id`: variant, poi: array<struct<{detail.value}>>>")
+    complete = has_members("payload", ["tm.`@id`"]) & F.expr(_CLUSTERS_ARE_COMPLETE) & ~_has_null_cluster()
+    return validate_required(parsed, complete, parse_http_date("http_date"), untimed="bad_date")
 
 
 def incident_snapshots(judged: DataFrame) -> DataFrame:
@@ -56,14 +63,14 @@ def incident_snapshots(judged: DataFrame) -> DataFrame:
         F.col("request_key").alias("region"),
         floor_time("data_time", MINUTE).alias("minute"),
         http_date_minute("http_date").alias("date"),
-        F.try_variant_get("payload", _MODEL_ID, "string").alias("traffic_model_id"),
-        member("payload", "$.tm.poi").alias("poi"),
+        F.col("payload.tm.`@id`").try_cast("string").alias("traffic_model_id"),
+        "payload.tm.poi",
     )
 
 
-def valid_snapshots(responses: DataFrame) -> DataFrame:
+def valid_snapshots(responses: DataFrame, detail: Detail = Detail.CLUSTERS) -> DataFrame:
     """The snapshots of raw responses, for callers that have no use for the rejected ones."""
-    return incident_snapshots(validate_incident_responses(responses))
+    return incident_snapshots(validate_incident_responses(responses, detail))
 
 
 def winning_snapshots(snapshots: DataFrame) -> DataFrame:
@@ -89,7 +96,7 @@ def flatten_clusters(snapshots: DataFrame, keep_empty: bool = False) -> DataFram
     vanishes.
     """
     explode = F.posexplode_outer if keep_empty else F.posexplode
-    clusters = snapshots.select("*", explode(_clusters()).alias("poi_pos", "children"))
+    clusters = snapshots.select("*", explode("poi.cpoi").alias("poi_pos", "children"))
     return clusters.select("*", explode("children").alias("child_pos", "incident")).drop("poi", "children")
 
 
@@ -104,10 +111,10 @@ def clustered_incidents(snapshots: DataFrame, legacy: bool = False) -> DataFrame
 
 
 def lone_incidents(snapshots: DataFrame) -> DataFrame:
-    """The entries that belong to no cluster. The archive leaves them out, and no key is required of them."""
-    entries = F.col("poi").try_cast(f"array<struct<cpoi: variant, {_INCIDENT_MEMBERS}>>")
-    flat = snapshots.select("*", F.posexplode(entries).alias("poi_pos", "incident")).drop("poi")
-    return project_incidents(flat.where("incident.cpoi IS NULL"))
+    """The entries that belong to no cluster, which the archive leaves out. It needs :attr:`Detail.LONE`."""
+    entries = snapshots.select("*", F.posexplode("poi").alias("poi_pos", "incident")).drop("poi")
+    located = F.col("incident").withField("p", F.col("incident.p").try_cast(_POINT))
+    return project_incidents(entries.where("incident.cpoi IS NULL").withColumn("incident", located))
 
 
 def history_rows(incidents: DataFrame) -> DataFrame:
@@ -131,7 +138,7 @@ def snapshot_csv(snapshots: DataFrame) -> DataFrame:
         return csv_record([fields[name].cast("string") for name in schemas.INCIDENT])
 
     header = ",".join(schemas.INCIDENT) + "\r\n"
-    records = F.transform(F.flatten(F.array_compact(_clusters())), record)
+    records = F.transform(F.flatten(F.array_compact("poi.cpoi")), record)
     return snapshots.withColumn("records", records).select(
         "region",
         incident_archive_key("minute").alias("object_key"),
@@ -140,15 +147,20 @@ def snapshot_csv(snapshots: DataFrame) -> DataFrame:
     )
 
 
-def _clusters() -> Column:
-    """The children of each ``poi`` entry, with null for a lone incident."""
-    return F.col("poi").try_cast(f"array<struct<cpoi: array<struct<{_INCIDENT_MEMBERS}>>>>")["cpoi"]
+def _has_null_cluster() -> Column:
+    """Whether an entry has ``"cpoi": null``, which the declared array can't tell from a lone incident.
+
+    Only a body with a null under some key that ends in ``i``, plain or escaped, is parsed again to find out.
+    """
+    suspect = F.col("body").contains("null") & F.col("body").rlike(r'[i9]"\s*:\s*null')
+    entries = F.from_json("body", "tm struct<poi: array<struct<cpoi: variant>>>")["tm"]["poi"]
+    return suspect & F.exists(entries, lambda entry: F.is_variant_null(entry["cpoi"]))
 
 
 def _incident_fields(incident: Column, legacy: bool) -> dict[str, Column]:
     lon, lat = json_number(incident["p"]["x"]), json_number(incident["p"]["y"])
     return {
-        "incedent_id": incident["id"],
+        "incedent_id": incident["id"].try_cast("string"),
         "location": incident_point(lon, lat, legacy),
         "category": decode_category(json_integer(incident["ic"])),
         "magnitude": decode_magnitude(json_integer(incident["ty"])),

@@ -1,22 +1,17 @@
 """Turning JSON objects with integer keys into JSON lines."""
 
-import json
-
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from milepost.functions.json_values import parse_json_value
+from milepost.functions import let
+from milepost.functions.json_values import is_json_value
 from milepost.operators.rows import with_computed_once
 
 _INTEGER_KEY = r"\A[+-]?\d{1,18}\z"
 
-# A key with a character beyond U+FFFF. Only then can Spark's key order differ from code point order.
-_WIDE_KEY = r'[\x{10000}-\x{10FFFF}](?:[^"\\\x{10000}-\x{10FFFF}]|\\.)*+":'
-
-_MEMBERS_IN_KEY_ORDER = """
-    array_sort(transform(members, (member, place) ->
-        struct(try_cast(member.key AS bigint) AS number, place, member.key AS key, to_json(member.value) AS line)))
-"""
+# The characters that take two UTF-16 units, and the greatest that takes one.
+_WIDE_CHARACTER = r"[\x{10000}-\x{10FFFF}]"
+_LAST_NARROW = "\uffff"
 
 
 def keyed_json_lines(documents: DataFrame, column: str = "payload") -> DataFrame:
@@ -26,7 +21,7 @@ def keyed_json_lines(documents: DataFrame, column: str = "payload") -> DataFrame
     of their keys, so 2 precedes 10, and equal values keep payload order. A document that isn't one JSON
     object (``bad_json``) or has another kind of key (``bad_key``) gets nulls.
     """
-    is_object = F.col(column).rlike(r"\A\s*\{") & parse_json_value(column).isNotNull()
+    is_object = F.col(column).rlike(r"\A\s*\{") & is_json_value(column)
     members = F.when(is_object, F.map_entries(F.from_json(column, "map<string, variant>")))
     verdict = (
         F.when(F.isnull("members"), "bad_json")
@@ -34,7 +29,8 @@ def keyed_json_lines(documents: DataFrame, column: str = "payload") -> DataFrame
         .otherwise("bad_key")
     )
     judged = with_computed_once(documents, "members", members).withColumn("verdict", verdict)
-    ordered = judged.withColumn("members", F.expr(f"if(verdict = 'ok', {_MEMBERS_IN_KEY_ORDER}, NULL)"))
+    in_key_order = F.sort_array(F.transform("members", _numbered_line))
+    ordered = judged.withColumn("members", F.when(F.col("verdict") == "ok", in_key_order))
     written = ordered.withColumns(
         {
             "line_count": F.array_size("members"),
@@ -42,18 +38,25 @@ def keyed_json_lines(documents: DataFrame, column: str = "payload") -> DataFrame
             "json_lines": F.array_join("members.line", "\n"),
         }
     )
-    return _in_code_point_order(written.drop(column, "members"))
+    return written.drop(column, "members")
+
 
+def _numbered_line(member: Column, place: Column) -> Column:
+    key = member["key"]
+    return F.struct(key.try_cast("bigint"), place, key.alias("key"), _sorted_json(member["value"]).alias("line"))
 
-def _in_code_point_order(written: DataFrame) -> DataFrame:
-    """Spark sorts keys by UTF-16 unit. Only the rare texts for which that matters go to Python."""
 
-    @F.udf("string", useArrow=True)
-    def sort_keys(lines: str | None) -> str | None:
-        if lines is None:
-            return None
-        values = map(json.loads, lines.split("\n"))
-        return "\n".join(json.dumps(v, sort_keys=True, ensure_ascii=False, separators=(",", ":")) for v in values)
+def _sorted_json(value: Column) -> Column:
+    """A variant as JSON text whose keys are sorted by code point.
+
+    Spark sorts keys by UTF-16 unit, which puts wide characters too early. A text that has any is sorted again
+    with the greatest narrow character put before each, while that character itself is followed by a ``0``.
+    """
+
+    def in_code_point_order(text: Column) -> Column:
+        marked = F.replace(text, F.lit(_LAST_NARROW), F.lit(f"{_LAST_NARROW}0"))
+        sorted_again = F.to_json(F.parse_json(F.regexp_replace(marked, _WIDE_CHARACTER, f"{_LAST_NARROW}$0")))
+        restored = F.regexp_replace(sorted_again, f"({_LAST_NARROW})0|{_LAST_NARROW}", "$1")
+        return F.when(text.rlike(_WIDE_CHARACTER), restored).otherwise(text)
 
-    lines = F.col("json_lines")
-    return written.withColumn("json_lines", F.coalesce(sort_keys(F.when(lines.rlike(_WIDE_KEY), lines)), lines))
+    return let(F.to_json(value), in_code_point_order)

@@ -3,13 +3,13 @@
 Every step here works row by row, so it needs no shuffle and serves batches and streams alike.
 """
 
-from collections.abc import Sequence
+from collections.abc import Iterable
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from milepost.feeds import INCIDENTS, WEATHER
-from milepost.functions.json_values import parse_json_value
+from milepost.functions.json_values import is_json_value, parse_json_object
 from milepost.operators.rows import with_computed_once
 
 
@@ -37,30 +37,31 @@ def split_http_errors(responses: DataFrame) -> tuple[DataFrame, DataFrame]:
     return responses.where(failure.isNull()), responses.where(failure.isNotNull())
 
 
-def parse_payloads(responses: DataFrame) -> DataFrame:
-    """Add ``payload``: the body as a variant, or null unless it is exactly one JSON value."""
-    return with_computed_once(responses, "payload", parse_json_value("body"))
+def parse_payloads(responses: DataFrame, members: str) -> DataFrame:
+    """Add ``payload``: the declared ``members`` of the body, or null if it doesn't fit them or the attempt failed."""
+    payload = F.when(request_failure().isNull(), parse_json_object("body", members))
+    return with_computed_once(responses, "payload", payload)
 
 
-def has_members(value: str, paths: Sequence[str]) -> Column:
-    """Whether the variant column named ``value`` has all ``paths``. A key that holds null is present."""
-    return F.expr(" AND ".join(f"try_variant_get({value}, '{path}') IS NOT NULL" for path in paths))
+def has_members(value: str, paths: Iterable[str]) -> Column:
+    """Whether the struct column named ``value`` has a variant at all ``paths``. A key that holds null is present."""
+    return F.expr(" AND ".join(f"{value}.{path} IS NOT NULL" for path in paths))
 
 
-def validate_required(responses: DataFrame, shape: Column, data_time: Column, untimed: str) -> DataFrame:
-    """Add ``payload``, ``data_time`` and ``verdict``, which is ``ok`` or the first check that fails.
+def validate_required(parsed: DataFrame, complete: Column, data_time: Column, untimed: str) -> DataFrame:
+    """Add ``data_time`` and ``verdict``, which is ``ok`` or the first check that fails.
 
-    ``shape`` says whether ``payload`` has everything that the feed requires. ``data_time`` is the instant
+    ``complete`` says whether ``payload`` has everything that the feed requires. ``data_time`` is the instant
     that the response speaks of; where it is null the verdict is ``untimed``.
     """
+    misfit = F.when(is_json_value("body"), "bad_shape").otherwise("bad_json")
     content = (
-        F.when(F.isnull("payload"), "bad_json")
-        .when(~shape.eqNullSafe(True), "bad_shape")
+        F.when(F.isnull("payload"), misfit)
+        .when(~complete.eqNullSafe(True), "bad_shape")
         .when(F.isnull("data_time"), untimed)
         .otherwise("ok")
     )
-    timed = parse_payloads(responses).withColumn("data_time", data_time)
-    return timed.withColumn("verdict", F.coalesce(request_failure(), content))
+    return parsed.withColumn("data_time", data_time).withColumn("verdict", F.coalesce(request_failure(), content))
 
 
 def accepted(judged: DataFrame) -> DataFrame:

@@ -5,10 +5,10 @@ from dataclasses import replace
 from pyspark.sql import DataFrame, SparkSession
 
 from milepost.feeds import INCIDENTS, WEATHER
-from milepost.functions.json_values import json_text, member
 from milepost.jobs.archive import record_verdicts
 from milepost.operators import forecasts, incidents, json_lines
 from milepost.operators.cities import catalog_cities
+from milepost.operators.incidents import Detail
 from milepost.operators.requests import fan_out_cities, fan_out_regions
 from milepost.session import new_run_folder
 from milepost.sources.cities import read_cities
@@ -60,7 +60,7 @@ def forecast_fetch(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def incident_response_verdicts(spark: SparkSession, data_dir: str, strict: bool = False) -> DataFrame:
     """Each incident response's verdict. Rejected ones are quarantined, or fail the run if ``strict``."""
-    judged = incidents.validate_incident_responses(read_table(spark, data_dir, "incident_responses"))
+    judged = incidents.validate_incident_responses(read_table(spark, data_dir, "incident_responses"), Detail.OUTLINE)
     return record_verdicts(judged, new_run_folder(spark, "incident-verdicts"), strict)
 
 
@@ -73,8 +73,7 @@ def forecast_response_verdicts(spark: SparkSession, data_dir: str, strict: bool
 def alert_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each alert of an accepted forecast with its own verdict."""
     judged = forecasts.validate_forecast_responses(read_table(spark, data_dir, "forecast_responses"))
-    uri = json_text(member("alert", "$.uri")).alias("uri")
-    return forecasts.validate_alerts(judged).select("response_id", "position", "city", uri, "verdict")
+    return forecasts.alert_report(forecasts.validate_alerts(judged))
 
 
 def incident_rows(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -84,14 +83,14 @@ def incident_rows(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def incident_snapshot_manifest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every snapshot, empty ones too, with its object name and the response that wins it."""
-    return incidents.snapshot_manifest(_snapshots(spark, data_dir)).select(
+    return incidents.snapshot_manifest(_snapshots(spark, data_dir, Detail.OUTLINE)).select(
         "region", "date", "object_key", "response_id", "traffic_model_id", "n_rows", "replaced"
     )
 
 
 def unclustered_incidents(spark: SparkSession, data_dir: str) -> DataFrame:
     """The lone incidents of the winning responses, which the archive leaves out."""
-    return incidents.lone_incidents(incidents.winning_snapshots(_snapshots(spark, data_dir))).select(
+    return incidents.lone_incidents(incidents.winning_snapshots(_snapshots(spark, data_dir, Detail.LONE))).select(
         "region", "date", "poi_pos", "incedent_id", "lon", "lat", "category", "magnitude", "delay", "road"
     )
 
@@ -101,5 +100,5 @@ def keyed_json_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     return json_lines.keyed_json_lines(read_table(spark, data_dir, "location_documents"))
 
 
-def _snapshots(spark: SparkSession, data_dir: str) -> DataFrame:
-    return incidents.valid_snapshots(read_table(spark, data_dir, "incident_responses"))
+def _snapshots(spark: SparkSession, data_dir: str, detail: Detail = Detail.CLUSTERS) -> DataFrame:
+    return incidents.valid_snapshots(read_table(spark, data_dir, "incident_responses"), detail)

@@ -1,19 +1,31 @@
-"""The Spark session, its shared working folder, and the two ways in which jobs reuse a result."""
+"""The Spark session, its shared working folder, and how jobs reuse results and overlap their writes."""
 
 import tempfile
 import uuid
-from collections.abc import Iterator, Mapping
+from collections.abc import Callable, Iterator, Mapping
+from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 
+from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
+_DEFAULT_SETTINGS = {
+    "spark.sql.session.timeZone": "UTC",
+    "spark.ui.enabled": "false",
+    # A stream checkpoints in every batch, so Spark should let go of the checkpoints that it no longer uses.
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    # Every batch repeats the plans of the one before, and they have more classes than Spark keeps by default.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    # Recording the Python line behind each column costs several calls to the JVM.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+}
+
 
 def build_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
     """Start a session. Any other session works too: no job depends on its time zone or ANSI mode."""
-    defaults = {"spark.sql.session.timeZone": "UTC", "spark.ui.enabled": "false"}
-    builder = SparkSession.builder.appName("milepost").config(map={**defaults, **(settings or {})})
+    builder = SparkSession.builder.appName("milepost").config(map={**_DEFAULT_SETTINGS, **(settings or {})})
     return (builder.master(master) if master else builder).getOrCreate()
 
 
@@ -48,9 +60,23 @@ def checkpoint(rows: DataFrame) -> DataFrame:
 
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
-    """Keep ``rows`` while a job writes several outputs from them. Lost blocks are recomputed."""
+    """Compute ``rows`` now and keep them while a job writes several outputs. Lost blocks are recomputed."""
     rows.persist()
     try:
+        rows.count()
         yield rows
     finally:
         rows.unpersist()
+
+
+@contextmanager
+def meanwhile(spark: SparkSession, *steps: Callable[[], object]) -> Iterator[None]:
+    """Run ``steps`` beside the block and wait for them at its end, where a step's failure is raised.
+
+    A small write, such as a quarantine's, would otherwise leave the cluster idle until it is done.
+    """
+    with ThreadPoolExecutor() as pool:
+        running = [pool.submit(inheritable_thread_target(spark)(step)) for step in steps]
+        yield
+        for step in running:
+            step.result()

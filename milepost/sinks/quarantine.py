@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from milepost import schemas
-from milepost.operators.responses import rejected, require_all_accepted
+from milepost.operators.responses import rejected
 from milepost.sinks.partitioned import PartitionedTable, by_day
 
 _REJECTED_ALERT: schemas.Schema = {
@@ -34,18 +34,15 @@ def file_quarantine(spark: SparkSession, root: str) -> PartitionedTable:
     return PartitionedTable(spark, f"{root}/quarantine/files", schema, by_day("uploaded_at"))
 
 
-def quarantine_responses(judged: DataFrame, root: str, strict: bool = False) -> None:
-    """Set the rejected responses aside. With ``strict``, fail the run if there is any and write nothing."""
-    if strict:
-        require_all_accepted(judged)
-        return
+def quarantine_responses(judged: DataFrame, root: str) -> None:
+    """Set the rejected responses aside."""
     keys = ["request_key", "fetched_at", "response_id"]
     response_quarantine(judged.sparkSession, root).append_missing(rejected(judged).drop("payload"), keys)
 
 
 def quarantine_alerts(judged_alerts: DataFrame, root: str) -> None:
     """Set the malformed alerts aside."""
-    alerts = rejected(judged_alerts).withColumn("alert", F.to_json("alert"))
+    alerts = rejected(judged_alerts).withColumn("alert", F.to_json("sent")).drop("sent")
     alert_quarantine(alerts.sparkSession, root).append_missing(alerts, ["fetched_at", "response_id", "position"])
 
 

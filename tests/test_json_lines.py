@@ -15,6 +15,7 @@ ODD_PAYLOADS = [
     '{"10": {"z": 1, "a": [2, {"y": null, "B": "x\\ny"}]}, "2": null, "-3": "text"}',
     '{"7": 1, "007": 2, "+7": 3, "6": 4.50, "999999999999999999": 12345678901234567890}',
     '{"0": {"😀": 1, "～": {"\\ud83d\\ude00a\\"": 1, "\\uff5e": 2}}, "1": "\u2028"}',
+    '{"0": {"😀": "\uffff0", "\uffff": "😀0", "\uffff😀": 3, "\uffff\uffff": 4, "\uffff0": 5, "😀0": 6}}',
     " \n{} ",
     '{"1000000000000000000": 1}',
     '{"1\\n": 1}',

@@ -34,7 +34,7 @@ def test_no_report_crosses_or_broadcasts_tables(plan, name):
 @pytest.mark.parametrize("name", ["incident_rows", "alert_verdicts", "incident_snapshot_manifest", "unclustered_incidents"])
 def test_a_body_is_parsed_once_and_in_the_jvm(plan, name):
     text = plan(name)
-    assert text.count("parseJson") == 1 and not re.search("Python|InArrow", text)
+    assert text.count("from_json(StructField(_pair") == 1 and not re.search("Python|InArrow", text)
 
 
 @pytest.mark.parametrize("name", ["unclustered_incidents", "worst_roads_daily", "weather_hourly_grid"])

@@ -30,7 +30,8 @@ def assert_verdicts(spark, validate, cases):
     assert rows(validate(attempts), "response_id", "verdict") == [(i, case[0]) for i, case in enumerate(cases)]
 
 
-def test_incident_verdicts(spark):
+@pytest.mark.parametrize("detail", incidents.Detail)
+def test_incident_verdicts(spark, detail):
     good = incident_body(incident())
     lacking = [incident(**{key: ABSENT}) for key in ("id", "ic", "ty", "p")] + [incident(p={"x": 1}), incident(p=None)]
     misshapen = [
@@ -38,6 +39,9 @@ def test_incident_verdicts(spark):
         [good],
         {"TM": good["tm"]},
         {"tm": {"poi": []}},
+        {"tm": ""},
+        '{"tm": {"@id": "m", "poi": [{}, {"cpo\\u0069"\n: null}]}}',
+        *[{"tm": {"@id": "m", "poi": [{"cpoi": cpoi}, {}]}} for cpoi in ("", 0, False, [[]])],
         *[{"tm": {"@id": "m", "poi": poi}} for poi in (None, {}, [None], [1], [{"cpoi": None}], [{"cpoi": {}}])],
         *[incident_body(incident(), child) for child in [*lacking, None, "x"]],
     ]
@@ -46,15 +50,17 @@ def test_incident_verdicts(spark):
         ("ok", incident_body(model=None), {}),
         ("ok", incident_body(incident(None, ic=None, ty="3", p={"x": None, "y": None})), {}),
         ("ok", {"tm": {"@id": "m", "poi": [{}, {"cpoi": []}]}}, {}),
+        ("ok", {"tm": {"@id": "m", "poi": [{"p": 1, "id": [], "l": {}, "taxi": None}]}, "cpoi": None}, {}),
         ("http_error", None, {"status": 403, "error": "refused"}),
         ("transport_error", good, {"status": None}),
         ("transport_error", good, {"error": ""}),
         ("bad_json", None, {}),
-        ("bad_json", json.dumps(good) + "}x", {"http_date": None}),
+        *[("bad_json", json.dumps(good) + rest, {"http_date": None}) for rest in ("}x", ",{}", "]}", ',"x":1', "],[{}")],
+        *[("bad_json", text, {}) for text in ("", str(good), '{"tm": 1, "x": NaN}', '{"tm": [1, 2}', '{"x": "\\q"}')],
         *[("bad_shape", body, {"http_date": None}) for body in misshapen],
         ("bad_date", good, {"http_date": "soon"}),
     ]
-    assert_verdicts(spark, incidents.validate_incident_responses, cases)
+    assert_verdicts(spark, lambda attempts: incidents.validate_incident_responses(attempts, detail), cases)
 
 
 def test_forecast_verdicts(spark):
@@ -98,7 +104,8 @@ def test_a_snapshot_is_flattened_in_payload_order(spark):
         {"cpoi": []},
         {"cpoi": [incident(ic=None, ty=0, dl=0)]},
     ]
-    snapshots = incidents.valid_snapshots(responses(spark, response(1, {"tm": {"@id": "m1", "poi": entries}}, at(7, 42))))
+    landed = responses(spark, response(1, {"tm": {"@id": "m1", "poi": entries}}, at(7, 42)))
+    snapshots = incidents.valid_snapshots(landed)
     flat = incidents.clustered_incidents(snapshots)
     assert rows(flat, "poi_pos", "child_pos", "incedent_id", "category", "magnitude", "length", "delay") == [
         (0, 0, "a", "Jam", "Major", 1200, 340),
@@ -110,7 +117,8 @@ def test_a_snapshot_is_flattened_in_payload_order(spark):
     assert rows(flat.where("delay = 340"), *schemas.INCIDENT) == [start + rest]
     legacy = incidents.clustered_incidents(snapshots, legacy=True)
     assert set(rows(legacy, "location")) == {("{'type': 'Point', 'coordinates': [-74.25, 40.5]}",)}
-    assert rows(incidents.lone_incidents(snapshots), "poi_pos", "incedent_id", "lon", "category", "magnitude") == [
+    lone = incidents.lone_incidents(incidents.valid_snapshots(landed, incidents.Detail.LONE))
+    assert rows(lone, "poi_pos", "incedent_id", "lon", "category", "magnitude") == [
         (1, "lone", None, "Accident", "Invalid Magnitude")
     ]
 
