@@ -13,6 +13,7 @@ from milepost.analytics.weather import (
 )
 from milepost.functions.times import DAY, HOUR, MICROS_PER_SECOND, time_slot
 from milepost.operators.temporal import BEGINNING_OF_TIME, as_of_join, cover_intervals
+from milepost.session import checkpoint
 
 # Kinds of driving weather. The first that applies counts, and an hour that none fits is fair.
 WEATHER_KINDS = {
@@ -35,7 +36,7 @@ def weather_kind() -> Column:
 
 def onset_weather(history: DataFrame, cities: DataFrame, observations: DataFrame) -> DataFrame:
     """Each incident with the weather last observed in its nearest city in the two hours before it began."""
-    incidents = incidents_by_city(history, cities, "first_seen", "category").drop("distance_km")
+    incidents = checkpoint(incidents_by_city(history, cities, "first_seen", "category").drop("distance_km"))
     readings = observations.selectExpr(
         "city", "ts AS weather_ts", "summary", "temp", "wind_speed", "visibility", "precip_type", "precip_intensity"
     )

@@ -12,7 +12,7 @@ from milepost.feeds import INCIDENTS
 from milepost.functions import ColumnOrName
 from milepost.functions.codes import severity
 from milepost.functions.geo import read_incident_point
-from milepost.functions.times import MICROS_PER_SECOND, MINUTE, parse_zoned_time
+from milepost.functions.times import MICROS_PER_SECOND, MINUTE, parse_zoned_time, time_slot
 from milepost.operators.incidents import flatten_clusters, project_incidents, winning_snapshots
 from milepost.operators.rows import with_computed_once
 from milepost.operators.sequences import number_runs
@@ -83,8 +83,9 @@ def mapped_incidents(history: DataFrame) -> DataFrame:
 
 def lifetimes(history: DataFrame) -> DataFrame:
     """One row per incident: where and how it began, how long it lasted and its worst delay."""
-    counts = F.expr("count(DISTINCT date) AS sightings"), F.expr("count(DISTINCT region) AS regions")
-    return with_point(incident_summaries(history, *counts))
+    summaries = with_point(incident_summaries(history))
+    leading = ("incedent_id", "first_seen", "last_seen", "minutes", "sightings", "regions")
+    return summaries.join(_sighting_counts(history), "incedent_id").select(*leading, *summaries.drop(*leading).columns)
 
 
 def episodes(history: DataFrame) -> DataFrame:
@@ -218,3 +219,21 @@ def snapshot_changes(snapshots: DataFrame) -> DataFrame:
             *[f"old.{name} AS old_{name}" for name in values],
         )
     )
+
+
+def _sighting_counts(history: DataFrame) -> DataFrame:
+    """Each incident's number of distinct dates and of distinct regions.
+
+    Counting distinct dates the usual way would shuffle nearly every row. Here a date sets one bit in a word
+    that covers 64 minutes, and dates that lie differently within their minute go to different words.
+    """
+    offset = F.pmod(F.unix_micros("date"), _MICROS_PER_MINUTE).alias("offset")
+    words = (
+        identified(history)
+        .withColumn("minute", time_slot("date", MINUTE))
+        .groupBy("incedent_id", F.expr("minute >> 6 AS word"), offset)
+        .agg(F.expr("bit_or(shiftleft(1L, int(minute & 63))) AS bits"))
+    )
+    sightings = words.groupBy("incedent_id").agg(F.expr("sum(bit_count(bits)) AS sightings"))
+    regions = identified(history).groupBy("incedent_id").agg(F.expr("count(DISTINCT region) AS regions"))
+    return sightings.join(regions, "incedent_id")

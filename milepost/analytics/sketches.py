@@ -9,8 +9,8 @@ from milepost.functions.times import utc_day
 # 2^14 registers: at most 16 kB per summary, and a standard error of 0.8%.
 _HLL_BITS = 14
 
-# A quantile's rank is off by at most one part in this many.
-_QUANTILE_ACCURACY = 2000
+# A KLL summary of this size keeps about 12,000 values, and its ranks are off by less than 0.1%.
+_KLL_SIZE = 4096
 
 # A road's count is off by at most about 3.5 parts in this many of all rows.
 _ROADS_TRACKED = 10_000
@@ -39,11 +39,12 @@ def estimate_distinct_ids(summaries: DataFrame) -> DataFrame:
 
 
 def delay_quantiles(history: DataFrame) -> DataFrame:
-    """The median and tail of reported delay per day and category."""
+    """The median and tail of reported delay per day and category. Each is a delay that was really reported."""
     return (
         history.where("delay IS NOT NULL")
         .groupBy(utc_day("date").alias("day"), "category")
-        .agg(F.expr("count(*) AS n"), F.percentile_approx("delay", [0.5, 0.9, 0.99], _QUANTILE_ACCURACY).alias("q"))
+        .agg(F.expr("count(*) AS n"), F.kll_sketch_agg_bigint("delay", _KLL_SIZE).alias("delays"))
+        .withColumn("q", F.kll_sketch_get_quantile_bigint("delays", F.lit([0.5, 0.9, 0.99])))
         .selectExpr("day", "category", "n", "q[0] AS p50", "q[1] AS p90", "q[2] AS p99")
     )
 

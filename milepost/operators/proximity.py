@@ -24,8 +24,12 @@ from milepost.operators.spatial import AXES, cell_of, in_cells_within
 from milepost.session import checkpoint
 
 # A chain with more events than this is searched by the whole cluster, not within one task.
-EVENTS_PER_TASK = 100_000
+EVENTS_PER_TASK = 250_000
 _COMPARISONS_AT_A_TIME = 1_000_000
+_UNREACHED = -1
+
+# Linked events lie at most one unit apart on a task's line. The rest allows for rounding.
+_LINE_REACH = 1.001
 
 
 @dataclass(frozen=True)
@@ -67,15 +71,17 @@ def hops_from_roots(events: DataFrame, reach: Reach, events_per_task: int = EVEN
     Beside ``chain`` the events have ``root``, the id of one event in it, and ``chain_events``, its size.
     """
 
-    def search(chain: pa.Table) -> pa.Table:
-        return _search_in_task(chain.sort_by("t"), reach)
+    def search(chains: pa.Table) -> pa.Table:
+        return _search_in_task(chains, reach)
 
     events = events.selectExpr("chain", "event", "event = root AS is_root", *AXES, "t", "chain_events")
-    plain = events.where("chain_events <= 2").selectExpr("event", "if(is_root, 0, 1) AS hops")
-    small = events.where(f"chain_events BETWEEN 3 AND {events_per_task}")
-    large = events.where(f"chain_events > greatest(2, {events_per_task})")
-    parts = [plain, small.groupBy("chain").applyInArrow(search, "event string, hops int")]
-    return union_all(parts if large.isEmpty() else [*parts, _search_on_cluster(large, reach)])
+    fits = F.col("chain_events") <= events_per_task
+    in_small, in_large = events.agg(F.count_if(fits), F.count_if(~fits)).first()
+    # Most chains are tiny, so they are dealt into lots that are each about as much as a task can take.
+    lots = in_small // events_per_task + events.sparkSession.sparkContext.defaultParallelism
+    lot = F.pmod(F.xxhash64("chain"), lots)
+    small = events.where(fits).withColumn("lot", lot).groupBy("lot").applyInArrow(search, "event string, hops int")
+    return small.unionByName(_search_on_cluster(events.where(~fits), reach)) if in_large else small
 
 
 def _with_cliques(events: DataFrame, keys: Sequence[str], reach: Reach) -> DataFrame:
@@ -122,21 +128,44 @@ def _search_on_cluster(events: DataFrame, reach: Reach) -> DataFrame:
     return union_all(found)
 
 
-def _search_in_task(chain: pa.Table, reach: Reach) -> pa.Table:
-    """Breadth-first search over one chain, whose events are in time order."""
-    x, y, z, t = (chain[name].to_numpy() for name in (*AXES, "t"))
-    limit, window = reach.chord_km**2, reach.micros
-    hops = np.where(chain["is_root"].to_numpy(), 0, -1).astype(np.int32)
-    frontier, level = np.flatnonzero(hops == 0), 0
+def _search_in_task(chains: pa.Table, reach: Reach) -> pa.Table:
+    """Breadth-first search over many chains at once. An event is only compared with those near it on a line."""
+    events = _lined_up(chains, reach)
+    x, y, z, t, line = (events[name].to_numpy() for name in (*AXES, "t", "line"))
+    hops = np.where(events["is_root"].to_numpy(), 0, _UNREACHED).astype(np.int32)
+    frontier = np.flatnonzero(hops == 0)
     while frontier.size:
-        level += 1
-        low, high = np.searchsorted(t, [t[frontier[0]] - window, t[frontier[-1]] + window + 1])
-        candidates = waiting = low + np.flatnonzero(hops[low:high] < 0)
+        next_hop = hops[frontier[0]] + 1
+        low, high = np.searchsorted(line, [line[frontier[0]] - _LINE_REACH, line[frontier[-1]] + _LINE_REACH])
+        candidates = waiting = low + np.flatnonzero(hops[low:high] == _UNREACHED)
         while frontier.size and waiting.size:
-            some, frontier = np.split(frontier, [max(1, _COMPARISONS_AT_A_TIME // waiting.size)])
-            dx, dy, dz, dt = (values[waiting, None] - values[some] for values in (x, y, z, t))
-            linked = ((dx * dx + dy * dy + dz * dz <= limit) & (np.abs(dt) <= window)).any(axis=1)
-            hops[waiting[linked]] = level
-            waiting = waiting[~linked]
-        frontier = candidates[hops[candidates] == level]
-    return pa.table({"event": chain["event"], "hops": hops})
+            a, b, frontier = _next_comparisons(line, frontier, waiting)
+            near = (x[a] - x[b]) ** 2 + (y[a] - y[b]) ** 2 + (z[a] - z[b]) ** 2 <= reach.chord_km**2
+            hops[b[near & (np.abs(t[a] - t[b]) <= reach.micros)]] = next_hop
+            waiting = waiting[hops[waiting] == _UNREACHED]
+        frontier = candidates[hops[candidates] == next_hop]
+    return pa.table({"event": events["event"], "hops": hops})
+
+
+def _lined_up(chains: pa.Table, reach: Reach) -> pa.Table:
+    """The events in order of ``line``, on which the chains lie end to end, each along its longest dimension."""
+    events = chains.sort_by("chain")
+    chain = events["chain"].combine_chunks().dictionary_encode().indices.to_numpy()
+    firsts = np.flatnonzero(np.diff(chain, prepend=-1))
+    units = {**dict.fromkeys(AXES, reach.chord_km), "t": reach.micros}
+    places = np.column_stack([events[name].to_numpy() / unit for name, unit in units.items()])
+    places -= np.minimum.reduceat(places, firsts)[chain]
+    extents = np.maximum.reduceat(places, firsts)
+    lengths = extents.max(axis=1) + 2 * _LINE_REACH
+    line = (np.cumsum(lengths) - lengths)[chain] + places[np.arange(len(chain)), extents.argmax(axis=1)[chain]]
+    return events.append_column("line", pa.array(line)).sort_by("line")
+
+
+def _next_comparisons(line: np.ndarray, frontier: np.ndarray, waiting: np.ndarray) -> tuple[np.ndarray, ...]:
+    """A bounded portion of frontier events, the waiting events to compare each with, and the frontier's rest."""
+    first, stop = np.searchsorted(line[waiting], [line[frontier] - _LINE_REACH, line[frontier] + _LINE_REACH])
+    ends = np.cumsum(stop - first)
+    taken = max(1, np.searchsorted(ends, _COMPARISONS_AT_A_TIME))
+    owner = np.repeat(np.arange(taken), (stop - first)[:taken])
+    partner = stop[owner] - ends[owner] + np.arange(len(owner))
+    return frontier[owner], waiting[partner], frontier[taken:]

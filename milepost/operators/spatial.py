@@ -100,8 +100,11 @@ def _cells_over(rows: DataFrame, count: int) -> DataFrame:
 
 
 def _closest(points: DataFrame, candidates: DataFrame, columns: list[str], reach_km: float) -> DataFrame:
+    """Straight lines are cheap to measure and never longer than the way along the surface, so they sift first."""
+    straight_squared = " + ".join(f"({axis} - site.{axis}) * ({axis} - site.{axis})" for axis in AXES)
+    near = F.expr(f"cell = site_cell AND {straight_squared} <= {reach_km**2}D")
     return (
-        points.join(candidates, "cell", "left")
+        points.join(candidates.withColumnRenamed("cell", "site_cell"), near, "left")
         .withColumn("distance_km", haversine_km("lon", "lat", "site.lon", "site.lat"))
         .groupBy(*columns)
         .agg(F.expr(f"min(struct(distance_km, site.city)) FILTER (WHERE distance_km <= {reach_km}) AS best"))

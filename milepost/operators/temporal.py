@@ -37,22 +37,23 @@ def as_of_join(
 ) -> DataFrame:
     """Give each row its key's last reading at or before its ``time``, or nulls if none is recent enough.
 
-    Readings must be unique in ``key`` and ``reading_time``. Each is copied to the hours in which it may
-    be the last, with the time at which the next takes over, so a row matches at most one.
+    Readings must be unique in ``key`` and ``reading_time``, which is in epoch seconds. The distinct times that
+    rows ask about are sorted in among the readings of their key and day, and the answers are joined back. So
+    rows and readings are never paired, however many a key has of both. ``rows`` is read twice.
     """
-    next_reading = F.lead(reading_time).over(Window.partitionBy("_key", "_block").orderBy(reading_time))
-    spans = (
-        _lend_forward(readings.withColumnRenamed(key, "_key"), reading_time, HOUR, tolerance_seconds)
-        .withColumn("_until", next_reading.cast("double"))
-        .where(f"_until IS NULL OR _until > _block * {HOUR}")
+    values = [name for name in readings.columns if name != key]
+    offered = _lend_forward(readings, reading_time, DAY, tolerance_seconds).select(
+        key, "_block", F.col(reading_time).alias("_second"), F.struct(*values).alias("_reading")
     )
-    in_force = F.expr(
-        f"""{key} = _key
-            AND double({time}) - double({reading_time}) BETWEEN 0 AND {tolerance_seconds}
-            AND (_until IS NULL OR double({time}) < _until)"""
+    asked = rows.select(key, time).dropna().distinct()
+    placed = asked.withColumns({"_block": time_slot(time, DAY), "_second": F.unix_seconds(time)})
+    last_so_far = F.last("_reading", ignorenulls=True).over(Window.partitionBy(key, "_block").orderBy("_second"))
+    answers = (
+        offered.unionByName(placed, allowMissingColumns=True)
+        .select(key, time, last_so_far.alias("_reading"))
+        .where(F.col(time).cast("double") - F.col("_reading")[reading_time] <= tolerance_seconds)
     )
-    joined = rows.join(spans, in_force & (time_slot(time, HOUR) == F.col("_block")), "left")
-    return joined.drop("_key", "_block", "_until")
+    return rows.join(answers, [key, time], "left").select(*rows.columns, "_reading.*")
 
 
 def cover_intervals(

@@ -66,6 +66,14 @@ def test_delay_quantiles_have_nearly_the_right_rank(spark, data_dir):
             assert bisect_left(delays, value) <= (q + 0.005) * n + 1 and bisect_right(delays, value) >= (q - 0.005) * n - 1
 
 
+def test_quantiles_of_many_huge_delays_are_delays_that_occur(spark):
+    size, least = 300_000, 2**60 + 1
+    delays = spark.range(0, size, numPartitions=5).selectExpr(f"{least} + 2 * (id * 7919 % {size}) AS delay")
+    found = sketches.delay_quantiles(delays.selectExpr("*", "'Jam' AS category", "timestamp(0) AS date")).first()
+    for q, value in [(0.5, found.p50), (0.9, found.p90), (0.99, found.p99)]:
+        assert value % 2 == 1 and (value - least) / 2 == pytest.approx(q * size, abs=0.005 * size)
+
+
 def assert_frequent_roads(result, counts):
     found, total = {road: (n, total) for road, n, total in rows(result)}, counts.total()
     assert {road for road, n in counts.items() if n >= 0.005 * total} <= set(found)
