@@ -61,6 +61,6 @@ def _migrate(
             "lat": F.col("point.lat"),
         }
     )
-    copy = PartitionedTable(rows.sparkSession, output, {**schema, **_MIGRATED}, by_day(time))
+    copy = PartitionedTable(rows.sparkSession, output, {**schema, **_MIGRATED}, by_day(time), gather=False)
     copy.overwrite_all(migrated)
     return copy.read()

@@ -2,6 +2,9 @@
 
 Two entries for an id fold into one in a way that ignores order and repeats. So a late, older snapshot never
 overrides newer state, and applying the same responses twice changes nothing.
+
+The register is laid out by the day on which an incident was last seen. Open incidents therefore share the
+newest days, and an update rewrites those and leaves the years of cleared incidents alone.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -10,7 +13,7 @@ from pyspark.sql import functions as F
 from milepost import schemas
 from milepost.operators.incidents import clustered_incidents, valid_snapshots, winning_snapshots
 from milepost.session import checkpoint
-from milepost.sinks.partitioned import PartitionedTable, by_hash
+from milepost.sinks.partitioned import PartitionedTable, by_day
 
 _ENTRY: schemas.Schema = {
     "incedent_id": "string",
@@ -23,9 +26,9 @@ _ENTRY: schemas.Schema = {
 }
 
 
-def register_table(spark: SparkSession, path: str, buckets: int = 8) -> PartitionedTable:
-    """The register at ``path``. It must always be opened with the same number of ``buckets``."""
-    return PartitionedTable(spark, path, _ENTRY, by_hash("incedent_id", buckets), sort_by=("incedent_id",))
+def register_table(spark: SparkSession, path: str) -> PartitionedTable:
+    """The register at ``path``."""
+    return PartitionedTable(spark, path, _ENTRY, by_day("last_seen"), sort_by=("incedent_id",))
 
 
 def build_register(history: DataFrame, register: PartitionedTable) -> None:
@@ -36,7 +39,9 @@ def build_register(history: DataFrame, register: PartitionedTable) -> None:
 def update_register(responses: DataFrame, register: PartitionedTable) -> None:
     """Fold the winning snapshots of ``responses`` into the register."""
     incidents = clustered_incidents(winning_snapshots(valid_snapshots(responses)))
-    register.upsert(checkpoint(_entries(incidents, "minute", "new")), _fold)
+    news = checkpoint(_entries(incidents, "minute", "new"))
+    days = sorted({*register.touched_by(news), *register.holding(news, ["incedent_id"])})
+    register.rewrite(days, _fold(news.unionByName(register.read(days))))
 
 
 def _entries(sightings: DataFrame, time: str, origin: str) -> DataFrame:

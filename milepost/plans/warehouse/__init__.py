@@ -3,6 +3,8 @@
 The given tables are never changed: a query that updates one first writes a copy of it to work on.
 """
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame, SparkSession
 
 from milepost.jobs import maintenance, merge, register, warehouse
@@ -28,7 +30,7 @@ def incident_warehouse_load(spark: SparkSession, data_dir: str) -> DataFrame:
 def warehouse_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fill the history's gaps from the uploaded files, and count its rows before and after by region and day."""
     output = new_run_folder(spark, "backfill")
-    history = _copy_history(spark, data_dir, output)
+    history = _filled(history_table(spark, f"{output}/history"), data_dir, "incident_history")
     added = warehouse.backfill(read_table(spark, data_dir, "incident_csv_files"), history, output)
     return warehouse.backfill_report(history.read(), added)
 
@@ -41,7 +43,7 @@ def warehouse_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
 def incident_history_merge(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merge the landed snapshots into the history, and return all its rows with their origin."""
     output = new_run_folder(spark, "history-merge")
-    history = _copy_history(spark, data_dir, output)
+    history = _filled(history_table(spark, f"{output}/history"), data_dir, "incident_history")
     applied = merge.merge_snapshots(read_table(spark, data_dir, "incident_responses"), history, output)
     return merge.with_snapshot_origin(history.read(), applied)
 
@@ -49,8 +51,7 @@ def incident_history_merge(spark: SparkSession, data_dir: str) -> DataFrame:
 def weather_archive_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """Upsert the landed observations into the weather archive, and return all its rows with their origin."""
     output = new_run_folder(spark, "weather-upsert")
-    archive = observation_table(spark, f"{output}/observations")
-    archive.overwrite(read_table(spark, data_dir, "weather_archive"))
+    archive = _filled(observation_table(spark, f"{output}/observations"), data_dir, "weather_archive")
     changes = merge.upsert_observations(read_table(spark, data_dir, "forecast_responses"), archive, output)
     return merge.with_observation_origin(archive.read(), changes)
 
@@ -84,7 +85,7 @@ def weather_location_migration(spark: SparkSession, data_dir: str) -> DataFrame:
     return migrated.selectExpr("city", "ts", "lon", "lat", "location AS geojson")
 
 
-def _copy_history(spark: SparkSession, data_dir: str, output: str) -> PartitionedTable:
-    history = history_table(spark, f"{output}/history")
-    history.overwrite(read_table(spark, data_dir, "incident_history"))
-    return history
+def _filled(table: PartitionedTable, data_dir: str, name: str) -> PartitionedTable:
+    """``table`` holding a copy of the given table ``name``, which was written as time went by and needs no shuffle."""
+    replace(table, gather=False).overwrite(read_table(table.spark, data_dir, name))
+    return table

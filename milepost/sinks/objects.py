@@ -92,6 +92,7 @@ class _Store:
 
     def __init__(self, uri: str) -> None:
         self._files, self._root = pyarrow.fs.FileSystem.from_uri(uri)
+        self._last_folder: str | None = None
 
     def put(self, path: str, data: bytes) -> None:
         target = self._locate(path)
@@ -101,7 +102,9 @@ class _Store:
         # Unlike an object store, a file system shows half-written files, so the name is given last.
         folder = posixpath.dirname(target)
         draft = f"{folder}/.{uuid.uuid4().hex}.part"
-        self._files.create_dir(folder)
+        if folder != self._last_folder:
+            self._files.create_dir(folder)
+            self._last_folder = folder
         self._write(draft, data)
         self._files.move(draft, target)
 

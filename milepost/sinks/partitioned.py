@@ -1,7 +1,8 @@
 """A plain partitioned folder of files, and the repeatable ways in which the jobs write to one.
 
-An update reads and rewrites only the partitions that it touches, so its cost follows the new data and not
-the table. Earlier files are replaced by Spark's dynamic partition overwrite and in no other way.
+An update rewrites only the partitions in which a stored row has to change, and appends to the others, so its
+cost follows the new data and not the table. Earlier files are replaced by Spark's dynamic partition overwrite
+and in no other way.
 """
 
 import json
@@ -12,6 +13,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from milepost import schemas
+from milepost.functions import ColumnOrName
 from milepost.functions.times import epoch_minute, utc_day
 from milepost.operators.rows import without_keys_of
 from milepost.session import checkpoint
@@ -56,7 +58,11 @@ PARQUET = FileFormat("parquet")
 
 @dataclass(frozen=True)
 class PartitionedTable:
-    """The table at ``path``. It needn't exist yet. Columns outside ``schema`` are left out when writing."""
+    """The table at ``path``. It needn't exist yet. Columns outside ``schema`` are left out when writing.
+
+    A write first gathers each partition's rows, so that it gets few files. Turn ``gather`` off to save that
+    shuffle where rows already arrive grouped by time, as they do from another table that is laid out by time.
+    """
 
     spark: SparkSession
     path: str
@@ -64,6 +70,7 @@ class PartitionedTable:
     layout: Layout
     sort_by: Sequence[str] = ()
     file_format: FileFormat = PARQUET
+    gather: bool = True
 
     def exists(self) -> bool:
         """Whether anything has been written."""
@@ -90,6 +97,11 @@ class PartitionedTable:
         self._finish_stopped_updates()
         return [value for value in self._partitions_of(rows) if locations.exists(self.spark, self._folder(value))]
 
+    def holding(self, rows: DataFrame, keys: Sequence[ColumnOrName]) -> list[str]:
+        """The partitions, anywhere in the table, that hold the ``keys`` of one of ``rows``."""
+        self._finish_stopped_updates()
+        return sorted(value for value, holds in self._look_for(rows, keys, self.read()).items() if holds)
+
     def append(self, rows: DataFrame) -> None:
         """Add ``rows``."""
         self._finish_stopped_updates()
@@ -124,22 +136,29 @@ class PartitionedTable:
         changed = self._partitions_of(wanted.exceptAll(stored).union(stored.exceptAll(wanted)))
         self.rewrite(changed, wanted.where(self.layout.value.isin(changed)))
 
-    def upsert(self, rows: DataFrame, combine: Callable[[DataFrame], DataFrame]) -> None:
-        """Rewrite the touched partitions as ``combine`` of their rows together with ``rows``.
+    def upsert(self, rows: DataFrame, keys: Sequence[ColumnOrName], combine: Callable[[DataFrame], DataFrame]) -> None:
+        """Store ``combine`` of ``rows`` and the stored rows. It may only merge rows that are equal in ``keys``.
 
-        If ``combine`` ignores order and repeats, as a maximum does, so does the table.
+        The keys must decide the partition. If ``combine`` ignores order and repeats, as a maximum does, so
+        does the table.
         """
-        touched = self.touched_by(rows)
-        self.rewrite(touched, combine(rows.selectExpr(*self._columns()).unionByName(self.read(touched))))
+        clashing = self._clashing(rows, keys)
+        if (others := self._outside(clashing, rows)) is not None:
+            self.append(combine(others))
+        if clashing:
+            self.rewrite(clashing, combine(self._inside(clashing, rows).unionByName(self.read(clashing))))
 
     def replace(self, rows: DataFrame, scope: DataFrame) -> None:
         """Remove the stored rows that match a row of ``scope`` in all its columns, and add ``rows``.
 
         ``scope`` holds the column that decides the partition, and covers all of ``rows``.
         """
-        touched = self.touched_by(scope)
-        kept = self.read(touched).join(scope.distinct(), scope.columns, "left_anti")
-        self.rewrite(touched, rows.selectExpr(*self._columns()).unionByName(kept))
+        clashing = self._clashing(scope, scope.columns)
+        if (others := self._outside(clashing, rows, scope)) is not None:
+            self.append(others)
+        if clashing:
+            kept = self.read(clashing).join(scope.distinct(), scope.columns, "left_anti")
+            self.rewrite(clashing, self._inside(clashing, rows).unionByName(kept))
 
     def rewrite(self, touched: Sequence[str], rows: DataFrame) -> None:
         """Make ``rows`` the content of the ``touched`` partitions, and of any new ones in which they belong.
@@ -157,6 +176,34 @@ class PartitionedTable:
         with locations.staged(self._placed(rows).unionByName(blanks), self._staging) as copy:
             self._publish_staged(copy)
 
+    def _clashing(self, rows: DataFrame, keys: Sequence[ColumnOrName]) -> list[str]:
+        """The partitions to which ``rows`` can't simply be added: those with one of their keys, or with a blank."""
+        touched = self.touched_by(rows)
+        found = self._look_for(rows, keys, self.read(touched)) if touched else {}
+        return [value for value in touched if found.get(value, True)]
+
+    def _look_for(self, rows: DataFrame, keys: Sequence[ColumnOrName], stored: DataFrame) -> dict[str, bool]:
+        """For each partition of ``stored``, whether it has the ``keys`` of one of ``rows``.
+
+        Only hashes of the keys are shuffled. One that matches by chance merely costs a needless rewrite.
+        """
+        key = F.xxhash64(*keys).alias("_key")
+        wanted = rows.select(key, F.lit(True).alias("_wanted")).distinct()
+        compared = stored.select(self.layout.value.alias("_partition"), key).join(wanted, "_key", "left")
+        return dict(compared.groupBy("_partition").agg(F.count("_wanted") > 0).collect())
+
+    def _inside(self, partitions: Sequence[str], rows: DataFrame) -> DataFrame:
+        return rows.selectExpr(*self._columns()).where(self.layout.value.isin(partitions))
+
+    def _outside(self, partitions: Sequence[str], rows: DataFrame, scope: DataFrame | None = None) -> DataFrame | None:
+        """The ``rows`` that belong in other partitions, or None if nothing in their ``scope`` does."""
+        if not partitions:
+            return rows.selectExpr(*self._columns())
+        elsewhere = ~self.layout.value.isin(partitions)
+        if (rows if scope is None else scope).where(elsewhere).isEmpty():
+            return None
+        return rows.selectExpr(*self._columns()).where(elsewhere)
+
     def _finish_stopped_updates(self) -> None:
         for copy in locations.unpublished(self.spark, self._staging):
             self._publish_staged(copy)
@@ -173,7 +220,7 @@ class PartitionedTable:
 
     def _balanced(self, placed: DataFrame) -> DataFrame:
         """Gather each partition's rows into few files, while Spark splits a large one over many tasks."""
-        return placed.hint("rebalance", self.layout.name)
+        return placed.hint("rebalance", self.layout.name) if self.gather else placed
 
     def _save(self, placed: DataFrame, mode: str) -> None:
         writer = placed.sortWithinPartitions(self.layout.name, *self.sort_by).write

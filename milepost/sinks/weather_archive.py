@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from milepost import schemas
 from milepost.functions.geo import point_numbers
-from milepost.functions.times import epoch_minute
+from milepost.functions.times import MINUTE, epoch_minute, time_slot
 from milepost.operators.forecasts import ALERTS, CURRENT, latest_per_city_minute
 from milepost.sinks.partitioned import FileFormat, PartitionedTable, by_day
 
@@ -38,7 +38,8 @@ def weather_table(spark: SparkSession, root: str, record_type: str) -> Partition
 
 def write_weather_archive(records: DataFrame, root: str, record_type: str) -> None:
     """Store records by city and minute. The latest response wins, and the rest of its day stays."""
-    weather_table(records.sparkSession, root, record_type).upsert(records, latest_per_city_minute)
+    archive = weather_table(records.sparkSession, root, record_type)
+    archive.upsert(records, ["city", time_slot("ts", MINUTE)], latest_per_city_minute)
 
 
 def read_weather_archive(

@@ -6,7 +6,7 @@ to a landing table first, and every further step reads that table.
 
 import json
 import time
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterable, Iterator
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass, field
 from itertools import batched
@@ -21,6 +21,7 @@ from milepost.feeds import INCIDENTS, MAX_ATTEMPTS, WEATHER, Feed
 from milepost.functions.text import redact_keys
 from milepost.operators.requests import REQUEST_KEY, fan_out_cities, fan_out_regions
 from milepost.sinks.partitioned import PartitionedTable, by_day
+from milepost.sources.tables import spread_texts
 from milepost.sources.transports import Answer, Request, Sender, Transport
 
 LANDING: schemas.Schema = {
@@ -39,8 +40,9 @@ def landing_table(spark: SparkSession, path: str) -> PartitionedTable:
     """The landed attempts. It has the columns of a response table, so the streams can read it too.
 
     A request's last row has the ``outcome`` ``ok`` or ``failed``, and its earlier rows have ``retried``.
+    The tasks that fetch write their own answers: were they shuffled, a lost executor would mean fetching again.
     """
-    return PartitionedTable(spark, path, LANDING, by_day("tick_at"), sort_by=("tick_at", "request_key"))
+    return PartitionedTable(spark, path, LANDING, by_day("tick_at"), ("tick_at", "request_key"), gather=False)
 
 
 def fetch_incidents(
@@ -62,7 +64,7 @@ def land_requests(requests: DataFrame, transport: Transport, landing: str, feed:
     table = landing_table(requests.sparkSession, landing)
     pending = requests.join(table.read_for_update(requests), list(REQUEST_KEY), "left_anti")
     table.append(send_requests(pending, transport, feed))
-    settled = table.read_for_update(requests).where("outcome != 'retried'")
+    settled = spread_texts(table.read_for_update(requests)).where("outcome != 'retried'")
     return settled.join(requests, list(REQUEST_KEY), "left_semi")
 
 
@@ -73,11 +75,9 @@ def send_requests(requests: DataFrame, transport: Transport, feed: Feed) -> Data
     arrow_schema = to_arrow_schema(schema)
 
     def send_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            exchanges = _settle([_Exchange(request) for request in batch.to_pylist()], send, feed, in_flight)
-            for settled in batched(exchanges, _ROWS_AT_A_TIME):
-                rows = [row for exchange in settled for row in exchange.take_rows()]
-                yield pa.RecordBatch.from_pylist(rows, arrow_schema)
+        exchanges = (_Exchange(request) for batch in batches for request in batch.to_pylist())
+        for settled in batched(_settle(exchanges, send, feed, in_flight), _ROWS_AT_A_TIME):
+            yield pa.RecordBatch.from_pylist([row for exchange in settled for row in exchange.rows()], arrow_schema)
 
     sent = transport.distribute(requests, feed).mapInArrow(send_batches, schema)
     return sent.withColumn("error", redact_keys("error"))
@@ -103,17 +103,17 @@ class _Exchange:
             self.answers.append(answer)
             self.succeeded = _is_success(answer, feed)
 
-    def take_rows(self) -> list[dict]:
-        """The landing rows. The exchange lets go of its bodies."""
-        answers, self.answers = self.answers or [Answer(None, self.request["tick_at"], error="no answer")], []
+    def rows(self) -> list[dict]:
+        """The landing rows: one per answer, or one that says that none came."""
+        answers = self.answers or [Answer(None, self.request["tick_at"], error="no answer")]
         shared = {name: self.request[name] for name in REQUEST_KEY} | {"attempts": self.attempts}
         rows = [shared | answer._asdict() | {"outcome": "retried"} for answer in answers]
         rows[-1]["outcome"] = "ok" if self.succeeded else "failed"
         return rows
 
 
-def _settle(waiting: Sequence[_Exchange], send: Sender, feed: Feed, in_flight: int) -> Iterator[_Exchange]:
-    """Yield each exchange once it has succeeded or used its attempts. Failures wait together, not in turn."""
+def _settle(waiting: Iterable[_Exchange], send: Sender, feed: Feed, in_flight: int) -> Iterator[_Exchange]:
+    """Yield each exchange once it has succeeded or used its attempts. All of a task's failures wait together."""
     with ThreadPoolExecutor(in_flight) as pool:
         run_all = pool.map if in_flight > 1 else map
         while waiting:

@@ -4,10 +4,13 @@ from pyspark.sql import DataFrame, SparkSession
 
 from milepost import schemas
 
+# The columns that hold whole documents, each with the unique id of its table.
+_TEXT_COLUMNS = {"body": "response_id", "content": "file_id", "payload": "document_id"}
+
 
 def read_parquet(spark: SparkSession, path: str, schema: schemas.Schema) -> DataFrame:
     """The declared columns of the Parquet file or folder at ``path``."""
-    return spark.read.schema(schemas.ddl(schema)).parquet(path).selectExpr(*schema)
+    return spread_texts(spark.read.schema(schemas.ddl(schema)).parquet(path).selectExpr(*schema))
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -41,3 +44,14 @@ def read_landing(
 def stream_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """The table ``name`` as a stream, read in place. The pattern matches a single file as well as a folder."""
     return read_landing(spark, f"{data_dir}/{{{name}.parquet}}", schemas.TABLES[name])
+
+
+def spread_texts(scan: DataFrame) -> DataFrame:
+    """Deal a scan of documents out to all cores if its splits would leave most of them idle.
+
+    Documents compress so well that a file which Spark gives to one task can be a lot to parse. A large table
+    has splits enough and is never shuffled for this.
+    """
+    ids = [unique for text, unique in _TEXT_COLUMNS.items() if text in scan.columns]
+    cores = scan.sparkSession.sparkContext.defaultParallelism
+    return scan.repartition(cores, *ids) if ids and 2 * scan.rdd.getNumPartitions() <= cores else scan

@@ -52,7 +52,7 @@ def stream_open_incidents(responses: DataFrame, output: str, drain: bool = False
         newest = latest_per_key(valid_snapshots(batch).withColumn("date", F.col("minute")), ["region"], recency)
         listings = project_incidents(flatten_clusters(newest, keep_empty=True))
         rows = listings.selectExpr(*_OPEN_INCIDENT, "fetched_at", "array(-poi_pos, -child_pos) AS earliness")
-        _open_table(batch.sparkSession, output).upsert(checkpoint(rows), newest_listings)
+        _open_table(batch.sparkSession, output).upsert(checkpoint(rows), ["region"], newest_listings)
 
     return start(responses, update, output, INCIDENTS, drain)
 
@@ -76,7 +76,7 @@ def stream_window_counts(responses: DataFrame, output: str, drain: bool = False)
         members = PartitionedTable(spark, f"{output}/members", _WINDOW_MEMBER, by_hour("window_start"))
         sightings = _sightings(batch).withColumn("window", F.window("minute", "30 minutes", "15 minutes"))
         news = checkpoint(per_member(sightings.withColumn("window_start", F.col("window.start"))))
-        members.upsert(news, per_member)
+        members.upsert(news, [*_WINDOW, "incedent_id"], per_member)
         counts = (
             members.read_for_update(news)
             .groupBy(*_WINDOW)
@@ -102,10 +102,11 @@ def stream_episodes(responses: DataFrame, output: str, drain: bool = False) -> S
     An episode is stored as one part per day, with that day's sighting minutes, which is what makes a repeat
     harmless. A batch therefore touches only its own days, however long an incident has been open.
     """
+    day = time_slot("started", DAY)
 
     def merge_parts(parts: DataFrame) -> DataFrame:
         dates = F.expr("array_distinct(flatten(collect_list(dates))) AS dates")
-        return _join_parts(parts.withColumn("day", time_slot("started", DAY)), [*TRACK, "day"], dates)
+        return _join_parts(parts.withColumn("day", day), [*TRACK, "day"], dates)
 
     def update(batch: DataFrame, _: int) -> None:
         parts = (
@@ -114,7 +115,7 @@ def stream_episodes(responses: DataFrame, output: str, drain: bool = False) -> S
             .agg(F.expr("max(delay) AS max_delay"), F.expr("min(minute) FILTER (WHERE major) AS first_major"))
             .selectExpr("*", "minute AS started", "minute AS ended", "array(minute) AS dates")
         )
-        _part_table(batch.sparkSession, output).upsert(checkpoint(parts), merge_parts)
+        _part_table(batch.sparkSession, output).upsert(checkpoint(parts), [*TRACK, day], merge_parts)
 
     return start(responses, update, output, INCIDENTS, drain)
 

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from milepost.feeds import Feed
+from milepost.sources.tables import spread_texts
 
 
 def start(
@@ -17,5 +18,5 @@ def start(
     interrupted is applied again.
     """
     cadence = {"availableNow": True} if drain else {"processingTime": f"{feed.interval_seconds} seconds"}
-    writer = stream.writeStream.foreachBatch(apply_batch).option("checkpointLocation", f"{output}/progress")
-    return writer.trigger(**cadence).start()
+    writer = stream.writeStream.foreachBatch(lambda batch, batch_id: apply_batch(spread_texts(batch), batch_id))
+    return writer.option("checkpointLocation", f"{output}/progress").trigger(**cadence).start()

@@ -33,6 +33,7 @@ _SIGHTING: Schema = {
     "city": "string",
 }
 _READING: Schema = {"weather_ts": "bigint", "temp": "double", "precip_intensity": "double"}
+_READING_KEY = ("city", "weather_ts")
 
 
 def new_alert_table(spark: SparkSession, output: str) -> PartitionedTable:
@@ -71,7 +72,7 @@ def stream_incident_weather(
         forecasts = validate_forecast_responses(batch.where(F.col("feed") == WEATHER.name))
         observed = project_current_weather(forecasts).withColumnRenamed("ts", "weather_ts")
         new_readings = checkpoint(observed.selectExpr(*readings.schema))
-        readings.upsert(new_readings, lambda rows: latest_per_key(rows, ["city", "weather_ts"]))
+        readings.upsert(new_readings, _READING_KEY, lambda rows: latest_per_key(rows, _READING_KEY))
 
         incidents = clustered_incidents(valid_snapshots(batch.where(F.col("feed") == INCIDENTS.name)))
         points = incidents.selectExpr(*ROW_KEY, "incedent_id", "minute AS date", "lon", "lat")
@@ -95,4 +96,4 @@ def _hourly_from(seconds: str, name: str) -> str:
 
 def _reading_table(spark: SparkSession, output: str) -> PartitionedTable:
     schema = {"city": "string", **_READING, "fetched_at": "timestamp", "response_id": "bigint"}
-    return PartitionedTable(spark, f"{output}/readings", schema, by_day("weather_ts"), ("city", "weather_ts"))
+    return PartitionedTable(spark, f"{output}/readings", schema, by_day("weather_ts"), _READING_KEY)

@@ -10,6 +10,7 @@ from tests.support.builders import at, data_files, frame, rows
 from tests.support.faults import Stopped, stopped_at_write
 
 SCHEMA = {"name": "string", "seen": "timestamp", "n": "bigint"}
+KEY = ["name", "seen"]
 
 
 @pytest.fixture
@@ -39,22 +40,35 @@ def test_a_table_that_was_never_written_is_empty(spark, out):
 
 def test_an_upsert_rewrites_only_the_days_that_it_touches(table, entries):
     before = data_files(table.path)
-    table.upsert(entries(("a", 0, 5), ("d", 2, 1)), greatest)
+    table.upsert(entries(("a", 0, 5), ("d", 2, 1)), KEY, greatest)
     assert content(table) == [("a", 5), ("b", 1), ("c", 1), ("d", 1)]
     assert {file.parent.name for file in before & data_files(table.path)} == {"day=2024-11-08"}
     assert list(Path(table.path, "_staging").iterdir()) == []
 
 
+@pytest.mark.parametrize("way", ["upsert", "replace"])
+def test_new_keys_are_appended_and_only_a_day_with_a_known_key_is_rewritten(table, entries, way):
+    before, news = data_files(table.path), entries(("d", 0, 2), ("c", 1, 3))
+    update = {
+        "upsert": lambda: table.upsert(news, KEY, greatest),
+        "replace": lambda: table.replace(news, scope=news.select(*KEY)),
+    }[way]
+    update()
+    assert {file.parent.name for file in before & data_files(table.path)} == {"day=2024-11-07"}
+    update()
+    assert content(table) == [("a", 1), ("b", 1), ("c", 3), ("d", 2)]
+
+
 def test_a_day_can_be_emptied_and_filled_again(table, entries):
     table.replace(entries(), scope=entries(("c", 1, 0)).select("name", "seen"))
     assert content(table) == [("a", 1), ("b", 1)]
-    table.upsert(entries(("e", 1, 2)), greatest)
+    table.upsert(entries(("e", 1, 2)), KEY, greatest)
     assert rows(table.spark.read.parquet(table.path), "name") == [("a",), ("b",), ("e",)]
 
 
 def test_appending_what_is_missing_takes_nulls_as_equal(table, entries):
     for _ in range(2):
-        table.append_missing(entries(("a", 0, 9), (None, 0, 2), (None, 0, 2)), ["name", "seen"])
+        table.append_missing(entries(("a", 0, 9), (None, 0, 2), (None, 0, 2)), KEY)
     assert content(table) == [(None, 2), ("a", 1), ("b", 1), ("c", 1)]
 
 
@@ -75,11 +89,11 @@ def test_synchronizing_skips_the_days_that_agree(table, entries):
 
 def test_a_day_lost_in_a_stopped_overwrite_is_restored_once(table, entries):
     with pytest.raises(Stopped), stopped_at_write(1):
-        table.upsert(entries(("a", 0, 5)), greatest)
+        table.upsert(entries(("a", 0, 5)), KEY, greatest)
     # The worst moment to stop: the old files are gone and the new ones aren't there yet.
     for file in data_files(table.path):
         if file.parent.name == "day=2024-11-07":
             file.unlink()
-    table.upsert(entries(("b", 0, 7)), greatest)
-    table.upsert(entries(("c", 1, 8)), greatest)
+    table.upsert(entries(("b", 0, 7)), KEY, greatest)
+    table.upsert(entries(("c", 1, 8)), KEY, greatest)
     assert content(table) == [("a", 5), ("b", 7), ("c", 8)]

@@ -133,6 +133,18 @@ def test_a_late_snapshot_never_overrides_newer_state_in_the_register(spark, out)
     ]
 
 
+def test_a_register_update_leaves_the_days_of_cleared_incidents_unwritten(spark, out):
+    table = register.register_table(spark, out)
+    register.build_register(history(spark, sighting("cleared", at(days=-9)), sighting("back", at(days=-5))), table)
+    before = data_files(table.path)
+    register.update_register(responses(spark, response(1, incident_body(incident("back")))), table)
+    assert rows(table.read(), "incedent_id", "first_seen", "last_seen") == [
+        ("back", at(days=-5), at()),
+        ("cleared", at(days=-9), at(days=-9)),
+    ]
+    assert {file.parent.name for file in before & data_files(table.path)} == {"day=2024-10-29"}
+
+
 def test_compaction_drops_exact_repeats_only_and_replaces_its_output(spark, out):
     maintenance.compact_history(history(spark, sighting("gone", at(days=3))), out)
     repeats = history(spark, *[sighting("a")] * 3, sighting("a", delay=1), sighting(None), sighting(None, delay=1))
