@@ -8,6 +8,7 @@ from milepost.analytics.lifecycle import mapped_incidents
 from milepost.functions.times import utc_day
 from milepost.operators.graph import connected_components, node_id
 from milepost.operators.proximity import EVENTS_PER_TASK, Reach, hops_from_roots, link_chains
+from milepost.operators.rows import skew_safe_join
 from milepost.operators.spatial import with_position
 from milepost.session import checkpoint
 
@@ -72,7 +73,7 @@ def cascades(history: DataFrame, reach: Reach = KNOCK_ON, events_per_task: int =
         F.expr("sum(n) AS cascade_size"),
         F.expr("count(*) AS chain_events"),
     )
-    members = checkpoint(chained.join(chains.where("cascade_size > 1"), "chain"))
+    members = checkpoint(skew_safe_join(chained, chains.where("cascade_size > 1"), "chain"))
     return (
         members.join(hops_from_roots(members, reach, events_per_task), "event")
         .join(incidents, spot)
@@ -100,7 +101,7 @@ def corridors(history: DataFrame) -> DataFrame:
         F.col("node").alias("a"), node_id("day", "road", "to_street").alias("b"), F.expr("xxhash64(day, road) AS near")
     )
     return (
-        segments.join(connected_components(edges), "node")
+        skew_safe_join(segments, connected_components(edges), "node")
         .withColumn("street", F.explode(F.array(*ends)))
         .groupBy("day", "road", "component")
         .agg(

@@ -10,7 +10,7 @@ from milepost.functions.text import city_slug
 from milepost.operators.forecasts import forecast_coordinates, validate_forecast_responses
 from milepost.operators.incidents import Detail, flatten_clusters, valid_snapshots
 from milepost.operators.responses import accepted, split_http_errors
-from milepost.operators.rows import with_computed_once
+from milepost.operators.rows import skew_safe_join, with_computed_once
 from milepost.session import checkpoint
 
 # A forecast fits a site if both its coordinates differ from the site's by less than this.
@@ -89,5 +89,5 @@ def location_mismatches(forecast_responses: DataFrame, cities: DataFrame) -> Dat
                       WHEN lat IS NULL OR lon IS NULL THEN 'no_point'
                       WHEN swapped THEN 'swapped'
                       ELSE 'elsewhere' END AS problem"""
-    explained = misfits.join(swapped, "response_id", "left").join(known, "city", "left")
+    explained = skew_safe_join(misfits.join(swapped, "response_id", "left"), known, "city", "left")
     return explained.selectExpr("response_id", "city", "lat", "lon", problem)

@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from milepost.functions.times import DAY, HOUR, MICROS_PER_SECOND, time_slot, utc_day
-from milepost.operators.rows import latest_per_key
+from milepost.operators.rows import latest_per_key, skew_safe_join
 from milepost.operators.sequences import Runs, running_total
 from milepost.session import checkpoint
 
@@ -149,23 +149,22 @@ def periods_under_alert(alerts: DataFrame) -> DataFrame:
     A sweep adds one where an alert starts and takes one away where it stops. A period closes wherever the
     total, after everything that happens at that instant, is back at zero.
     """
-    distinct = ever_in_force(alerts).select("city", "start", "stop", "title", "uri").distinct()
+    distinct = checkpoint(ever_in_force(alerts).select("city", "start", "stop", "title", "uri").distinct())
     changes = (
-        distinct.selectExpr("city", "stop", "stack(2, start, 1, title, stop, -1, NULL) AS (at, change, title)")
-        .groupBy("city", "at", "title")
-        .agg(F.expr("sum(change) AS change"), F.expr("count_if(change > 0) AS alerts"), F.expr("max(stop) AS stop"))
+        distinct.selectExpr("city", "stack(2, start, 1, stop, -1) AS (at, change)")
+        .groupBy("city", "at")
+        .agg(F.expr("sum(change) AS change"))
     )
-    day = F.expr(f"at div {DAY * MICROS_PER_SECOND}")
-    swept = running_total(checkpoint(changes), ["city"], "at", day, F.col("change"), "in_force")
-    marks = checkpoint(swept.where("alerts > 0 OR in_force = 0"))
+    hour = F.expr(f"at div {HOUR * MICROS_PER_SECOND}")
+    swept = checkpoint(running_total(changes, ["city"], "at", hour, F.col("change"), "in_force"))
+    numbered = running_total(swept, ["city"], "at", hour, F.expr("int(in_force = 0)"), "period")
     return (
-        running_total(marks, ["city"], "at", day, F.expr("int(in_force = 0)"), "period")
-        .where("alerts > 0")
+        skew_safe_join(distinct, numbered.withColumnRenamed("at", "start"), ["city", "start"])
         .groupBy("city", "period")
         .agg(
-            F.expr("timestamp_micros(min(at)) AS started"),
+            F.expr("timestamp_micros(min(start)) AS started"),
             F.expr("timestamp_micros(max(stop)) AS ended"),
-            F.expr("sum(alerts) AS alerts"),
+            F.expr("count(*) AS alerts"),
             F.expr("count(DISTINCT title) AS titles"),
             F.expr("max(in_force) AS max_concurrent"),
         )

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from milepost.functions.geo import on_earth
 from milepost.functions.text import city_slug
+from milepost.operators.rows import skew_safe_join
 
 
 def city_sites(cities: DataFrame) -> DataFrame:
@@ -27,6 +28,6 @@ def catalog_cities(cities: DataFrame) -> DataFrame:
         .withColumns({"city": city_slug("city_name"), "fault": fault})
     )
     shared = entries.where("fault IS NULL").groupBy("city").count().where("count > 1")
-    return entries.join(shared, "city", "left").selectExpr(
+    return skew_safe_join(entries, shared, "city", "left").selectExpr(
         "city_name", "lon", "lat", "city", "copies", "coalesce(fault, if(count > 1, 'shared_slug', 'ok')) AS state"
     )

@@ -27,17 +27,23 @@ _DIALECT = {
 
 
 def validate_csv_files(files: DataFrame) -> DataFrame:
-    """Add ``records``, those after the header, and ``outcome``: ``bad_csv``, ``bad_value`` or ``loaded``."""
+    """Add ``records``, those after the header, and ``outcome``: ``bad_csv``, ``bad_value`` or ``loaded``.
+
+    Only a bad file keeps its ``content``, and ``n_records`` spares a report from carrying the records along.
+    """
     lines = F.regexp_extract_all(F.replace("content", F.lit("\r\n"), F.lit("\n")), F.lit(_RECORD), 0)
     after_header = F.filter(lines, lambda _, index: index > 0)
     records = F.transform(after_header, lambda line: F.from_csv(line, _FIELDS_AS_TEXT, _DIALECT))
     unclosed_quote = F.expr("""(octet_length(content) - octet_length(replace(content, '"'))) % 2 = 1""")
+    bad_record = F.expr("exists(records, record -> record.malformed IS NOT NULL)")
     outcome = (
-        F.when(unclosed_quote | F.expr("exists(records, record -> record.malformed IS NOT NULL)"), "bad_csv")
+        F.when(F.isnull("content") | unclosed_quote | bad_record, "bad_csv")
         .when(~F.forall("records", _values_convert), "bad_value")
         .otherwise("loaded")
     )
-    return with_computed_once(files, "records", records).withColumn("outcome", outcome)
+    judged = with_computed_once(with_computed_once(files, "records", records), "outcome", outcome)
+    if_bad = F.when(F.col("outcome") != "loaded", F.col("content"))
+    return judged.withColumns({"n_records": F.size("records"), "content": if_bad})
 
 
 def mark_superseded(judged: DataFrame, files: DataFrame) -> DataFrame:
@@ -58,7 +64,7 @@ def validate_uploads(files: DataFrame) -> DataFrame:
 
 def load_report(judged: DataFrame) -> DataFrame:
     """One row per file with its outcome and the number of rows that it loads."""
-    rows_loaded = "CAST(if(outcome = 'loaded', size(records), 0) AS bigint) AS rows_loaded"
+    rows_loaded = "CAST(if(outcome = 'loaded', n_records, 0) AS bigint) AS rows_loaded"
     return judged.selectExpr("file_id", "region", "object_key", "outcome", rows_loaded)
 
 

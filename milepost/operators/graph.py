@@ -9,6 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from milepost.functions import ColumnOrName, as_column
+from milepost.operators.rows import skew_safe_join
 from milepost.session import checkpoint
 
 # About the most edges that a task holds in memory at a time.
@@ -46,7 +47,8 @@ def connected_components(edges: DataFrame, edges_at_a_time: int = EDGES_AT_A_TIM
 
     components = passes.pop()
     for earlier in reversed(passes):
-        merged = earlier.join(components.selectExpr("node AS component", "component AS merged"), "component", "left")
+        renames = components.selectExpr("node AS component", "component AS merged")
+        merged = skew_safe_join(earlier, renames, "component", "left")
         components = merged.selectExpr("node", "coalesce(merged, component) AS component")
     return components
 

@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from milepost.functions.geo import EARTH_RADIUS_KM
 from milepost.functions.times import MICROS_PER_SECOND
 from milepost.operators.graph import connected_components, node_id
-from milepost.operators.rows import union_all
+from milepost.operators.rows import skew_safe_join, union_all
 from milepost.operators.spatial import AXES, cell_of, in_cells_within
 from milepost.session import checkpoint
 
@@ -61,7 +61,7 @@ def link_chains(events: DataFrame, keys: Sequence[str], reach: Reach) -> DataFra
     touching = _cliques_in_reach(members, members, keys, reach, slots=(0, 1)).where("clique != other")
     near = F.xxhash64(*keys, F.shiftright("slot", 6)).alias("near")
     edges = touching.select(F.col("clique").alias("a"), F.col("other").alias("b"), near).distinct()
-    chained = members.join(connected_components(edges).withColumnRenamed("node", "clique"), "clique", "left")
+    chained = skew_safe_join(members, connected_components(edges).withColumnRenamed("node", "clique"), "clique", "left")
     return chained.selectExpr(*events.columns, "coalesce(component, clique) AS chain")
 
 

@@ -33,6 +33,15 @@ def latest_per_key(
     return rows.withColumn("_place", place.over(newest_first)).where("_place = 1").drop("_place")
 
 
+def skew_safe_join(rows: DataFrame, lookup: DataFrame, on: str | list[str] | Column, how: str = "inner") -> DataFrame:
+    """Join ``rows``, in which one key may be very common, so that Spark can split that key over many tasks.
+
+    Adaptive execution only splits a join whose sides both come straight from a shuffle, and a ``lookup`` that
+    was just grouped by the key would skip its shuffle. A generator makes Spark forget how it is partitioned.
+    """
+    return rows.join(lookup.select(F.inline(F.array(F.struct("*")))), on, how)
+
+
 def without_keys_of(rows: DataFrame, known: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The rows whose ``keys`` don't occur in ``known``. Nulls count as equal."""
     known = known.selectExpr(*[f"`{key}` AS `_known_{key}`" for key in keys])

@@ -8,14 +8,14 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from milepost.functions.geo import EARTH_RADIUS_KM, haversine_km
-from milepost.operators.rows import union_all
+from milepost.operators.rows import skew_safe_join, union_all
 from milepost.session import checkpoint
 
 AXES = ("x", "y", "z")
 
 # A cell is split while it has more than this many candidate sites and more than this many points.
 CROWDED = 64
-_SPLIT = 4
+_SPLIT = 8
 _SMALLEST_CELL_KM = 1e-6
 
 # Grids for boxes have cells of 2^level degrees: from about 100 m to more than the whole globe.
@@ -61,11 +61,12 @@ def nearest_site(points: DataFrame, sites: DataFrame, reach_km: float, crowded:
 
     settled = []
     while side > _SMALLEST_CELL_KM and not _cells_over(candidates, crowded).isEmpty():
-        pending = checkpoint(pending)
-        busy = checkpoint(_cells_over(candidates, crowded).join(_cells_over(pending, crowded), "cell"))
-        settled.append(_closest(pending.join(busy, "cell", "left_anti"), candidates, points.columns, reach_km))
+        pending = pending if settled else checkpoint(pending)
+        busy = _cells_over(candidates, crowded).join(_cells_over(pending, crowded), "cell")
+        marked = checkpoint(skew_safe_join(pending, busy.withColumn("_busy", F.lit(True)), "cell", "left"))
+        settled.append(_closest(marked.where("_busy IS NULL"), candidates, points.columns, reach_km))
         side /= _SPLIT
-        pending = pending.join(busy, "cell", "left_semi")
+        pending = marked.where("_busy").drop("_busy")
         candidates = checkpoint(_split_cells(pending, candidates, side))
         pending = pending.withColumn("cell", cell_of(side))
     return union_all([*settled, _closest(pending, candidates, points.columns, reach_km)])
@@ -104,7 +105,7 @@ def _closest(points: DataFrame, candidates: DataFrame, columns: list[str], reach
     straight_squared = " + ".join(f"({axis} - site.{axis}) * ({axis} - site.{axis})" for axis in AXES)
     near = F.expr(f"cell = site_cell AND {straight_squared} <= {reach_km**2}D")
     return (
-        points.join(candidates.withColumnRenamed("cell", "site_cell"), near, "left")
+        skew_safe_join(points, candidates.withColumnRenamed("cell", "site_cell"), near, "left")
         .withColumn("distance_km", haversine_km("lon", "lat", "site.lon", "site.lat"))
         .groupBy(*columns)
         .agg(F.expr(f"min(struct(distance_km, site.city)) FILTER (WHERE distance_km <= {reach_km}) AS best"))
