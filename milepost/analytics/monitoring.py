@@ -1,27 +1,21 @@
-"""Watching the feeds: failures, gaps, staleness and outages."""
+"""Watching the feeds: failures, retries, gaps and staleness."""
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from milepost.feeds import INCIDENTS, MAX_ATTEMPTS, WEATHER
 from milepost.functions.text import redact_keys
-from milepost.functions.times import HOUR, floor_time, time_slot
+from milepost.functions.times import HOUR, MICROS_PER_SECOND, floor_time
 from milepost.operators.cities import city_sites
 from milepost.operators.forecasts import validate_forecast_responses
 from milepost.operators.incidents import Detail, valid_snapshots, validate_incident_responses, winning_snapshots
 from milepost.operators.requests import region_targets, responses_by_run
 from milepost.operators.responses import accepted, both_feeds, request_failure
-from milepost.operators.rows import RESPONSE_ORDER
-from milepost.operators.sequences import Runs, number_runs
+from milepost.operators.rows import RESPONSE_ORDER, union_all
+from milepost.operators.sequences import number_runs
 
 MIN_FROZEN_SNAPSHOTS = 3
 
-ATTEMPT_RUNS = Runs(
-    keys=("feed", "request_key"),
-    continues=lambda before, attempt: before["failed"] == attempt["failed"],
-    measures={"attempts": F.sum},
-)
-
 
 def redacted_errors(incident_responses: DataFrame, forecast_responses: DataFrame) -> DataFrame:
     """Every error text with its access keys removed, so that it can be shared."""
@@ -117,25 +111,29 @@ def unserved_runs(
     )
 
 
-def attempt_pieces(attempts: DataFrame) -> DataFrame:
-    """Runs of failures and of successes within each hour. ``attempts`` has one row each, with ``failed``."""
-    pieces = ATTEMPT_RUNS.pieces(attempts.selectExpr("*", "1L AS attempts"), F.struct(*RESPONSE_ORDER, "failed"))
-    return ATTEMPT_RUNS.stitch(pieces, time_slot("first.fetched_at", HOUR))
-
+def attempt_outcomes(ticks: DataFrame, incident_responses: DataFrame, forecast_responses: DataFrame) -> DataFrame:
+    """Per feed, for the first try and each retry: how often it was needed, and how often and how soon it worked.
 
-def outages(pieces: DataFrame) -> DataFrame:
-    """The runs in which a first try and both retries failed, with the time of the success that ended each."""
+    An attempt works if the service answers without an error. The wait is counted from the run's tick.
+    """
+    ticks, responses = ticks.distinct(), {INCIDENTS: incident_responses, WEATHER: forecast_responses}
+    attempts = union_all(
+        responses_by_run(rows, ticks.where(F.col("feed") == feed.name), feed) for feed, rows in responses.items()
+    )
+    in_turn = Window.partitionBy("feed", "request_key", "tick_at").orderBy(*RESPONSE_ORDER)
+    worked_before = F.bool_or("worked").over(in_turn.rowsBetween(Window.unboundedPreceding, -1))
+    waited = (F.unix_micros("fetched_at") - F.unix_micros("tick_at")) / MICROS_PER_SECOND
     return (
-        ATTEMPT_RUNS.stitch(pieces)
-        .where(f"first.failed AND attempts >= {MAX_ATTEMPTS}")
-        .selectExpr(
-            "feed",
-            "first.response_id AS first_response_id",
-            "request_key",
-            "first.fetched_at AS started",
-            "last.fetched_at AS last_failed",
-            "attempts AS failures",
-            "after.fetched_at AS recovered",
+        attempts.withColumns({"attempt": F.row_number().over(in_turn), "worked": request_failure().isNull()})
+        .where(F.col("attempt") <= MAX_ATTEMPTS)
+        .withColumn("needless", worked_before)
+        .where("needless IS NOT TRUE")
+        .groupBy("feed", "attempt")
+        .agg(
+            F.count("*").alias("tried"),
+            F.count_if("worked").alias("succeeded"),
+            F.avg(F.col("worked").cast("int")).alias("success_share"),
+            F.avg(F.when(F.col("worked"), waited)).alias("mean_wait_seconds"),
         )
     )
 

@@ -1,20 +1,19 @@
 """Run Milepost's jobs, streams and named queries from the command line."""
 
 import argparse
-import importlib
 import inspect
 import logging
 import os
-import pkgutil
 from collections.abc import Callable, Sequence
 from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
 
-from milepost import plans, schemas
+from milepost import schemas
 from milepost.feeds import INCIDENTS, WEATHER
-from milepost.jobs import archive, export, maintenance, merge, register, warehouse
+from milepost.jobs import archive, export, maintenance, merge, register, takeover, warehouse
 from milepost.operators.forecasts import ALERTS, CURRENT
+from milepost.plans.catalog import named_queries
 from milepost.session import build_session
 from milepost.sinks.warehouse import history_table, observation_table
 from milepost.sources.cities import read_cities
@@ -33,6 +32,35 @@ _ONE_FEED_STREAMS = {
     "new-alerts": weather.stream_new_alerts,
 }
 
+# An option means the same in every command that has it.
+_OPTION_HELP = {
+    "alerts": "work on alerts instead of current conditions",
+    "cities": "the city list: a JDBC URL, table:<catalog table> or a Parquet location",
+    "data": "a folder that holds the tables as <name>.parquet",
+    "drain": "work off what has landed and end, instead of running on the feed's cadence",
+    "feed": "'incidents' or 'weather'",
+    "history": "the location of the incident history",
+    "incident_landing": "the folder in which incident responses land",
+    "key_variable": "the environment variable that holds the access key",
+    "landing": "the folder in which Parquet files land",
+    "location": "where the catalog table is created if it is missing",
+    "name": "which one to run; an unknown name lists the choices",
+    "observations": "the location of the observation table",
+    "once": "run the tick that is due and end",
+    "output": "the location under which the command writes",
+    "quarantine": "the location under which rejected input is set aside",
+    "rebuild_from": "an incident history from which to build the register first",
+    "regions": "the Parquet table of regions and their bounding boxes",
+    "retry_wait": "the seconds to wait before a retry (default: %(default)s)",
+    "single_region": "the store belongs to one region and has no folder per region",
+    "source": "the Parquet file or folder to read",
+    "store": "the root of the store that has one gzip object per minute",
+    "strict": "fail on any rejected response instead of quarantining it",
+    "table": "the name of the catalog table",
+    "url": "the service's base address",
+    "weather_landing": "the folder in which forecast responses land",
+}
+
 
 def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -> None:
     """Run one command. Its options are the parameters of the function of the same name."""
@@ -48,17 +76,6 @@ def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -
     command(spark or build_session(master), **options)
 
 
-def named_queries() -> dict[str, Callable[[SparkSession, str], DataFrame]]:
-    """The queries of :mod:`milepost.plans` by name."""
-    areas = [area.name for area in pkgutil.iter_modules(plans.__path__, f"{plans.__name__}.") if area.ispkg]
-    return {
-        name: function
-        for area in areas
-        for name, function in inspect.getmembers(importlib.import_module(area), inspect.isfunction)
-        if function.__module__ == area and not name.startswith("_")
-    }
-
-
 def _command(function: Callable[..., None]) -> Callable[..., None]:
     _COMMANDS[function.__name__.replace("_", "-")] = function
     return function
@@ -118,9 +135,9 @@ def archive_weather(spark: SparkSession, source: str, output: str, strict: bool)
 
 
 @_command
-def export_incidents(spark: SparkSession, source: str, output: str) -> None:
+def export_incidents(spark: SparkSession, source: str, output: str, single_region: bool) -> None:
     """Write one legacy gzip CSV object per snapshot of the landed responses."""
-    export.export_incident_objects(_responses(spark, source), output)
+    export.export_incident_objects(_responses(spark, source), output, folder_per_region=not single_region)
 
 
 @_command
@@ -129,6 +146,21 @@ def export_weather(spark: SparkSession, source: str, output: str, alerts: bool)
     export.export_weather_objects(_responses(spark, source), output, ALERTS if alerts else CURRENT)
 
 
+@_command
+def import_incidents(
+    spark: SparkSession, regions: str, store: str, history: str, quarantine: str, single_region: bool
+) -> None:
+    """Add the snapshots in a legacy store that the incident history lacks."""
+    listed, table = read_parquet(spark, regions, schemas.REGION), history_table(spark, history)
+    takeover.import_incident_objects(listed, store, table, quarantine, folder_per_region=not single_region)
+
+
+@_command
+def import_weather(spark: SparkSession, cities: str, store: str, output: str, alerts: bool) -> None:
+    """Add the observations, or else the alerts, in a legacy store to the weather archive."""
+    takeover.import_weather_objects(read_cities(spark, cities), store, output, ALERTS if alerts else CURRENT)
+
+
 @_command
 def load_warehouse(spark: SparkSession, source: str, table: str, quarantine: str, location: str | None = None) -> None:
     """Append uploaded CSV snapshots to a catalog table."""
@@ -181,6 +213,22 @@ def stream(spark: SparkSession, name: str, landing: str, output: str, drain: boo
     _choose(_ONE_FEED_STREAMS, name)(read_landing(spark, landing, schemas.RESPONSE), output, drain).awaitTermination()
 
 
+@_command
+def stream_incident_objects(
+    spark: SparkSession, landing: str, store: str, output: str, drain: bool, single_region: bool
+) -> None:
+    """Keep a legacy store supplied with incident snapshots as responses land."""
+    responses = read_landing(spark, landing, schemas.RESPONSE)
+    archives.stream_incident_objects(responses, store, output, drain, not single_region).awaitTermination()
+
+
+@_command
+def stream_weather_objects(spark: SparkSession, landing: str, store: str, output: str, drain: bool) -> None:
+    """Keep a legacy store supplied with observations and alerts as forecasts land."""
+    responses = read_landing(spark, landing, schemas.RESPONSE)
+    archives.stream_weather_objects(responses, store, output, drain).awaitTermination()
+
+
 @_command
 def stream_warehouse(
     spark: SparkSession, landing: str, table: str, output: str, drain: bool, location: str | None = None
@@ -208,13 +256,13 @@ def stream_incident_weather(
 
 def _add_options(parser: argparse.ArgumentParser, function: Callable[..., None]) -> None:
     for parameter in list(inspect.signature(function).parameters.values())[1:]:
-        flag = f"--{parameter.name.replace('_', '-')}"
+        flag, meaning = f"--{parameter.name.replace('_', '-')}", _OPTION_HELP[parameter.name]
         if parameter.annotation is bool:
-            parser.add_argument(flag, action="store_true")
+            parser.add_argument(flag, action="store_true", help=meaning)
         elif parameter.annotation is float:
-            parser.add_argument(flag, type=float, default=parameter.default, help="default: %(default)s")
+            parser.add_argument(flag, type=float, default=parameter.default, help=meaning)
         else:
-            parser.add_argument(flag, required=parameter.default is parameter.empty)
+            parser.add_argument(flag, required=parameter.default is parameter.empty, help=meaning)
 
 
 def _choose(choices: dict[str, Callable], name: str) -> Callable:

@@ -1,7 +1,6 @@
 """Turning landed responses into the incident and weather archives."""
 
-from collections.abc import Iterator, Sequence
-from contextlib import contextmanager
+from collections.abc import Sequence
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -10,6 +9,7 @@ from pyspark.sql import functions as F
 from milepost import schemas
 from milepost.functions.text import weather_archive_key
 from milepost.functions.times import MINUTE, epoch_minute, floor_time
+from milepost.jobs.screening import screened_responses
 from milepost.operators.forecasts import (
     ALERTS,
     RECORD_TYPES,
@@ -18,34 +18,14 @@ from milepost.operators.forecasts import (
     validate_forecast_responses,
 )
 from milepost.operators.incidents import incident_snapshots, validate_incident_responses
-from milepost.operators.responses import require_all_accepted
 from milepost.operators.rows import union_all
-from milepost.session import cached, checkpoint, meanwhile
+from milepost.session import checkpoint, meanwhile
 from milepost.sinks.incident_archive import write_incident_archive
-from milepost.sinks.quarantine import quarantine_alerts, quarantine_responses
+from milepost.sinks.quarantine import quarantine_alerts
 from milepost.sinks.weather_archive import weather_table, write_weather_archive
 from milepost.sources.tables import read_parquet
 
 
-@contextmanager
-def screened(judged: DataFrame, output: str, strict: bool = False) -> Iterator[DataFrame]:
-    """Keep the judged responses at hand, so that bodies are parsed once, and quarantine the rejected meanwhile.
-
-    With ``strict``, a rejected response fails the run before anything is written under ``output``.
-    """
-    with cached(judged.withColumn("body", F.expr("if(verdict = 'ok', NULL, body)"))) as kept:
-        if strict:
-            require_all_accepted(kept)
-        with meanwhile(kept.sparkSession, partial(quarantine_responses, kept, output)):
-            yield kept
-
-
-def record_verdicts(judged: DataFrame, output: str, strict: bool = False) -> DataFrame:
-    """Quarantine the rejected responses under ``output``, and return every response's verdict."""
-    with screened(judged.drop("payload"), output, strict) as kept:
-        return checkpoint(kept.select("response_id", "request_key", "verdict"))
-
-
 def incident_pipeline(spark: SparkSession, source: str, output: str, strict: bool = False) -> None:
     """Archive the incident responses stored at ``source``."""
     archive_incidents(read_parquet(spark, source, schemas.RESPONSE), output, strict)
@@ -60,7 +40,7 @@ def weather_pipeline(
 
 def archive_incidents(responses: DataFrame, output: str, strict: bool = False) -> None:
     """Validate the responses and store one snapshot per region and minute under ``output``."""
-    with screened(validate_incident_responses(responses), output, strict) as judged:
+    with screened_responses(validate_incident_responses(responses), output, strict) as judged:
         write_incident_archive(incident_snapshots(judged), output)
 
 
@@ -68,7 +48,7 @@ def archive_weather(
     responses: DataFrame, output: str, record_types: Sequence[str] = RECORD_TYPES, strict: bool = False
 ) -> None:
     """Validate the responses and store their current conditions, their alerts or both under ``output``."""
-    with screened(validate_forecast_responses(responses), output, strict) as judged:
+    with screened_responses(validate_forecast_responses(responses), output, strict) as judged:
         store_weather(judged, output, record_types)
 
 
@@ -92,7 +72,7 @@ def archive_and_list_weather(responses: DataFrame, output: str) -> DataFrame:
             for kind, rows in records.items()
         )
 
-    with screened(validate_forecast_responses(responses), output) as judged:
+    with screened_responses(validate_forecast_responses(responses), output) as judged:
         routed = store_weather(judged, output)
         held = {kind: weather_table(spark, output, kind).read_for_update(rows) for kind, rows in routed.items()}
         offered = checkpoint(by_object(routed).groupBy(*key).agg(F.expr("count(DISTINCT response_id) - 1 AS replaced")))

@@ -18,10 +18,14 @@ from milepost.sinks.objects import write_objects
 _JSON_OPTIONS = {"ignoreNullFields": "false", "timeZone": "UTC"}
 
 
-def export_incident_objects(responses: DataFrame, output: str) -> DataFrame:
-    """Write each snapshot, empty ones too, as one gzip CSV in its region's folder, and list the objects."""
+def export_incident_objects(responses: DataFrame, output: str, folder_per_region: bool = True) -> DataFrame:
+    """Write each snapshot, empty ones too, as one gzip CSV in its region's folder, and list the objects.
+
+    The responses of a single region may go without that folder.
+    """
     objects = snapshot_csv(winning_snapshots(valid_snapshots(responses)))
-    return write_objects(objects.withColumn("path", F.concat_ws("/", "region", "object_key")), output)
+    path = F.concat_ws("/", "region", "object_key") if folder_per_region else F.col("object_key")
+    return write_objects(objects.withColumn("path", path), output)
 
 
 def export_weather_objects(responses: DataFrame, output: str, record_type: str = CURRENT) -> DataFrame:

@@ -16,6 +16,7 @@ from milepost.functions.times import utc_day
 from milepost.operators.rows import with_computed_once
 from milepost.sinks.partitioned import PartitionedTable, by_day
 from milepost.sinks.warehouse import history_table
+from milepost.sources.tables import has_few_splits
 
 _MIGRATED: schemas.Schema = {"original_location": "string", "lon": "double", "lat": "double"}
 
@@ -61,6 +62,8 @@ def _migrate(
             "lat": F.col("point.lat"),
         }
     )
-    copy = PartitionedTable(rows.sparkSession, output, {**schema, **_MIGRATED}, by_day(time), gather=False)
+    # The source was written as time went by, so the copy needs a shuffle only to keep the cores busy.
+    columns = {**schema, **_MIGRATED}
+    copy = PartitionedTable(rows.sparkSession, output, columns, by_day(time), gather=has_few_splits(rows))
     copy.overwrite_all(migrated)
     return copy.read()

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 
 from milepost.functions.times import MINUTE, time_slot
-from milepost.jobs.archive import screened
+from milepost.jobs.screening import screened_responses
 from milepost.operators.forecasts import latest_per_city_minute, project_current_weather, validate_forecast_responses
 from milepost.operators.incidents import (
     clustered_incidents,
@@ -12,6 +12,7 @@ from milepost.operators.incidents import (
     validate_incident_responses,
     winning_snapshots,
 )
+from milepost.operators.rows import skew_safe_join
 from milepost.session import checkpoint
 from milepost.sinks.partitioned import PartitionedTable
 
@@ -23,7 +24,7 @@ def merge_snapshots(responses: DataFrame, history: PartitionedTable, quarantine:
 
     An empty snapshot only removes, and a rejected response changes nothing.
     """
-    with screened(validate_incident_responses(responses), quarantine) as judged:
+    with screened_responses(validate_incident_responses(responses), quarantine) as judged:
         snapshots = incident_snapshots(judged)
         applied = checkpoint(snapshots.selectExpr("region", "minute AS date").distinct())
         history.replace(history_rows(clustered_incidents(winning_snapshots(snapshots))), scope=applied)
@@ -32,7 +33,7 @@ def merge_snapshots(responses: DataFrame, history: PartitionedTable, quarantine:
 
 def with_snapshot_origin(history: DataFrame, applied: DataFrame) -> DataFrame:
     """Add ``origin``: ``added`` for the rows of the ``applied`` snapshots and ``kept`` for the rest."""
-    marked = history.join(applied.selectExpr("*", "'added' AS origin"), ["region", "date"], "left")
+    marked = skew_safe_join(history, applied.selectExpr("*", "'added' AS origin"), ["region", "date"], "left")
     return marked.selectExpr(*history.columns, "coalesce(origin, 'kept') AS origin")
 
 
@@ -42,7 +43,7 @@ def upsert_observations(responses: DataFrame, archive: PartitionedTable, quarant
     Returns ``city, ts, origin`` of the new rows, where ``origin`` is ``replaced`` or ``added``.
     """
     minute = time_slot("ts", MINUTE)
-    with screened(validate_forecast_responses(responses), quarantine) as judged:
+    with screened_responses(validate_forecast_responses(responses), quarantine) as judged:
         latest = latest_per_city_minute(project_current_weather(judged))
         news = checkpoint(latest.selectExpr(*archive.schema).withColumn("minute", minute))
     touched = archive.touched_by(news)

@@ -8,7 +8,8 @@ from pyspark.sql import functions as F
 
 from milepost.feeds import INCIDENTS, WEATHER, Feed
 from milepost.functions.text import weather_archive_key
-from milepost.jobs.archive import screened, store_weather
+from milepost.jobs.archive import store_weather
+from milepost.jobs.screening import screened_responses
 from milepost.operators.forecasts import CURRENT, RECORD_TYPES, validate_forecast_responses
 from milepost.operators.incidents import incident_snapshots, validate_incident_responses
 from milepost.operators.requests import REQUEST_KEY
@@ -31,7 +32,7 @@ def poll_incidents(
     spark = regions.sparkSession
     manifest = manifest_table(spark, output)
     landed = fetch_incidents(regions, ticks, transport, f"{output}/landing", feed)
-    with screened(validate_incident_responses(landed.where("outcome = 'ok'")), output) as judged:
+    with screened_responses(validate_incident_responses(landed.where("outcome = 'ok'")), output) as judged:
         snapshots = incident_snapshots(judged)
         write_incident_archive(snapshots, output)
         hours = manifest.touched_by(snapshots)
@@ -63,7 +64,7 @@ def poll_weather(
     if isinstance(cities, str):
         cities = read_cities(spark, cities)
     landed = fetch_forecasts(cities, ticks, transport, f"{output}/landing", feed)
-    with screened(validate_forecast_responses(landed.where("outcome = 'ok'")), output) as judged:
+    with screened_responses(validate_forecast_responses(landed.where("outcome = 'ok'")), output) as judged:
         routed = store_weather(judged, output, RECORD_TYPES if with_alerts else [CURRENT])
         held = weather_table(spark, output, CURRENT).read_for_update(routed[CURRENT])
         requests = _judged_requests(landed, judged)

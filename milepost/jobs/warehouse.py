@@ -1,9 +1,7 @@
 """Loading uploaded CSV snapshots into the warehouse, and checking the warehouse against them."""
 
 import logging
-from collections.abc import Callable, Iterator
-from contextlib import contextmanager
-from functools import partial
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -11,10 +9,11 @@ from pyspark.sql import functions as F
 from milepost import schemas
 from milepost.functions.text import incident_key_time
 from milepost.functions.times import utc_day
+from milepost.jobs.screening import screened_files
 from milepost.operators.csv_files import load_report, loaded_rows, validate_uploads
-from milepost.session import cached, checkpoint, meanwhile
+from milepost.operators.rows import skew_safe_join
+from milepost.session import checkpoint
 from milepost.sinks.partitioned import PartitionedTable
-from milepost.sinks.quarantine import quarantine_files
 from milepost.sinks.warehouse import append_file_rows, unloaded_rows
 from milepost.sources.tables import read_parquet
 
@@ -41,7 +40,7 @@ def load_files(
 
     ``announce`` is told that number before the rows are appended.
     """
-    with _screened(judged, quarantine) as files:
+    with screened_files(judged, quarantine) as files:
         rows = unloaded_rows(loaded_rows(files), table)
         count = rows.count()
         if announce is not None:
@@ -53,10 +52,10 @@ def load_files(
 
 def backfill(files: DataFrame, history: PartitionedTable, quarantine: str) -> DataFrame:
     """Append the uploaded snapshots of which the history has no row. Returns ``region, date, rows_added``."""
-    with _screened(validate_uploads(files), quarantine) as judged:
+    with screened_files(validate_uploads(files), quarantine) as judged:
         candidates = loaded_rows(judged)
         held = history.read_for_update(candidates).select(*_SNAPSHOT).distinct()
-        missing = checkpoint(candidates.join(held, _SNAPSHOT, "left_anti"))
+        missing = checkpoint(skew_safe_join(candidates, held, _SNAPSHOT, "left_anti"))
     history.append_groups(missing, _SNAPSHOT)
     return missing.groupBy(*_SNAPSHOT).agg(F.expr("count(*) AS rows_added"))
 
@@ -89,11 +88,3 @@ def reconcile(files: DataFrame, history: DataFrame) -> DataFrame:
                     ELSE 'surplus' END AS state"""
     compared = uploads.join(held, _SNAPSHOT, "left").fillna(0, "table_rows")
     return compared.selectExpr("file_id", "region", "date", "file_rows", "table_rows", state)
-
-
-@contextmanager
-def _screened(judged: DataFrame, quarantine: str) -> Iterator[DataFrame]:
-    """Keep the judged files at hand, so that each is parsed once, and set the bad ones aside meanwhile."""
-    with cached(judged.withColumn("content", F.expr("if(outcome = 'loaded', NULL, content)"))) as kept:
-        with meanwhile(kept.sparkSession, partial(quarantine_files, kept, quarantine)):
-            yield kept

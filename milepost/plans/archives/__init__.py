@@ -107,4 +107,4 @@ def _weather_job(spark: SparkSession, data_dir: str, record_type: str) -> DataFr
 def _weather_export(spark: SparkSession, data_dir: str, record_type: str) -> DataFrame:
     output = new_run_folder(spark, f"{record_type}-objects")
     listing = export.export_weather_objects(read_table(spark, data_dir, "forecast_responses"), output, record_type)
-    return weather_object_records(listing, output, record_type).withColumnRenamed("path", "object_key")
+    return weather_object_records(listing, output, record_type).withColumnRenamed("path", "object_key").drop("position")

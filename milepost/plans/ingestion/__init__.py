@@ -5,7 +5,7 @@ from dataclasses import replace
 from pyspark.sql import DataFrame, SparkSession
 
 from milepost.feeds import INCIDENTS, WEATHER
-from milepost.jobs.archive import record_verdicts
+from milepost.jobs.screening import record_verdicts
 from milepost.operators import forecasts, incidents, json_lines
 from milepost.operators.cities import catalog_cities
 from milepost.operators.incidents import Detail

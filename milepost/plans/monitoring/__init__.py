@@ -18,6 +18,11 @@ def feed_health_hourly(spark: SparkSession, data_dir: str) -> DataFrame:
     return monitoring.hourly_health(*read_tables(spark, data_dir, *_RESPONSES))
 
 
+def retry_yield(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What the first try and each retry achieve, which shows whether the retries are worth their requests."""
+    return monitoring.attempt_outcomes(*read_tables(spark, data_dir, "poll_ticks", *_RESPONSES))
+
+
 def poll_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stretches of scheduled runs in which a region or city got no usable response."""
     return monitoring.unserved_runs(*read_tables(spark, data_dir, "poll_regions", "cities", "poll_ticks", *_RESPONSES))

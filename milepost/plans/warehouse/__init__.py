@@ -12,7 +12,7 @@ from milepost.operators.csv_files import LOADED_COLUMNS, load_report, validate_u
 from milepost.session import new_run_folder, new_table_name
 from milepost.sinks.partitioned import PartitionedTable
 from milepost.sinks.warehouse import history_table, observation_table
-from milepost.sources.tables import read_table, read_tables, table_path
+from milepost.sources.tables import has_few_splits, read_table, read_tables, table_path
 
 
 def warehouse_load_report(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -86,6 +86,7 @@ def weather_location_migration(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _filled(table: PartitionedTable, data_dir: str, name: str) -> PartitionedTable:
-    """``table`` holding a copy of the given table ``name``, which was written as time went by and needs no shuffle."""
-    replace(table, gather=False).overwrite(read_table(table.spark, data_dir, name))
+    """``table`` holding a copy of the table ``name``, which is grouped by time and needs no shuffle if large."""
+    given = read_table(table.spark, data_dir, name)
+    replace(table, gather=has_few_splits(given)).overwrite(given)
     return table

@@ -10,10 +10,10 @@ _READY = "_ready"
 _PUBLISHED = "_published"
 
 
-def exists(spark: SparkSession, location: str) -> bool:
-    """Whether there is a file or folder at ``location``."""
+def children(spark: SparkSession, location: str) -> list[str]:
+    """The names of what lies directly in the folder at ``location``. A missing folder is empty."""
     file_system, path = _resolve(spark, location)
-    return file_system.exists(path)
+    return [entry.getPath().getName() for entry in file_system.listStatus(path)] if file_system.exists(path) else []
 
 
 def qualify(spark: SparkSession, location: str) -> str:
@@ -44,10 +44,9 @@ def unpublished(spark: SparkSession, staging: str) -> Iterator[DataFrame]:
 
     The folders belong to other runs and are left in place.
     """
-    file_system, path = _resolve(spark, staging)
-    for entry in file_system.listStatus(path) if file_system.exists(path) else []:
-        folder = entry.getPath().toString()
-        if exists(spark, f"{folder}/{_READY}") and not exists(spark, f"{folder}/{_PUBLISHED}"):
+    for folder in [f"{staging}/{name}" for name in children(spark, staging)]:
+        markers = children(spark, folder)
+        if _READY in markers and _PUBLISHED not in markers:
             yield spark.read.parquet(f"{folder}/rows")
             _mark(spark, f"{folder}/{_PUBLISHED}")
 

@@ -8,7 +8,9 @@ import gzip
 import posixpath
 import re
 import uuid
-from collections.abc import Iterator, Sequence
+import zlib
+from collections.abc import Callable, Iterator, Sequence
+from concurrent.futures import ThreadPoolExecutor
 
 import pyarrow as pa
 import pyarrow.fs
@@ -21,6 +23,9 @@ from milepost.sinks import locations
 _COMPRESSION_LEVEL = 9
 _GZIP_SIGNATURE = b"\x1f\x8b"
 
+# A remote store takes far longer to answer than a small object takes to send, so a task overlaps its requests.
+_REQUESTS_IN_FLIGHT = 16
+
 # Names come from the data. Segments that a file system would act on are escaped to keep them under the root.
 _ESCAPED_SEGMENTS = {"": "%", ".": "%2E", "..": "%2E%2E"}
 
@@ -35,8 +40,7 @@ def write_objects(objects: DataFrame, root: str) -> DataFrame:
     def put_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         store = _Store(uri)
         for batch in batches:
-            for path, content in zip(batch["path"].to_pylist(), batch["content"], strict=True):
-                store.put(path, gzip.compress(content.as_buffer(), _COMPRESSION_LEVEL, mtime=0))
+            store.for_each(store.put, batch["path"].to_pylist(), batch["content"].to_pylist())
             yield batch.drop_columns("content")
 
     return checkpoint(objects.mapInArrow(put_batches, objects.drop("content").schema))
@@ -53,7 +57,7 @@ def list_objects(folders: DataFrame, root: str) -> DataFrame:
         store = _Store(uri)
         for batch in batches:
             for index, folder in enumerate(batch["folder"].to_pylist()):
-                if found := store.list(folder):
+                if found := store.objects_in(folder):
                     rows = batch.take([index] * len(found))
                     rows = rows.append_column("path", pa.array([f"{folder}/{info.base_name}" for info in found]))
                     yield rows.append_column("modified_at", pa.array([info.mtime for info in found]))
@@ -64,22 +68,25 @@ def list_objects(folders: DataFrame, root: str) -> DataFrame:
 
 
 def read_objects(listing: DataFrame, root: str) -> DataFrame:
-    """Add ``content``: the unzipped text of the object at each row's ``path`` under ``root``."""
+    """Add ``content``: the text of the object at each row's ``path`` under ``root``, or null if it is damaged."""
     uri = _store_uri(listing.sparkSession, root)
 
     def get_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         store = _Store(uri)
         for batch in batches:
             for part in pa.Table.from_batches([batch]).to_batches(max_chunksize=256):
-                contents = [_unzip(store.get(path)) for path in part["path"].to_pylist()]
+                contents = store.for_each(store.get, part["path"].to_pylist())
                 yield part.append_column("content", pa.array(contents, pa.string()))
 
     return listing.mapInArrow(get_batches, StructType([*listing.schema]).add("content", "string"))
 
 
-def _unzip(data: bytes) -> bytes:
-    """Some older uploads carry a gzip name but were never compressed."""
-    return gzip.decompress(data) if data.startswith(_GZIP_SIGNATURE) else data
+def _unzip(data: bytes) -> str | None:
+    """Some older uploads carry a gzip name but were never compressed, and some were cut short."""
+    try:
+        return (gzip.decompress(data) if data.startswith(_GZIP_SIGNATURE) else data).decode()
+    except (EOFError, gzip.BadGzipFile, zlib.error, UnicodeDecodeError):
+        return None
 
 
 def _store_uri(spark: SparkSession, root: str) -> str:
@@ -94,8 +101,14 @@ class _Store:
         self._files, self._root = pyarrow.fs.FileSystem.from_uri(uri)
         self._last_folder: str | None = None
 
-    def put(self, path: str, data: bytes) -> None:
-        target = self._locate(path)
+    def for_each(self, action: Callable, *arguments: Sequence) -> list:
+        if self._files.type_name == "local":
+            return list(map(action, *arguments))
+        with ThreadPoolExecutor(_REQUESTS_IN_FLIGHT) as pool:
+            return list(pool.map(action, *arguments))
+
+    def put(self, path: str, text: str) -> None:
+        target, data = self._locate(path), gzip.compress(text.encode(), _COMPRESSION_LEVEL, mtime=0)
         if self._files.type_name not in ("local", "hdfs"):
             self._write(target, data)
             return
@@ -108,11 +121,11 @@ class _Store:
         self._write(draft, data)
         self._files.move(draft, target)
 
-    def get(self, path: str) -> bytes:
+    def get(self, path: str) -> str | None:
         with self._files.open_input_file(self._locate(path)) as file:
-            return file.read()
+            return _unzip(file.read())
 
-    def list(self, folder: str) -> Sequence[pyarrow.fs.FileInfo]:
+    def objects_in(self, folder: str) -> Sequence[pyarrow.fs.FileInfo]:
         entries = self._files.get_file_info(pyarrow.fs.FileSelector(self._locate(folder), allow_not_found=True))
         return [entry for entry in entries if entry.is_file and entry.extension == "gz"]
 

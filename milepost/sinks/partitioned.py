@@ -15,8 +15,7 @@ from pyspark.sql import functions as F
 from milepost import schemas
 from milepost.functions import ColumnOrName
 from milepost.functions.times import epoch_minute, utc_day
-from milepost.operators.rows import without_keys_of
-from milepost.session import checkpoint
+from milepost.operators.rows import skew_safe_join, without_keys_of
 from milepost.sinks import locations
 
 
@@ -72,14 +71,19 @@ class PartitionedTable:
     file_format: FileFormat = PARQUET
     gather: bool = True
 
-    def exists(self) -> bool:
-        """Whether anything has been written."""
-        return locations.exists(self.spark, self.path)
+    def partitions(self) -> list[str]:
+        """The partitions that have been written, from one listing of the table's folder."""
+        prefix = f"{self.layout.name}="
+        names = locations.children(self.spark, self.path)
+        return sorted(name.removeprefix(prefix) for name in names if name.startswith(prefix))
 
     def read(self, partitions: Sequence[str] | None = None) -> DataFrame:
-        """All rows, or those of the named partitions, in which case no other folder is even listed."""
-        wanted = [self.path] if partitions is None else [self._folder(value) for value in partitions]
-        folders = [folder for folder in wanted if locations.exists(self.spark, folder)]
+        """All rows, or those of the named partitions, in which case no other partition's files are even listed."""
+        stored = self.partitions()
+        if partitions is None:
+            folders = [self.path] if stored else []
+        else:
+            folders = [self._folder(value) for value in sorted(set(partitions).intersection(stored))]
         if not folders:
             return self.spark.sql(f"SELECT {', '.join(self._nulls())} WHERE false")
         reader = self.spark.read.format(self.file_format.name).options(**self.file_format.read_options)
@@ -92,10 +96,14 @@ class PartitionedTable:
 
     def touched_by(self, rows: DataFrame) -> list[str]:
         """The stored partitions in which ``rows`` belong, after finishing any update that was stopped."""
-        if not self.exists():
-            return []
         self._finish_stopped_updates()
-        return [value for value in self._partitions_of(rows) if locations.exists(self.spark, self._folder(value))]
+        stored = set(self.partitions())
+        return [value for value in self._partitions_of(rows) if value in stored] if stored else []
+
+    def partitions_from(self, first: str) -> list[str]:
+        """The stored partitions whose names don't sort before ``first``, after finishing any stopped update."""
+        self._finish_stopped_updates()
+        return [value for value in self.partitions() if value >= first]
 
     def holding(self, rows: DataFrame, keys: Sequence[ColumnOrName]) -> list[str]:
         """The partitions, anywhere in the table, that hold the ``keys`` of one of ``rows``."""
@@ -124,17 +132,7 @@ class PartitionedTable:
     def overwrite_all(self, rows: DataFrame) -> None:
         """Make ``rows`` the table's only content."""
         self._finish_stopped_updates()
-        self.rewrite(self.touched_by(self.read()), rows)
-
-    def synchronize(self, rows: DataFrame) -> None:
-        """Like :meth:`overwrite_all`, but only the partitions that differ are rewritten."""
-        if not self.exists():
-            self.overwrite(rows)
-            return
-        self._finish_stopped_updates()
-        wanted, stored = checkpoint(rows.selectExpr(*self._columns())), self.read()
-        changed = self._partitions_of(wanted.exceptAll(stored).union(stored.exceptAll(wanted)))
-        self.rewrite(changed, wanted.where(self.layout.value.isin(changed)))
+        self.rewrite(self.partitions(), rows)
 
     def upsert(self, rows: DataFrame, keys: Sequence[ColumnOrName], combine: Callable[[DataFrame], DataFrame]) -> None:
         """Store ``combine`` of ``rows`` and the stored rows. It may only merge rows that are equal in ``keys``.
@@ -157,7 +155,7 @@ class PartitionedTable:
         if (others := self._outside(clashing, rows, scope)) is not None:
             self.append(others)
         if clashing:
-            kept = self.read(clashing).join(scope.distinct(), scope.columns, "left_anti")
+            kept = skew_safe_join(self.read(clashing), scope.distinct(), scope.columns, "left_anti")
             self.rewrite(clashing, self._inside(clashing, rows).unionByName(kept))
 
     def rewrite(self, touched: Sequence[str], rows: DataFrame) -> None:
@@ -189,7 +187,7 @@ class PartitionedTable:
         """
         key = F.xxhash64(*keys).alias("_key")
         wanted = rows.select(key, F.lit(True).alias("_wanted")).distinct()
-        compared = stored.select(self.layout.value.alias("_partition"), key).join(wanted, "_key", "left")
+        compared = stored.select(self.layout.value.alias("_partition"), key).distinct().join(wanted, "_key", "left")
         return dict(compared.groupBy("_partition").agg(F.count("_wanted") > 0).collect())
 
     def _inside(self, partitions: Sequence[str], rows: DataFrame) -> DataFrame:

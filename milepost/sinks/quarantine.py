@@ -1,4 +1,4 @@
-"""Where rejected responses, alerts and files are set aside with their reason, each once."""
+"""Where rejected responses, alerts, files and objects are set aside, each once."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -34,6 +34,12 @@ def file_quarantine(spark: SparkSession, root: str) -> PartitionedTable:
     return PartitionedTable(spark, f"{root}/quarantine/files", schema, by_day("uploaded_at"))
 
 
+def object_quarantine(spark: SparkSession, root: str) -> PartitionedTable:
+    """The names of the stored weather objects that an import couldn't read in full."""
+    schema = {"path": "string", "modified_at": "timestamp"}
+    return PartitionedTable(spark, f"{root}/quarantine/objects", schema, by_day("modified_at"))
+
+
 def quarantine_responses(judged: DataFrame, root: str) -> None:
     """Set the rejected responses aside."""
     keys = ["request_key", "fetched_at", "response_id"]
@@ -50,3 +56,8 @@ def quarantine_files(judged: DataFrame, root: str) -> None:
     """Set the malformed files aside. A superseded file isn't malformed."""
     files = judged.where("outcome IN ('bad_csv', 'bad_value')")
     file_quarantine(files.sparkSession, root).append_missing(files, ["uploaded_at", "file_id"])
+
+
+def quarantine_objects(damaged: DataFrame, root: str) -> None:
+    """Note the damaged objects. They stay where they are."""
+    object_quarantine(damaged.sparkSession, root).append_missing(damaged, ["modified_at", "path"])

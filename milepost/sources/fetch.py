@@ -62,10 +62,14 @@ def fetch_forecasts(
 def land_requests(requests: DataFrame, transport: Transport, landing: str, feed: Feed) -> DataFrame:
     """Send the requests that haven't landed yet, and return each request's last row from the landing table."""
     table = landing_table(requests.sparkSession, landing)
+    if not table.partitions():
+        # A new table will hold these requests and no others, so the answers needn't be matched to them.
+        table.append(send_requests(requests, transport, feed))
+        return _last_rows(table.read())
     pending = requests.join(table.read_for_update(requests), list(REQUEST_KEY), "left_anti")
     table.append(send_requests(pending, transport, feed))
-    settled = spread_texts(table.read_for_update(requests)).where("outcome != 'retried'")
-    return settled.join(requests, list(REQUEST_KEY), "left_semi")
+    landed = _last_rows(table.read_for_update(requests))
+    return landed.join(requests, list(REQUEST_KEY), "left_semi").select(*LANDING)
 
 
 def send_requests(requests: DataFrame, transport: Transport, feed: Feed) -> DataFrame:
@@ -83,6 +87,10 @@ def send_requests(requests: DataFrame, transport: Transport, feed: Feed) -> Data
     return sent.withColumn("error", redact_keys("error"))
 
 
+def _last_rows(landed: DataFrame) -> DataFrame:
+    return spread_texts(landed).where("outcome != 'retried'")
+
+
 @dataclass
 class _Exchange:
     """A request and what has come back for it so far."""

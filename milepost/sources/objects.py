@@ -26,13 +26,20 @@ def read_incident_objects(regions: DataFrame, root: str, folder_per_region: bool
 
 def read_weather_objects(cities: DataFrame, root: str, record_type: str = CURRENT) -> DataFrame:
     """The records stored for the listed cities, as rows of the weather or alert archive."""
+    records = weather_object_records(list_weather_objects(cities, root, record_type), root, record_type)
+    return records.select("city", *RECORD_FIELDS[record_type])
+
+
+def list_weather_objects(cities: DataFrame, root: str, record_type: str = CURRENT) -> DataFrame:
+    """``city, path, modified_at`` of the objects stored for the listed cities."""
     slugs = cities.select(city_slug("city_name").alias("city")).dropna().distinct()
     folders = slugs.withColumn("folder", F.format_string(WEATHER_FOLDER, "city", F.lit(record_type)))
-    return weather_object_records(list_objects(folders, root).select("city", "path"), root, record_type).drop("path")
+    return list_objects(folders, root).drop("folder")
 
 
 def weather_object_records(listing: DataFrame, root: str, record_type: str = CURRENT) -> DataFrame:
-    """Add the fields of each record in the weather object at a row's ``path``."""
-    lines = read_objects(listing, root).withColumn("line", F.explode(F.split("content", "\n"))).where("line != ''")
-    record = F.from_json("line", schemas.ddl(RECORD_FIELDS[record_type]))
-    return lines.select(*listing.columns, F.inline(F.array(record)))
+    """Add ``position`` and the fields of each record in the object at a row's ``path``. Damage gives nulls."""
+    lines = F.array_remove(F.split("content", "\n"), "")
+    records = read_objects(listing, root).select(*listing.columns, F.posexplode_outer(lines).alias("position", "line"))
+    fields = F.from_json("line", schemas.ddl(RECORD_FIELDS[record_type]))
+    return records.select(*listing.columns, "position", F.inline(F.array(fields)))

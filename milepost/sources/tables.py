@@ -54,4 +54,9 @@ def spread_texts(scan: DataFrame) -> DataFrame:
     """
     ids = [unique for text, unique in _TEXT_COLUMNS.items() if text in scan.columns]
     cores = scan.sparkSession.sparkContext.defaultParallelism
-    return scan.repartition(cores, *ids) if ids and 2 * scan.rdd.getNumPartitions() <= cores else scan
+    return scan.repartition(cores, *ids) if ids and has_few_splits(scan) else scan
+
+
+def has_few_splits(scan: DataFrame) -> bool:
+    """Whether reading ``scan`` would keep at most half of the session's cores busy."""
+    return 2 * scan.rdd.getNumPartitions() <= scan.sparkSession.sparkContext.defaultParallelism

@@ -1,4 +1,4 @@
-"""The archive and warehouse jobs, applied to each batch that lands."""
+"""The archive, export and warehouse jobs, applied to each batch that lands."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -6,8 +6,10 @@ from pyspark.sql.streaming import StreamingQuery
 
 from milepost.feeds import INCIDENTS, WEATHER
 from milepost.jobs.archive import archive_incidents, archive_weather
+from milepost.jobs.export import export_incident_objects, export_weather_objects
 from milepost.jobs.warehouse import load_files
 from milepost.operators.csv_files import validate_csv_files
+from milepost.operators.forecasts import RECORD_TYPES
 from milepost.operators.rows import latest_per_key
 from milepost.session import checkpoint
 from milepost.sinks.partitioned import Layout, PartitionedTable
@@ -24,6 +26,27 @@ def stream_weather(responses: DataFrame, output: str, drain: bool = False) -> St
     return start(responses, lambda batch, _: archive_weather(batch, output), output, WEATHER, drain)
 
 
+def stream_incident_objects(
+    responses: DataFrame, store: str, output: str, drain: bool = False, folder_per_region: bool = True
+) -> StreamingQuery:
+    """Put each snapshot into the legacy ``store`` as it lands. Of two batches with one minute, the later wins."""
+
+    def export(batch: DataFrame, _: int) -> None:
+        export_incident_objects(batch, store, folder_per_region)
+
+    return start(responses, export, output, INCIDENTS, drain)
+
+
+def stream_weather_objects(responses: DataFrame, store: str, output: str, drain: bool = False) -> StreamingQuery:
+    """Put each observation and its alerts into the legacy ``store`` as they land."""
+
+    def export(batch: DataFrame, _: int) -> None:
+        for record_type in RECORD_TYPES:
+            export_weather_objects(batch, store, record_type)
+
+    return start(responses, export, output, WEATHER, drain)
+
+
 def load_log(spark: SparkSession, output: str) -> PartitionedTable:
     """The number of rows that each batch of :func:`stream_warehouse_load` loads."""
     schema = {"batch_id": "bigint", "loaded_at": "timestamp", "rows_loaded": "bigint"}

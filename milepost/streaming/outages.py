@@ -1,24 +1,34 @@
-"""A live table of outages: runs of failed attempts for one region or city."""
+"""A live table of outages: runs of failed attempts for one region or city.
+
+Attempts are logged by day, without their bodies. A batch works out the runs from its earliest day on, which is
+usually today. All that it needs from before then are the runs of failures that reached across that midnight,
+so such runs are *carried* in a table of their own, with what each of their days contributed.
+"""
+
+from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from milepost.analytics.monitoring import ATTEMPT_RUNS, attempt_pieces, outages
 from milepost.feeds import INCIDENTS, MAX_ATTEMPTS
-from milepost.functions.times import DAY, time_slot
+from milepost.functions.times import DAY, HOUR, time_slot, utc_day
 from milepost.operators.responses import both_feeds, request_failure
+from milepost.operators.rows import RESPONSE_ORDER
+from milepost.operators.sequences import Runs
 from milepost.schemas import Schema
-from milepost.sinks.partitioned import PartitionedTable, by_day
+from milepost.session import checkpoint
+from milepost.sinks.partitioned import Layout, PartitionedTable, by_day
 from milepost.streaming.runner import start
 
 _KEY: Schema = {"feed": "string", "request_key": "string"}
 _ATTEMPT: Schema = {**_KEY, "fetched_at": "timestamp", "response_id": "bigint", "failed": "boolean"}
 _STEP = "struct<fetched_at: timestamp, response_id: bigint, failed: boolean>"
-_PIECE: Schema = {
+_CARRIED_RUN: Schema = {
     **_KEY,
-    "started": "timestamp",
-    **dict.fromkeys(("first", "last", "before", "after"), _STEP),
-    "attempts": "bigint",
+    "first": _STEP,
+    "recovered": "timestamp",
+    "days": f"array<struct<last: {_STEP}, attempts: bigint>>",
 }
 _OUTAGE: Schema = {
     "feed": "string",
@@ -30,6 +40,9 @@ _OUTAGE: Schema = {
     "recovered": "timestamp",
 }
 
+_RUNS = Runs(tuple(_KEY), lambda before, attempt: before["failed"] == attempt["failed"], {"attempts": F.sum})
+_RUNS_OF_DAYS = replace(_RUNS, measures={"attempts": F.sum, "days": lambda days: F.flatten(F.collect_list(days))})
+
 
 def outage_table(spark: SparkSession, output: str) -> PartitionedTable:
     """The outages that :func:`stream_outages` knows of. ``recovered`` is null while one lasts."""
@@ -39,23 +52,70 @@ def outage_table(spark: SparkSession, output: str) -> PartitionedTable:
 def stream_outages(
     incident_responses: DataFrame, forecast_responses: DataFrame, output: str, drain: bool = False
 ) -> StreamingQuery:
-    """Keep the outage table current. A late attempt takes its place in time and may split or lengthen a run.
+    """Keep the outage table current. An outage is a first try and both retries failing, or any longer run.
 
-    Attempts are logged without their bodies. A batch condenses the days that it touches to their outages
-    and the runs at their edges, and only those few rows per key and day are read for the other days.
+    A late attempt takes its place in time and may split or lengthen a run.
     """
+    responses = both_feeds(incident_responses, forecast_responses)
+    attempts = responses.withColumn("failed", request_failure().isNotNull()).select(*_ATTEMPT)
+    return start(attempts, lambda batch, _: _update(batch, output), output, INCIDENTS, drain)
 
-    def update(batch: DataFrame, _: int) -> None:
-        spark = batch.sparkSession
-        log = PartitionedTable(spark, f"{output}/attempts", _ATTEMPT, by_day("fetched_at"))
-        days = PartitionedTable(spark, f"{output}/runs", _PIECE, by_day("started"), sort_by=tuple(_KEY))
 
-        log.append_missing(batch, list(_ATTEMPT))
-        runs = ATTEMPT_RUNS.stitch(attempt_pieces(log.read_for_update(batch)), time_slot("first.fetched_at", DAY))
-        telling = runs.where(f"before IS NULL OR after IS NULL OR (first.failed AND attempts >= {MAX_ATTEMPTS})")
-        days.overwrite(telling.selectExpr("*", "first.fetched_at AS started"))
-        outage_table(spark, output).synchronize(outages(days.read()))
+def _update(batch: DataFrame, output: str) -> None:
+    spark = batch.sparkSession
+    log = PartitionedTable(spark, f"{output}/attempts", _ATTEMPT, by_day("fetched_at"))
+    carried, outages = _carried_table(spark, output), outage_table(spark, output)
 
-    responses = both_feeds(incident_responses, forecast_responses)
-    attempts = responses.withColumn("failed", request_failure().isNotNull()).selectExpr(*_ATTEMPT)
-    return start(attempts, update, output, INCIDENTS, drain)
+    log.append_missing(batch, list(_ATTEMPT))
+    since = min(log.touched_by(batch), default=None)
+    if since is None:
+        return
+    recent = _daily_pieces(log.read(log.partitions_from(since)))
+    earlier = _pieces_before(carried.read(carried.partitions_from(since)), since)
+    runs = checkpoint(_failed_runs(recent.unionByName(earlier, allowMissingColumns=True)))
+
+    days = sorted({*outages.partitions_from(since), *outages.touched_by(runs)})
+    settled = outages.read(days).where(utc_day("recovered") < since)
+    outages.rewrite(days, settled.unionByName(runs.where(F.col("failures") >= MAX_ATTEMPTS).select(*_OUTAGE)))
+    may_cross_midnight = ~utc_day("recovered").eqNullSafe(utc_day("started"))
+    carried.rewrite(carried.partitions_from(since), runs.where(may_cross_midnight))
+
+
+def _daily_pieces(attempts: DataFrame) -> DataFrame:
+    """The runs within each day. They are found hour by hour first, so that a busy key is spread out."""
+    pieces = _RUNS.pieces(attempts.withColumn("attempts", F.lit(1)), F.struct(*RESPONSE_ORDER, "failed"))
+    for block in (HOUR, DAY):
+        pieces = _RUNS.stitch(pieces, time_slot("first.fetched_at", block))
+    return pieces.withColumn("days", F.array(F.struct("last", "attempts")))
+
+
+def _pieces_before(carried: DataFrame, day: str) -> DataFrame:
+    """The carried runs as they stood when ``day`` began."""
+    cut = carried.withColumn("days", F.filter("days", lambda piece: utc_day(piece["last"]["fetched_at"]) < day))
+    return cut.where(F.size("days") > 0).select(
+        *_KEY,
+        "first",
+        F.array_max("days")["last"].alias("last"),
+        F.aggregate("days.attempts", F.lit(0).cast("bigint"), lambda total, more: total + more).alias("attempts"),
+        "days",
+    )
+
+
+def _failed_runs(pieces: DataFrame) -> DataFrame:
+    runs = _RUNS_OF_DAYS.stitch(pieces).where("first.failed")
+    return runs.selectExpr(
+        *_KEY,
+        "first",
+        "days",
+        "first.response_id AS first_response_id",
+        "first.fetched_at AS started",
+        "last.fetched_at AS last_failed",
+        "attempts AS failures",
+        "after.fetched_at AS recovered",
+    )
+
+
+def _carried_table(spark: SparkSession, output: str) -> PartitionedTable:
+    """Runs are filed under the day of their recovery, and unfinished ones under a name that sorts after all days."""
+    until = Layout("until", "request_key", F.coalesce(utc_day("recovered").cast("string"), F.lit("open")))
+    return PartitionedTable(spark, f"{output}/carried", _CARRIED_RUN, until)

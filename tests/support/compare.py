@@ -12,13 +12,18 @@ from milepost.plans.statements import load_statement
 
 def run_statement(name: str, data_dir: str | Path) -> pa.Table:
     """The result of the statement ``name`` over the tables in ``data_dir``."""
+    return run_sql(load_statement(name), data_dir)
+
+
+def run_sql(statement: str, data_dir: str | Path) -> pa.Table:
+    """The result of any ``statement`` over the tables in ``data_dir``."""
     with duckdb.connect() as database:
         database.execute("SET TimeZone = 'UTC'")
         for table in schemas.TABLES:
             path = Path(data_dir, f"{table}.parquet")
             if path.exists():
                 database.read_parquet(str(path / "*.parquet" if path.is_dir() else path)).create_view(table)
-        return database.sql(load_statement(name)).to_arrow_table()
+        return database.sql(statement).to_arrow_table()
 
 
 def differences(actual: pa.Table, expected: pa.Table) -> str:

@@ -13,10 +13,12 @@ from hypothesis import strategies as st
 from milepost import schemas
 from milepost.jobs.archive import archive_incidents, archive_weather
 from milepost.jobs.export import export_incident_objects, export_weather_objects
+from milepost.jobs.takeover import import_incident_objects, import_weather_objects
 from milepost.operators.csv_files import loaded_rows, validate_uploads
 from milepost.operators.responses import RejectedResponseError
 from milepost.sinks.incident_archive import manifest_table, read_incident_archive
-from milepost.sinks.quarantine import alert_quarantine, response_quarantine
+from milepost.sinks.quarantine import alert_quarantine, file_quarantine, object_quarantine, response_quarantine
+from milepost.sinks.warehouse import history_table
 from milepost.sinks.weather_archive import read_weather_archive
 from milepost.sources.objects import read_incident_objects, read_weather_objects
 from tests.support.builders import (
@@ -158,3 +160,35 @@ def test_stored_weather_objects_can_be_read_as_archive_rows(spark, out):
         records = read_weather_objects(listed, out, record_type)
         assert dict(records.dtypes) == schema
         assert rows(records, "city", "ts") == [("New_Ash", epoch())] * count
+
+
+def test_an_import_sets_damaged_snapshots_aside_and_never_doubles_one(spark, out):
+    export_incident_objects(responses(spark, snapshot(1, at(0), "a", "a"), snapshot(2, at(5), "b")), f"{out}/store")
+    # The damage is made up for the test.
+    cut = Path(out, "store/north/traffic/incident_details/2024-11-07T14:05:00.csv.gz")
+    cut.write_bytes(cut.read_bytes()[:-12])
+    listed, history = frame(spark, schemas.REGION, [{"region": "north"}]), history_table(spark, f"{out}/history")
+    for _ in range(2):
+        import_incident_objects(listed, f"{out}/store", history, out)
+    assert rows(history.read(), "incedent_id") == [("a",), ("a",)]
+    assert rows(file_quarantine(spark, out).read(), "object_key") == [(f"traffic/incident_details/{cut.name}",)]
+
+
+def test_imported_weather_yields_to_what_a_response_stored(spark, out):
+    def observed(response_id, minute, temp):
+        return response(response_id, forecast_body(epoch(minute), [alert(), alert()], temperature=temp), at(minute))
+
+    past, listed = responses(spark, observed(1, 0, 1), observed(2, 60, 1)), [{"city_name": "north"}]
+    for record_type in ("current", "alerts"):
+        export_weather_objects(past, f"{out}/store", record_type)
+    # The damage is made up for the test.
+    damaged = {"empty.json.gz": b"", "binary.json.gz": b"\xff", "cut.json.gz": gzip.compress(b'{"ts": ')}
+    for name, data in damaged.items():
+        Path(out, "store/traffic/weather/north/current", name).write_bytes(data)
+
+    archive_weather(responses(spark, observed(3, 60, 2)), out, ["current"])
+    for record_type in ("current", "alerts") * 2:
+        import_weather_objects(frame(spark, schemas.CITY, listed), f"{out}/store", out, record_type)
+    assert rows(read_weather_archive(spark, out, "current"), "ts", "temp") == [(epoch(0), 1.0), (epoch(60), 2.0)]
+    assert read_weather_archive(spark, out, "alerts").count() == 2
+    assert [Path(path).name for path, _ in rows(object_quarantine(spark, out).read())] == sorted(damaged)

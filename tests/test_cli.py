@@ -21,7 +21,8 @@ from tests.support.builders import (
 INCIDENTS, FORECASTS = "{data}/incident_responses.parquet", "{data}/forecast_responses.parquet"
 FILES, HISTORY, CITIES = "{data}/incident_csv_files.parquet", "{data}/incident_history.parquet", "{data}/cities.parquet"
 LIVE = "--url nowhere://service --key-variable MADE_UP_KEY --output {out} --once --retry-wait 0"
-BOTH = f"--incident-landing {INCIDENTS}* --weather-landing {FORECASTS}* --output {{out}} --drain"
+DRAIN = "--output {out} --drain"
+BOTH = f"--incident-landing {INCIDENTS}* --weather-landing {FORECASTS}* {DRAIN}"
 
 COMMANDS = [
     ("query --name incident_rows --data {data} --output {out}", "part-*"),
@@ -39,7 +40,9 @@ COMMANDS = [
     (f"compact-history --source {HISTORY} --output {{out}}", "*/part-*"),
     (f"migrate-locations --feed incidents --source {HISTORY} --output {{out}}", "*/part-*"),
     (f"stream --name new-alerts --landing {FORECASTS}* --output {{out}} --drain", "new_alerts/*/part-*"),
-    (f"stream-warehouse --landing {FILES}* --table {{table}} --output {{out}} --location {{out}}/t --drain", "t/*/part-*"),
+    (f"stream-warehouse --landing {FILES}* --table {{table}} --location {{out}}/t {DRAIN}", "t/*/part-*"),
+    (f"stream-incident-objects --landing {INCIDENTS}* --store {{out}}/s --single-region {DRAIN}", "s/traffic/*/*.gz"),
+    (f"stream-weather-objects --landing {FORECASTS}* --store {{out}}/s {DRAIN}", "s/traffic/weather/*/alerts/*.gz"),
     (f"stream-outages {BOTH}", "attempts/*/part-*"),
     (f"stream-incident-weather --cities {CITIES} {BOTH}", "sightings/*/part-*"),
 ]
@@ -49,7 +52,7 @@ COMMANDS = [
 def data(tmp_path_factory):
     return write_tables(
         tmp_path_factory.mktemp("tables"),
-        cities=[{"city_name": "Elm", "lon": 1.0, "lat": 2.0}],
+        cities=[{"city_name": "north", "lon": 1.0, "lat": 2.0}],
         poll_regions=[{"region": "north", "bounding_box": "1,2,3,4"}],
         incident_responses=[response(1, incident_body(incident()))],
         forecast_responses=[response(2, forecast_body(alerts=alert()))],
@@ -65,6 +68,18 @@ def test_command_writes_its_output(spark, data, out, monkeypatch, command, writt
     assert list(Path(out).glob(written))
 
 
+def test_an_exported_store_can_be_imported(spark, data, out):
+    regions = "{data}/poll_regions.parquet"
+    for command in [
+        f"export-incidents --source {INCIDENTS} --output {{out}}/s --single-region",
+        f"export-weather --source {FORECASTS} --output {{out}}/s",
+        f"import-incidents --regions {regions} --store {{out}}/s --single-region --history {{out}}/h --quarantine {out}",
+        f"import-weather --cities {CITIES} --store {{out}}/s --output {{out}}",
+    ]:
+        cli.main(command.format(data=data, out=out).split(), spark)
+    assert list(Path(out).glob("h/*/part-*")) and list(Path(out).glob("current/*/part-*"))
+
+
 def test_mistakes_are_explained(spark, data, out):
     with pytest.raises(SystemExit, match="Choose one of: .*incident_rows"):
         cli.main(["query", "--name", "incidents", "--data", str(data)], spark)

@@ -80,11 +80,9 @@ def test_overwriting_everything_leaves_no_stale_day_and_spares_foreign_files(tab
     assert notes.read_text() == "kept"
 
 
-def test_synchronizing_skips_the_days_that_agree(table, entries):
-    before = data_files(table.path)
-    table.synchronize(entries(("c", 1, 1), ("d", 2, 1)))
-    assert content(table) == [("c", 1), ("d", 1)]
-    assert {file.parent.name for file in before & data_files(table.path)} == {"day=2024-11-08"}
+def test_partitions_are_found_by_name_and_by_key(table, entries):
+    assert table.partitions_from("2024-11-08") == ["2024-11-08"]
+    assert table.holding(entries(("b", 9, 0), ("z", 1, 0)), ["name"]) == ["2024-11-07"]
 
 
 def test_a_day_lost_in_a_stopped_overwrite_is_restored_once(table, entries):

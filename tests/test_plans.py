@@ -5,7 +5,8 @@ from unittest import mock
 
 import pytest
 
-from milepost.cli import named_queries
+from milepost.operators.rows import skew_safe_join
+from milepost.plans.catalog import named_queries
 from milepost.session import shared_folder
 
 QUERIES = named_queries()
@@ -48,6 +49,19 @@ def test_filters_and_columns_reach_the_scan(plan):
     assert "ReadSchema: struct<date:timestamp,category:string,delay:bigint>" in text
 
 
+@pytest.mark.parametrize("how", ["inner", "left", "left_anti"])
+def test_a_hot_key_is_split_even_against_a_lookup_that_was_just_grouped(spark, how):
+    session = spark.newSession()
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    for size in ("skewJoin.skewedPartitionThresholdInBytes", "advisoryPartitionSizeInBytes"):
+        session.conf.set(f"spark.sql.adaptive.{size}", "10k")
+    skewed = session.range(0, 60_000, numPartitions=6).selectExpr("id", "if(id % 10 = 0, id, 0) AS key")
+    lookup = skewed.groupBy("key").count()
+    plain, safe = skewed.join(lookup, "key", how), skew_safe_join(skewed, lookup, "key", how)
+    assert sorted(safe.collect()) == sorted(plain.collect())
+    assert "skew=true" in plan_of(safe) and "skew=true" not in plan_of(plain)
+
+
 def test_a_cluster_must_name_its_shared_folder():
     cluster = mock.Mock(**{"conf.get.return_value": None, "sparkContext.getCheckpointDir.return_value": None})
     cluster.sparkContext.master = "yarn"

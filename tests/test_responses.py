@@ -7,7 +7,7 @@ from hypothesis import given
 from hypothesis import strategies as st
 
 from milepost import schemas
-from milepost.jobs.archive import record_verdicts
+from milepost.jobs.screening import record_verdicts
 from milepost.operators import forecasts, incidents
 from milepost.operators.responses import RejectedResponseError, split_http_errors
 from milepost.sinks.quarantine import response_quarantine

@@ -2,7 +2,7 @@
 
 import pytest
 
-from milepost.cli import named_queries
+from milepost.plans.catalog import named_queries
 from milepost.plans.statements import statement_names
 from tests.support.builders import write_tables
 from tests.support.compare import differences, run_statement

@@ -181,6 +181,17 @@ def test_a_late_success_splits_an_outage_that_spans_days(spark, out, landing):
         assert rows(outages.outage_table(spark, out).read(), "first_response_id", "failures", "recovered") == expected
 
 
+def test_an_outage_is_carried_over_midnight_without_reading_earlier_days(spark, out, landing):
+    attempts = [response(day, None, at(days=day), status=503) for day in (0, 1, 3, 4)] + [response(5, "", at(days=6))]
+    outages_so_far = [[], [], [(0, 3, None)], [(0, 4, None)], [(0, 4, at(days=6))]]
+    for attempt, expected in zip(attempts, outages_so_far, strict=True):
+        for file in data_files(f"{out}/attempts"):
+            file.write_text("made unreadable for the test")
+        landing.land(INCIDENTS, attempt)
+        outages.stream_outages(landing.stream(INCIDENTS), landing.stream(FORECASTS), out, drain=True).awaitTermination()
+        assert rows(outages.outage_table(spark, out).read(), "first_response_id", "failures", "recovered") == expected
+
+
 def test_on_its_cadence_a_stream_keeps_running(spark, out, landing):
     landing.land(INCIDENTS, response(1, incident_body(incident())))
     query = archives.stream_incidents(landing.stream(INCIDENTS), out)
