@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from milepost.analytics.geography import KNOCK_ON
+from milepost.analytics.geography import KNOCK_ON, map_cell
 from milepost.analytics.lifecycle import mapped_incidents
 from milepost.functions.times import utc_day
 from milepost.operators.graph import connected_components, node_id
@@ -23,16 +23,13 @@ def hotspots(history: DataFrame, cells_per_degree: int = 128, min_incidents: int
     """
 
     def corner(east: int, north: int) -> Column:
-        return node_id(F.expr(f"cell_x + {east}"), F.expr(f"cell_y + {north}"))
+        return node_id(F.col("cell_x") + east, F.col("cell_y") + north)
 
     cells = checkpoint(
         mapped_incidents(history)
-        .groupBy(
-            F.expr(f"int(floor(lon * {cells_per_degree})) AS cell_x"),
-            F.expr(f"int(floor(lat * {cells_per_degree})) AS cell_y"),
-        )
-        .agg(F.expr("count(*) AS n"), F.expr("sum(lon) AS lon_sum"), F.expr("sum(lat) AS lat_sum"))
-        .where(f"n >= {min_incidents}")
+        .groupBy(*map_cell(cells_per_degree))
+        .agg(F.count("*").alias("n"), F.sum("lon").alias("lon_sum"), F.sum("lat").alias("lat_sum"))
+        .where(F.col("n") >= min_incidents)
         .withColumn("node", corner(0, 0))
     )
     edges = cells.select(
@@ -45,12 +42,12 @@ def hotspots(history: DataFrame, cells_per_degree: int = 128, min_incidents: int
         .groupBy("component")
         .agg(
             F.expr("min(struct(cell_x, cell_y)) AS anchor"),
-            F.expr("count(*) AS cells"),
-            F.expr("sum(n) AS incidents"),
+            F.count("*").alias("cells"),
+            F.sum("n").alias("incidents"),
             F.expr("sum(lon_sum) / sum(n) AS centre_lon"),
             F.expr("sum(lat_sum) / sum(n) AS centre_lat"),
         )
-        .selectExpr("anchor.*", "* EXCEPT (component, anchor)")
+        .select("anchor.*", "cells", "incidents", "centre_lon", "centre_lat")
     )
 
 
@@ -63,15 +60,15 @@ def cascades(history: DataFrame, reach: Reach = KNOCK_ON, events_per_task: int =
     incidents = checkpoint(mapped_incidents(history).where("road IS NOT NULL").select(*spot, "incedent_id", "category"))
     events = (
         incidents.groupBy(*spot)
-        .agg(F.expr("min(struct(first_seen, incedent_id, category)) AS leader"), F.expr("count(*) AS n"))
+        .agg(F.expr("min(struct(first_seen, incedent_id, category)) AS leader"), F.count("*").alias("n"))
         .selectExpr("*", "leader.incedent_id AS event", "unix_micros(first_seen) AS t")
     )
     chained = link_chains(with_position(events), ["road"], reach)
     chains = chained.groupBy("chain").agg(
         F.expr("min(leader).incedent_id AS root"),
         F.expr("min(leader).category AS root_category"),
-        F.expr("sum(n) AS cascade_size"),
-        F.expr("count(*) AS chain_events"),
+        F.sum("n").alias("cascade_size"),
+        F.count("*").alias("chain_events"),
     )
     members = checkpoint(skew_safe_join(chained, chains.where("cascade_size > 1"), "chain"))
     return (
@@ -94,7 +91,7 @@ def corridors(history: DataFrame) -> DataFrame:
         history.where(F.col("category").isin(*CLOSURE_CATEGORIES))
         .dropna(subset=["incedent_id", "road", *ends])
         .groupBy(utc_day("date").alias("day"), "road", *ends, "incedent_id")
-        .agg(F.expr("min(date) AS first_seen"), F.expr("max(date) AS last_seen"))
+        .agg(F.min("date").alias("first_seen"), F.max("date").alias("last_seen"))
         .withColumn("node", node_id("day", "road", "from_street"))
     )
     edges = segments.select(
@@ -105,11 +102,11 @@ def corridors(history: DataFrame) -> DataFrame:
         .withColumn("street", F.explode(F.array(*ends)))
         .groupBy("day", "road", "component")
         .agg(
-            F.expr("min(street) AS first_street"),
-            F.expr("count(DISTINCT street) AS streets"),
-            F.expr("count(DISTINCT incedent_id) AS incidents"),
-            F.expr("min(first_seen) AS first_seen"),
-            F.expr("max(last_seen) AS last_seen"),
+            F.min("street").alias("first_street"),
+            F.count_distinct("street").alias("streets"),
+            F.count_distinct("incedent_id").alias("incidents"),
+            F.min("first_seen").alias("first_seen"),
+            F.max("last_seen").alias("last_seen"),
         )
         .drop("component")
     )

@@ -11,7 +11,7 @@ from milepost.analytics.weather import (
     last_of_each_hour,
     possible,
 )
-from milepost.functions.times import DAY, HOUR, MICROS_PER_SECOND, time_slot
+from milepost.functions.times import DAY, HOUR, MICROS_PER_SECOND, slot_start, time_slot
 from milepost.operators.temporal import BEGINNING_OF_TIME, as_of_join, cover_intervals
 from milepost.session import checkpoint
 
@@ -24,11 +24,14 @@ WEATHER_KINDS = {
     "wind": "wind_speed >= 20",
 }
 
+_INCIDENT_TOTALS = ("incidents", "accidents", "total_delay")
+
 
 def weather_kind() -> Column:
     """The kind of weather that a row's driving readings show, or ``unknown`` if one of them is unusable."""
-    measured = F.expr(" AND ".join(f"nanvl({name}, -1D) >= 0" for name in DRIVING_READINGS if name != "temp"))
-    kind = F.when(~measured.eqNullSafe(True) | possible("temp").isNull(), "unknown")
+    kind = F.when(possible("temp").isNull(), "unknown")
+    for amount in map(F.col, ("wind_speed", "visibility", "precip_intensity")):
+        kind = kind.when(amount.isNull() | F.isnan(amount) | (amount < 0), "unknown")
     for name, condition in WEATHER_KINDS.items():
         kind = kind.when(F.expr(condition), name)
     return kind.otherwise("fair")
@@ -49,13 +52,13 @@ def city_hours(observations: DataFrame, history: DataFrame, cities: DataFrame) -
         incidents_by_city(history, cities, "first_seen", "category", "max_delay")
         .groupBy("city", time_slot("first_seen", HOUR).alias("slot"))
         .agg(
-            F.expr("count(*) AS incidents"),
-            F.expr("count_if(category = 'Accident') AS accidents"),
-            F.expr("sum(max_delay) AS total_delay"),
+            F.count("*").alias("incidents"),
+            F.count_if(F.col("category") == "Accident").alias("accidents"),
+            F.sum("max_delay").alias("total_delay"),
         )
     )
     hours = last_of_each_hour(observations).drop("ts").join(began, ["city", "slot"], "left")
-    return hours.fillna(0, ["incidents", "accidents", "total_delay"])
+    return hours.fillna(0, _INCIDENT_TOTALS)
 
 
 def hourly_conditions(observations: DataFrame, alerts: DataFrame, history: DataFrame, cities: DataFrame) -> DataFrame:
@@ -64,15 +67,17 @@ def hourly_conditions(observations: DataFrame, alerts: DataFrame, history: DataF
     Alerts are reduced to their latest expiry per first hour, and that is carried forward along the city's
     hours. So neither long nor overlapping alerts multiply rows, and a window has two rows an hour at most.
     """
-    issued = alerts.groupBy("city", F.expr(f"ceil(ts / {HOUR}) AS slot")).agg(F.expr("max(expires) AS expires"))
+    first_hour = F.ceil(F.col("ts") / HOUR).alias("slot")
+    issued = alerts.groupBy("city", first_hour).agg(F.max("expires").alias("expires"))
     latest_expiry = F.max("expires").over(Window.partitionBy("city").orderBy("slot"))
     return (
         city_hours(observations, history, cities)
         .unionByName(issued, allowMissingColumns=True)
         .withColumn("expires", latest_expiry)
         .where("incidents IS NOT NULL")
-        .selectExpr("city", f"timestamp_seconds(slot * {HOUR}) AS hour", "* EXCEPT (city, slot)")
-        .selectExpr("* EXCEPT (expires)", "(expires > hour) IS TRUE AS under_alert")
+        .withColumn("hour", slot_start("slot", HOUR))
+        .withColumn("under_alert", (F.col("expires") > F.col("hour")).eqNullSafe(True))
+        .select("city", "hour", *DRIVING_READINGS, *_INCIDENT_TOTALS, "under_alert")
     )
 
 
@@ -82,9 +87,9 @@ def rate_by_weather(observations: DataFrame, history: DataFrame, cities: DataFra
         city_hours(observations, history, cities)
         .groupBy(weather_kind().alias("weather"))
         .agg(
-            F.expr("count(*) AS city_hours"),
-            F.expr("sum(incidents) AS incidents"),
-            F.expr("sum(accidents) AS accidents"),
+            F.count("*").alias("city_hours"),
+            F.sum("incidents").alias("incidents"),
+            F.sum("accidents").alias("accidents"),
             F.expr("sum(incidents) / count(*) AS rate"),
         )
         # There are seven kinds at most, so they fit in one row.

@@ -2,12 +2,12 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from milepost.analytics.lifecycle import identified, incident_summaries, mapped_incidents, with_point
 from milepost.functions.geo import haversine_km
-from milepost.functions.times import MICROS_PER_SECOND, MINUTE, time_slot
+from milepost.functions.times import MICROS_PER_MINUTE, MINUTE, micros_between, time_slot
 from milepost.operators.cities import city_sites
 from milepost.operators.proximity import Reach
 from milepost.operators.spatial import AXES, cell_of, in_cells_within, nearest_site, points_in_boxes, with_position
@@ -22,21 +22,23 @@ _BOX_EDGES = ("south", "west", "north", "east")
 _BOX = r"\A" + ",".join([r"-?\d+(?:\.\d+)?"] * len(_BOX_EDGES)) + r"\z"
 
 
+def map_cell(cells_per_degree: Column | int) -> list[Column]:
+    """``cell_x`` and ``cell_y``: the cell of the map that holds a row's ``lon`` and ``lat``."""
+    axes = {"cell_x": "lon", "cell_y": "lat"}
+    return [F.floor(F.col(degrees) * cells_per_degree).cast("int").alias(name) for name, degrees in axes.items()]
+
+
 def grid_density(history: DataFrame, cells_per_degree: Sequence[int] = (1, 8, 64)) -> DataFrame:
     """Incidents per map cell at each zoom level, placed where they began."""
     return (
         mapped_incidents(history)
         .withColumn("cells_per_degree", F.explode(F.lit(list(cells_per_degree))))
-        .groupBy(
-            "cells_per_degree",
-            F.expr("int(floor(lon * cells_per_degree)) AS cell_x"),
-            F.expr("int(floor(lat * cells_per_degree)) AS cell_y"),
-        )
+        .groupBy("cells_per_degree", *map_cell(F.col("cells_per_degree")))
         .agg(
-            F.expr("count(*) AS incidents"),
-            F.expr("count_if(category = 'Accident') AS accidents"),
-            F.expr("sum(minutes) AS total_minutes"),
-            F.expr("max(max_delay) AS max_delay"),
+            F.count("*").alias("incidents"),
+            F.count_if(F.col("category") == "Accident").alias("accidents"),
+            F.sum("minutes").alias("total_minutes"),
+            F.max("max_delay").alias("max_delay"),
         )
     )
 
@@ -61,35 +63,33 @@ def knock_on_pairs(history: DataFrame, reach: Reach = KNOCK_ON) -> DataFrame:
     side, onset = 2 * reach.km, ("incedent_id", "first_seen", "road", "lon", "lat")
     placed = with_position(mapped_incidents(history).select(*onset, "category"))
     incidents = checkpoint(placed.withColumns({"cell": cell_of(side), "slot": time_slot("first_seen", reach.seconds)}))
-    accidents = incidents.where("category = 'Accident'").selectExpr(
-        *[f"{name} AS accident_{name}" for name in onset], *AXES, "explode(array(slot, slot + 1)) AS slot"
-    )
+    slots = F.explode(F.array("slot", F.col("slot") + 1)).alias("slot")
+    renamed = [F.col(name).alias(f"accident_{name}") for name in onset]
+    accidents = incidents.where("category = 'Accident'").select(*renamed, *AXES, slots)
     moments = incidents.select("cell", "slot", "first_seen").distinct()
+    lag = micros_between("accident_first_seen", "first_seen")
     return (
         in_cells_within(accidents, reach.km, side)
         .join(moments, ["cell", "slot"])
-        .withColumn("lag", F.expr("unix_micros(first_seen) - unix_micros(accident_first_seen)"))
-        .where(f"lag BETWEEN 1 AND {reach.micros}")
+        .where(lag.between(1, reach.micros))
         .join(incidents, ["cell", "first_seen"])
         .withColumn("distance_km", haversine_km("accident_lon", "accident_lat", "lon", "lat"))
-        .where(f"distance_km <= {reach.km}")
-        .selectExpr(
-            "accident_incedent_id AS accident_id",
-            "incedent_id AS secondary_id",
+        .where(F.col("distance_km") <= reach.km)
+        .select(
+            F.col("accident_incedent_id").alias("accident_id"),
+            F.col("incedent_id").alias("secondary_id"),
             "distance_km",
-            f"int(lag div {MINUTE * MICROS_PER_SECOND}) AS minutes_after",
-            "category AS secondary_category",
-            "(road = accident_road) IS TRUE AS same_road",
+            F.floor(lag / MICROS_PER_MINUTE).cast("int").alias("minutes_after"),
+            F.col("category").alias("secondary_category"),
+            (F.col("road") == F.col("accident_road")).eqNullSafe(True).alias("same_road"),
         )
     )
 
 
 def usable_boxes(regions: DataFrame) -> DataFrame:
     """The regions whose box is four plain numbers in the right order, with ``south, west, north, east``."""
-    edges = {
-        edge: F.expr(f"try_cast(split_part(bounding_box, ',', {place}) AS double)")
-        for place, edge in enumerate(_BOX_EDGES, start=1)
-    }
+    numbers = F.split("bounding_box", ",")
+    edges = {edge: F.get(numbers, place).try_cast("double") for place, edge in enumerate(_BOX_EDGES)}
     return regions.where(F.col("bounding_box").rlike(_BOX)).withColumns(edges).where("south <= north AND west <= east")
 
 
@@ -102,14 +102,14 @@ def box_coverage(regions: DataFrame, history: DataFrame) -> DataFrame:
     points = with_point(rows.select("incedent_id", "location").distinct())
     hits = points_in_boxes(points, usable.drop("region").distinct())
     inside = checkpoint(hits.selectExpr("bounding_box", "incedent_id", "true AS is_inside").distinct())
-    per_box = inside.groupBy("bounding_box").agg(F.expr("count(*) AS inside"))
+    per_box = inside.groupBy("bounding_box").agg(F.count("*").alias("inside"))
     per_region = (
         rows.select("region", "incedent_id")
         .distinct()
         .join(usable, "region")
         .join(inside, ["bounding_box", "incedent_id"], "left")
         .groupBy("region")
-        .agg(F.expr("count(*) AS reported"), F.expr("count(is_inside) AS agreed"))
+        .agg(F.count("*").alias("reported"), F.count("is_inside").alias("agreed"))
     )
     return (
         usable.join(per_box, "bounding_box", "left")

@@ -1,10 +1,12 @@
 """How incidents begin, change and end.
 
 The history repeats an open incident in every snapshot, at times more than once. Rows are merged to one
-*sighting* per region, id and snapshot before any window, so a window holds no more rows than there were
-snapshots, however many copies a key has.
+*sighting* per region, id and snapshot, or to fewer still, before any window. So a window holds no more rows than
+there were snapshots, however many copies a key has.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -12,7 +14,7 @@ from milepost.feeds import INCIDENTS
 from milepost.functions import ColumnOrName
 from milepost.functions.codes import severity
 from milepost.functions.geo import read_incident_point
-from milepost.functions.times import MICROS_PER_SECOND, MINUTE, parse_zoned_time, time_slot
+from milepost.functions.times import MICROS_PER_MINUTE, MINUTE, micros_between, parse_zoned_time, time_slot
 from milepost.operators.incidents import flatten_clusters, project_incidents, winning_snapshots
 from milepost.operators.rows import with_computed_once
 from milepost.operators.sequences import number_runs
@@ -25,17 +27,18 @@ GAP_MINUTES = 15
 # One incident as one region sees it.
 TRACK = ("region", "incedent_id")
 
-_MICROS_PER_MINUTE = MINUTE * MICROS_PER_SECOND
+_ONSET_COLUMNS = ("region", "category", "magnitude", "road", "location")
+_LIFETIME_COLUMNS = ("first_seen", "last_seen", "minutes", "sightings", "regions", "max_delay", "max_length")
 
 
 def identified(history: DataFrame) -> DataFrame:
     """The rows that have an incident id. The others can't be followed from snapshot to snapshot."""
-    return history.where("incedent_id IS NOT NULL")
+    return history.where(F.col("incedent_id").isNotNull())
 
 
 def within_gap(earlier: ColumnOrName, later: ColumnOrName) -> Column:
     """Whether two instants are close enough for an incident to count as present in between."""
-    return F.unix_micros(later) - F.unix_micros(earlier) <= GAP_MINUTES * _MICROS_PER_MINUTE
+    return micros_between(earlier, later) <= GAP_MINUTES * MICROS_PER_MINUTE
 
 
 def end_of(history: DataFrame) -> Column:
@@ -45,27 +48,27 @@ def end_of(history: DataFrame) -> Column:
 
 def at_onset(column: str) -> Column:
     """Aggregate: the least non-null value of ``column`` among the group's earliest rows, or null."""
-    return F.expr(f"min(struct(date, {column} IS NULL, {column})).{column} AS {column}")
+    return F.min(F.struct("date", F.isnull(column), column))[column].alias(column)
 
 
 def incident_summaries(history: DataFrame, *more: Column) -> DataFrame:
     """One row per incident across all regions, with any ``more`` aggregates over its rows.
 
     It is a single aggregation that is combined before the shuffle, and Spark drops the parts that the
-    caller doesn't select.
+    caller doesn't select. ``minutes`` counts one polling interval for the last sighting.
     """
-    elapsed = f"(unix_micros(max(date)) - unix_micros(min(date))) div {_MICROS_PER_MINUTE}"
+    elapsed = F.floor(micros_between(F.min("date"), F.max("date")) / MICROS_PER_MINUTE)
     return (
         identified(history)
         .groupBy("incedent_id")
         .agg(
-            F.expr("min(date) AS first_seen"),
-            F.expr("max(date) AS last_seen"),
-            F.expr(f"{elapsed} + {INCIDENTS.interval_seconds // MINUTE} AS minutes"),
+            F.min("date").alias("first_seen"),
+            F.max("date").alias("last_seen"),
+            (elapsed + INCIDENTS.interval_seconds // MINUTE).alias("minutes"),
+            F.max("delay").alias("max_delay"),
+            F.max("length").alias("max_length"),
+            *map(at_onset, _ONSET_COLUMNS),
             *more,
-            F.expr("max(delay) AS max_delay"),
-            F.expr("max(length) AS max_length"),
-            *map(at_onset, ("region", "category", "magnitude", "road", "location")),
         )
     )
 
@@ -73,49 +76,60 @@ def incident_summaries(history: DataFrame, *more: Column) -> DataFrame:
 def with_point(rows: DataFrame) -> DataFrame:
     """Replace ``location`` with ``lon`` and ``lat``, which are both null unless it is a place on Earth."""
     located = with_computed_once(rows, "point", read_incident_point("location"))
-    return located.selectExpr("* EXCEPT (location, point)", "point.lon", "point.lat")
+    return located.select("*", "point.lon", "point.lat").drop("location", "point")
 
 
 def mapped_incidents(history: DataFrame) -> DataFrame:
     """The summaries of the incidents that began at a known place."""
-    return with_point(incident_summaries(history)).where("lon IS NOT NULL")
+    return with_point(incident_summaries(history)).where(F.col("lon").isNotNull())
 
 
 def lifetimes(history: DataFrame) -> DataFrame:
     """One row per incident: where and how it began, how long it lasted and its worst delay."""
-    summaries = with_point(incident_summaries(history))
-    leading = ("incedent_id", "first_seen", "last_seen", "minutes", "sightings", "regions")
-    return summaries.join(_sighting_counts(history), "incedent_id").select(*leading, *summaries.drop(*leading).columns)
+    hourly = _count_dates(identified(history), ["incedent_id"], block_minutes=60)
+    sightings = hourly.groupBy("incedent_id").agg(F.sum("sightings").alias("sightings"))
+    regions = identified(history).groupBy("incedent_id").agg(F.count_distinct("region").alias("regions"))
+    counted = incident_summaries(history).join(sightings, "incedent_id").join(regions, "incedent_id")
+    return with_point(counted.select("incedent_id", *_LIFETIME_COLUMNS, *_ONSET_COLUMNS))
 
 
 def episodes(history: DataFrame) -> DataFrame:
-    """Each region's sightings of an incident, split wherever it vanished for a while and came back."""
-    sightings = identified(history).groupBy(*TRACK, "date").agg(F.expr("max(delay) AS delay"))
-    numbered = number_runs(sightings, TRACK, "date", lambda before: within_gap(before("date"), "date"), "episode")
-    return numbered.groupBy(*TRACK, "episode").agg(
-        F.expr("min(date) AS started"),
-        F.expr("max(date) AS ended"),
-        F.expr("count(*) AS sightings"),
-        F.expr("max(delay) AS max_delay"),
+    """Each region's sightings of an incident, split wherever it vanished for a while and came back.
+
+    Sightings within a block of time as long as the gap always belong together, so they are merged first.
+    """
+    extent = F.min("date").alias("started"), F.max("date").alias("ended"), F.max("delay").alias("max_delay")
+    parts = _count_dates(identified(history), TRACK, GAP_MINUTES, *extent)
+    return join_episode_parts(parts, F.sum("sightings").alias("sightings"), F.max("max_delay").alias("max_delay"))
+
+
+def join_episode_parts(parts: DataFrame, *aggregates: Column) -> DataFrame:
+    """Join each track's parts, which last from ``started`` to ``ended``, into numbered episodes."""
+    reached = parts.withColumn("reached", F.max("ended").over(Window.partitionBy(*TRACK).orderBy("started")))
+    return (
+        number_runs(reached, TRACK, "started", lambda before: within_gap(before("reached"), "started"), "episode")
+        .groupBy(*TRACK, "episode")
+        .agg(F.min("started").alias("started"), F.max("ended").alias("ended"), *aggregates)
     )
 
 
 def versions(history: DataFrame) -> DataFrame:
     """Runs of sightings with equal category, magnitude, estimated end and delay, with their validity times."""
     values = ("category", "magnitude", "estimated_end", "delay")
-    state = F.expr(f"struct({', '.join(f'max({name}) AS {name}' for name in values)}) AS state")
-    sightings = identified(history).groupBy(*TRACK, "date").agg(state)
+    state = F.struct(*[F.max(name).alias(name) for name in values])
+    sightings = identified(history).groupBy(*TRACK, "date").agg(state.alias("state"))
+    followed = sightings.withColumn("next_date", F.lead("date").over(Window.partitionBy(*TRACK).orderBy("date")))
     return (
-        number_runs(sightings, TRACK, "date", lambda before: before("state") == F.col("state"), "version")
-        .withColumn("next_date", F.lead("date").over(Window.partitionBy(*TRACK).orderBy("date")))
-        .groupBy(*TRACK, "version", *[F.expr(f"state.{name} AS {name}") for name in values])
+        number_runs(followed, TRACK, "date", lambda before: before("state") == F.col("state"), "version")
+        .select("*", "state.*")
+        .groupBy(*TRACK, "version", *values)
         .agg(
-            F.expr("min(date) AS valid_from"),
-            F.expr("max_by(next_date, date) AS valid_to"),
-            F.expr("max(date) AS last_seen"),
-            F.expr("count(*) AS sightings"),
+            F.min("date").alias("valid_from"),
+            F.max_by("next_date", "date").alias("valid_to"),
+            F.max("date").alias("last_seen"),
+            F.count("*").alias("sightings"),
         )
-        .selectExpr(*TRACK, "version", "valid_from", "valid_to", "last_seen", "sightings", *values)
+        .select(*TRACK, "version", "valid_from", "valid_to", "last_seen", "sightings", *values)
     )
 
 
@@ -136,11 +150,11 @@ def magnitude_moves(history: DataFrame) -> DataFrame:
         .when(after < before, "down")
         .otherwise("same")
     )
-    share = F.expr("transitions / sum(transitions) OVER (PARTITION BY from_magnitude)")
+    share = F.col("transitions") / F.sum("transitions").over(Window.partitionBy("from_magnitude"))
     return (
         steps.where(within_gap("since", "date"))
         .groupBy("from_magnitude", "to_magnitude")
-        .agg(F.expr("count(*) AS transitions"))
+        .agg(F.count("*").alias("transitions"))
         .withColumns({"share": share, "direction": direction})
     )
 
@@ -150,44 +164,49 @@ def clearance(history: DataFrame) -> DataFrame:
 
     The exact percentiles come from a histogram with one row per duration, not from sorting incidents.
     """
-    kind = ("category", "magnitude")
+    kind, minutes, cleared = ("category", "magnitude"), F.col("minutes"), F.col("cleared")
     histogram = (
         incident_summaries(history)
-        .withColumn("open", within_gap("last_seen", end_of(history)))
+        .withColumn("is_open", within_gap("last_seen", end_of(history)))
         .groupBy(*kind, "minutes")
-        .agg(F.expr("count_if(NOT open) AS n"), F.expr("count_if(open) AS n_open"))
+        .agg(F.count_if(~F.col("is_open")).alias("cleared"), F.count_if("is_open").alias("still_open"))
     )
     same_kind = Window.partitionBy(*kind)
     ranked = histogram.withColumns(
-        {"up_to_here": F.sum("n").over(same_kind.orderBy("minutes")), "total": F.sum("n").over(same_kind)}
+        {"up_to_here": F.sum(cleared).over(same_kind.orderBy("minutes")), "in_all": F.sum(cleared).over(same_kind)}
     )
-    percentiles = [
-        F.expr(f"min(minutes) FILTER (WHERE n > 0 AND up_to_here * 100 >= total * {percent}) AS p{percent}_minutes")
-        for percent in (50, 90)
-    ]
+
+    def percentile(percent: int) -> Column:
+        covers = (cleared > 0) & (100 * F.col("up_to_here") >= percent * F.col("in_all"))
+        return F.min(F.when(covers, minutes)).alias(f"p{percent}_minutes")
+
+    def mean(value: Column) -> Column:
+        return F.try_divide(F.sum(value * cleared), F.sum(cleared))
+
     return ranked.groupBy(*kind).agg(
-        F.expr("sum(n) AS cleared"),
-        F.expr("sum(n_open) AS still_open"),
-        F.expr("try_divide(sum(minutes * n), sum(n)) AS mean_minutes"),
-        *percentiles,
-        F.expr("try_divide(sum(if(minutes <= 60, n, 0)), sum(n)) AS within_hour_share"),
+        F.sum("cleared").alias("cleared"),
+        F.sum("still_open").alias("still_open"),
+        mean(minutes).alias("mean_minutes"),
+        percentile(50),
+        percentile(90),
+        mean((minutes <= 60).cast("int")).alias("within_hour_share"),
     )
 
 
 def end_estimate_errors(history: DataFrame) -> DataFrame:
     """By onset category: how many minutes after its first readable estimate a cleared incident was last seen."""
-    first_estimate = F.expr("min(struct(estimate IS NULL, date, estimate)).estimate AS estimate")
+    first_estimate = F.min(F.struct(F.isnull("estimate"), "date", "estimate"))["estimate"].alias("estimate")
     return (
         incident_summaries(history.withColumn("estimate", parse_zoned_time("estimated_end")), first_estimate)
         .where(~within_gap("last_seen", end_of(history)))
-        .selectExpr("category", f"(unix_micros(last_seen) - unix_micros(estimate)) / {_MICROS_PER_MINUTE} AS error")
+        .withColumn("error", micros_between("estimate", "last_seen") / MICROS_PER_MINUTE)
         .groupBy("category")
         .agg(
-            F.expr("count(*) AS incidents"),
-            F.expr("count(error) AS estimated"),
-            F.expr("avg(error) AS mean_error"),
-            F.expr("avg(abs(error)) AS mean_abs_error"),
-            F.expr("avg(int(error > 0)) AS overrun_share"),
+            F.count("*").alias("incidents"),
+            F.count("error").alias("estimated"),
+            F.avg("error").alias("mean_error"),
+            F.avg(F.abs("error")).alias("mean_abs_error"),
+            F.avg((F.col("error") > 0).cast("int")).alias("overrun_share"),
         )
     )
 
@@ -199,41 +218,37 @@ def snapshot_changes(snapshots: DataFrame) -> DataFrame:
     by id brings the two together. Of an id listed twice, the first in payload order counts.
     """
     values = ("category", "magnitude", "delay")
-    listing = f"struct(poi_pos, child_pos, struct({', '.join(values)}) AS state) AS listing"
+    listing = F.struct("poi_pos", "child_pos", F.struct(*values).alias("state"))
     incidents = project_incidents(flatten_clusters(winning_snapshots(snapshots), keep_empty=True))
-    listings = checkpoint(incidents.selectExpr(*TRACK, "minute", listing))
+    listings = checkpoint(incidents.select(*TRACK, "minute", listing.alias("listing")))
     next_minute = F.lead("minute").over(Window.partitionBy("region").orderBy("minute"))
     succession = listings.select("region", "minute").distinct().withColumn("next_minute", next_minute)
+
+    new, old = F.col("new"), F.col("old")
+    change = F.when(old.isNull(), "opened").when(new.isNull(), "cleared").otherwise("changed")
+    old_values = [old[name].alias(f"old_{name}") for name in values]
     return (
         identified(listings)
         .join(succession, ["region", "minute"])
         .selectExpr(*TRACK, "stack(2, minute, listing, NULL, next_minute, NULL, listing) AS (date, new, old)")
-        .where("date IS NOT NULL")
+        .where(F.col("date").isNotNull())
         .groupBy("region", "date", "incedent_id")
-        .agg(F.expr("min(new).state AS new"), F.expr("min(old).state AS old"))
-        .where("NOT new <=> old")
-        .selectExpr(
-            "* EXCEPT (new, old)",
-            "CASE WHEN old IS NULL THEN 'opened' WHEN new IS NULL THEN 'cleared' ELSE 'changed' END AS change",
-            "new.*",
-            *[f"old.{name} AS old_{name}" for name in values],
-        )
+        .agg(F.min(new)["state"].alias("new"), F.min(old)["state"].alias("old"))
+        .where(~new.eqNullSafe(old))
+        .select("region", "date", "incedent_id", change.alias("change"), "new.*", *old_values)
     )
 
 
-def _sighting_counts(history: DataFrame) -> DataFrame:
-    """Each incident's number of distinct dates and of distinct regions.
+def _count_dates(rows: DataFrame, keys: Sequence[str], block_minutes: int, *more: Column) -> DataFrame:
+    """Count each key's distinct dates, as ``sightings``, within blocks of at most 64 minutes.
 
-    Counting distinct dates the usual way would shuffle nearly every row. Here a date sets one bit in a word
-    that covers 64 minutes, and dates that lie differently within their minute go to different words.
+    Counting them the usual way would shuffle nearly every row. Here a date sets the bit of its minute. Dates that
+    lie differently within their minutes are counted in rows of their own, so the counts always add up.
     """
-    offset = F.pmod(F.unix_micros("date"), _MICROS_PER_MINUTE).alias("offset")
-    words = (
-        identified(history)
-        .withColumn("minute", time_slot("date", MINUTE))
-        .groupBy("incedent_id", F.expr("minute >> 6 AS word"), offset)
-        .agg(F.expr("bit_or(shiftleft(1L, int(minute & 63))) AS bits"))
+    block = time_slot("date", block_minutes * MINUTE).alias("block")
+    within_minute = F.pmod(F.unix_micros("date"), MICROS_PER_MINUTE).alias("within_minute")
+    return (
+        rows.withColumn("bit", F.pmod(time_slot("date", MINUTE), block_minutes).cast("int"))
+        .groupBy(*keys, block, within_minute)
+        .agg(F.bit_count(F.bit_or(F.expr("shiftleft(1L, bit)"))).alias("sightings"), *more)
     )
-    sightings = words.groupBy("incedent_id").agg(F.expr("sum(bit_count(bits)) AS sightings"))
-    regions = identified(history).groupBy("incedent_id").agg(F.expr("count(DISTINCT region) AS regions"))
-    return sightings.join(regions, "incedent_id")

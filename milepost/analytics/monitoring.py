@@ -33,18 +33,18 @@ def hourly_health(incident_responses: DataFrame, forecast_responses: DataFrame)
         _judge_both(incident_responses, forecast_responses)
         .groupBy("feed", floor_time("fetched_at", HOUR).alias("hour"), "request_key")
         .agg(
-            F.expr("count(*) AS responses"),
-            F.expr("count_if(verdict = 'ok') AS usable"),
+            F.count("*").alias("responses"),
+            F.count_if(F.col("verdict") == "ok").alias("usable"),
             F.count(request_failure()).alias("failed"),
         )
     )
     return per_key.groupBy("feed", "hour").agg(
-        F.expr("sum(responses) AS responses"),
-        F.expr("sum(usable) AS ok"),
-        F.expr("sum(failed) AS failed_requests"),
+        F.sum("responses").alias("responses"),
+        F.sum("usable").alias("ok"),
+        F.sum("failed").alias("failed_requests"),
         F.expr("sum(responses - usable - failed) AS bad_payloads"),
         F.expr("sum(usable) / sum(responses) AS ok_share"),
-        F.expr("count(*) AS keys_polled"),
+        F.count("*").alias("keys_polled"),
         F.expr("count_if(usable = 0) AS keys_without_data"),
     )
 
@@ -55,23 +55,21 @@ def freshness(incident_responses: DataFrame, forecast_responses: DataFrame) -> D
     Age is measured from the feed's latest answer. A response is late if its data was already more than one
     polling interval old when it was fetched.
     """
-    interval = f"if(feed = '{INCIDENTS.name}', {INCIDENTS.interval_seconds}, {WEATHER.interval_seconds})"
-    latest = both_feeds(incident_responses, forecast_responses).groupBy("feed").agg(F.expr("max(fetched_at) AS now"))
+    interval = F.when(F.col("feed") == INCIDENTS.name, INCIDENTS.interval_seconds).otherwise(WEATHER.interval_seconds)
+    latest = both_feeds(incident_responses, forecast_responses).groupBy("feed").agg(F.max("fetched_at").alias("now"))
     per_key = (
         _judge_both(incident_responses, forecast_responses)
-        .selectExpr("feed", "request_key", "fetched_at", "if(verdict = 'ok', data_time, NULL) AS data_time")
-        .selectExpr("*", "unix_seconds(fetched_at) - unix_seconds(data_time) AS lag")
+        .withColumn("data_time", F.when(F.col("verdict") == "ok", F.col("data_time")))
+        .withColumn("lag", F.unix_seconds("fetched_at") - F.unix_seconds("data_time"))
         .groupBy("feed", "request_key")
         .agg(
-            F.expr("max(data_time) AS newest"),
-            F.expr("max(lag) AS max_lag_seconds"),
-            F.expr(f"count_if(lag > {interval}) AS late_responses"),
+            F.max("data_time").alias("newest"),
+            F.max("lag").alias("max_lag_seconds"),
+            F.count_if(F.col("lag") > interval).alias("late_responses"),
         )
     )
-    age = "unix_seconds(now) - unix_seconds(newest) AS age_seconds"
-    return per_key.join(latest, "feed").selectExpr(
-        "feed", "request_key", "newest", age, "max_lag_seconds", "late_responses"
-    )
+    aged = per_key.join(latest, "feed").withColumn("age_seconds", F.unix_seconds("now") - F.unix_seconds("newest"))
+    return aged.select("feed", "request_key", "newest", "age_seconds", "max_lag_seconds", "late_responses")
 
 
 def unserved_runs(
@@ -145,8 +143,8 @@ def frozen_runs(incident_responses: DataFrame) -> DataFrame:
     return (
         number_runs(winners, ["region"], "minute", lambda before: before(model) == F.col(model), "run")
         .groupBy("region", "run", model)
-        .agg(F.expr("min(minute) AS first_date"), F.expr("max(minute) AS last_date"), F.expr("count(*) AS snapshots"))
-        .where(f"snapshots >= {MIN_FROZEN_SNAPSHOTS}")
+        .agg(F.min("minute").alias("first_date"), F.max("minute").alias("last_date"), F.count("*").alias("snapshots"))
+        .where(F.col("snapshots") >= MIN_FROZEN_SNAPSHOTS)
         .select("region", "first_date", "last_date", model, "snapshots")
     )
 

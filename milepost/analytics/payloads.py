@@ -15,6 +15,7 @@ from milepost.session import checkpoint
 
 # A forecast fits a site if both its coordinates differ from the site's by less than this.
 FIT_DEGREES = 0.1
+_CELLS_PER_DEGREE = 4
 
 _ANY_OBJECT = "map<string, variant>"
 
@@ -30,7 +31,7 @@ def code_audit(incident_responses: DataFrame) -> DataFrame:
         flatten_clusters(valid_snapshots(incident_responses, Detail.OUTLINE))
         .select("response_id", F.inline(F.array(*codes)))
         .groupBy("field", "code")
-        .agg(F.expr("count(*) AS children"), F.expr("count(DISTINCT response_id) AS responses"))
+        .agg(F.count("*").alias("children"), F.count_distinct("response_id").alias("responses"))
         .select("field", "code", label.alias("label"), "children", "responses")
     )
 
@@ -46,12 +47,12 @@ def field_profile(incident_responses: DataFrame, forecast_responses: DataFrame)
         f"stack(2, 'forecast', root, 'currently', try_cast(root['currently'] AS {_ANY_OBJECT})) AS (scope, part)"
     )
     # Each object also lists one entry without a key, which counts the object itself.
-    entries = "array_append(map_entries(part), NULL)"
+    entries = F.array_append(F.map_entries("part"), None)
     counts = checkpoint(
         incidents.union(forecasts)
-        .selectExpr("scope", f"explode({entries}) AS entry")
+        .select("scope", F.explode(entries).alias("entry"))
         .groupBy("scope", F.col("entry.key").alias("field"), json_type(F.col("entry.value")).alias("json_type"))
-        .agg(F.expr("count(*) AS occurrences"))
+        .agg(F.count("*").alias("occurrences"))
     )
     objects = counts.where("field IS NULL").selectExpr("scope", "occurrences AS objects")
     return (
@@ -70,17 +71,18 @@ def location_mismatches(forecast_responses: DataFrame, cities: DataFrame) -> Dat
     sites = cities.where(on_earth("lon", "lat")).select(
         city_slug("city_name").alias("site"), F.col("lat").alias("site_lat"), F.col("lon").alias("site_lon")
     )
-    # A quarter-degree grid keeps a slug with many sites from comparing them all with every forecast.
-    reach = sites.distinct()
+    # A grid keeps a slug with many sites from comparing them all with every forecast.
+    reach, margin = sites.distinct(), 1.1 * FIT_DEGREES
     for axis in ("lat", "lon"):
-        first, last = (f"floor((site_{axis} {sign} {1.1 * FIT_DEGREES}D) * 4)" for sign in "-+")
-        reach = reach.selectExpr("*", f"explode(sequence({first}, {last})) AS cell_{axis}")
+        site = F.col(f"site_{axis}")
+        reach = reach.withColumn(f"cell_{axis}", F.explode(F.sequence(_cell(site - margin), _cell(site + margin))))
+
+    def close(axis: str, coordinate: str) -> Column:
+        same_cell = F.col(f"cell_{axis}") == _cell(F.col(coordinate))
+        return same_cell & (F.abs(F.col(f"site_{axis}") - F.col(coordinate)) < FIT_DEGREES)
 
     def fits(as_lat: str, as_lon: str) -> Column:
-        return F.expr(
-            f"""site = city AND cell_lat = floor({as_lat} * 4) AND cell_lon = floor({as_lon} * 4)
-                AND abs(site_lat - {as_lat}) < {FIT_DEGREES}D AND abs(site_lon - {as_lon}) < {FIT_DEGREES}D"""
-        )
+        return (F.col("site") == F.col("city")) & close("lat", as_lat) & close("lon", as_lon)
 
     misfits = checkpoint(forecasts.join(reach, fits("lat", "lon"), "left_anti"))
     swapped = misfits.join(reach, fits("lon", "lat"), "left_semi").selectExpr("response_id", "true AS swapped")
@@ -91,3 +93,7 @@ def location_mismatches(forecast_responses: DataFrame, cities: DataFrame) -> Dat
                       ELSE 'elsewhere' END AS problem"""
     explained = skew_safe_join(misfits.join(swapped, "response_id", "left"), known, "city", "left")
     return explained.selectExpr("response_id", "city", "lat", "lon", problem)
+
+
+def _cell(degrees: Column) -> Column:
+    return F.floor(degrees * _CELLS_PER_DEGREE)

@@ -43,7 +43,7 @@ def delay_quantiles(history: DataFrame) -> DataFrame:
     return (
         history.where("delay IS NOT NULL")
         .groupBy(utc_day("date").alias("day"), "category")
-        .agg(F.expr("count(*) AS n"), F.kll_sketch_agg_bigint("delay", _KLL_SIZE).alias("delays"))
+        .agg(F.count("*").alias("n"), F.kll_sketch_agg_bigint("delay", _KLL_SIZE).alias("delays"))
         .withColumn("q", F.kll_sketch_get_quantile_bigint("delays", F.lit([0.5, 0.9, 0.99])))
         .selectExpr("day", "category", "n", "q[0] AS p50", "q[1] AS p90", "q[2] AS p99")
     )
@@ -57,16 +57,16 @@ def frequent_roads(history: DataFrame, min_share: float = 0.0045) -> DataFrame:
     """
     lanes = (
         history.where("road IS NOT NULL")
-        .selectExpr("road", f"spark_partition_id() % {_ROAD_SUMMARY_LANES} AS lane")
+        .select("road", (F.spark_partition_id() % _ROAD_SUMMARY_LANES).alias("lane"))
         .groupBy("lane")
-        .agg(F.expr(f"approx_top_k_accumulate(road, {_ROADS_TRACKED}) AS roads"), F.expr("count(*) AS n"))
+        .agg(F.expr(f"approx_top_k_accumulate(road, {_ROADS_TRACKED}) AS roads"), F.count("*").alias("n"))
     )
     # Grouping by a constant gives no row for no input, where Spark would fail to merge nothing.
     whole = lanes.groupBy(F.lit("all")).agg(
-        F.expr(f"approx_top_k_combine(roads, {_ROADS_TRACKED}) AS roads"), F.expr("sum(n) AS total")
+        F.expr(f"approx_top_k_combine(roads, {_ROADS_TRACKED}) AS roads"), F.sum("n").alias("total")
     )
     return (
         whole.selectExpr("total", f"inline(approx_top_k_estimate(roads, {_ROADS_TRACKED})) AS (road, sightings)")
-        .where(f"sightings >= total * {min_share}")
+        .where(F.col("sightings") >= min_share * F.col("total"))
         .select("road", "sightings", "total")
     )

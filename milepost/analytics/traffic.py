@@ -4,7 +4,8 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from milepost.analytics.lifecycle import TRACK, at_onset, identified, within_gap
-from milepost.functions.times import DAY, HOUR, MICROS_PER_SECOND, hour_of_day, time_slot, utc_day
+from milepost.functions import total
+from milepost.functions.times import DAY, HOUR, MICROS_PER_SECOND, floor_time, hour_of_day, time_slot, utc_day
 from milepost.operators.temporal import with_trailing_window
 
 MAIN_KINDS = {
@@ -21,24 +22,24 @@ def daily_rollup(history: DataFrame) -> DataFrame:
     per_incident = (
         identified(history)
         .groupBy(*TRACK, "date")
-        .agg(F.expr("min(category) AS category"), F.expr("max(delay) AS delay"))
+        .agg(F.min("category").alias("category"), F.max("delay").alias("delay"))
         .withColumn("day", utc_day("date"))
         .groupBy(*group, "incedent_id")
         .agg(
-            F.expr("count(*) AS sightings"),
-            F.expr("sum(double(delay)) AS delay_sum"),
-            F.expr("count(delay) AS delays"),
-            F.expr("max(delay) AS max_delay"),
+            F.count("*").alias("sightings"),
+            F.sum(F.col("delay").cast("double")).alias("delay_sum"),
+            F.count("delay").alias("delays"),
+            F.max("delay").alias("max_delay"),
         )
     )
     totals = per_incident.rollup(*group).agg(
-        F.expr(f"{len(group)} - bit_count(grouping_id()) AS level"),
-        F.expr("sum(sightings) AS sightings"),
-        F.expr("count(DISTINCT incedent_id) AS incidents"),
-        F.expr("try_divide(sum(delay_sum), sum(delays)) AS mean_delay"),
-        F.expr("max(max_delay) AS max_delay"),
+        (len(group) - F.bit_count(F.grouping_id())).alias("level"),
+        F.sum("sightings").alias("sightings"),
+        F.count_distinct("incedent_id").alias("incidents"),
+        F.try_divide(F.sum("delay_sum"), F.sum("delays")).alias("mean_delay"),
+        F.max("max_delay").alias("max_delay"),
     )
-    return totals.selectExpr("level", "* EXCEPT (level)")
+    return totals.select("level", *group, "sightings", "incidents", "mean_delay", "max_delay")
 
 
 def worst_roads(history: DataFrame, places: int = 20) -> DataFrame:
@@ -47,15 +48,15 @@ def worst_roads(history: DataFrame, places: int = 20) -> DataFrame:
         identified(history)
         .where("road IS NOT NULL AND delay > 0")
         .groupBy(utc_day("date").alias("day"), "road", "incedent_id")
-        .agg(F.expr("max(delay) AS peak"))
+        .agg(F.max("delay").alias("peak"))
         .groupBy("day", "road")
-        .agg(F.expr("sum(peak) AS total_delay"), F.expr("count(*) AS incidents"))
+        .agg(F.sum("peak").alias("total_delay"), F.count("*").alias("incidents"))
     )
-    days = roads.groupBy("day").agg(F.expr("sum(double(total_delay)) AS day_delay"))
+    days = roads.groupBy("day").agg(F.sum(F.col("total_delay").cast("double")).alias("day_delay"))
     worst_first = Window.partitionBy("day").orderBy(F.desc("total_delay"), "road")
     return (
         roads.withColumn("place", F.row_number().over(worst_first))
-        .where(f"place <= {places}")
+        .where(F.col("place") <= places)
         .join(days, "day")
         .selectExpr("day", "place", "road", "total_delay", "incidents", "total_delay / day_delay AS day_share")
     )
@@ -66,12 +67,12 @@ def delay_trend(history: DataFrame) -> DataFrame:
     totals = (
         identified(history)
         .groupBy(*TRACK, "date")
-        .agg(F.expr("max(delay) AS delay"), F.expr("max(length) AS length"))
+        .agg(F.max("delay").alias("delay"), F.max("length").alias("length"))
         .groupBy("region", "date")
         .agg(
-            F.expr("count(*) AS incidents"),
-            F.expr("coalesce(sum(delay), 0) AS total_delay"),
-            F.expr("coalesce(sum(length), 0) AS total_length"),
+            F.count("*").alias("incidents"),
+            F.coalesce(F.sum("delay"), F.lit(0)).alias("total_delay"),
+            F.coalesce(F.sum("length"), F.lit(0)).alias("total_length"),
         )
     )
 
@@ -93,14 +94,11 @@ def weekly_profile(history: DataFrame) -> DataFrame:
     return (
         identified(history)
         .groupBy(*TRACK)
-        .agg(F.expr("min(date) AS began"), at_onset("category"))
+        .agg(F.min("date").alias("began"), at_onset("category"))
         .groupBy("region", (F.weekday(utc_day("began")) + 1).alias("weekday"), hour_of_day("began").alias("hour"))
-        .agg(F.expr("count(*) AS incidents"), *kinds)
-        .selectExpr(
-            "*",
-            f"incidents - {' - '.join(MAIN_KINDS)} AS others",
-            "incidents / sum(incidents) OVER (PARTITION BY region) AS region_share",
-        )
+        .agg(F.count("*").alias("incidents"), *kinds)
+        .withColumn("others", F.col("incidents") - total(map(F.col, MAIN_KINDS)))
+        .withColumn("region_share", F.col("incidents") / F.sum("incidents").over(Window.partitionBy("region")))
     )
 
 
@@ -111,11 +109,11 @@ def bottlenecks(history: DataFrame, min_days: int = 3) -> DataFrame:
         history.where("category = 'Jam'")
         .dropna(subset=["incedent_id", *stretch])
         .groupBy(*stretch, "incedent_id", time_slot("date", DAY).alias("day"), hour_of_day("date").alias("hour"))
-        .agg(F.expr("max(delay) AS delay"))
+        .agg(F.max("delay").alias("delay"))
     )
     # This leaves a stretch with a row per day, a row per hour of the day, and one for the whole.
     facets = jams.groupingSets([[*stretch, "day"], [*stretch, "hour"], stretch], *stretch, "day", "hour").agg(
-        F.expr("count(DISTINCT incedent_id) AS ids"), F.expr("max(delay) AS delay")
+        F.count_distinct("incedent_id").alias("ids"), F.max("delay").alias("delay")
     )
     # Successive days keep the same distance from their rank.
     streak = F.col("day") - F.row_number().over(Window.partitionBy(*stretch).orderBy("day"))
@@ -124,13 +122,13 @@ def bottlenecks(history: DataFrame, min_days: int = 3) -> DataFrame:
         .withColumn("streak_days", F.count("day").over(Window.partitionBy(*stretch, "streak")))
         .groupBy(*stretch)
         .agg(
-            F.expr("count(day) AS days"),
-            F.expr("max(streak_days) AS longest_streak"),
-            F.expr("max(ids) AS incidents"),
+            F.count("day").alias("days"),
+            F.max("streak_days").alias("longest_streak"),
+            F.max("ids").alias("incidents"),
             F.expr("min_by(hour, struct(-ids, hour)) FILTER (WHERE hour IS NOT NULL) AS peak_hour"),
-            F.expr("max(delay) AS max_delay"),
+            F.max("delay").alias("max_delay"),
         )
-        .where(f"days >= {min_days}")
+        .where(F.col("days") >= min_days)
     )
 
 
@@ -141,20 +139,16 @@ def unusual_hours(history: DataFrame, min_incidents: int = 5, factor: int = 3) -
     """
     counts = (
         identified(history)
-        .groupBy("region", time_slot("date", DAY).alias("day"), hour_of_day("date").alias("hour_of_day"))
-        .agg(F.expr("count(DISTINCT incedent_id) AS incidents"))
+        .groupBy("region", floor_time("date", HOUR).alias("hour"))
+        .agg(F.count_distinct("incedent_id").alias("incidents"))
+        .withColumn("day", time_slot("hour", DAY))
     )
-    week_before = Window.partitionBy("region", "hour_of_day").orderBy("day").rangeBetween(-7, -1)
+    week_before = Window.partitionBy("region", hour_of_day("hour")).orderBy("day").rangeBetween(-7, -1)
     first_day = history.agg(time_slot(F.min("date"), DAY)).scalar()
+    greatest, median = (F.coalesce(F.get("week", place), F.lit(0)) for place in (0, 3))
     return (
         counts.withColumn("week", F.sort_array(F.collect_list("incidents").over(week_before), asc=False))
         .where(F.col("day") >= first_day + 7)
-        .selectExpr(
-            "region",
-            f"timestamp_seconds(day * {DAY} + hour_of_day * {HOUR}) AS hour",
-            "incidents",
-            "coalesce(get(week, 3), 0) AS baseline",
-            "coalesce(get(week, 0), 0) AS week_max",
-        )
-        .where(f"incidents >= {min_incidents} AND incidents > {factor} * baseline")
+        .select("region", "hour", "incidents", median.alias("baseline"), greatest.alias("week_max"))
+        .where((F.col("incidents") >= min_incidents) & (F.col("incidents") > factor * F.col("baseline")))
     )

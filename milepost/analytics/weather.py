@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from milepost.functions.times import DAY, HOUR, MICROS_PER_SECOND, time_slot, utc_day
+from milepost.functions.times import DAY, HOUR, MICROS_PER_SECOND, slot_start, time_slot, utc_day
 from milepost.operators.rows import latest_per_key, skew_safe_join
 from milepost.operators.sequences import Runs, running_total
 from milepost.session import checkpoint
@@ -33,23 +33,25 @@ _ZONE_ALIASES = {"EST": "America/Panama", "HST": "Pacific/Honolulu", "MST": "Ame
 
 def possible(measure: str) -> Column:
     """The reading in the column ``measure`` if it is physically possible, otherwise null."""
-    low, high = POSSIBLE_RANGES[measure]
-    return F.expr(f"if({measure} BETWEEN {low} AND {high}, {measure}, NULL)")
+    return F.when(F.col(measure).between(*POSSIBLE_RANGES[measure]), F.col(measure))
 
 
 def value_audit(observations: DataFrame) -> DataFrame:
     """Missing, impossible and valid readings per city and measure."""
-    checked = observations.withColumns({f"valid_{measure}": possible(measure) for measure in POSSIBLE_RANGES})
-    tallies = ", ".join(
-        f"""struct('{measure}' AS measure,
-                   count(*) - count({measure}) AS missing,
-                   count({measure}) - count(valid_{measure}) AS impossible,
-                   count(valid_{measure}) AS valid,
-                   min(valid_{measure}) AS min_valid,
-                   max(valid_{measure}) AS max_valid)"""
-        for measure in POSSIBLE_RANGES
-    )
-    return checked.groupBy("city").agg(F.expr(f"array({tallies}) AS tallies")).selectExpr("city", "inline(tallies)")
+
+    def tally(measure: str) -> Column:
+        valid = possible(measure)
+        return F.struct(
+            F.lit(measure).alias("measure"),
+            (F.count("*") - F.count(measure)).alias("missing"),
+            (F.count(measure) - F.count(valid)).alias("impossible"),
+            F.count(valid).alias("valid"),
+            F.min(valid).alias("min_valid"),
+            F.max(valid).alias("max_valid"),
+        )
+
+    per_city = observations.groupBy("city").agg(F.array(*map(tally, POSSIBLE_RANGES)).alias("tallies"))
+    return per_city.select("city", F.inline("tallies"))
 
 
 def local_days(observations: DataFrame) -> DataFrame:
@@ -59,22 +61,22 @@ def local_days(observations: DataFrame) -> DataFrame:
         observations.withColumns({"temp": possible("temp"), "wind_gust": possible("wind_gust")})
         .groupBy("city", utc_day(wall_clock).alias("local_day"), "summary")
         .agg(
-            F.expr("count(*) AS n"),
-            F.expr("min(temp) AS low"),
-            F.expr("max(temp) AS high"),
-            F.expr("sum(temp) AS temp_sum"),
-            F.expr("count(temp) AS temps"),
-            F.expr("max(wind_gust) AS gust"),
+            F.count("*").alias("n"),
+            F.min("temp").alias("low"),
+            F.max("temp").alias("high"),
+            F.sum("temp").alias("temp_sum"),
+            F.count("temp").alias("temps"),
+            F.max("wind_gust").alias("gust"),
             F.expr("count_if(nanvl(precip_intensity, 0D) > 0) AS wet"),
         )
         .groupBy("city", "local_day")
         .agg(
-            F.expr("sum(n) AS observations"),
-            F.expr("min(low) AS min_temp"),
-            F.expr("max(high) AS max_temp"),
+            F.sum("n").alias("observations"),
+            F.min("low").alias("min_temp"),
+            F.max("high").alias("max_temp"),
             F.expr("try_divide(sum(temp_sum), sum(temps)) AS mean_temp"),
-            F.expr("max(gust) AS max_gust"),
-            F.expr("sum(wet) AS wet_observations"),
+            F.max("gust").alias("max_gust"),
+            F.sum("wet").alias("wet_observations"),
             F.expr("min(struct(summary IS NULL, -n, summary)).summary AS usual_summary"),
         )
     )
@@ -89,20 +91,17 @@ def last_of_each_hour(observations: DataFrame) -> DataFrame:
 def hourly_grid(observations: DataFrame) -> DataFrame:
     """An unbroken hourly series per city. Readings are carried over short gaps and missing in longer ones."""
     next_slot = F.lead("slot").over(Window.partitionBy("city").orderBy("slot"))
-    state = f"CASE WHEN age = 0 THEN 'observed' WHEN age <= {CARRIED_HOURS} THEN 'carried' ELSE 'missing' END"
-    sources = {"source_ts": "ts", **{name: name for name in DRIVING_READINGS}}
+    age, first_age = F.col("age"), F.col("first_age")
+    state = F.when(age == 0, "observed").when(age <= CARRIED_HOURS, "carried").otherwise("missing")
+    values = [F.when(age <= CARRIED_HOURS, F.col(name)).alias(name) for name in ("source_ts", *DRIVING_READINGS)]
     return (
         last_of_each_hour(observations)
+        .withColumnRenamed("ts", "source_ts")
         .withColumn("gap", F.coalesce(next_slot - F.col("slot") - 1, F.lit(0)))
         # A gap is unrolled in two steps, so that even one of centuries never becomes a single array.
-        .selectExpr("*", f"explode(sequence(0L, gap, {_HOURS_AT_A_TIME}L)) AS first_age")
-        .selectExpr("*", f"explode(sequence(first_age, least(gap, first_age + {_HOURS_AT_A_TIME - 1}))) AS age")
-        .selectExpr(
-            "city",
-            f"timestamp_seconds((slot + age) * {HOUR}) AS hour",
-            f"{state} AS state",
-            *[f"if(age <= {CARRIED_HOURS}, {source}, NULL) AS {name}" for name, source in sources.items()],
-        )
+        .withColumn("first_age", F.explode(F.sequence(F.lit(0), "gap", F.lit(_HOURS_AT_A_TIME))))
+        .withColumn("age", F.explode(F.sequence(first_age, F.least("gap", first_age + _HOURS_AT_A_TIME - 1))))
+        .select("city", slot_start(F.col("slot") + age, HOUR).alias("hour"), state.alias("state"), *values)
     )
 
 
@@ -139,8 +138,8 @@ def wet_spells(observations: DataFrame) -> DataFrame:
 
 def ever_in_force(alerts: DataFrame) -> DataFrame:
     """The alerts that expire after they start, with ``start`` and ``stop`` in epoch microseconds."""
-    timed = alerts.selectExpr("*", f"try_multiply(ts, {MICROS_PER_SECOND}) AS start", "unix_micros(expires) AS stop")
-    return timed.where("stop > start")
+    ends = {"start": F.try_multiply("ts", F.lit(MICROS_PER_SECOND)), "stop": F.unix_micros("expires")}
+    return alerts.withColumns(ends).where("stop > start")
 
 
 def periods_under_alert(alerts: DataFrame) -> DataFrame:
@@ -153,9 +152,9 @@ def periods_under_alert(alerts: DataFrame) -> DataFrame:
     changes = (
         distinct.selectExpr("city", "stack(2, start, 1, stop, -1) AS (at, change)")
         .groupBy("city", "at")
-        .agg(F.expr("sum(change) AS change"))
+        .agg(F.sum("change").alias("change"))
     )
-    hour = F.expr(f"at div {HOUR * MICROS_PER_SECOND}")
+    hour = time_slot(F.timestamp_micros("at"), HOUR)
     swept = checkpoint(running_total(changes, ["city"], "at", hour, F.col("change"), "in_force"))
     numbered = running_total(swept, ["city"], "at", hour, F.expr("int(in_force = 0)"), "period")
     return (
@@ -164,9 +163,9 @@ def periods_under_alert(alerts: DataFrame) -> DataFrame:
         .agg(
             F.expr("timestamp_micros(min(start)) AS started"),
             F.expr("timestamp_micros(max(stop)) AS ended"),
-            F.expr("count(*) AS alerts"),
-            F.expr("count(DISTINCT title) AS titles"),
-            F.expr("max(in_force) AS max_concurrent"),
+            F.count("*").alias("alerts"),
+            F.count_distinct("title").alias("titles"),
+            F.max("in_force").alias("max_concurrent"),
         )
         .drop("period")
     )

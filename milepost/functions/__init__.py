@@ -1,6 +1,8 @@
 """Column expressions. All of them run in the JVM, and none raises on a malformed value."""
 
-from collections.abc import Callable
+import operator
+from collections.abc import Callable, Iterable
+from functools import reduce
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -16,3 +18,8 @@ def as_column(value: ColumnOrName) -> Column:
 def let(value: Column, use: Callable[[Column], Column]) -> Column:
     """``use(value)`` with the value computed once, however often ``use`` mentions it."""
     return F.transform(F.array(value), use)[0]
+
+
+def total(terms: Iterable[Column]) -> Column:
+    """The sum of one or more ``terms`` within a row."""
+    return reduce(operator.add, terms)

@@ -66,11 +66,12 @@ def on_earth(lon: ColumnOrName, lat: ColumnOrName) -> Column:
 
 def haversine_km(lon: str, lat: str, other_lon: str, other_lat: str) -> Column:
     """The great-circle distance between the places in the four named columns."""
-    half_chord_squared = (
-        f"pow(sin(radians({other_lat} - {lat}) / 2), 2)"
-        f" + cos(radians({lat})) * cos(radians({other_lat})) * pow(sin(radians({other_lon} - {lon}) / 2), 2)"
-    )
-    return F.expr(f"{2 * EARTH_RADIUS_KM}D * asin(sqrt({half_chord_squared}))")
+
+    def haversine(start: str, end: str) -> Column:
+        return F.pow(F.sin(F.radians(F.col(end) - F.col(start)) / 2), 2)
+
+    narrowing = F.cos(F.radians(lat)) * F.cos(F.radians(other_lat))
+    return 2 * EARTH_RADIUS_KM * F.asin(F.sqrt(haversine(lat, other_lat) + narrowing * haversine(lon, other_lon)))
 
 
 def _read_numbers(location: ColumnOrName, spellings: Sequence[str], as_json: ColumnOrName) -> Column:

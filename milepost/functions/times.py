@@ -12,6 +12,7 @@ MINUTE = 60
 HOUR = 3600
 DAY = 86400
 MICROS_PER_SECOND = 1_000_000
+MICROS_PER_MINUTE = MINUTE * MICROS_PER_SECOND
 
 _CLOCK = r"(?:[01]\d|2[0-3]):[0-5]\d:[0-5]\d"
 _ISO_TIME = rf"(?!0000)\d{{4}}-\d\d-\d\dT{_CLOCK}"
@@ -26,9 +27,14 @@ def time_slot(time: ColumnOrName, seconds: int) -> Column:
     return F.floor(as_column(time).cast("bigint") / seconds)
 
 
+def slot_start(slot: ColumnOrName, seconds: int) -> Column:
+    """The instant at which the slot of ``seconds`` with the number ``slot`` starts."""
+    return epoch_timestamp(as_column(slot) * seconds)
+
+
 def floor_time(time: ColumnOrName, seconds: int) -> Column:
     """The instant at which the slot of ``seconds`` that holds ``time`` starts."""
-    return epoch_timestamp(time_slot(time, seconds) * seconds)
+    return slot_start(time_slot(time, seconds), seconds)
 
 
 def utc_day(time: ColumnOrName) -> Column:
@@ -53,6 +59,16 @@ def epoch_minute(time: ColumnOrName) -> Column:
     return F.translate(wall_clock.cast("string"), " ", "T")
 
 
+def hour_name(time: ColumnOrName) -> Column:
+    """The hour of ``time`` as it is written in folder names: ``2024-11-07T14``."""
+    return F.substring_index(epoch_minute(time), ":", 1)
+
+
+def micros_between(earlier: ColumnOrName, later: ColumnOrName) -> Column:
+    """The microseconds from one timestamp to another."""
+    return F.unix_micros(later) - F.unix_micros(earlier)
+
+
 def parse_http_date(header: ColumnOrName) -> Column:
     """The instant in a Date header like ``Thu, 07 Nov 2024 14:07:42 GMT``, or null.
 

@@ -76,7 +76,7 @@ def archive_and_list_weather(responses: DataFrame, output: str) -> DataFrame:
         routed = store_weather(judged, output)
         held = {kind: weather_table(spark, output, kind).read_for_update(rows) for kind, rows in routed.items()}
         offered = checkpoint(by_object(routed).groupBy(*key).agg(F.expr("count(DISTINCT response_id) - 1 AS replaced")))
-    stored = by_object(held).groupBy(*key, "response_id").agg(F.expr("count(*) AS records"))
+    stored = by_object(held).groupBy(*key, "response_id").agg(F.count("*").alias("records"))
     return stored.join(offered, key).select(
         "city",
         "type",

@@ -29,13 +29,13 @@ def compact_history(history: DataFrame, output: str) -> DataFrame:
     compacted = history_table(history.sparkSession, output)
     compacted.overwrite_all(history.distinct())
     day = utc_day("date").alias("day")
-    before = history.groupBy("region", day).agg(F.expr("count(*) AS rows_before"))
+    before = history.groupBy("region", day).agg(F.count("*").alias("rows_before"))
     after = (
         compacted.read()
         .groupBy("region", "date", "incedent_id")
         .count()
         .groupBy("region", day)
-        .agg(F.expr("sum(count) AS rows_after"), F.expr("count_if(count > 1 AND incedent_id IS NOT NULL) AS conflicts"))
+        .agg(F.sum("count").alias("rows_after"), F.expr("count_if(count > 1 AND incedent_id IS NOT NULL) AS conflicts"))
     )
     return before.join(after, ["region", "day"])
 

@@ -7,7 +7,7 @@ The register is laid out by the day on which an incident was last seen. Open inc
 newest days, and an update rewrites those and leaves the years of cleared incidents alone.
 """
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from milepost import schemas
@@ -45,26 +45,19 @@ def update_register(responses: DataFrame, register: PartitionedTable) -> None:
 
 
 def _entries(sightings: DataFrame, time: str, origin: str) -> DataFrame:
-    return _fold(
-        sightings.where("incedent_id IS NOT NULL").selectExpr(
-            "incedent_id",
-            f"{time} AS first_seen",
-            f"{time} AS last_seen",
-            "delay AS max_delay",
-            "category",
-            "magnitude",
-            f"'{origin}' AS origin",
-        )
-    )
+    alone = {"first_seen": F.col(time), "last_seen": F.col(time), "max_delay": F.col("delay"), "origin": F.lit(origin)}
+    return _fold(sightings.where(F.col("incedent_id").isNotNull()).withColumns(alone))
 
 
 def _fold(entries: DataFrame) -> DataFrame:
-    least_when_last_seen = "min(struct(-unix_micros(last_seen), {0})).{0} AS {0}"
+    def least_when_last_seen(column: str) -> Column:
+        return F.min(F.struct(-F.unix_micros("last_seen"), column))[column].alias(column)
+
     return entries.groupBy("incedent_id").agg(
-        F.expr("min(first_seen) AS first_seen"),
-        F.expr("max(last_seen) AS last_seen"),
-        F.expr("max(max_delay) AS max_delay"),
-        F.expr(least_when_last_seen.format("category")),
-        F.expr(least_when_last_seen.format("magnitude")),
-        F.expr("if(min(origin) = max(origin), min(origin), 'both') AS origin"),
+        F.min("first_seen").alias("first_seen"),
+        F.max("last_seen").alias("last_seen"),
+        F.max("max_delay").alias("max_delay"),
+        least_when_last_seen("category"),
+        least_when_last_seen("magnitude"),
+        F.when(F.min("origin") == F.max("origin"), F.min("origin")).otherwise("both").alias("origin"),
     )

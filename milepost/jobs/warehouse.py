@@ -57,15 +57,15 @@ def backfill(files: DataFrame, history: PartitionedTable, quarantine: str) -> Da
         held = history.read_for_update(candidates).select(*_SNAPSHOT).distinct()
         missing = checkpoint(skew_safe_join(candidates, held, _SNAPSHOT, "left_anti"))
     history.append_groups(missing, _SNAPSHOT)
-    return missing.groupBy(*_SNAPSHOT).agg(F.expr("count(*) AS rows_added"))
+    return missing.groupBy(*_SNAPSHOT).agg(F.count("*").alias("rows_added"))
 
 
 def backfill_report(history: DataFrame, added: DataFrame) -> DataFrame:
     """Per region and day of the backfilled ``history``: its rows before and after, and what was ``added``."""
     day = utc_day("date").alias("day")
-    after = history.groupBy("region", day).agg(F.expr("count(*) AS rows_after"))
+    after = history.groupBy("region", day).agg(F.count("*").alias("rows_after"))
     gains = added.groupBy("region", day).agg(
-        F.expr("sum(rows_added) AS rows_added"), F.expr("count(*) AS snapshots_added")
+        F.sum("rows_added").alias("rows_added"), F.count("*").alias("snapshots_added")
     )
     days = after.join(gains, ["region", "day"], "left").fillna(0)
     return days.selectExpr(
@@ -80,7 +80,7 @@ def reconcile(files: DataFrame, history: DataFrame) -> DataFrame:
         .where("outcome = 'loaded'")
         .select("file_id", "region", incident_key_time("object_key").alias("date"), F.expr("rows_loaded AS file_rows"))
     )
-    held = history.groupBy(*_SNAPSHOT).agg(F.expr("count(*) AS table_rows"))
+    held = history.groupBy(*_SNAPSHOT).agg(F.count("*").alias("table_rows"))
     state = """CASE WHEN date IS NULL THEN 'bad_key'
                     WHEN table_rows = file_rows THEN 'equal'
                     WHEN table_rows = 0 THEN 'missing'

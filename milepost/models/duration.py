@@ -5,38 +5,30 @@ fitted from the normal equations, which takes one pass over the incidents.
 """
 
 from pyspark.ml.regression import LinearRegression, LinearRegressionModel
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from milepost.feeds import INCIDENTS
 from milepost.functions.codes import CATEGORIES, MAGNITUDES
-from milepost.functions.times import MINUTE, parse_zoned_time
+from milepost.functions.times import MICROS_PER_MINUTE, MINUTE, micros_between, parse_zoned_time
 from milepost.models.features import HOLDOUT_DAYS, SETTLING_DAYS, incident_onsets, log_size, one_hot, vector
 from milepost.session import checkpoint
 
 _SHORTEST_MINUTES = INCIDENTS.interval_seconds / MINUTE
 _LONGEST_MINUTES = 10 * 365 * 24 * 60
 
-_FEATURES = (
-    *one_hot("category", CATEGORIES),
-    *one_hot("magnitude", MAGNITUDES),
-    *log_size("delay"),
-    *log_size("length"),
-    *log_size(f"(unix_seconds(estimate) - unix_seconds(first_seen)) / {MINUTE}"),
-)
-
 
 def train_duration_model(incidents: DataFrame, model_path: str) -> None:
     """Fit on incident onsets with known ``minutes`` and save the model at ``model_path``, which must be new."""
-    examples = _with_features(incidents).select("features", F.log("minutes").alias("label"))
+    examples = incidents.select(_features(), F.log("minutes").alias("label"))
     LinearRegression(solver="normal", regParam=1e-3).fit(examples).save(model_path)
 
 
 def predict_durations(incidents: DataFrame, model_path: str) -> DataFrame:
     """Add ``predicted_minutes`` to incident onsets. It is at least one polling interval, and finite."""
-    scored = LinearRegressionModel.load(model_path).transform(_with_features(incidents))
-    bounded = f"least(greatest(exp(prediction), {_SHORTEST_MINUTES}D), {_LONGEST_MINUTES}D)"
-    return scored.selectExpr(*incidents.columns, f"{bounded} AS predicted_minutes")
+    scored = LinearRegressionModel.load(model_path).transform(incidents.select("*", _features()))
+    bounded = F.least(F.greatest(F.exp("prediction"), F.lit(_SHORTEST_MINUTES)), F.lit(_LONGEST_MINUTES))
+    return scored.select(*incidents.columns, bounded.alias("predicted_minutes"))
 
 
 def backtest_durations(history: DataFrame, model_path: str) -> DataFrame:
@@ -45,8 +37,8 @@ def backtest_durations(history: DataFrame, model_path: str) -> DataFrame:
     With nothing to learn from, every prediction is one polling interval.
     """
     incidents = checkpoint(incident_onsets(history))
-    training = incidents.where(f"ended_days_ago >= {HOLDOUT_DAYS}")
-    holdout = incidents.where(f"began_days_ago < {HOLDOUT_DAYS} AND began_days_ago >= {SETTLING_DAYS}")
+    training = incidents.where(F.col("ended_days_ago") >= HOLDOUT_DAYS)
+    holdout = incidents.where(F.col("began_days_ago") < HOLDOUT_DAYS).where(F.col("began_days_ago") >= SETTLING_DAYS)
     if training.isEmpty():
         predicted = holdout.withColumn("predicted_minutes", F.lit(_SHORTEST_MINUTES))
     else:
@@ -55,5 +47,7 @@ def backtest_durations(history: DataFrame, model_path: str) -> DataFrame:
     return predicted.selectExpr("incedent_id", "minutes AS actual_minutes", "predicted_minutes")
 
 
-def _with_features(incidents: DataFrame) -> DataFrame:
-    return incidents.withColumn("estimate", parse_zoned_time("estimated_end")).withColumn("features", vector(_FEATURES))
+def _features() -> Column:
+    estimated_minutes = micros_between("first_seen", parse_zoned_time("estimated_end")) / MICROS_PER_MINUTE
+    labels = [*one_hot("category", CATEGORIES), *one_hot("magnitude", MAGNITUDES)]
+    return vector([*labels, *log_size("delay"), *log_size("length"), *log_size(estimated_minutes)])

@@ -10,8 +10,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from milepost.analytics.lifecycle import at_onset, end_of, incident_summaries
-from milepost.functions import ColumnOrName
-from milepost.functions.times import DAY, MICROS_PER_SECOND
+from milepost.functions import ColumnOrName, as_column
+from milepost.functions.times import DAY, MICROS_PER_SECOND, micros_between
 
 # Models learn from what lies more than HOLDOUT_DAYS before the end of the data. Outcomes within
 # SETTLING_DAYS of the end aren't known well enough to judge them by.
@@ -19,24 +19,25 @@ HOLDOUT_DAYS = 4
 SETTLING_DAYS = 1
 
 
-def one_hot(column: str, values: Iterable[str | int]) -> list[str]:
+def one_hot(column: str, values: Iterable[str | int]) -> list[Column]:
     """One feature per value: whether ``column`` equals it."""
-    return [f"{column} <=> {value!r}" for value in values]
+    label = F.col(column)
+    return [label.eqNullSafe(value) for value in values]
 
 
-def log_size(expression: str) -> list[str]:
+def log_size(size: ColumnOrName) -> list[Column]:
     """Two features for a size that may be missing or negative: whether it is known, and its logarithm."""
-    return [f"(({expression}) >= 0) IS TRUE", f"log1p(greatest({expression}, 0))"]
+    return [(as_column(size) >= 0).eqNullSafe(True), F.log1p(F.greatest(size, F.lit(0)))]
 
 
-def vector(features: Iterable[str]) -> Column:
-    """The SQL expressions ``features`` as the column that Spark's estimators read."""
-    return array_to_vector(F.expr(f"array({', '.join(f'double({feature})' for feature in features)})"))
+def vector(features: Iterable[ColumnOrName]) -> Column:
+    """``features`` as the column that Spark's estimators read."""
+    return array_to_vector(F.array(*[as_column(feature).cast("double") for feature in features])).alias("features")
 
 
 def days_before(end: ColumnOrName, time: ColumnOrName) -> Column:
     """How many days, with fractions, ``time`` lies before ``end``."""
-    return (F.unix_micros(end) - F.unix_micros(time)) / (DAY * MICROS_PER_SECOND)
+    return micros_between(time, end) / (DAY * MICROS_PER_SECOND)
 
 
 def incident_onsets(history: DataFrame) -> DataFrame:

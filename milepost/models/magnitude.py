@@ -1,31 +1,23 @@
 """Proposing a magnitude where the feed says Unknown, by logistic regression on delay, length and category."""
 
 from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from milepost.functions.codes import CATEGORIES, SEVERITIES, severity
 from milepost.models.features import HOLDOUT_DAYS, incident_onsets, log_size, one_hot, vector
 from milepost.session import checkpoint
 
-# Length says more where the delay is missing, so there it gets a weight of its own.
-_FEATURES = (
-    *one_hot("category", CATEGORIES),
-    *log_size("delay"),
-    *log_size("length"),
-    *log_size("if(delay >= 0, NULL, length)"),
-)
-
 
 def train_magnitude_model(incidents: DataFrame, model_path: str) -> None:
     """Fit on Minor, Moderate and Major onsets and save the model at ``model_path``, which must be new."""
-    examples = incidents.select(vector(_FEATURES).alias("features"), (severity("magnitude") - 1).alias("label"))
+    examples = incidents.select(_features(), (severity("magnitude") - 1).alias("label"))
     LogisticRegression(family="multinomial", regParam=1e-4, maxIter=30, tol=1e-4).fit(examples).save(model_path)
 
 
 def predict_magnitudes(incidents: DataFrame, model_path: str) -> DataFrame:
     """Add ``predicted`` to incident onsets. Their own magnitude plays no part."""
-    scored = LogisticRegressionModel.load(model_path).transform(incidents.withColumn("features", vector(_FEATURES)))
+    scored = LogisticRegressionModel.load(model_path).transform(incidents.select("*", _features()))
     label = F.get(F.lit(list(SEVERITIES)), F.col("prediction").cast("int"))
     return scored.select(*incidents.columns, label.alias("predicted"))
 
@@ -49,3 +41,9 @@ def backtest_and_fill_magnitudes(history: DataFrame, model_path: str) -> DataFra
         train_magnitude_model(training, model_path)
         predicted = predict_magnitudes(wanted, model_path)
     return predicted.select("incedent_id", "role", "magnitude", "predicted")
+
+
+def _features() -> Column:
+    """Length says more where the delay is missing, so there it gets a weight of its own."""
+    length_alone = F.when(F.col("delay") >= 0, None).otherwise(F.col("length"))
+    return vector([*one_hot("category", CATEGORIES), *log_size("delay"), *log_size("length"), *log_size(length_alone)])

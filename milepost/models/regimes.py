@@ -3,14 +3,16 @@
 The saved model is a Parquet table of one row: each reading's mean and spread, and the centres.
 """
 
-import json
 from collections.abc import Sequence
 
+import pyarrow as pa
 from pyspark.ml.clustering import KMeans
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
 from milepost.analytics.weather import possible
 from milepost.models.features import vector
+from milepost.operators.spatial import squared_length
 
 MEASURES = ("temp", "wind_speed", "visibility", "cloud_cover", "precip_intensity")
 
@@ -23,35 +25,34 @@ def train_regimes(observations: DataFrame, model_path: str, regimes: int = 6, se
     If there are no more distinct observations than regimes, each is a centre of its own.
     """
     usable = _usable(observations)
-    means, spreads, variety = usable.selectExpr(
-        _per_measure("coalesce(avg({0}), 0D)"),
-        _per_measure("if(min({0}) < max({0}), stddev_pop({0}), 0D)"),
-        f"approx_count_distinct(xxhash64({', '.join(MEASURES)}))",
+    means, spreads, variety = usable.agg(
+        F.array(*[F.coalesce(F.avg(name), F.lit(0.0)) for name in MEASURES]),
+        F.array(*[F.when(F.min(name) < F.max(name), F.stddev_pop(name)).otherwise(0.0) for name in MEASURES]),
+        F.approx_count_distinct(F.xxhash64(*MEASURES)),
     ).first()
-    scores = _scores(means, spreads)
-    few = usable.selectExpr(*scores).distinct().take(regimes + 1) if variety <= 2 * regimes else None
+    scores = usable.select(*_standardized(means, spreads))
+    few = scores.distinct().take(regimes + 1) if variety <= 2 * regimes else None
     if few is not None and len(few) <= regimes:
         centres = sorted(map(list, few))
     else:
-        model = KMeans(k=regimes, seed=seed, maxIter=50, tol=0.01).fit(usable.select(vector(scores).alias("features")))
+        model = KMeans(k=regimes, seed=seed, maxIter=50, tol=0.01).fit(scores.select(vector(MEASURES)))
         centres = [centre.tolist() for centre in model.clusterCenters()]
-    learned = json.dumps({"means": means, "spreads": spreads, "centres": centres})
-    usable.sparkSession.sql(f"SELECT inline(array(from_json(?, '{_MODEL}')))", [learned]).write.parquet(model_path)
+    learned = pa.table({"means": [means], "spreads": [spreads], "centres": [centres]})
+    usable.sparkSession.createDataFrame(learned, _MODEL).write.parquet(model_path)
 
 
 def assign_regimes(observations: DataFrame, model_path: str) -> DataFrame:
     """``city, ts, regime`` for each observation whose five readings are all possible: its nearest centre."""
     means, spreads, centres = observations.sparkSession.read.schema(_MODEL).parquet(model_path).first()
-    scores = [f"{score} AS {name}" for name, score in zip(MEASURES, _scores(means, spreads), strict=True)]
     distances = [
-        " + ".join(f"pow({name} - {value}D, 2)" for name, value in zip(MEASURES, centre, strict=True))
-        for centre in centres
+        squared_length(F.col(name) - value for name, value in zip(MEASURES, centre, strict=True)) for centre in centres
     ]
+    nearest = F.array_position("distances", F.array_min("distances")) - 1
     return (
         _usable(observations)
-        .selectExpr("city", "ts", *scores)
-        .selectExpr("city", "ts", f"CAST(array({', '.join(distances)}) AS array<double>) AS distances")
-        .selectExpr("city", "ts", "int(array_position(distances, array_min(distances)) - 1) AS regime")
+        .select("city", "ts", *_standardized(means, spreads))
+        .withColumn("distances", F.array(*distances).cast("array<double>"))
+        .select("city", "ts", nearest.cast("int").alias("regime"))
     )
 
 
@@ -65,11 +66,7 @@ def _usable(observations: DataFrame) -> DataFrame:
     return observations.select("city", "ts", *[possible(name).alias(name) for name in MEASURES]).dropna(subset=MEASURES)
 
 
-def _per_measure(template: str) -> str:
-    return f"array({', '.join(map(template.format, MEASURES))})"
-
-
-def _scores(means: Sequence[float], spreads: Sequence[float]) -> list[str]:
-    """The standardized readings. One that never varied is 0."""
+def _standardized(means: Sequence[float], spreads: Sequence[float]) -> list[Column]:
+    """The readings in standard deviations from their means. One that never varied is 0."""
     scaling = zip(MEASURES, means, spreads, strict=True)
-    return [f"({name} - {mean}D) / {spread}D" if spread else "0D" for name, mean, spread in scaling]
+    return [((F.col(name) - mean) / spread if spread else F.lit(0.0)).alias(name) for name, mean, spread in scaling]

@@ -6,7 +6,7 @@ looks past the end of the hour.
 
 from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from milepost.analytics.conditions import WEATHER_KINDS, weather_kind
@@ -14,15 +14,6 @@ from milepost.functions.times import HOUR, hour_of_day, utc_day
 from milepost.models.features import HOLDOUT_DAYS, SETTLING_DAYS, days_before, one_hot, vector
 from milepost.session import checkpoint
 
-_FEATURES = (
-    "ln((busy_hours + 0.5D) / (hours - busy_hours + 2))",
-    "log1p(incidents)",
-    "under_alert",
-    "weekend",
-    *one_hot("weather", [*WEATHER_KINDS, "unknown"]),
-    *one_hot("hour_of_day", range(24)),
-)
-
 
 def risk_examples(conditions: DataFrame) -> DataFrame:
     """Each city hour with its features and ``actual``: whether the next hour had an incident, if it is known."""
@@ -44,25 +35,33 @@ def risk_examples(conditions: DataFrame) -> DataFrame:
 
 def train_risk_model(examples: DataFrame, model_path: str) -> None:
     """Fit on examples with a known outcome and save the model at ``model_path``, which must be new."""
-    labelled = examples.select(vector(_FEATURES).alias("features"), F.col("actual").cast("double").alias("label"))
+    labelled = examples.select(_features(), F.col("actual").cast("double").alias("label"))
     LogisticRegression(family="binomial", regParam=1e-3, maxIter=30, tol=1e-4).fit(labelled).save(model_path)
 
 
 def predict_risk(examples: DataFrame, model_path: str) -> DataFrame:
     """Add ``risk``, a probability."""
-    scored = LogisticRegressionModel.load(model_path).transform(examples.withColumn("features", vector(_FEATURES)))
+    scored = LogisticRegressionModel.load(model_path).transform(examples.select("*", _features()))
     return scored.select(*examples.columns, vector_to_array(F.col("probability"))[1].alias("risk"))
 
 
 def backtest_risk(conditions: DataFrame, model_path: str) -> DataFrame:
     """Learn from the city hours before the holdout and score those in it. With none to learn from, risk is even."""
     hours = checkpoint(risk_examples(conditions))
-    examples = hours.withColumn("days_ago", days_before(hours.agg(F.max("hour")).scalar(), "hour"))
-    training = examples.where(f"actual IS NOT NULL AND days_ago > {HOLDOUT_DAYS}")
-    holdout = examples.where(f"actual IS NOT NULL AND days_ago <= {HOLDOUT_DAYS} AND days_ago > {SETTLING_DAYS}")
+    days_ago = days_before(hours.agg(F.max("hour")).scalar(), "hour")
+    examples = hours.where(F.col("actual").isNotNull()).withColumn("days_ago", days_ago)
+    training = examples.where(F.col("days_ago") > HOLDOUT_DAYS)
+    holdout = examples.where(F.col("days_ago") <= HOLDOUT_DAYS).where(F.col("days_ago") > SETTLING_DAYS)
     if training.isEmpty():
         scored = holdout.withColumn("risk", F.lit(0.5))
     else:
         train_risk_model(training, model_path)
         scored = predict_risk(holdout, model_path)
     return scored.select("city", "hour", "actual", "risk")
+
+
+def _features() -> Column:
+    """The city's record is the log of the odds that one of its hours was busy, smoothed for short records."""
+    record = F.log((F.col("busy_hours") + 0.5) / (F.col("hours") - F.col("busy_hours") + 2))
+    labels = [*one_hot("weather", [*WEATHER_KINDS, "unknown"]), *one_hot("hour_of_day", range(24))]
+    return vector([record, F.log1p("incidents"), "under_alert", "weekend", *labels])

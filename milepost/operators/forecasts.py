@@ -98,7 +98,8 @@ def validate_alerts(judged: DataFrame) -> DataFrame:
 
 def alert_report(judged_alerts: DataFrame) -> DataFrame:
     """Each alert's place in its response, its ``uri`` if that is text, and its verdict."""
-    return judged_alerts.select("response_id", "position", "city", json_text(F.col("alert.uri")).alias("uri"), "verdict")
+    uri = json_text(F.col("alert.uri")).alias("uri")
+    return judged_alerts.select("response_id", "position", "city", uri, "verdict")
 
 
 def project_alerts(judged_alerts: DataFrame, legacy: bool = False) -> DataFrame:

@@ -19,7 +19,7 @@ from milepost.functions.times import MINUTE, floor_time, http_date_minute, parse
 from milepost.operators.responses import accepted, has_members, parse_payloads, validate_required
 from milepost.operators.rows import RESPONSE_ORDER, latest_per_key
 
-SNAPSHOT_KEY = ("region", "minute")
+SNAPSHOT_KEY = ("region", "minute", "date")
 ROW_KEY = ("response_id", "poi_pos", "child_pos")
 ROW_COLUMNS = (*ROW_KEY, "region", *schemas.INCIDENT, "lon", "lat")
 
@@ -83,9 +83,9 @@ def snapshot_manifest(snapshots: DataFrame) -> DataFrame:
     entry = F.struct(*RESPONSE_ORDER, "traffic_model_id", "n_rows")
     return (
         snapshots.withColumn("n_rows", F.expr(_CHILD_COUNT))
-        .groupBy(*SNAPSHOT_KEY, "date")
+        .groupBy(*SNAPSHOT_KEY)
         .agg(F.max(entry).alias("winner"), F.expr("count(*) - 1 AS replaced"))
-        .select(*SNAPSHOT_KEY, "date", incident_archive_key("minute").alias("object_key"), "winner.*", "replaced")
+        .select(*SNAPSHOT_KEY, incident_archive_key("minute").alias("object_key"), "winner.*", "replaced")
     )
 
 

@@ -8,21 +8,23 @@ Events have a unique text id ``event``, a position (``x``, ``y``, ``z``) and a t
 """
 
 import math
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from milepost.functions.geo import EARTH_RADIUS_KM
-from milepost.functions.times import MICROS_PER_SECOND
+from milepost.functions.times import MICROS_PER_SECOND, time_slot
 from milepost.operators.graph import connected_components, node_id
 from milepost.operators.rows import skew_safe_join, union_all
-from milepost.operators.spatial import AXES, cell_of, in_cells_within
+from milepost.operators.spatial import AXES, cell_of, in_cells_within, squared_length
 from milepost.session import checkpoint
 
+_DIMENSIONS = (*AXES, "t")
+
 # A chain with more events than this is searched by the whole cluster, not within one task.
 EVENTS_PER_TASK = 250_000
 _COMPARISONS_AT_A_TIME = 1_000_000
@@ -54,6 +56,10 @@ class Reach:
         """The side of the cells in which events look for cliques."""
         return 4 * self.km
 
+    def bridges(self, gap: Callable[[str], Column]) -> Column:
+        """Whether the gaps that ``gap`` gives for ``x``, ``y``, ``z`` and ``t`` are small enough for a link."""
+        return (squared_length(map(gap, AXES)) <= self.chord_km**2) & (gap("t") <= self.micros)
+
 
 def link_chains(events: DataFrame, keys: Sequence[str], reach: Reach) -> DataFrame:
     """Add ``chain``, an id shared by the events with equal ``keys`` that links connect, however indirectly."""
@@ -61,7 +67,8 @@ def link_chains(events: DataFrame, keys: Sequence[str], reach: Reach) -> DataFra
     touching = _cliques_in_reach(members, members, keys, reach, slots=(0, 1)).where("clique != other")
     near = F.xxhash64(*keys, F.shiftright("slot", 6)).alias("near")
     edges = touching.select(F.col("clique").alias("a"), F.col("other").alias("b"), near).distinct()
-    chained = skew_safe_join(members, connected_components(edges).withColumnRenamed("node", "clique"), "clique", "left")
+    components = connected_components(edges).withColumnRenamed("node", "clique")
+    chained = skew_safe_join(members, components, "clique", "left")
     return chained.selectExpr(*events.columns, "coalesce(component, clique) AS chain")
 
 
@@ -85,35 +92,37 @@ def hops_from_roots(events: DataFrame, reach: Reach, events_per_task: int = EVEN
 
 
 def _with_cliques(events: DataFrame, keys: Sequence[str], reach: Reach) -> DataFrame:
-    side = 0.999 * reach.chord_km / math.sqrt(3)
-    corner = [F.expr(f"floor({axis} / {side}D)") for axis in AXES]
-    slot = F.expr(f"(t - pmod(t, {reach.micros}L)) div {reach.micros}L")
+    """A clique is one ``slot`` of time in a cube whose diagonal is just within reach."""
+    cube = cell_of(0.999 * reach.chord_km / math.sqrt(3))
+    slot = time_slot(F.timestamp_micros("t"), reach.seconds)
     gridded = events.withColumns({"slot": slot, "cell": cell_of(reach.cell_km)})
-    return gridded.withColumn("clique", node_id(*keys, "slot", *corner))
+    return gridded.withColumn("clique", node_id(*keys, "slot", cube))
 
 
 def _cliques_in_reach(
     seekers: DataFrame, members: DataFrame, keys: Sequence[str], reach: Reach, slots: Sequence[int]
 ) -> DataFrame:
-    """Each seeker with every ``other`` clique, so many ``slots`` on, in which a member is linked to it."""
-
-    def in_reach(gap: str) -> str:
-        squares = " + ".join(f"{gap} * {gap}".format(axis) for axis in AXES)
-        return f"{squares} <= {reach.chord_km**2}D AND {gap.format('t')} <= {reach.micros}L"
+    """Each seeker with every ``other`` clique, so many ``slots`` on, in which a member is linked to it.
 
-    dimensions = (*AXES, "t")
-    bounds = members.groupBy(*keys, "slot", "cell", F.col("clique").alias("other")).agg(
-        *[F.expr(f"{end}({name}) AS {end}_{name}") for name in dimensions for end in ("min", "max")]
+    The box around a clique's members is tested first, and only then the members themselves.
+    """
+    boxes = members.groupBy(*keys, "slot", "cell", F.col("clique").alias("other")).agg(
+        F.struct(*[F.min(name).alias(name) for name in _DIMENSIONS]).alias("low"),
+        F.struct(*[F.max(name).alias(name) for name in _DIMENSIONS]).alias("high"),
     )
+
+    def gap_to_box(name: str) -> Column:
+        return F.greatest(F.col("low")[name] - F.col(name), F.col(name) - F.col("high")[name], F.lit(0))
+
     nearby = (
         in_cells_within(seekers.drop("cell"), reach.km, reach.cell_km)
-        .withColumn("slot", F.expr(f"explode(array({', '.join(f'slot + {step}' for step in slots)}))"))
-        .join(bounds, [*keys, "slot", "cell"])
-        .where(in_reach("greatest(min_{0} - {0}, {0} - max_{0}, 0)"))
+        .withColumn("slot", F.explode(F.array(*[F.col("slot") + step for step in slots])))
+        .join(boxes, [*keys, "slot", "cell"])
+        .where(reach.bridges(gap_to_box))
     )
-    partners = members.selectExpr(*[f"{name} AS partner_{name}" for name in ("clique", *dimensions)])
-    linked = F.expr(f"other = partner_clique AND {in_reach('abs({0} - partner_{0})')}")
-    return nearby.join(partners, linked, "left_semi")
+    partners = members.select(F.col("clique").alias("partner_clique"), F.struct(*_DIMENSIONS).alias("partner"))
+    linked = reach.bridges(lambda name: F.abs(F.col(name) - F.col("partner")[name]))
+    return nearby.join(partners, (F.col("other") == F.col("partner_clique")) & linked, "left_semi")
 
 
 def _search_on_cluster(events: DataFrame, reach: Reach) -> DataFrame:

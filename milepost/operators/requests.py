@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from milepost.feeds import INCIDENTS, WEATHER, Feed
 from milepost.functions.text import forecast_request_url, incident_request_url
-from milepost.functions.times import MICROS_PER_SECOND, time_slot
+from milepost.functions.times import MICROS_PER_SECOND, micros_between, time_slot
 from milepost.operators.cities import city_sites
 
 REQUEST_KEY = ("request_key", "url", "tick_at")
@@ -56,7 +56,7 @@ def fan_out(targets: DataFrame, ticks: DataFrame, max_inline_ticks: int = MAX_IN
 
     lanes = int(targets.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     spread = targets.withColumn("_lane", F.pmod(F.xxhash64(*targets.columns), lanes))
-    copies = ticks.withColumn("_lane", F.expr(f"explode(sequence(0L, {lanes - 1}L))"))
+    copies = ticks.withColumn("_lane", F.explode(F.sequence(F.lit(0), F.lit(lanes - 1))))
     return spread.join(copies.hint("merge"), "_lane").drop("_lane")
 
 
@@ -67,6 +67,6 @@ def responses_by_run(responses: DataFrame, ticks: DataFrame, feed: Feed) -> Data
     return (
         responses.withColumn("_slot", time_slot("fetched_at", interval))
         .join(ticks.withColumn("_slot", F.explode(F.array(slot, slot + 1))), "_slot")
-        .where(f"unix_micros(fetched_at) - unix_micros(tick_at) BETWEEN 0 AND {interval * MICROS_PER_SECOND - 1}")
+        .where(micros_between("tick_at", "fetched_at").between(0, interval * MICROS_PER_SECOND - 1))
         .drop("_slot")
     )

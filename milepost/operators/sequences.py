@@ -70,8 +70,8 @@ class Runs:
             .withColumn("_run", F.sum(starts).over(in_order.rowsBetween(Window.unboundedPreceding, 0)))
             .groupBy(*group, "_run")
             .agg(
-                F.expr("min(first) AS first"),
-                F.expr("max(last) AS last"),
+                F.min("first").alias("first"),
+                F.max("last").alias("last"),
                 F.expr("min_by(before, _place) AS before"),
                 F.expr("max_by(after, _place) AS after"),
                 *[combine(name).alias(name) for name, combine in self.measures.items()],

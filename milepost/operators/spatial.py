@@ -4,10 +4,13 @@ Distance joins use a cubic grid over positions in space, in kilometres from the
 has no seam at the 180th meridian and doesn't narrow towards the poles.
 """
 
+from collections.abc import Iterable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from milepost.functions.geo import EARTH_RADIUS_KM, haversine_km
+from milepost.functions import total
+from milepost.functions.geo import EARTH_RADIUS_KM, haversine_km, on_earth
 from milepost.operators.rows import skew_safe_join, union_all
 from milepost.session import checkpoint
 
@@ -15,36 +18,41 @@ AXES = ("x", "y", "z")
 
 # A cell is split while it has more than this many candidate sites and more than this many points.
 CROWDED = 64
-_SPLIT = 8
+_PARTS_PER_SIDE = 8
 _SMALLEST_CELL_KM = 1e-6
+_ROUNDING_MARGIN = 1e-9
 
 # Grids for boxes have cells of 2^level degrees: from about 100 m to more than the whole globe.
 _FINEST_LEVEL, _COARSEST_LEVEL = -10, 9
+_BOX_CELL = ["_width", "_height", "_column", "_row"]
 
 
 def with_position(rows: DataFrame) -> DataFrame:
     """Add ``x``, ``y`` and ``z`` for ``lon`` and ``lat``. They are null unless that is a place on Earth."""
-    radius = f"if(abs(lon) <= 180 AND abs(lat) <= 90, {EARTH_RADIUS_KM}D, NULL)"
-    return rows.selectExpr(
-        "*",
-        f"{radius} * cos(radians(lat)) * cos(radians(lon)) AS x",
-        f"{radius} * cos(radians(lat)) * sin(radians(lon)) AS y",
-        f"{radius} * sin(radians(lat)) AS z",
-    )
+    radius = F.when(on_earth("lon", "lat"), EARTH_RADIUS_KM)
+    lon, lat = F.radians("lon"), F.radians("lat")
+    from_axis = radius * F.cos(lat)
+    return rows.withColumns({"x": from_axis * F.cos(lon), "y": from_axis * F.sin(lon), "z": radius * F.sin(lat)})
+
+
+def squared_length(offsets: Iterable[Column]) -> Column:
+    """The square of the straight distance that has these ``offsets`` along the axes."""
+    return total(offset * offset for offset in offsets)
 
 
 def cell_of(side_km: float) -> Column:
     """The cell that holds a row's position, or null if it has none."""
-    indexes = ", ".join(f"floor({axis} / {side_km}D) AS {axis}" for axis in AXES)
-    return F.expr(f"if(x IS NULL, NULL, struct({indexes}))")
+    indexes = [F.floor(F.col(axis) / side_km).alias(axis) for axis in AXES]
+    return F.when(F.col("x").isNotNull(), F.struct(*indexes))
 
 
 def in_cells_within(rows: DataFrame, reach_km: float, side_km: float) -> DataFrame:
     """Copy each row to every ``cell`` that may hold a position within ``reach_km`` of its own."""
+    copies = rows
     for axis in AXES:
-        low, high = (f"floor(({axis} {sign} {reach_km}D) / {side_km}D)" for sign in "-+")
-        rows = rows.selectExpr("*", f"explode(sequence({low}, {high})) AS _{axis}")
-    return rows.selectExpr("* EXCEPT (_x, _y, _z)", "struct(_x AS x, _y AS y, _z AS z) AS cell")
+        first, last = (F.floor((F.col(axis) + shift) / side_km) for shift in (-reach_km, reach_km))
+        copies = copies.withColumn(f"_{axis}", F.explode(F.sequence(first, last)))
+    return copies.select(*rows.columns, F.struct(*[F.col(f"_{axis}").alias(axis) for axis in AXES]).alias("cell"))
 
 
 def nearest_site(points: DataFrame, sites: DataFrame, reach_km: float, crowded: int = CROWDED) -> DataFrame:
@@ -56,16 +64,17 @@ def nearest_site(points: DataFrame, sites: DataFrame, reach_km: float, crowded:
     """
     side = 2 * reach_km
     places = with_position(sites.groupBy("lon", "lat").agg(F.min("city").alias("city")))
-    candidates = in_cells_within(places, reach_km, side).selectExpr("cell", "struct(city, lon, lat, x, y, z) AS site")
+    candidates = in_cells_within(places, reach_km, side).select("cell", F.struct(*places.columns).alias("site"))
     pending = with_position(points).withColumn("cell", cell_of(side))
 
     settled = []
     while side > _SMALLEST_CELL_KM and not _cells_over(candidates, crowded).isEmpty():
-        pending = pending if settled else checkpoint(pending)
+        if not settled:
+            pending = checkpoint(pending)
         busy = _cells_over(candidates, crowded).join(_cells_over(pending, crowded), "cell")
         marked = checkpoint(skew_safe_join(pending, busy.withColumn("_busy", F.lit(True)), "cell", "left"))
         settled.append(_closest(marked.where("_busy IS NULL"), candidates, points.columns, reach_km))
-        side /= _SPLIT
+        side /= _PARTS_PER_SIDE
         pending = marked.where("_busy").drop("_busy")
         candidates = checkpoint(_split_cells(pending, candidates, side))
         pending = pending.withColumn("cell", cell_of(side))
@@ -78,38 +87,48 @@ def points_in_boxes(points: DataFrame, boxes: DataFrame) -> DataFrame:
     Each box goes on the grid whose cells are just larger than it, where it touches at most four. Each point
     looks up its cell in the grids that are in use, so small boxes stay cheap beside one that spans the world.
     """
-    for axis, low, high in (("x", "west", "east"), ("y", "south", "north")):
-        level = f"least(ceil(log2(greatest({high} - {low}, pow(2, {_FINEST_LEVEL})))), {_COARSEST_LEVEL})"
-        first, last = (f"floor(least(greatest({edge}, -180), 180) / pow(2, _level_{axis}))" for edge in (low, high))
-        boxes = boxes.selectExpr("*", f"int({level}) AS _level_{axis}")
-        boxes = boxes.selectExpr("*", f"explode(sequence({first}, {last})) AS _{axis}")
+    sized = boxes.withColumns({"_width": _cell_degrees("west", "east"), "_height": _cell_degrees("south", "north")})
+    in_columns = sized.withColumn("_column", F.explode(_cells_between("west", "east", "_width")))
+    in_cells = in_columns.withColumn("_row", F.explode(_cells_between("south", "north", "_height")))
 
     # There are twenty levels per axis, and so at most 400 grids.
-    grids = boxes.select("_level_x", "_level_y").distinct().collect() or [(0, 0)]
-    cells = ", ".join(f"struct({x}, {y}, floor(lon / pow(2, {x})), floor(lat / pow(2, {y})))" for x, y in grids)
-    cell_key = ["_level_x", "_level_y", "_x", "_y"]
+    grids = sized.select("_width", "_height").distinct().collect() or [(1.0, 1.0)]
+    shapes = [F.struct(F.lit(width).alias("_width"), F.lit(height).alias("_height")) for width, height in grids]
     return (
-        points.selectExpr("*", f"inline(array({cells})) AS ({', '.join(cell_key)})")
-        .join(boxes, cell_key)
+        points.select("*", F.inline(F.array(*shapes)))
+        .withColumn("_column", F.floor(F.col("lon") / F.col("_width")))
+        .withColumn("_row", F.floor(F.col("lat") / F.col("_height")))
+        .join(in_cells, _BOX_CELL)
         .where("lon BETWEEN west AND east AND lat BETWEEN south AND north")
-        .drop(*cell_key)
+        .drop(*_BOX_CELL)
     )
 
 
+def _cell_degrees(low: str, high: str) -> Column:
+    span = F.greatest(F.col(high) - F.col(low), F.lit(2.0**_FINEST_LEVEL))
+    return F.pow(2.0, F.least(F.ceil(F.log2(span)), F.lit(_COARSEST_LEVEL)))
+
+
+def _cells_between(low: str, high: str, degrees: str) -> Column:
+    on_the_map = [F.least(F.greatest(edge, F.lit(-180)), F.lit(180)) for edge in (low, high)]
+    return F.sequence(*[F.floor(edge / F.col(degrees)) for edge in on_the_map])
+
+
 def _cells_over(rows: DataFrame, count: int) -> DataFrame:
-    return rows.groupBy("cell").count().where(f"count > {count}").select("cell")
+    return rows.groupBy("cell").count().where(F.col("count") > count).select("cell")
 
 
 def _closest(points: DataFrame, candidates: DataFrame, columns: list[str], reach_km: float) -> DataFrame:
     """Straight lines are cheap to measure and never longer than the way along the surface, so they sift first."""
-    straight_squared = " + ".join(f"({axis} - site.{axis}) * ({axis} - site.{axis})" for axis in AXES)
-    near = F.expr(f"cell = site_cell AND {straight_squared} <= {reach_km**2}D")
+    straight_squared = squared_length(F.col(axis) - F.col("site")[axis] for axis in AXES)
+    near = (F.col("cell") == F.col("site_cell")) & (straight_squared <= reach_km**2)
+    in_reach = F.when(F.col("distance_km") <= reach_km, F.struct("distance_km", "site.city"))
     return (
         skew_safe_join(points, candidates.withColumnRenamed("cell", "site_cell"), near, "left")
         .withColumn("distance_km", haversine_km("lon", "lat", "site.lon", "site.lat"))
         .groupBy(*columns)
-        .agg(F.expr(f"min(struct(distance_km, site.city)) FILTER (WHERE distance_km <= {reach_km}) AS best"))
-        .selectExpr("* EXCEPT (best)", "best.city", "best.distance_km")
+        .agg(F.min(in_reach).alias("best"))
+        .select(*columns, "best.city", "best.distance_km")
     )
 
 
@@ -119,14 +138,15 @@ def _split_cells(points: DataFrame, candidates: DataFrame, side: float) -> DataF
     A site is dropped if the site nearest to the cell's centre beats it even at the corner that favours it
     most. This is the filtering test of Kanungo et al., "An efficient k-means clustering algorithm" (2002).
     """
-    to_centre = " + ".join(f"pow(site.{axis} - (part.{axis} + 0.5D) * {side}D, 2)" for axis in AXES)
+    site, central_site = F.col("site"), F.col("central.site")
+    to_centre = squared_length(site[axis] - (F.col("part")[axis] + 0.5) * side for axis in AXES)
     inherited = (
         points.select("cell", cell_of(side).alias("part"))
         .distinct()
         .join(candidates, "cell")
-        .selectExpr("part AS cell", "site", f"{to_centre} AS to_centre")
+        .select(F.col("part").alias("cell"), site, to_centre.alias("to_centre"))
     )
-    central = inherited.groupBy("cell").agg(F.expr("min(struct(to_centre, site)) AS best"))
-    corner_gain = " + ".join(f"abs(site.{axis} - best.site.{axis})" for axis in AXES)
-    can_win = f"to_centre - best.to_centre <= {side}D * ({corner_gain}) + 1e-9"
+    central = inherited.groupBy("cell").agg(F.min(F.struct("to_centre", "site")).alias("central"))
+    gain_at_corner = side * total(F.abs(site[axis] - central_site[axis]) for axis in AXES)
+    can_win = F.col("to_centre") - F.col("central.to_centre") <= gain_at_corner + _ROUNDING_MARGIN
     return inherited.join(central, "cell").where(can_win).select("cell", "site")

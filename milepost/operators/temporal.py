@@ -65,25 +65,34 @@ def cover_intervals(
     ``measures`` are combined per tile beforehand, and the caller combines an interval's tiles in the same
     way. So an interval costs about the same however many events it spans. One without events gets nulls.
     """
-    levels = ", ".join(f"({width}L AS _width, {parent}L AS _span)" for width, parent in pairwise(_TILE_WIDTHS))
+    start, stop, at = F.col("start"), F.col("stop"), F.col("at")
     tiles = (
-        events.selectExpr("*", f"inline(array({levels}))")
-        .groupBy(F.col(key).alias("_key"), "_width", "_span", F.expr("at - pmod(at, _width) AS _tile"))
+        _at_every_level(events)
+        .groupBy(key, "_width", _tile_of(at, "_parent_width").alias("_parent"), _tile_of(at, "_width").alias("_tile"))
         .agg(*[combine(name).alias(name) for name, combine in measures.items()])
-        .selectExpr("_key", "_tile", "_width AS _tile_width", "_tile - pmod(_tile, _span) AS _tile_parent", *measures)
     )
     # A tile counts if it lies within the interval and its parent doesn't. That parent holds one of the ends.
-    parents_at_ends = "array_distinct(array(start - pmod(start, _span), stop - 1 - pmod(stop - 1, _span)))"
+    parents_at_ends = F.array_distinct(F.array(_tile_of(start, "_parent_width"), _tile_of(stop - 1, "_parent_width")))
     probes = (
-        intervals.selectExpr("*", f"inline(array({levels}))")
-        .selectExpr("*", f"explode({parents_at_ends}) AS _parent")
-        .where("_parent < start OR _parent + _span > stop")
+        _at_every_level(intervals)
+        .withColumn("_parent", F.explode(parents_at_ends))
+        .where("_parent < start OR _parent + _parent_width > stop")
     )
-    within = F.expr(
-        f"""{key} = _key AND _width = _tile_width AND _parent = _tile_parent
-            AND _tile >= start AND _tile + _tile_width <= stop"""
-    )
-    return probes.join(tiles, within, "left").select(*intervals.columns, *measures)
+    conditions = [F.col(f"probe.{name}") == F.col(f"tile.{name}") for name in (key, "_width", "_parent")]
+    conditions.append(F.expr("_tile >= start AND _tile + tile._width <= stop"))
+    covered = probes.alias("probe").join(tiles.alias("tile"), conditions, "left")
+    return covered.select(*[f"probe.{name}" for name in intervals.columns], *measures)
+
+
+def _at_every_level(rows: DataFrame) -> DataFrame:
+    """Copy each row for every ``_width`` of tile, with the ``_parent_width`` of the next wider one."""
+    levels = F.array(*[F.struct(F.lit(width), F.lit(parent)) for width, parent in pairwise(_TILE_WIDTHS)])
+    return rows.select("*", F.inline(levels.cast("array<struct<_width: bigint, _parent_width: bigint>>")))
+
+
+def _tile_of(micros: Column, width: str) -> Column:
+    """The start of the tile that holds ``micros``, for the width in the named column."""
+    return micros - F.pmod(micros, F.col(width))
 
 
 def _lend_forward(rows: DataFrame, time: str, block_seconds: int, reach_seconds: int) -> DataFrame:

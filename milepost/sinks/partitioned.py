@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from milepost import schemas
 from milepost.functions import ColumnOrName
-from milepost.functions.times import epoch_minute, utc_day
+from milepost.functions.times import hour_name, utc_day
 from milepost.operators.rows import skew_safe_join, without_keys_of
 from milepost.sinks import locations
 
@@ -35,12 +35,12 @@ def by_day(time: str) -> Layout:
 
 def by_hour(time: str) -> Layout:
     """One folder per UTC hour of a timestamp or epoch-seconds column, like ``hour=2024-11-07T14``."""
-    return Layout("hour", time, F.substring_index(epoch_minute(time), ":", 1))
+    return Layout("hour", time, hour_name(time))
 
 
 def by_hash(key: str, buckets: int) -> Layout:
     """A fixed number of folders, for rows that have a key but no lasting time."""
-    return Layout("bucket", key, F.expr(f"CAST(pmod(xxhash64(`{key}`), {buckets}) AS string)"))
+    return Layout("bucket", key, F.pmod(F.xxhash64(key), buckets).cast("string"))
 
 
 @dataclass(frozen=True)
@@ -105,10 +105,10 @@ class PartitionedTable:
         self._finish_stopped_updates()
         return [value for value in self.partitions() if value >= first]
 
-    def holding(self, rows: DataFrame, keys: Sequence[ColumnOrName]) -> list[str]:
-        """The partitions, anywhere in the table, that hold the ``keys`` of one of ``rows``."""
-        self._finish_stopped_updates()
-        return sorted(value for value, holds in self._look_for(rows, keys, self.read()).items() if holds)
+    def holding(self, rows: DataFrame, keys: Sequence[ColumnOrName], since: str = "") -> list[str]:
+        """The partitions, from the one named ``since`` on, that hold the ``keys`` of one of ``rows``."""
+        found = self._look_for(rows, keys, self.partitions_from(since))
+        return sorted(value for value, holds in found.items() if holds)
 
     def append(self, rows: DataFrame) -> None:
         """Add ``rows``."""
@@ -177,15 +177,17 @@ class PartitionedTable:
     def _clashing(self, rows: DataFrame, keys: Sequence[ColumnOrName]) -> list[str]:
         """The partitions to which ``rows`` can't simply be added: those with one of their keys, or with a blank."""
         touched = self.touched_by(rows)
-        found = self._look_for(rows, keys, self.read(touched)) if touched else {}
+        found = self._look_for(rows, keys, touched)
         return [value for value in touched if found.get(value, True)]
 
-    def _look_for(self, rows: DataFrame, keys: Sequence[ColumnOrName], stored: DataFrame) -> dict[str, bool]:
-        """For each partition of ``stored``, whether it has the ``keys`` of one of ``rows``.
+    def _look_for(self, rows: DataFrame, keys: Sequence[ColumnOrName], partitions: Sequence[str]) -> dict[str, bool]:
+        """For each of ``partitions`` that has rows, whether it has the ``keys`` of one of ``rows``.
 
         Only hashes of the keys are shuffled. One that matches by chance merely costs a needless rewrite.
         """
-        key = F.xxhash64(*keys).alias("_key")
+        if not partitions:
+            return {}
+        stored, key = self.read(partitions), F.xxhash64(*keys).alias("_key")
         wanted = rows.select(key, F.lit(True).alias("_wanted")).distinct()
         compared = stored.select(self.layout.value.alias("_partition"), key).distinct().join(wanted, "_key", "left")
         return dict(compared.groupBy("_partition").agg(F.count("_wanted") > 0).collect())

@@ -13,6 +13,7 @@ from itertools import batched
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
@@ -66,9 +67,12 @@ def land_requests(requests: DataFrame, transport: Transport, landing: str, feed:
         # A new table will hold these requests and no others, so the answers needn't be matched to them.
         table.append(send_requests(requests, transport, feed))
         return _last_rows(table.read())
-    pending = requests.join(table.read_for_update(requests), list(REQUEST_KEY), "left_anti")
+    # Each run lands in files of its own, so this filter spares a run from reading the rest of its day.
+    span = requests.agg(F.min(F.unix_micros("tick_at")), F.max(F.unix_micros("tick_at"))).first()
+    of_these_runs = F.col("tick_at").between(*[F.timestamp_micros(F.lit(end).cast("bigint")) for end in span])
+    pending = requests.join(table.read_for_update(requests).where(of_these_runs), list(REQUEST_KEY), "left_anti")
     table.append(send_requests(pending, transport, feed))
-    landed = _last_rows(table.read_for_update(requests))
+    landed = _last_rows(table.read_for_update(requests).where(of_these_runs))
     return landed.join(requests, list(REQUEST_KEY), "left_semi").select(*LANDING)
 
 

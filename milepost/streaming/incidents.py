@@ -1,18 +1,17 @@
 """Live views of the incident feed: what is open now, counts in sliding windows, and episodes."""
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from milepost.analytics.lifecycle import TRACK, identified, within_gap
+from milepost.analytics.lifecycle import GAP_MINUTES, TRACK, identified, join_episode_parts
 from milepost.feeds import INCIDENTS
-from milepost.functions.times import DAY, time_slot
+from milepost.functions.times import MINUTE, hour_name, time_slot
 from milepost.operators.incidents import clustered_incidents, flatten_clusters, project_incidents, valid_snapshots
 from milepost.operators.rows import RESPONSE_ORDER, latest_per_key
-from milepost.operators.sequences import number_runs
 from milepost.schemas import Schema
 from milepost.session import checkpoint
-from milepost.sinks.partitioned import PartitionedTable, by_day, by_hash, by_hour
+from milepost.sinks.partitioned import PartitionedTable, by_hash, by_hour
 from milepost.streaming.runner import start
 
 _OPEN_INCIDENT: Schema = {
@@ -30,14 +29,15 @@ _OPEN_INCIDENT: Schema = {
 _WINDOW: Schema = {"region": "string", "category": "string", "window_start": "timestamp"}
 _WINDOW_MEMBER: Schema = {**_WINDOW, "incedent_id": "string", "major": "boolean", "delay": "bigint"}
 _WINDOW_COUNT: Schema = {**_WINDOW, "incidents": "bigint", "major_incidents": "bigint", "max_delay": "bigint"}
-_EPISODE_PART: Schema = {
+_EPISODE: Schema = {
     "region": "string",
     "incedent_id": "string",
     "started": "timestamp",
     "ended": "timestamp",
-    "dates": "array<timestamp>",
+    "sightings": "bigint",
     "max_delay": "bigint",
     "first_major": "timestamp",
+    "dates": "array<timestamp>",
 }
 
 
@@ -69,7 +69,7 @@ def stream_window_counts(responses: DataFrame, output: str, drain: bool = False)
     """
 
     def per_member(rows: DataFrame) -> DataFrame:
-        return rows.groupBy(*_WINDOW, "incedent_id").agg(F.expr("max(major) AS major"), F.expr("max(delay) AS delay"))
+        return rows.groupBy(*_WINDOW, "incedent_id").agg(F.max("major").alias("major"), F.max("delay").alias("delay"))
 
     def update(batch: DataFrame, _: int) -> None:
         spark = batch.sparkSession
@@ -81,9 +81,9 @@ def stream_window_counts(responses: DataFrame, output: str, drain: bool = False)
             members.read_for_update(news)
             .groupBy(*_WINDOW)
             .agg(
-                F.expr("count(*) AS incidents"),
-                F.expr("count_if(major) AS major_incidents"),
-                F.expr("max(delay) AS max_delay"),
+                F.count("*").alias("incidents"),
+                F.count_if("major").alias("major_incidents"),
+                F.max("delay").alias("max_delay"),
             )
         )
         _count_table(spark, output).overwrite(counts)
@@ -99,30 +99,30 @@ def read_window_counts(spark: SparkSession, output: str) -> DataFrame:
 def stream_episodes(responses: DataFrame, output: str, drain: bool = False) -> StreamingQuery:
     """Carry each incident's episodes from batch to batch. A late sighting may extend one or join two.
 
-    An episode is stored as one part per day, with that day's sighting minutes, which is what makes a repeat
-    harmless. A batch therefore touches only its own days, however long an incident has been open.
+    An episode keeps the minutes of its sightings, which is what makes a repeat harmless. It is filed under the
+    hour of its last sighting, so a batch never reads the episodes that ended well before its own rows.
     """
-    day = time_slot("started", DAY)
-
-    def merge_parts(parts: DataFrame) -> DataFrame:
-        dates = F.expr("array_distinct(flatten(collect_list(dates))) AS dates")
-        return _join_parts(parts.withColumn("day", day), [*TRACK, "day"], dates)
 
     def update(batch: DataFrame, _: int) -> None:
-        parts = (
-            _sightings(batch)
-            .groupBy(*TRACK, "minute")
-            .agg(F.expr("max(delay) AS max_delay"), F.expr("min(minute) FILTER (WHERE major) AS first_major"))
-            .selectExpr("*", "minute AS started", "minute AS ended", "array(minute) AS dates")
+        table, news = _episode_table(batch.sparkSession, output), checkpoint(_episode_parts(batch))
+        first_hour = news.agg(hour_name(F.unix_seconds(F.min("started")) - GAP_MINUTES * MINUTE)).first()[0]
+        if first_hour is None:
+            return
+        hours = sorted({*table.touched_by(news), *table.holding(news, TRACK, since=first_hour)})
+        episodes = join_episode_parts(
+            news.unionByName(table.read(hours).drop("sightings")),
+            F.array_distinct(F.flatten(F.collect_list("dates"))).alias("dates"),
+            F.max("max_delay").alias("max_delay"),
+            F.min("first_major").alias("first_major"),
         )
-        _part_table(batch.sparkSession, output).upsert(checkpoint(parts), [*TRACK, day], merge_parts)
+        table.rewrite(hours, episodes.withColumn("sightings", F.size("dates").cast("bigint")))
 
     return start(responses, update, output, INCIDENTS, drain)
 
 
 def read_episodes(spark: SparkSession, output: str) -> DataFrame:
-    """One row per episode, unfinished ones included, with the parts on either side of midnight joined."""
-    return _join_parts(_part_table(spark, output).read(), list(TRACK), F.expr("sum(size(dates)) AS sightings"))
+    """One row per episode, unfinished ones included."""
+    return _episode_table(spark, output).read().drop("dates")
 
 
 def _sightings(responses: DataFrame) -> DataFrame:
@@ -130,20 +130,19 @@ def _sightings(responses: DataFrame) -> DataFrame:
     return incidents.selectExpr(*TRACK, "minute", "category", "delay", "magnitude = 'Major' AS major")
 
 
-def _join_parts(parts: DataFrame, keys: list[str], sightings: Column) -> DataFrame:
-    """Join the parts that overlap or lie no further apart than the gap that ends an episode."""
-    reached = parts.withColumn("reached", F.max("ended").over(Window.partitionBy(*keys).orderBy("started")))
+def _episode_parts(responses: DataFrame) -> DataFrame:
+    """The sightings of each block of time that is too short to hold a gap."""
     return (
-        number_runs(reached, keys, "started", lambda before: within_gap(before("reached"), "started"), "episode")
-        .groupBy(*keys, "episode")
+        _sightings(responses)
+        .groupBy(*TRACK, time_slot("minute", GAP_MINUTES * MINUTE).alias("block"))
         .agg(
-            F.expr("min(started) AS started"),
-            F.expr("max(ended) AS ended"),
-            sightings,
-            F.expr("max(max_delay) AS max_delay"),
-            F.expr("min(first_major) AS first_major"),
+            F.min("minute").alias("started"),
+            F.max("minute").alias("ended"),
+            F.collect_set("minute").alias("dates"),
+            F.max("delay").alias("max_delay"),
+            F.min(F.when(F.col("major"), F.col("minute"))).alias("first_major"),
         )
-        .drop("episode")
+        .drop("block")
     )
 
 
@@ -156,5 +155,5 @@ def _count_table(spark: SparkSession, output: str) -> PartitionedTable:
     return PartitionedTable(spark, f"{output}/counts", _WINDOW_COUNT, by_hour("window_start"), tuple(_WINDOW))
 
 
-def _part_table(spark: SparkSession, output: str) -> PartitionedTable:
-    return PartitionedTable(spark, f"{output}/episodes", _EPISODE_PART, by_day("started"), sort_by=TRACK)
+def _episode_table(spark: SparkSession, output: str) -> PartitionedTable:
+    return PartitionedTable(spark, f"{output}/episodes", _EPISODE, by_hour("ended"), sort_by=TRACK)

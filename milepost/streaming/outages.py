@@ -1,24 +1,24 @@
 """A live table of outages: runs of failed attempts for one region or city.
 
-Attempts are logged by day, without their bodies. A batch works out the runs from its earliest day on, which is
-usually today. All that it needs from before then are the runs of failures that reached across that midnight,
-so such runs are *carried* in a table of their own, with what each of their days contributed.
+Attempts are logged by hour, without their bodies. A batch works out the runs from its earliest hour on, which
+is usually the present one. All that it needs from before then are the runs of failures that reached into that
+hour, so such runs are *carried* in a table of their own, with what each of their hours contributed.
 """
 
 from dataclasses import replace
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from milepost.feeds import INCIDENTS, MAX_ATTEMPTS
-from milepost.functions.times import DAY, HOUR, time_slot, utc_day
+from milepost.functions.times import HOUR, hour_name, time_slot
 from milepost.operators.responses import both_feeds, request_failure
 from milepost.operators.rows import RESPONSE_ORDER
 from milepost.operators.sequences import Runs
 from milepost.schemas import Schema
 from milepost.session import checkpoint
-from milepost.sinks.partitioned import Layout, PartitionedTable, by_day
+from milepost.sinks.partitioned import Layout, PartitionedTable, by_day, by_hour
 from milepost.streaming.runner import start
 
 _KEY: Schema = {"feed": "string", "request_key": "string"}
@@ -28,7 +28,7 @@ _CARRIED_RUN: Schema = {
     **_KEY,
     "first": _STEP,
     "recovered": "timestamp",
-    "days": f"array<struct<last: {_STEP}, attempts: bigint>>",
+    "hours": f"array<struct<last: {_STEP}, attempts: bigint>>",
 }
 _OUTAGE: Schema = {
     "feed": "string",
@@ -41,7 +41,7 @@ _OUTAGE: Schema = {
 }
 
 _RUNS = Runs(tuple(_KEY), lambda before, attempt: before["failed"] == attempt["failed"], {"attempts": F.sum})
-_RUNS_OF_DAYS = replace(_RUNS, measures={"attempts": F.sum, "days": lambda days: F.flatten(F.collect_list(days))})
+_RUNS_OF_HOURS = replace(_RUNS, measures={"attempts": F.sum, "hours": lambda hours: F.flatten(F.collect_list(hours))})
 
 
 def outage_table(spark: SparkSession, output: str) -> PartitionedTable:
@@ -63,50 +63,53 @@ def stream_outages(
 
 def _update(batch: DataFrame, output: str) -> None:
     spark = batch.sparkSession
-    log = PartitionedTable(spark, f"{output}/attempts", _ATTEMPT, by_day("fetched_at"))
+    log = PartitionedTable(spark, f"{output}/attempts", _ATTEMPT, by_hour("fetched_at"))
     carried, outages = _carried_table(spark, output), outage_table(spark, output)
 
     log.append_missing(batch, list(_ATTEMPT))
-    since = min(log.touched_by(batch), default=None)
-    if since is None:
+    first_hour = min(log.touched_by(batch), default=None)
+    if first_hour is None:
         return
-    recent = _daily_pieces(log.read(log.partitions_from(since)))
-    earlier = _pieces_before(carried.read(carried.partitions_from(since)), since)
+    first_day = first_hour.partition("T")[0]
+    over_by_then = (hour_name("recovered") < first_hour).eqNullSafe(True)
+
+    recent = _hourly_pieces(log.read(log.partitions_from(first_hour)))
+    earlier = _pieces_before(carried.read(carried.partitions_from(first_day)).where(~over_by_then), first_hour)
     runs = checkpoint(_failed_runs(recent.unionByName(earlier, allowMissingColumns=True)))
 
-    days = sorted({*outages.partitions_from(since), *outages.touched_by(runs)})
-    settled = outages.read(days).where(utc_day("recovered") < since)
-    outages.rewrite(days, settled.unionByName(runs.where(F.col("failures") >= MAX_ATTEMPTS).select(*_OUTAGE)))
-    may_cross_midnight = ~utc_day("recovered").eqNullSafe(utc_day("started"))
-    carried.rewrite(carried.partitions_from(since), runs.where(may_cross_midnight))
+    def refresh(table: PartitionedTable, wanted: Column) -> None:
+        days = sorted({*table.partitions_from(first_day), *table.touched_by(runs)})
+        table.rewrite(days, table.read(days).where(over_by_then).unionByName(runs.where(wanted).select(*table.schema)))
+
+    refresh(outages, F.col("failures") >= MAX_ATTEMPTS)
+    refresh(carried, ~time_slot("recovered", HOUR).eqNullSafe(time_slot("started", HOUR)))
 
 
-def _daily_pieces(attempts: DataFrame) -> DataFrame:
-    """The runs within each day. They are found hour by hour first, so that a busy key is spread out."""
-    pieces = _RUNS.pieces(attempts.withColumn("attempts", F.lit(1)), F.struct(*RESPONSE_ORDER, "failed"))
-    for block in (HOUR, DAY):
-        pieces = _RUNS.stitch(pieces, time_slot("first.fetched_at", block))
-    return pieces.withColumn("days", F.array(F.struct("last", "attempts")))
+def _hourly_pieces(attempts: DataFrame) -> DataFrame:
+    """The runs of failures and of successes within each hour."""
+    singles = _RUNS.pieces(attempts.withColumn("attempts", F.lit(1)), F.struct(*RESPONSE_ORDER, "failed"))
+    pieces = _RUNS.stitch(singles, time_slot("first.fetched_at", HOUR))
+    return pieces.withColumn("hours", F.array(F.struct("last", "attempts")))
 
 
-def _pieces_before(carried: DataFrame, day: str) -> DataFrame:
-    """The carried runs as they stood when ``day`` began."""
-    cut = carried.withColumn("days", F.filter("days", lambda piece: utc_day(piece["last"]["fetched_at"]) < day))
-    return cut.where(F.size("days") > 0).select(
+def _pieces_before(carried: DataFrame, hour: str) -> DataFrame:
+    """The carried runs as they stood when ``hour`` began."""
+    cut = carried.withColumn("hours", F.filter("hours", lambda piece: hour_name(piece["last"]["fetched_at"]) < hour))
+    return cut.where(F.size("hours") > 0).select(
         *_KEY,
         "first",
-        F.array_max("days")["last"].alias("last"),
-        F.aggregate("days.attempts", F.lit(0).cast("bigint"), lambda total, more: total + more).alias("attempts"),
-        "days",
+        F.array_max("hours")["last"].alias("last"),
+        F.aggregate("hours.attempts", F.lit(0).cast("bigint"), lambda so_far, more: so_far + more).alias("attempts"),
+        "hours",
     )
 
 
 def _failed_runs(pieces: DataFrame) -> DataFrame:
-    runs = _RUNS_OF_DAYS.stitch(pieces).where("first.failed")
+    runs = _RUNS_OF_HOURS.stitch(pieces).where("first.failed")
     return runs.selectExpr(
         *_KEY,
         "first",
-        "days",
+        "hours",
         "first.response_id AS first_response_id",
         "first.fetched_at AS started",
         "last.fetched_at AS last_failed",
@@ -117,5 +120,5 @@ def _failed_runs(pieces: DataFrame) -> DataFrame:
 
 def _carried_table(spark: SparkSession, output: str) -> PartitionedTable:
     """Runs are filed under the day of their recovery, and unfinished ones under a name that sorts after all days."""
-    until = Layout("until", "request_key", F.coalesce(utc_day("recovered").cast("string"), F.lit("open")))
+    until = Layout("until", "request_key", F.coalesce(by_day("recovered").value, F.lit("open")))
     return PartitionedTable(spark, f"{output}/carried", _CARRIED_RUN, until)

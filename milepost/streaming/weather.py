@@ -1,6 +1,8 @@
 """Live views of the weather feed: new alerts, and incident sightings with their city's latest weather."""
 
-from pyspark.sql import DataFrame, SparkSession
+from functools import partial
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -19,7 +21,7 @@ from milepost.operators.responses import both_feeds
 from milepost.operators.rows import latest_per_key
 from milepost.operators.temporal import as_of_join
 from milepost.schemas import Schema
-from milepost.session import checkpoint
+from milepost.session import checkpoint, meanwhile
 from milepost.sinks.partitioned import PartitionedTable, by_day, by_hour
 from milepost.streaming.runner import start
 
@@ -68,30 +70,37 @@ def stream_incident_weather(
     def update(batch: DataFrame, _: int) -> None:
         spark = batch.sparkSession
         readings, enriched = _reading_table(spark, output), enriched_table(spark, output)
-
-        forecasts = validate_forecast_responses(batch.where(F.col("feed") == WEATHER.name))
-        observed = project_current_weather(forecasts).withColumnRenamed("ts", "weather_ts")
-        new_readings = checkpoint(observed.selectExpr(*readings.schema))
-        readings.upsert(new_readings, _READING_KEY, lambda rows: latest_per_key(rows, _READING_KEY))
-
-        incidents = clustered_incidents(valid_snapshots(batch.where(F.col("feed") == INCIDENTS.name)))
-        points = incidents.selectExpr(*ROW_KEY, "incedent_id", "minute AS date", "lon", "lat")
-        new_sightings = checkpoint(with_nearest_city(points, cities).selectExpr(*_SIGHTING))
-
-        later = new_readings.selectExpr(_hourly_from("weather_ts", "at")).selectExpr("timestamp_seconds(at) AS date")
-        touched = enriched.touched_by(new_sightings.select("date").union(later))
-        stored = enriched.read(touched).selectExpr(*_SIGHTING).join(new_sightings, list(ROW_KEY), "left_anti")
+        new_readings = checkpoint(_readings_of(batch.where(F.col("feed") == WEATHER.name)).select(*readings.schema))
+        newest = partial(latest_per_key, keys=_READING_KEY)
+        with meanwhile(spark, partial(readings.upsert, new_readings, _READING_KEY, newest)):
+            new_sightings = checkpoint(_sightings_of(batch.where(F.col("feed") == INCIDENTS.name), cities))
+
+        affected = _hours_of_one_life(new_readings, F.col("weather_ts")).select(F.timestamp_seconds("at").alias("date"))
+        touched = enriched.touched_by(new_sightings.select("date").union(affected))
+        stored = enriched.read(touched).select(*_SIGHTING).join(new_sightings, list(ROW_KEY), "left_anti")
         sightings = new_sightings.unionByName(stored)
-        earlier = sightings.selectExpr(_hourly_from(f"unix_seconds(date) - {OBSERVATION_LIFE_SECONDS}", "weather_ts"))
-        known = readings.read_for_update(earlier).selectExpr("city", *_READING)
+        needed = _hours_of_one_life(sightings, F.unix_seconds("date") - OBSERVATION_LIFE_SECONDS)
+        known = readings.read_for_update(needed.withColumnRenamed("at", "weather_ts")).select("city", *_READING)
         enriched.rewrite(touched, as_of_join(sightings, known, "city", "date", "weather_ts", OBSERVATION_LIFE_SECONDS))
 
     return start(both_feeds(incident_responses, forecast_responses), update, output, INCIDENTS, drain)
 
 
-def _hourly_from(seconds: str, name: str) -> str:
-    """A time in each hour that an observation's life, starting at ``seconds``, reaches into."""
-    return f"explode(sequence({seconds}, {seconds} + {OBSERVATION_LIFE_SECONDS}, {HOUR}L)) AS {name}"
+def _readings_of(forecast_responses: DataFrame) -> DataFrame:
+    observations = project_current_weather(validate_forecast_responses(forecast_responses))
+    return observations.withColumnRenamed("ts", "weather_ts")
+
+
+def _sightings_of(incident_responses: DataFrame, cities: DataFrame) -> DataFrame:
+    incidents = clustered_incidents(valid_snapshots(incident_responses))
+    points = incidents.select(*ROW_KEY, "incedent_id", F.col("minute").alias("date"), "lon", "lat")
+    return with_nearest_city(points, cities).select(*_SIGHTING)
+
+
+def _hours_of_one_life(rows: DataFrame, first_second: Column) -> DataFrame:
+    """``at``: a second in each hour that an observation made at a row's ``first_second`` would speak for."""
+    hourly = F.sequence(first_second, first_second + OBSERVATION_LIFE_SECONDS, F.lit(HOUR))
+    return rows.select(F.explode(hourly).alias("at"))
 
 
 def _reading_table(spark: SparkSession, output: str) -> PartitionedTable:

@@ -8,12 +8,10 @@ import pytest
 from milepost.operators.rows import skew_safe_join
 from milepost.plans.catalog import named_queries
 from milepost.session import shared_folder
+from tests.support.plans import plan_of
 
 QUERIES = named_queries()
-
-
-def plan_of(result):
-    return result._jdf.queryExecution().executedPlan().toString()
+REPORTS = [name for name, run in QUERIES.items() if re.search("monitoring|traffic|weather|geography", run.__module__)]
 
 
 @pytest.fixture
@@ -27,12 +25,14 @@ def plan(spark, sample_dir):
         spark.conf.unset(name)
 
 
-@pytest.mark.parametrize("name", [name for name, query in QUERIES.items() if re.search("monitoring|traffic|weather|geography", query.__module__)])
+@pytest.mark.parametrize("name", REPORTS)
 def test_no_report_crosses_or_broadcasts_tables(plan, name):
     assert not re.search("Cartesian|Broadcast", plan(name))
 
 
-@pytest.mark.parametrize("name", ["incident_rows", "alert_verdicts", "incident_snapshot_manifest", "unclustered_incidents"])
+@pytest.mark.parametrize(
+    "name", ["incident_rows", "alert_verdicts", "incident_snapshot_manifest", "unclustered_incidents"]
+)
 def test_a_body_is_parsed_once_and_in_the_jvm(plan, name):
     text = plan(name)
     assert text.count("from_json(StructField(_pair") == 1 and not re.search("Python|InArrow", text)

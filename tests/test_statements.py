@@ -6,6 +6,7 @@ from milepost.plans.catalog import named_queries
 from milepost.plans.statements import statement_names
 from tests.support.builders import write_tables
 from tests.support.compare import differences, run_statement
+from tests.support.plans import is_valid_plan
 
 QUERIES = named_queries()
 STATED = [name for name in statement_names() if name in QUERIES]
@@ -19,6 +20,8 @@ def test_query_matches_its_statement(spark, request, tables, name):
     assert differences(result.toArrow(), expected) == ""
     # Counting prunes every column, which gives Spark quite another plan.
     assert result.count() == expected.num_rows > 0
+    if tables == "awkward_dir":
+        assert [column for column in result.columns if not is_valid_plan(result.select(column))] == []
 
 
 @pytest.mark.parametrize("name", sorted(QUERIES))

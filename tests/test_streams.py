@@ -175,13 +175,15 @@ def test_a_forecast_reaches_sightings_that_landed_before_it(spark, out, landing)
 
 def test_a_late_success_splits_an_outage_that_spans_days(spark, out, landing):
     failures = [response(day, None, at(days=day), status=503) for day in range(5)]
-    for records, expected in [(failures, [(0, 5, None)]), ([response(9, "{x", at(1, days=2))], [(0, 3, at(1, days=2))])]:
+    for records, expected in [
+        (failures, [(0, 5, None)]), ([response(9, "{x", at(1, days=2))], [(0, 3, at(1, days=2))])
+    ]:
         landing.land(INCIDENTS, *records)
         outages.stream_outages(landing.stream(INCIDENTS), landing.stream(FORECASTS), out, drain=True).awaitTermination()
         assert rows(outages.outage_table(spark, out).read(), "first_response_id", "failures", "recovered") == expected
 
 
-def test_an_outage_is_carried_over_midnight_without_reading_earlier_days(spark, out, landing):
+def test_an_outage_is_carried_along_without_reading_earlier_attempts(spark, out, landing):
     attempts = [response(day, None, at(days=day), status=503) for day in (0, 1, 3, 4)] + [response(5, "", at(days=6))]
     outages_so_far = [[], [], [(0, 3, None)], [(0, 4, None)], [(0, 4, at(days=6))]]
     for attempt, expected in zip(attempts, outages_so_far, strict=True):
