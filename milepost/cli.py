@@ -4,6 +4,7 @@ import argparse
 import inspect
 import logging
 import os
+import textwrap
 from collections.abc import Callable, Sequence
 from dataclasses import replace
 
@@ -69,7 +70,11 @@ def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -
     commands = parser.add_subparsers(dest="command", required=True, metavar="COMMAND")
     for name, function in _COMMANDS.items():
         _add_options(commands.add_parser(name, help=function.__doc__, description=function.__doc__), function)
+    commands.add_parser("queries", help="List the named queries and what each returns.")
     options = vars(parser.parse_args(argv))
+    if options["command"] == "queries":
+        print(_describe_queries())
+        return
     logging.basicConfig(format="%(message)s")
     logging.getLogger("milepost").setLevel(logging.INFO)
     command, master = _COMMANDS[options.pop("command")], options.pop("master")
@@ -265,6 +270,11 @@ def _add_options(parser: argparse.ArgumentParser, function: Callable[..., None])
             parser.add_argument(flag, required=parameter.default is parameter.empty, help=meaning)
 
 
+def _describe_queries() -> str:
+    described = (f"{name}\n{textwrap.indent(inspect.getdoc(run), '    ')}" for name, run in named_queries().items())
+    return "\n\n".join(described)
+
+
 def _choose(choices: dict[str, Callable], name: str) -> Callable:
     if name not in choices:
         raise SystemExit(f"Unknown name {name!r}. Choose one of: {', '.join(sorted(choices))}")

@@ -21,14 +21,21 @@ from milepost.streaming.polling import poll_incidents_on_schedule, poll_log, pol
 
 
 def incident_poll_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The incident job from request to archive, against the recorded responses: what became of each request."""
+    """The incident job from request to archive, against the recorded responses: what became of each request.
+
+    One row per region and tick. A stored answer has the name of its snapshot, which follows the Date header and not
+    the tick, and the number of rows that the archive holds for it.
+    """
     regions, ticks, recorded = read_tables(spark, data_dir, "poll_regions", "poll_ticks", "incident_responses")
     output = new_run_folder(spark, "incident-poll")
     return poll_incidents(regions, ticks, RecordedTransport(recorded), output, REPLAYED_INCIDENTS)
 
 
 def weather_poll_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The weather job from city list to archive, against the recorded responses: what became of each request."""
+    """The weather job from city list to archive, against the recorded responses: what became of each request.
+
+    One row per site and tick. A stored answer has its object name, and its time and temperature from the archive.
+    """
     ticks, recorded = read_tables(spark, data_dir, "poll_ticks", "forecast_responses")
     output = new_run_folder(spark, "weather-poll")
     return poll_weather(table_path(data_dir, "cities"), ticks, RecordedTransport(recorded), output, REPLAYED_WEATHER)
@@ -59,42 +66,67 @@ def live_feed_polling(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def incident_snapshot_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Store the landed incident responses as the gzip CSV archive."""
+    """Store the landed incident responses as the gzip CSV archive.
+
+    Each region and minute keeps the rows of its latest accepted response, and rejected ones are quarantined. The
+    result is the archive as an ordinary CSV load sees it, with empty text as null and CRLF within text as LF.
+    """
     output = new_run_folder(spark, "incident-archive")
     archive.incident_pipeline(spark, table_path(data_dir, "incident_responses"), output)
     return as_plain_csv_values(read_incident_archive(spark, output).drop(*ROW_KEY))
 
 
 def weather_current_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Store the current conditions of the landed forecasts as a gzip JSON archive."""
+    """Store the current conditions of the landed forecasts as a gzip JSON archive.
+
+    Each city and minute keeps the observation of its latest accepted response. Readings aren't range-checked.
+    """
     return _weather_job(spark, data_dir, CURRENT)
 
 
 def weather_alert_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Store the alerts of the landed forecasts as a gzip JSON archive."""
+    """Store the alerts of the landed forecasts as a gzip JSON archive.
+
+    Each city and minute of an alert's start keeps the alerts of the latest response that had any for it. Malformed
+    alerts are quarantined.
+    """
     return _weather_job(spark, data_dir, ALERTS)
 
 
 def weather_routing_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Write both weather archives in one run, and list their content by city, type and minute."""
+    """Write both weather archives in one run, and list their content by city, type and minute.
+
+    ``records`` counts what the winning response stored there, and ``replaced`` the other responses that offered
+    some.
+    """
     responses = read_table(spark, data_dir, "forecast_responses")
     return archive.archive_and_list_weather(responses, new_run_folder(spark, "weather-archives"))
 
 
 def incident_object_export(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Write each snapshot as one gzip CSV object with the name and text that legacy readers expect."""
+    """Write each snapshot as one gzip CSV object with the name and text that legacy readers expect.
+
+    One row per object with its unzipped text. An empty snapshot is a header alone, and locations are single-quoted.
+    """
     output = new_run_folder(spark, "incident-objects")
     listing = export.export_incident_objects(read_table(spark, data_dir, "incident_responses"), output)
     return read_objects(listing, output).drop("path")
 
 
 def weather_object_export(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Write each observation as one gzip JSON object with the name and layout that legacy readers expect."""
+    """Write each observation as one gzip JSON object with the name and layout that legacy readers expect.
+
+    One row per object. That layout leaves the precipitation's type and error null and names the city only in the
+    key.
+    """
     return _weather_export(spark, data_dir, CURRENT)
 
 
 def alert_object_export(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Write each city's alerts of one minute as one gzip JSON object, named like the legacy observations."""
+    """Write each city's alerts of one minute as one gzip JSON object, named like the legacy observations.
+
+    One row per alert, with the name of the object that holds it.
+    """
     return _weather_export(spark, data_dir, ALERTS)
 
 

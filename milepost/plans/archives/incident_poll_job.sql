@@ -10,5 +10,6 @@ WITH requests AS (
 )
 SELECT region, tick_at, outcome, response_id,
        if(outcome = 'stored', 'traffic/incident_details/' || date || '.csv.gz', NULL) AS object_key,
-       if(outcome = 'stored', (SELECT count(*) FROM incident_rows r WHERE r.response_id = q.response_id), NULL) AS n_rows
+       if(outcome = 'stored', (SELECT count(*) FROM incident_rows r WHERE r.response_id = q.response_id), NULL)
+           AS n_rows
 FROM requests q

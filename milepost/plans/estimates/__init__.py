@@ -14,38 +14,60 @@ from milepost.sources.tables import read_table, read_tables
 
 
 def distinct_incidents_approx(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Distinct incidents by region and day and for the wider groups, estimated from stored summaries."""
+    """Distinct incidents by region and day and for the wider groups, estimated from stored summaries.
+
+    ``level`` is ``region_day``, ``region``, ``day`` or ``total``. The standard error is under 1%.
+    """
     history = read_table(spark, data_dir, "incident_history")
     return sketches.estimate_distinct_ids(publish_id_summaries(history, new_run_folder(spark, "id-summaries")))
 
 
 def delay_quantiles_approx(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The estimated median and tail of delay per day and category."""
+    """The estimated median and tail of delay per day and category.
+
+    Each of ``p50``, ``p90`` and ``p99`` is a reported delay whose rank is right to about 0.1%.
+    """
     return sketches.delay_quantiles(read_table(spark, data_dir, "incident_history"))
 
 
 def frequent_roads_approx(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The roads that fill the largest shares of the history, with estimated counts."""
+    """The roads that fill the largest shares of the history, with estimated counts.
+
+    Every road with 0.5% of the rows that name one is listed, and none with under 0.4%.
+    """
     return sketches.frequent_roads(read_table(spark, data_dir, "incident_history"))
 
 
 def incident_duration_model(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Learn how long incidents last, and predict recent ones from their first sighting."""
+    """Learn how long incidents last, and predict recent ones from their first sighting.
+
+    The last four days are held out of training. One row per incident that began in the first three of them.
+    """
     return backtest_durations(read_table(spark, data_dir, "incident_history"), new_run_folder(spark, "duration-model"))
 
 
 def magnitude_model(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Learn magnitudes, predict those of recent incidents, and propose one where the feed says Unknown."""
+    """Learn magnitudes, predict those of recent incidents, and propose one where the feed says Unknown.
+
+    The last four days are held out of training. Their labelled incidents have the ``role`` ``test``, and Unknown
+    ones of any date have ``fill``.
+    """
     history = read_table(spark, data_dir, "incident_history")
     return backtest_and_fill_magnitudes(history, new_run_folder(spark, "magnitude-model"))
 
 
 def incident_risk_model(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Learn the chance that an incident begins near a city in the next hour, and score recent hours."""
+    """Learn the chance that an incident begins near a city in the next hour, and score recent hours.
+
+    The last four days are held out of training. One row per city and hour of the first three, with what happened.
+    """
     tables = read_tables(spark, data_dir, "weather_archive", "alert_archive", "incident_history", "cities")
     return backtest_risk(hourly_conditions(*tables), new_run_folder(spark, "risk-model"))
 
 
 def weather_regimes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Learn six typical kinds of driving weather, and assign every usable observation to one."""
+    """Learn six typical kinds of driving weather, and assign every usable observation to one.
+
+    The kinds are clusters of temperature, wind, visibility, cloud cover and precipitation, numbered from 0.
+    """
     return learn_and_assign_regimes(read_table(spark, data_dir, "weather_archive"), new_run_folder(spark, "regimes"))

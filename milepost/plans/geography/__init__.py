@@ -9,56 +9,93 @@ from milepost.sources.tables import read_table, read_tables
 
 
 def incident_grid_density(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Map layers of incident density at three zoom levels."""
+    """Map layers of incident density at three zoom levels.
+
+    One row per occupied cell at 1, 8 and 64 cells per degree. An incident lies where it began.
+    """
     return geography.grid_density(read_table(spark, data_dir, "incident_history"))
 
 
 def incident_nearest_city(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each incident's nearest listed city within 25 km, which links the two feeds."""
+    """Each incident's nearest listed city within 25 km, which links the two feeds.
+
+    City and distance are null for an incident that has no usable point or no city that near.
+    """
     return geography.incidents_by_city(*read_tables(spark, data_dir, "incident_history", "cities"))
 
 
 def secondary_incidents(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each accident with the incidents that began within 2 km and half an hour after it."""
+    """Each accident with the incidents that began within 2 km and half an hour after it.
+
+    One row per pair, whatever their roads and regions. An incident may follow several accidents.
+    """
     return geography.knock_on_pairs(read_table(spark, data_dir, "incident_history"))
 
 
 def region_box_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The incidents inside each region's box against those that the region reported."""
+    """The incidents inside each region's box against those that the region reported.
+
+    ``missed`` incidents lay in the box but only other regions reported them. ``strays`` were reported but never
+    inside.
+    """
     return geography.box_coverage(*read_tables(spark, data_dir, "poll_regions", "incident_history"))
 
 
 def incident_hotspots(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Hotspots of any shape, grown from adjoining dense map cells."""
+    """Hotspots of any shape, grown from adjoining dense map cells.
+
+    A cell is 1/128 of a degree wide and is dense from three incidents on. A hotspot is named by its least cell.
+    """
     return clusters.hotspots(read_table(spark, data_dir, "incident_history"))
 
 
 def congestion_cascades(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Incidents that follow one another along a road, with the one that began each cascade."""
+    """Incidents that follow one another along a road, with the one that began each cascade.
+
+    Two incidents of one road are linked if they began within 2 km and half an hour. One row per linked incident,
+    with the fewest ``hops`` from the earliest of its cascade.
+    """
     return clusters.cascades(read_table(spark, data_dir, "incident_history"))
 
 
 def closure_corridors(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each day's closures and road works, joined into corridors from street to street."""
+    """Each day's closures and road works, joined into corridors from street to street.
+
+    One row per day, road and corridor, which is named by its least street.
+    """
     return clusters.corridors(read_table(spark, data_dir, "incident_history"))
 
 
 def incident_onset_weather(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each incident with the weather in its nearest city when it began."""
+    """Each incident with the weather in its nearest city when it began.
+
+    That is the city's last observation in the two hours up to the first sighting. No other stands in for it.
+    """
     return conditions.onset_weather(*read_tables(spark, data_dir, "incident_history", "cities", "weather_archive"))
 
 
 def city_hour_conditions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Store the table of weather, alerts and new incidents per city and hour, and return it."""
+    """Store the table of weather, alerts and new incidents per city and hour, and return it.
+
+    One row per city and hour with an observation. An incident counts for its nearest city in the hour that it
+    began.
+    """
     tables = read_tables(spark, data_dir, "weather_archive", "alert_archive", "incident_history", "cities")
     return publish_hourly_conditions(*tables, new_run_folder(spark, "city-hours"))
 
 
 def incident_rate_by_weather(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How often incidents begin in fog, rain, frost and wind, against fair weather."""
+    """How often incidents begin in fog, rain, frost and wind, against fair weather.
+
+    One row per kind in :data:`milepost.analytics.conditions.WEATHER_KINDS`, and for ``fair`` and ``unknown``. The
+    rate is per city and observed hour.
+    """
     return conditions.rate_by_weather(*read_tables(spark, data_dir, "weather_archive", "incident_history", "cities"))
 
 
 def incidents_during_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The incidents that began during each alert, against the same window a day earlier."""
+    """The incidents that began during each alert, against the same window a day earlier.
+
+    One row per city and distinct window. ``already_open`` counts the incidents that were under way at its start.
+    """
     return conditions.alert_windows(*read_tables(spark, data_dir, "alert_archive", "incident_history", "cities"))

@@ -22,24 +22,38 @@ REPLAYED_WEATHER = replace(WEATHER, retry_wait_seconds=0)
 
 
 def city_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each distinct entry of the city list with its slug, and whether it can be polled safely."""
+    """Each distinct entry of the city list with its slug, and whether it can be polled safely.
+
+    ``copies`` counts an entry's source rows. ``state`` is ``no_name``, ``bad_point``, ``shared_slug`` (its stored
+    objects would collide with another entry's) or ``ok``.
+    """
     return catalog_cities(read_cities(spark, table_path(data_dir, "cities")))
 
 
 def incident_requests(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The address to request for each region at each five-minute run."""
+    """The address to request for each region at each five-minute run.
+
+    A region without a box isn't polled. The box goes into the address unread, and the access key is a placeholder.
+    """
     requests = fan_out_regions(*read_tables(spark, data_dir, "poll_regions", "poll_ticks"))
     return requests.selectExpr("request_key AS region", "tick_at", "url")
 
 
 def forecast_requests(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The address to request for each city at each hourly run."""
+    """The address to request for each city at each hourly run.
+
+    Every usable site asks for its own coordinates, so a slug that is listed at two places gets two requests.
+    """
     requests = fan_out_cities(*read_tables(spark, data_dir, "cities", "poll_ticks"))
     return requests.selectExpr("request_key AS city", "url", "tick_at")
 
 
 def incident_fetch(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Send every incident request to the recorded responses, with retries, and land what comes back."""
+    """Send every incident request to the recorded responses, with retries, and land what comes back.
+
+    One row per request, with its number of attempts and the last answer that it received. An answer only counts as
+    a success if it is one JSON value and has a Date header.
+    """
     regions, ticks, recorded = read_tables(spark, data_dir, "poll_regions", "poll_ticks", "incident_responses")
     landing = new_run_folder(spark, "incident-fetch")
     landed = fetch_incidents(regions, ticks, RecordedTransport(recorded), landing, REPLAYED_INCIDENTS)
@@ -49,7 +63,10 @@ def incident_fetch(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def forecast_fetch(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Send every forecast request to the recorded responses, with retries, and land what comes back."""
+    """Send every forecast request to the recorded responses, with retries, and land what comes back.
+
+    One row per request, with its number of attempts and the last answer that it received.
+    """
     cities, ticks, recorded = read_tables(spark, data_dir, "cities", "poll_ticks", "forecast_responses")
     landing = new_run_folder(spark, "forecast-fetch")
     landed = fetch_forecasts(cities, ticks, RecordedTransport(recorded), landing, REPLAYED_WEATHER)
@@ -59,44 +76,72 @@ def forecast_fetch(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def incident_response_verdicts(spark: SparkSession, data_dir: str, strict: bool = False) -> DataFrame:
-    """Each incident response's verdict. Rejected ones are quarantined, or fail the run if ``strict``."""
+    """Each incident response's verdict. Rejected ones are quarantined, or fail the run if ``strict``.
+
+    The verdict names the first check that fails: ``http_error``, ``transport_error``, ``bad_json``, ``bad_shape``
+    or ``bad_date``. Otherwise it is ``ok``.
+    """
     judged = incidents.validate_incident_responses(read_table(spark, data_dir, "incident_responses"), Detail.OUTLINE)
     return record_verdicts(judged, new_run_folder(spark, "incident-verdicts"), strict)
 
 
 def forecast_response_verdicts(spark: SparkSession, data_dir: str, strict: bool = False) -> DataFrame:
-    """Each forecast response's verdict. Rejected ones are quarantined, or fail the run if ``strict``."""
+    """Each forecast response's verdict. Rejected ones are quarantined, or fail the run if ``strict``.
+
+    The checks are those of the incident feed, except that the last is ``bad_time``, for the time of the
+    observation.
+    """
     judged = forecasts.validate_forecast_responses(read_table(spark, data_dir, "forecast_responses"))
     return record_verdicts(judged, new_run_folder(spark, "forecast-verdicts"), strict)
 
 
 def alert_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each alert of an accepted forecast with its own verdict."""
+    """Each alert of an accepted forecast with its own verdict.
+
+    One row per response and ``position``. An alert without a required key is ``bad_shape``, one with an unusable
+    start or expiry is ``bad_time``, and neither affects its siblings.
+    """
     judged = forecasts.validate_forecast_responses(read_table(spark, data_dir, "forecast_responses"))
     return forecasts.alert_report(forecasts.validate_alerts(judged))
 
 
 def incident_rows(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every clustered incident of every accepted response, with category and magnitude in words."""
+    """Every clustered incident of every accepted response, with category and magnitude in words.
+
+    One row per response and place in its payload. Repeats and responses that are later replaced are included, and a
+    value of the wrong JSON type is null.
+    """
     return incidents.clustered_incidents(_snapshots(spark, data_dir)).selectExpr(*incidents.ROW_COLUMNS)
 
 
 def incident_snapshot_manifest(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every snapshot, empty ones too, with its object name and the response that wins it."""
+    """Every snapshot, empty ones too, with its object name and the response that wins it.
+
+    A snapshot is a region and the minute of a Date header. The response fetched last wins; ``n_rows`` counts its
+    incidents and ``replaced`` the accepted responses that it beat.
+    """
     return incidents.snapshot_manifest(_snapshots(spark, data_dir, Detail.OUTLINE)).select(
         "region", "date", "object_key", "response_id", "traffic_model_id", "n_rows", "replaced"
     )
 
 
 def unclustered_incidents(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The lone incidents of the winning responses, which the archive leaves out."""
+    """The lone incidents of the winning responses, which the archive leaves out.
+
+    One row per snapshot and entry that is no cluster. Nothing is required of such an entry, so any field may be
+    null.
+    """
     return incidents.lone_incidents(incidents.winning_snapshots(_snapshots(spark, data_dir, Detail.LONE))).select(
         "region", "date", "poi_pos", "incedent_id", "lon", "lat", "category", "magnitude", "delay", "road"
     )
 
 
 def keyed_json_lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each location document as JSON lines in the numeric order of its keys."""
+    """Each location document as JSON lines in the numeric order of its keys.
+
+    Keys within a line are sorted at every depth. A document that is no object with integer keys only gets a
+    verdict.
+    """
     return json_lines.keyed_json_lines(read_table(spark, data_dir, "location_documents"))
 
 

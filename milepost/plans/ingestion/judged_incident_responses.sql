@@ -2,7 +2,8 @@
 WITH parsed AS (
     SELECT *, if(json_valid(body), body, NULL)::JSON AS doc,
            try_strptime(
-               regexp_extract(http_date, '^(?:Mon|Tue|Wed|Thu|Fri|Sat|Sun), (\d\d? \w{3} \d{4} [\d:]{8}) (?:GMT|UTC)$', 1),
+               regexp_extract(http_date,
+                              '^(?:Mon|Tue|Wed|Thu|Fri|Sat|Sun), (\d\d? \w{3} \d{4} [\d:]{8}) (?:GMT|UTC)$', 1),
                '%d %b %Y %H:%M:%S') AT TIME ZONE 'UTC' AS data_time
     FROM incident_responses
 ),

@@ -9,45 +9,78 @@ _RESPONSES = ("incident_responses", "forecast_responses")
 
 
 def request_error_redaction(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Both feeds' error texts without their access keys."""
+    """Both feeds' error texts without their access keys.
+
+    An error may quote the request's address, so this is the form in which errors can be shared.
+    """
     return monitoring.redacted_errors(*read_tables(spark, data_dir, *_RESPONSES))
 
 
 def feed_health_hourly(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per feed and hour, how many responses were usable and why the others were not."""
+    """Per feed and hour, how many responses were usable and why the others were not.
+
+    Retries and replays count. ``keys_without_data`` is the number of regions or cities that were polled in the hour
+    and got nothing usable.
+    """
     return monitoring.hourly_health(*read_tables(spark, data_dir, *_RESPONSES))
 
 
 def retry_yield(spark: SparkSession, data_dir: str) -> DataFrame:
-    """What the first try and each retry achieve, which shows whether the retries are worth their requests."""
+    """What the first try and each retry achieve, which shows whether the retries are worth their requests.
+
+    One row per feed and attempt: how often it was made, how often the service then answered without an error, and
+    how long after the tick.
+    """
     return monitoring.attempt_outcomes(*read_tables(spark, data_dir, "poll_ticks", *_RESPONSES))
 
 
 def poll_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The stretches of scheduled runs in which a region or city got no usable response."""
+    """The stretches of scheduled runs in which a region or city got no usable response.
+
+    One row per stretch, with its first and last tick. A key that was never served has one over the whole schedule.
+    """
     return monitoring.unserved_runs(*read_tables(spark, data_dir, "poll_regions", "cities", "poll_ticks", *_RESPONSES))
 
 
 def feed_freshness(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The age of each region's and city's newest data, and how late its answers come."""
+    """The age of each region's and city's newest data, and how late its answers come.
+
+    Age is measured from the feed's latest answer. A response is late if its data was older than one polling
+    interval.
+    """
     return monitoring.freshness(*read_tables(spark, data_dir, *_RESPONSES))
 
 
 def frozen_snapshot_runs(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The times when a region's feed kept sending the same traffic model."""
+    """The times when a region's feed kept sending the same traffic model.
+
+    One row per run of three or more successive snapshots with one model id. Such a feed answers but tells nothing
+    new.
+    """
     return monitoring.frozen_runs(read_table(spark, data_dir, "incident_responses"))
 
 
 def incident_code_audit(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The raw category and magnitude codes beside their labels, which shows codes that have none."""
+    """The raw category and magnitude codes beside their labels, which shows codes that have none.
+
+    One row per field (``ic`` or ``ty``) and code. Whatever isn't a whole number is counted under the null code.
+    """
     return payloads.code_audit(read_table(spark, data_dir, "incident_responses"))
 
 
 def payload_field_profile(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The keys and JSON types in the payloads, to catch schema drift."""
+    """The keys and JSON types in the payloads, to catch schema drift.
+
+    One row per scope (``incident``, ``forecast`` or ``currently``), key and type, with its share of the scope's
+    objects. Unknown keys and bodies that lack required keys are included.
+    """
     return payloads.field_profile(*read_tables(spark, data_dir, *_RESPONSES))
 
 
 def forecast_location_mismatch(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Forecasts that are filed under a city but were made for another place."""
+    """Forecasts that are filed under a city but were made for another place.
+
+    ``problem`` is ``unknown_city``, ``no_point``, ``swapped`` (the coordinates fit when exchanged) or
+    ``elsewhere``.
+    """
     return payloads.location_mismatches(*read_tables(spark, data_dir, "forecast_responses", "cities"))

@@ -12,21 +12,33 @@ from milepost.streaming import archives, incidents, outages, weather
 
 
 def incident_snapshot_stream(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The incident archive, kept current as responses land."""
+    """The incident archive, kept current as responses land.
+
+    A late response lands under its own minute, and a later answer replaces one from an earlier batch. Text is
+    returned exactly as the feed sent it.
+    """
+    responses = stream_table(spark, data_dir, "incident_responses")
     output = new_run_folder(spark, "incident-stream")
-    archives.stream_incidents(stream_table(spark, data_dir, "incident_responses"), output, drain=True).awaitTermination()
+    archives.stream_incidents(responses, output, drain=True).awaitTermination()
     return read_incident_archive(spark, output)
 
 
 def weather_archive_stream(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The current-weather archive, kept up to date with the alert archive as forecasts land."""
+    """The current-weather archive, kept up to date with the alert archive as forecasts land.
+
+    Both archives end as the batch jobs would leave them, in whatever order the forecasts came.
+    """
+    responses = stream_table(spark, data_dir, "forecast_responses")
     output = new_run_folder(spark, "weather-stream")
-    archives.stream_weather(stream_table(spark, data_dir, "forecast_responses"), output, drain=True).awaitTermination()
+    archives.stream_weather(responses, output, drain=True).awaitTermination()
     return read_weather_archive(spark, output, CURRENT)
 
 
 def warehouse_load_stream(spark: SparkSession, data_dir: str) -> DataFrame:
-    """A catalog table to which each uploaded CSV snapshot is appended exactly once."""
+    """A catalog table to which each uploaded CSV snapshot is appended exactly once.
+
+    The table only grows, so unlike in the batch load a second upload of an object is appended too.
+    """
     output, table = new_run_folder(spark, "warehouse-stream"), new_table_name("incidents")
     files = stream_table(spark, data_dir, "incident_csv_files")
     archives.stream_warehouse_load(files, table, output, f"{output}/table", drain=True).awaitTermination()
@@ -34,7 +46,10 @@ def warehouse_load_stream(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def open_incidents_stream(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The incidents in each region's newest snapshot."""
+    """The incidents in each region's newest snapshot.
+
+    An incident goes as soon as a newer snapshot lacks it, and an older snapshot that comes late changes nothing.
+    """
     responses = stream_table(spark, data_dir, "incident_responses")
     output = new_run_folder(spark, "open-incidents")
     incidents.stream_open_incidents(responses, output, drain=True).awaitTermination()
@@ -42,7 +57,10 @@ def open_incidents_stream(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def incident_window_counts_stream(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Distinct incidents per region and category in sliding half-hour windows."""
+    """Distinct incidents per region and category in sliding half-hour windows.
+
+    Windows start every quarter hour. The counts are exact, and late rows and unfinished windows are included.
+    """
     responses = stream_table(spark, data_dir, "incident_responses")
     output = new_run_folder(spark, "window-counts")
     incidents.stream_window_counts(responses, output, drain=True).awaitTermination()
@@ -50,7 +68,10 @@ def incident_window_counts_stream(spark: SparkSession, data_dir: str) -> DataFra
 
 
 def incident_episodes_stream(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Incident episodes, carried from batch to batch, with the time at which each first turned major."""
+    """Incident episodes, carried from batch to batch, with the time at which each first turned major.
+
+    More than 15 minutes without a sighting end an episode. A late sighting may extend one or join two.
+    """
     responses = stream_table(spark, data_dir, "incident_responses")
     output = new_run_folder(spark, "episodes")
     incidents.stream_episodes(responses, output, drain=True).awaitTermination()
@@ -58,7 +79,11 @@ def incident_episodes_stream(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def new_alerts_stream(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each weather alert once, however often forecasts repeat it, and again when its expiry moves."""
+    """Each weather alert once, however often forecasts repeat it, and again when its expiry moves.
+
+    An alert is its city, start, expiry, title and address. Rows are only ever appended, so they can drive
+    notifications.
+    """
     responses = stream_table(spark, data_dir, "forecast_responses")
     output = new_run_folder(spark, "new-alerts")
     weather.stream_new_alerts(responses, output, drain=True).awaitTermination()
@@ -66,7 +91,10 @@ def new_alerts_stream(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def incident_weather_stream(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each incident sighting with the latest weather of its nearest city."""
+    """Each incident sighting with the latest weather of its nearest city.
+
+    The observation is from the two hours up to the sighting, and counts even if its forecast lands afterwards.
+    """
     feeds = [stream_table(spark, data_dir, name) for name in ("incident_responses", "forecast_responses")]
     cities = read_table(spark, data_dir, "cities")
     output = new_run_folder(spark, "incident-weather")
@@ -75,7 +103,10 @@ def incident_weather_stream(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def feed_outage_stream(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The times when a region's or city's requests failed three times running, and when it recovered."""
+    """The times when a region's or city's requests failed three times running, and when it recovered.
+
+    One row per run of failed attempts. Only status and error count, not what a body holds.
+    """
     feeds = [stream_table(spark, data_dir, name) for name in ("incident_responses", "forecast_responses")]
     output = new_run_folder(spark, "outages")
     outages.stream_outages(*feeds, output, drain=True).awaitTermination()

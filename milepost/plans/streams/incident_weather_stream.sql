@@ -8,7 +8,8 @@ distances AS (
     JOIN city_sites s ON s.lat BETWEEN p.lat - 0.25 AND p.lat + 0.25
 ),
 nearest AS (SELECT lon, lat, first(city ORDER BY km, city) AS city FROM distances WHERE km <= 25 GROUP BY lon, lat)
-SELECT i.response_id, poi_pos, child_pos, incedent_id, minute AS date, n.city, o.ts AS weather_ts, temp, precip_intensity
+SELECT i.response_id, poi_pos, child_pos, incedent_id, minute AS date, n.city,
+       o.ts AS weather_ts, temp, precip_intensity
 FROM sightings i
 LEFT JOIN nearest n USING (lon, lat)
 LEFT JOIN observations o ON o.city = n.city AND o.ts <= epoch(minute) AND o.ts >= epoch(minute) - 7200

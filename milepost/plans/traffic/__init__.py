@@ -8,65 +8,108 @@ from milepost.sources.tables import read_table
 
 
 def incident_lifetimes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """One row per incident: where and how it began, how long it lasted and its worst delay."""
+    """One row per incident: where and how it began, how long it lasted and its worst delay.
+
+    An id is one incident in all regions. Its region, category, magnitude, road and point are those of its first
+    sighting, which other reports call its *onset*.
+    """
     return lifecycle.lifetimes(read_table(spark, data_dir, "incident_history"))
 
 
 def incident_episodes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each incident's sightings, split where it vanished and came back."""
+    """Each incident's sightings, split where it vanished and came back.
+
+    One row per region, id and numbered episode. More than 15 minutes without a sighting end one.
+    """
     return lifecycle.episodes(read_table(spark, data_dir, "incident_history"))
 
 
 def incident_snapshot_changes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """A change feed of the incidents that opened, changed and cleared from snapshot to snapshot."""
+    """A change feed of the incidents that opened, changed and cleared from snapshot to snapshot.
+
+    A change is one of category, magnitude or delay, and each row has the values before and after. An empty snapshot
+    clears everything, and a rejected response nothing.
+    """
     return lifecycle.snapshot_changes(valid_snapshots(read_table(spark, data_dir, "incident_responses")))
 
 
 def incident_versions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each incident's successive states, with the times between which they held."""
+    """Each incident's successive states, with the times between which they held.
+
+    A state is a category, magnitude, estimated end and delay. The last version of a region and id has no
+    ``valid_to``.
+    """
     return lifecycle.versions(read_table(spark, data_dir, "incident_history"))
 
 
 def clearance_times(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How long incidents take to clear, by category and magnitude."""
+    """How long incidents take to clear, by category and magnitude.
+
+    Incidents seen in the history's last 15 minutes are still open, and are counted but not measured.
+    """
     return lifecycle.clearance(read_table(spark, data_dir, "incident_history"))
 
 
 def estimated_end_accuracy(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How well the feed's first estimated end foretells an incident's last sighting."""
+    """How well the feed's first estimated end foretells an incident's last sighting.
+
+    One row per onset category of the cleared incidents. A positive error is the minutes by which one overran.
+    """
     return lifecycle.end_estimate_errors(read_table(spark, data_dir, "incident_history"))
 
 
 def magnitude_transitions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How magnitudes move from one sighting to the next."""
+    """How magnitudes move from one sighting to the next.
+
+    One row per pair of magnitudes, for sightings at most 15 minutes apart. ``direction`` is ``up``, ``down``,
+    ``same``, or ``unranked`` if either is off the scale from Minor to Major.
+    """
     return lifecycle.magnitude_moves(read_table(spark, data_dir, "incident_history"))
 
 
 def incident_daily_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Incidents and delay by day, region and category, with subtotals and a grand total."""
+    """Incidents and delay by day, region and category, with subtotals and a grand total.
+
+    ``level`` is the number of columns that a row is grouped by. Incidents are distinct, so they don't add up.
+    """
     return traffic.daily_rollup(read_table(spark, data_dir, "incident_history"))
 
 
 def worst_roads_daily(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each day's twenty roads with the most delay."""
+    """Each day's twenty roads with the most delay.
+
+    An incident counts with its peak delay of the day, however many snapshots and regions list it.
+    """
     return traffic.worst_roads(read_table(spark, data_dir, "incident_history"))
 
 
 def region_delay_trend(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each region's open incidents and total delay per snapshot, against the trailing hour."""
+    """Each region's open incidents and total delay per snapshot, against the trailing hour.
+
+    ``delay_change`` compares with the region's previous snapshot, if that is at most 15 minutes older.
+    """
     return traffic.delay_trend(read_table(spark, data_dir, "incident_history"))
 
 
 def incident_weekly_profile(spark: SparkSession, data_dir: str) -> DataFrame:
-    """When in the week each region's incidents begin."""
+    """When in the week each region's incidents begin.
+
+    One row per region, weekday (Monday is 1) and hour, split into accidents, jams, closures, weather and others.
+    """
     return traffic.weekly_profile(read_table(spark, data_dir, "incident_history"))
 
 
 def recurring_bottlenecks(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The stretches of road that jam on many days."""
+    """The stretches of road that jam on many days.
+
+    One row per stretch and direction that jammed on three days or more, with its longest streak and its peak hour.
+    """
     return traffic.bottlenecks(read_table(spark, data_dir, "incident_history"))
 
 
 def unusual_incident_hours(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The hours in which a region has far more incidents than at that hour in the week before."""
+    """The hours in which a region has far more incidents than at that hour in the week before.
+
+    An hour stands out with five or more incidents and over three times the median of the seven days before.
+    """
     return traffic.unusual_hours(read_table(spark, data_dir, "incident_history"))

@@ -5,7 +5,8 @@ WITH sightings AS (
     GROUP BY region, incedent_id, date
 )
 SELECT (3 - grouping(day) - grouping(region) - grouping(category))::INT AS level, day, region, category,
-       count(*) AS sightings, count(DISTINCT incedent_id) AS incidents, avg(delay) AS mean_delay, max(delay) AS max_delay
+       count(*) AS sightings, count(DISTINCT incedent_id) AS incidents,
+       avg(delay) AS mean_delay, max(delay) AS max_delay
 FROM sightings
 GROUP BY ROLLUP (day, region, category)
 HAVING count(*) > 0

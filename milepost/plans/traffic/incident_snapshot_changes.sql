@@ -12,7 +12,8 @@ states AS (
     QUALIFY row_number() OVER (PARTITION BY response_id, incedent_id ORDER BY poi_pos, child_pos) = 1
 )
 SELECT region, date, incedent_id,
-       CASE WHEN was.category IS NULL THEN 'opened' WHEN now.category IS NULL THEN 'cleared' ELSE 'changed' END AS change,
+       CASE WHEN was.category IS NULL THEN 'opened' WHEN now.category IS NULL THEN 'cleared' ELSE 'changed' END
+           AS change,
        now.category, now.magnitude, now.delay,
        was.category AS old_category, was.magnitude AS old_magnitude, was.delay AS old_delay
 FROM (SELECT *, minute AS date FROM states) now

@@ -16,19 +16,30 @@ from milepost.sources.tables import has_few_splits, read_table, read_tables, tab
 
 
 def warehouse_load_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Whether each uploaded CSV snapshot loads, and with how many rows."""
+    """Whether each uploaded CSV snapshot loads, and with how many rows.
+
+    ``outcome`` is ``superseded`` (its key was uploaded again), ``bad_csv``, ``bad_value`` or ``loaded``. One bad
+    record keeps its whole file out.
+    """
     return load_report(validate_uploads(read_table(spark, data_dir, "incident_csv_files")))
 
 
 def incident_warehouse_load(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Load the uploaded CSV snapshots into a new catalog table, and return the table."""
+    """Load the uploaded CSV snapshots into a new catalog table, and return the table.
+
+    Only the latest upload of each object is loaded, under the declared schema. Rows name their file, which is how a
+    second run knows what it has loaded. Bad files are quarantined.
+    """
     output, table = new_run_folder(spark, "warehouse-load"), new_table_name("incidents")
     warehouse.load_incident_table(spark, table_path(data_dir, "incident_csv_files"), table, output, f"{output}/table")
     return spark.table(table).selectExpr(*LOADED_COLUMNS)
 
 
 def warehouse_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Fill the history's gaps from the uploaded files, and count its rows before and after by region and day."""
+    """Fill the history's gaps from the uploaded files, and count its rows before and after by region and day.
+
+    A snapshot of which the history has any row is skipped, and no stored row is touched.
+    """
     output = new_run_folder(spark, "backfill")
     history = _filled(history_table(spark, f"{output}/history"), data_dir, "incident_history")
     added = warehouse.backfill(read_table(spark, data_dir, "incident_csv_files"), history, output)
@@ -36,12 +47,20 @@ def warehouse_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def warehouse_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Uploaded snapshots against the history, to find loads that are missing, partial or doubled."""
+    """Uploaded snapshots against the history, to find loads that are missing, partial or doubled.
+
+    One row per loadable file. Only row counts are compared: ``state`` is ``equal``, ``missing``, ``short``,
+    ``surplus``, or ``bad_key`` if the file's name gives no minute.
+    """
     return warehouse.reconcile(*read_tables(spark, data_dir, "incident_csv_files", "incident_history"))
 
 
 def incident_history_merge(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Merge the landed snapshots into the history, and return all its rows with their origin."""
+    """Merge the landed snapshots into the history, and return all its rows with their origin.
+
+    A new snapshot replaces everything stored for its region and minute, so an empty one only removes. ``origin`` is
+    ``kept`` or ``added``.
+    """
     output = new_run_folder(spark, "history-merge")
     history = _filled(history_table(spark, f"{output}/history"), data_dir, "incident_history")
     applied = merge.merge_snapshots(read_table(spark, data_dir, "incident_responses"), history, output)
@@ -49,7 +68,11 @@ def incident_history_merge(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def weather_archive_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Upsert the landed observations into the weather archive, and return all its rows with their origin."""
+    """Upsert the landed observations into the weather archive, and return all its rows with their origin.
+
+    A new observation replaces everything stored for its city and minute. ``origin`` is ``kept``, ``replaced`` or
+    ``added``.
+    """
     output = new_run_folder(spark, "weather-upsert")
     archive = _filled(observation_table(spark, f"{output}/observations"), data_dir, "weather_archive")
     changes = merge.upsert_observations(read_table(spark, data_dir, "forecast_responses"), archive, output)
@@ -57,7 +80,11 @@ def weather_archive_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def incident_register_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Build the one-row-per-incident register from the history, and update it from the landed snapshots."""
+    """Build the one-row-per-incident register from the history, and update it from the landed snapshots.
+
+    Category and magnitude are those of the latest sighting. ``origin`` says who knows the id: ``history``, ``new``
+    or ``both``.
+    """
     table = register.register_table(spark, new_run_folder(spark, "register"))
     register.build_register(read_table(spark, data_dir, "incident_history"), table)
     register.update_register(read_table(spark, data_dir, "incident_responses"), table)
@@ -65,13 +92,20 @@ def incident_register_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def incident_history_compaction(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Rewrite the history by day without its exact repeats, and report what is left."""
+    """Rewrite the history by day without its exact repeats, and report what is left.
+
+    One row per region and day. Retried loads leave such repeats; ``conflicts`` counts the incidents that still have
+    differing rows within one snapshot.
+    """
     history = read_table(spark, data_dir, "incident_history")
     return maintenance.compact_history(history, new_run_folder(spark, "compaction"))
 
 
 def incident_location_migration(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Rewrite the history's locations, single-quoted ones included, as GeoJSON."""
+    """Rewrite the history's locations, single-quoted ones included, as GeoJSON.
+
+    One row per stored row. A location that isn't a place on Earth becomes null; nothing is swapped or guessed.
+    """
     history = read_table(spark, data_dir, "incident_history")
     migrated = maintenance.migrate_incident_locations(history, new_run_folder(spark, "incident-locations"))
     old_form = """contains(original_location, "'") AS old_form"""
@@ -79,7 +113,10 @@ def incident_location_migration(spark: SparkSession, data_dir: str) -> DataFrame
 
 
 def weather_location_migration(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Rewrite the weather archive's latitude-first locations as GeoJSON."""
+    """Rewrite the weather archive's latitude-first locations as GeoJSON.
+
+    One row per observation. GeoJSON puts the longitude first, which lets weather be mapped beside incidents.
+    """
     archive = read_table(spark, data_dir, "weather_archive")
     migrated = maintenance.migrate_weather_locations(archive, new_run_folder(spark, "weather-locations"))
     return migrated.selectExpr("city", "ts", "lon", "lat", "location AS geojson")

@@ -5,7 +5,8 @@ WITH checked AS (
            bool_or(
                (strftime(try_strptime(fields[3], '%Y-%m-%dT%H:%M:%S'), '%Y-%m-%dT%H:%M:%S') = fields[3]) IS NOT TRUE
                OR len([f FOR f IN fields[12:13]
-                       IF f IS NOT NULL AND (NOT regexp_full_match(f, '[+-]?\d+') OR try_cast(f AS BIGINT) IS NULL)]) > 0
+                       IF f IS NOT NULL
+                          AND (NOT regexp_full_match(f, '[+-]?\d+') OR try_cast(f AS BIGINT) IS NULL)]) > 0
            ) AS unconvertible
     FROM csv_records
     GROUP BY file_id

@@ -7,25 +7,41 @@ from milepost.sources.tables import read_table
 
 
 def weather_value_audit(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Missing and impossible readings per city and measure."""
+    """Missing and impossible readings per city and measure.
+
+    A reading is impossible if it lies outside :data:`milepost.analytics.weather.POSSIBLE_RANGES`.
+    """
     return weather.value_audit(read_table(spark, data_dir, "weather_archive"))
 
 
 def weather_daily_local(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each city's weather per local calendar day."""
+    """Each city's weather per local calendar day.
+
+    Days follow each observation's own time zone, or UTC if that is unknown. Impossible readings are left out.
+    """
     return weather.local_days(read_table(spark, data_dir, "weather_archive"))
 
 
 def weather_hourly_grid(spark: SparkSession, data_dir: str) -> DataFrame:
-    """An unbroken hourly series per city, with readings carried over short gaps."""
+    """An unbroken hourly series per city, with readings carried over short gaps.
+
+    ``state`` is ``observed``, ``carried`` from one of the three hours before, or ``missing``.
+    """
     return weather.hourly_grid(read_table(spark, data_dir, "weather_archive"))
 
 
 def precipitation_spells(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each city's unbroken spells of rain, sleet or snow."""
+    """Each city's unbroken spells of rain, sleet or snow.
+
+    One row per spell with its peak. A dry reading, or more than two hours without one, ends it.
+    """
     return weather.wet_spells(read_table(spark, data_dir, "weather_archive"))
 
 
 def alert_periods(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The periods during which each city was under alert."""
+    """The periods during which each city was under alert.
+
+    Alerts that overlap or touch form one period, whatever their titles. ``max_concurrent`` is the most in force at
+    once.
+    """
     return weather.periods_under_alert(read_table(spark, data_dir, "alert_archive"))

@@ -174,8 +174,12 @@ def _csv_file(rng: random.Random, file_id: int) -> dict:
         for _ in range(rng.randrange(4))
     ]
     text = csv_text(*records, line_end=rng.choice(["\r\n", "\n"]))
-    variants = [text] * 6 + ["", "\n\r\n" + text + "\r\n\n", text.rstrip("\r\n"), text + "a,b\r\n", text + '"open', text + " "]
-    upload = csv_file(file_id, rng.choice(variants), minute, region=rng.choice(_REGIONS), uploaded_at=at(rng.randrange(3)))
+    variants = [text] * 6 + [
+        "", "\n\r\n" + text + "\r\n\n", text.rstrip("\r\n"), text + "a,b\r\n", text + '"open', text + " "
+    ]
+    upload = csv_file(
+        file_id, rng.choice(variants), minute, region=rng.choice(_REGIONS), uploaded_at=at(rng.randrange(3))
+    )
     return upload | ({"object_key": "notes.csv.gz"} if rng.random() < 0.05 else {})
 
 
@@ -203,7 +207,9 @@ def _history(rng: random.Random) -> list[dict]:
                     ]
                 ),
             }
-            lasting |= {name: value for name, value in changing.items() if rng.random() < (0.8 if name == "road" else 0.3)}
+            lasting |= {
+                name: value for name, value in changing.items() if rng.random() < (0.8 if name == "road" else 0.3)
+            }
             name = rng.choice([f"i{number}"] * 20 + [None, "", "hot"])
             history += [sighting(name, when, lon, lat, **lasting)] * rng.choice([1, 1, 2])
             when += timedelta(seconds=rng.choice([0, 300, 300, 300, 900, 900.5, 960, 3600]))
@@ -212,7 +218,10 @@ def _history(rng: random.Random) -> list[dict]:
 
 def _observations(rng: random.Random) -> list[dict]:
     keys = {
-        (rng.choice(_SLUGS), epoch(MIDNIGHT + 60 * rng.randint(-7, 7), rng.choice([-1, 0, 0, 1, 1800]), rng.choice([-5, -1, 0])))
+        (
+            rng.choice(_SLUGS),
+            epoch(MIDNIGHT + 60 * rng.randint(-7, 7), rng.choice([-1, 0, 0, 1, 1800]), rng.choice([-5, -1, 0])),
+        )
         for _ in range(420)
     }
     points = ["[40.5, -74.25]", "[-90, 180]", "[-174.25, 40.5]", "[null, 1]", '["1", 2]', "[1, 2, 3]", "[1, 2]} {"]

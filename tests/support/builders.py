@@ -48,7 +48,9 @@ def incident_body(*children: dict, model: object = "m1") -> dict:
     return {"tm": {"@id": model, "poi": [{"cpoi": list(children)}] if children else []}}
 
 
-def forecast_body(time: object = epoch(), alerts: object = ABSENT, root: dict | None = None, **readings: object) -> dict:
+def forecast_body(
+    time: object = epoch(), alerts: object = ABSENT, root: dict | None = None, **readings: object
+) -> dict:
     currently = {
         "time": time,
         "summary": "Clear",
@@ -86,7 +88,9 @@ def response(response_id: int, body: object, when: datetime = START, key: str =
     }
 
 
-def sighting(name: str | None, when: datetime = START, lon: float = -74.25, lat: float = 40.5, **columns: object) -> dict:
+def sighting(
+    name: str | None, when: datetime = START, lon: float = -74.25, lat: float = 40.5, **columns: object
+) -> dict:
     location = json.dumps({"type": "Point", "coordinates": [lon, lat]})
     usual = {"region": "north", "location": location, "category": "Jam", "magnitude": "Minor"}
     return {**usual, "incedent_id": name, "date": when, **columns}

@@ -114,7 +114,9 @@ def test_a_stopped_weather_job_completes_both_archives_without_duplicates(spark,
     stop_and_rerun(lambda: archive_weather(forecasts, out), write)
     assert read_weather_archive(spark, out, "current").count() == 2
     assert rows(read_weather_archive(spark, out, "alerts"), "uri", "expires") == [("u1", at(90))] * 2
-    assert rows(alert_quarantine(spark, out).read(), "position", "alert", "verdict") == [(1, '"see bulletin"', "bad_shape")]
+    assert rows(alert_quarantine(spark, out).read(), "position", "alert", "verdict") == [
+        (1, '"see bulletin"', "bad_shape")
+    ]
 
 
 def test_incident_objects_have_exact_names_and_text_and_are_replaced_whole(spark, out):
@@ -136,7 +138,9 @@ def test_a_name_from_the_data_cannot_lead_out_of_the_output(spark, tmp_path):
 
 
 def test_a_weather_object_has_the_legacy_layout(spark, out):
-    export_weather_objects(responses(spark, response(1, forecast_body(epoch(7, 42), precipType="rain"), key="Peña_")), out)
+    export_weather_objects(
+        responses(spark, response(1, forecast_body(epoch(7, 42), precipType="rain"), key="Peña_")), out
+    )
     record = json.loads(unzipped(f"{out}/traffic/weather/Peña_/current/2024-11-07T14:07:00.json.gz"))
     assert list(record) == list(schemas.OBSERVATION)
     assert (record["location"], record["precip_type"]) == ('{"coordinates": [40.5, -74.0], "type": "Point"}', None)
@@ -149,7 +153,9 @@ def test_stored_incident_objects_can_be_loaded_even_if_they_were_never_compresse
     listed = frame(spark, schemas.REGION, [{"region": "north"}, {"region": "never_polled"}])
     for files in (read_incident_objects(listed, out), read_incident_objects(listed.limit(1), f"{out}/north", False)):
         assert dict(files.dtypes) == schemas.CSV_FILE
-        assert rows(loaded_rows(validate_uploads(files)), "incedent_id", "date") == [("a", at()), ("b", at()), ("c", at(10))]
+        assert rows(loaded_rows(validate_uploads(files)), "incedent_id", "date") == [
+            ("a", at()), ("b", at()), ("c", at(10))
+        ]
 
 
 def test_stored_weather_objects_can_be_read_as_archive_rows(spark, out):

@@ -1,10 +1,12 @@
 """Every command runs its job. The access key and the service address are made up for the tests."""
 
+import re
 from pathlib import Path
 
 import pytest
 
 from milepost import cli
+from milepost.plans.catalog import named_queries
 from milepost.session import new_table_name
 from tests.support.builders import (
     alert,
@@ -69,17 +71,22 @@ def test_command_writes_its_output(spark, data, out, monkeypatch, command, writt
 
 
 def test_an_exported_store_can_be_imported(spark, data, out):
-    regions = "{data}/poll_regions.parquet"
+    regions, history = "--regions {data}/poll_regions.parquet", "--history {out}/h --quarantine {out}"
     for command in [
         f"export-incidents --source {INCIDENTS} --output {{out}}/s --single-region",
         f"export-weather --source {FORECASTS} --output {{out}}/s",
-        f"import-incidents --regions {regions} --store {{out}}/s --single-region --history {{out}}/h --quarantine {out}",
+        f"import-incidents {regions} --store {{out}}/s --single-region {history}",
         f"import-weather --cities {CITIES} --store {{out}}/s --output {{out}}",
     ]:
         cli.main(command.format(data=data, out=out).split(), spark)
     assert list(Path(out).glob("h/*/part-*")) and list(Path(out).glob("current/*/part-*"))
 
 
+def test_every_query_is_listed_with_a_description(capsys):
+    cli.main(["queries"])
+    assert re.findall(r"^(\w+)\n    \w.+\.\n\n    \S", capsys.readouterr().out, re.MULTILINE) == list(named_queries())
+
+
 def test_mistakes_are_explained(spark, data, out):
     with pytest.raises(SystemExit, match="Choose one of: .*incident_rows"):
         cli.main(["query", "--name", "incidents", "--data", str(data)], spark)

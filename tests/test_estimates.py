@@ -39,7 +39,9 @@ def test_distinct_incidents_are_estimated_closely_at_every_level(spark, data_dir
     for row in history_rows(data_dir):
         region, day = row["region"], row["date"].date()
         if row["incedent_id"] is not None:
-            for group in [("region_day", region, day), ("region", region, None), ("day", None, day), ("total", None, None)]:
+            for group in [
+                ("region_day", region, day), ("region", region, None), ("day", None, day), ("total", None, None)
+            ]:
                 ids[group].add(row["incedent_id"])
     found = {row[:3]: row[3] for row in rows(estimates.distinct_incidents_approx(spark, str(data_dir)))}
     assert found == {group: pytest.approx(len(members), rel=0.05, abs=2) for group, members in ids.items()}
@@ -63,7 +65,9 @@ def test_delay_quantiles_have_nearly_the_right_rank(spark, data_dir):
         delays = sorted(groups[day, category])
         assert quantiles == sorted(quantiles) and set(quantiles) <= set(delays)
         for q, value in zip((0.5, 0.9, 0.99), quantiles, strict=True):
-            assert bisect_left(delays, value) <= (q + 0.005) * n + 1 and bisect_right(delays, value) >= (q - 0.005) * n - 1
+            assert bisect_left(
+                delays, value
+            ) <= (q + 0.005) * n + 1 and bisect_right(delays, value) >= (q - 0.005) * n - 1
 
 
 def test_quantiles_of_many_huge_delays_are_delays_that_occur(spark):
@@ -100,7 +104,9 @@ def test_durations_are_predicted_for_the_holdout(spark, data_dir, sample_dir):
     assert found.predicted_minutes.between(0, math.inf, inclusive="neither").all()
     if data_dir == sample_dir:
         median = incidents[incidents.last_seen <= cutoff].minutes.median()
-        error, naive = (np.log(guess / found.actual_minutes).abs().mean() for guess in (found.predicted_minutes, median))
+        error, naive = (
+            np.log(guess / found.actual_minutes).abs().mean() for guess in (found.predicted_minutes, median)
+        )
         assert error <= 0.75 * naive
 
 
@@ -118,13 +124,19 @@ def test_magnitudes_are_predicted_for_the_holdout_and_the_unknown(spark, data_di
 
 
 def test_predictions_ignore_what_is_learned_after_an_incident_began(spark, sample_dir, out):
-    history, (incidents, cutoff) = read_table(spark, str(sample_dir), "incident_history"), lifetimes_and_cutoff(sample_dir)
+    history, (incidents, cutoff) = read_table(
+        spark, str(sample_dir), "incident_history"
+    ), lifetimes_and_cutoff(sample_dir)
     recent = spark.createDataFrame(incidents[incidents.first_seen > cutoff].reset_index()[["incedent_id"]])
     began = history.join(recent, "incedent_id").groupBy("incedent_id").agg(F.min("date").alias("began"))
-    later = {name: F.expr(f"if(date > began, {value}, {name})") for name, value in {"delay": 1, "category": "'Ice'"}.items()}
+    later = {
+        name: F.expr(f"if(date > began, {value}, {name})") for name, value in {"delay": 1, "category": "'Ice'"}.items()
+    }
     altered = history.join(began, "incedent_id", "left").withColumns(later)
     for backtest in (duration.backtest_durations, magnitude.backtest_and_fill_magnitudes):
-        before, after = (rows(backtest(table, f"{out}/{backtest.__name__}{i}")) for i, table in enumerate([history, altered]))
+        before, after = (
+            rows(backtest(table, f"{out}/{backtest.__name__}{i}")) for i, table in enumerate([history, altered])
+        )
         assert [row[-1] for row in after] == pytest.approx([row[-1] for row in before])
 
 
@@ -138,7 +150,10 @@ def test_models_cope_with_next_to_nothing_to_learn_from(spark, out, examples):
 
 
 def test_risk_ranks_the_next_hour_and_is_calibrated(spark, data_dir, sample_dir):
-    hours = {(row["city"], row["hour"]): row["incidents"] for row in run_statement("city_hour_conditions", data_dir).to_pylist()}
+    hours = {
+        (row["city"], row["hour"]): row["incidents"]
+        for row in run_statement("city_hour_conditions", data_dir).to_pylist()
+    }
     end, step = max(hour for _, hour in hours), timedelta(hours=1)
     expected = [
         (city, hour, hours[city, hour + step] > 0)
@@ -179,5 +194,9 @@ def test_saved_regimes_serve_later_observations(spark, out):
         constant = dict.fromkeys(regimes.MEASURES, 0.1)
         return frame(spark, schemas.WEATHER_ARCHIVE, [constant | {"ts": i, "temp": t} for i, t in enumerate(temps)])
 
-    (cold,), _, (warm,), _ = [row[2:] for row in rows(regimes.learn_and_assign_regimes(observations(0, 0, 90, 90), out))]
-    assert rows(regimes.assign_regimes(observations(85, 88, 5, -999), out), "ts", "regime") == [(0, warm), (1, warm), (2, cold)]
+    (cold,), _, (warm,), _ = [
+        row[2:] for row in rows(regimes.learn_and_assign_regimes(observations(0, 0, 90, 90), out))
+    ]
+    assert rows(regimes.assign_regimes(observations(85, 88, 5, -999), out), "ts", "regime") == [
+        (0, warm), (1, warm), (2, cold)
+    ]

@@ -68,7 +68,9 @@ def test_json_numbers_are_told_from_what_looks_like_them(spark):
     others = dict.fromkeys(['"6"', '"NaN"', "true", "null", "[6]", "{}"])
     check(spark, "string", json_values.json_number(value), {"6": 6.0, "-0.125": -0.125, "1e-3": 0.001, **others})
     wholes = {"6.0": 6, "6e1": 60, str(2**63 - 1): 2**63 - 1, str(-(2**63)): -(2**63)}
-    check(spark, "string", json_values.json_integer(value), wholes | others | dict.fromkeys(["6.5", "1e-30", str(2**63)]))
+    check(
+        spark, "string", json_values.json_integer(value), wholes | others | dict.fromkeys(["6.5", "1e-30", str(2**63)])
+    )
     kinds = {"1": "number", "1.5": "number", "1e3": "number", '"double"': "string", "null": "null", "[1]": "array"}
     check(spark, "string", json_values.json_type(value), kinds | {'{"void": 1}': "object", "false": "boolean"})
 
@@ -94,7 +96,9 @@ def test_object_names_spell_the_minute(spark):
     incident_key = "traffic/incident_details/2024-11-07T14:07:00.csv.gz"
     weather_key = "traffic/weather/New_Ash/alerts/2024-11-07T14:07:00.json.gz"
     check(spark, "timestamp", text.incident_archive_key("v"), {at(7, 42): incident_key})
-    check(spark, "timestamp", text.weather_archive_key(F.lit("New_Ash"), F.lit("alerts"), "v"), {at(7, 42): weather_key})
+    check(
+        spark, "timestamp", text.weather_archive_key(F.lit("New_Ash"), F.lit("alerts"), "v"), {at(7, 42): weather_key}
+    )
     check(spark, "string", text.incident_key_time("v"), {incident_key: at(7), f"x/{incident_key}": None})
 
 

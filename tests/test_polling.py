@@ -62,7 +62,9 @@ def test_cities_come_from_a_path_a_catalog_table_or_a_database(spark, out, monke
     stored = spark.sql("SELECT 7 AS id, 'New Ash' AS city_name, -74.25 AS lon, 40.5 AS lat")
     stored.write.parquet(out)
     stored.createOrReplaceTempView("listed_cities")
-    monkeypatch.setattr(DataFrameReader, "jdbc", lambda _, url, table: {("jdbc:fake://h/db", "places"): stored}[url, table])
+    monkeypatch.setattr(
+        DataFrameReader, "jdbc", lambda _, url, table: {("jdbc:fake://h/db", "places"): stored}[url, table]
+    )
     for source in (out, "table:listed_cities", "jdbc:fake://h/db"):
         assert rows(read_cities(spark, source, table="places")) == [("New Ash", -74.25, 40.5)]
 
@@ -76,7 +78,9 @@ def test_an_unreadable_city_source_fails_clearly_and_keeps_its_password(spark, o
 
 
 def test_each_site_is_requested_with_its_own_coordinates(spark):
-    listed = cities(spark, ("A b", -74.0, 1e-5), ("A b", -74.0, 1e-5), ("A_b", 2.5, 1.0), ("", 1.0, 1.0), ("C", 1.0, 91.0))
+    listed = cities(
+        spark, ("A b", -74.0, 1e-5), ("A b", -74.0, 1e-5), ("A_b", 2.5, 1.0), ("", 1.0, 1.0), ("C", 1.0, 91.0)
+    )
     assert rows(fan_out_cities(listed, ticks(spark, WEATHER, 0).union(ticks(spark, INCIDENTS, 5)))) == [
         ("A_b", "https://sky.example/forecast/API_KEY/0.00001,-74.0", at()),
         ("A_b", "https://sky.example/forecast/API_KEY/1.0,2.5", at()),
@@ -164,7 +168,9 @@ def test_the_live_transport_sends_the_key_but_never_returns_it(monkeypatch, outc
 def test_the_live_transport_runs_on_executors(spark, out):
     feed = replace(ROADS, base_url="nowhere://roads")
     landed = fetch_incidents(regions(spark, "a"), ticks(spark, feed, 0), HttpTransport(KEY, tasks=2), out, feed)
-    assert rows(landed, "attempts", "outcome", "error") == [(3, "failed", "URLError: <urlopen error unknown url type: nowhere>")]
+    assert rows(landed, "attempts", "outcome", "error") == [
+        (3, "failed", "URLError: <urlopen error unknown url type: nowhere>")
+    ]
 
 
 def test_the_incident_job_reports_every_request_and_never_fetches_twice(spark, out):
@@ -199,7 +205,9 @@ def test_each_city_gets_its_own_weather(spark, out):
 
     listed = cities(spark, ("New Ash", 0.0, 10.0), ("Elm", 0.0, 20.0))
     report = poll_weather(listed, ticks(spark, WEATHER, 0), Scripted(send), out, SKY)
-    assert rows(report, "city", "outcome", "ts", "temp") == [("Elm", "stored", epoch(), 20.0), ("New_Ash", "stored", epoch(), 10.0)]
+    assert rows(report, "city", "outcome", "ts", "temp") == [
+        ("Elm", "stored", epoch(), 20.0), ("New_Ash", "stored", epoch(), 10.0)
+    ]
 
 
 def test_an_answer_that_two_requests_receive_is_stored_once(spark, out):
@@ -210,9 +218,13 @@ def test_an_answer_that_two_requests_receive_is_stored_once(spark, out):
 
 
 def test_a_poller_runs_the_due_tick_and_makes_up_for_none(spark, out):
-    service = RecordedTransport(responses(spark, *[response(m, incident_body(incident()), at(m, 9)) for m in (0, 5, 10)]))
+    service = RecordedTransport(
+        responses(spark, *[response(m, incident_body(incident()), at(m, 9)) for m in (0, 5, 10)])
+    )
     for now in (epoch(1), epoch(2), epoch(14)):
-        poller = poll_incidents_on_schedule(regions(spark, "north"), service, out, ROADS, once=True, clock=lambda t=now: t)
+        poller = poll_incidents_on_schedule(
+            regions(spark, "north"), service, out, ROADS, once=True, clock=lambda t=now: t
+        )
         poller.awaitTermination()
     assert rows(poll_log(spark, out).read(), "tick_at", "outcome") == [(at(0), "stored"), (at(10), "stored")]
     assert rows(read_incident_archive(spark, out), "response_id") == [(0,), (10,)]

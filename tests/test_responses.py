@@ -55,7 +55,10 @@ def test_incident_verdicts(spark, detail):
         ("transport_error", good, {"status": None}),
         ("transport_error", good, {"error": ""}),
         ("bad_json", None, {}),
-        *[("bad_json", json.dumps(good) + rest, {"http_date": None}) for rest in ("}x", ",{}", "]}", ',"x":1', "],[{}")],
+        *[
+            ("bad_json", json.dumps(good) + rest, {"http_date": None})
+            for rest in ("}x", ",{}", "]}", ',"x":1', "],[{}")
+        ],
         *[("bad_json", text, {}) for text in ("", str(good), '{"tm": 1, "x": NaN}', '{"tm": [1, 2}', '{"x": "\\q"}')],
         *[("bad_shape", body, {"http_date": None}) for body in misshapen],
         ("bad_date", good, {"http_date": "soon"}),
@@ -126,9 +129,13 @@ def test_a_snapshot_is_flattened_in_payload_order(spark):
 @given(st.lists(st.lists(st.integers(0, 4), max_size=4), min_size=1, max_size=10))
 def test_every_cluster_child_gives_one_row(spark, cluster_sizes):
     bodies = [{"tm": {"@id": "m", "poi": [{"cpoi": [incident()] * n} for n in sizes]}} for sizes in cluster_sizes]
-    snapshots = incidents.valid_snapshots(responses(spark, *[response(i, body, at(i)) for i, body in enumerate(bodies)]))
+    snapshots = incidents.valid_snapshots(
+        responses(spark, *[response(i, body, at(i)) for i, body in enumerate(bodies)])
+    )
     assert incidents.clustered_incidents(snapshots).count() == sum(map(sum, cluster_sizes))
-    assert rows(incidents.snapshot_manifest(snapshots), "response_id", "n_rows") == list(enumerate(map(sum, cluster_sizes)))
+    assert rows(incidents.snapshot_manifest(snapshots), "response_id", "n_rows") == list(
+        enumerate(map(sum, cluster_sizes))
+    )
 
 
 def test_the_latest_valid_response_wins_its_minute_even_if_empty(spark):

@@ -27,7 +27,10 @@ def scatter(rng, count, spread):
     """Places around an ordinary spot, the 180th meridian and the north pole."""
     centres = [rng.choice([(-74, 40), (180, -16), (0, 89.9)]) for _ in range(count)]
     return [
-        {"lon": (lon + rng.gauss(0, spread if lat < 89 else 100) + 180) % 360 - 180, "lat": min(90, rng.gauss(lat, spread))}
+        {
+            "lon": (lon + rng.gauss(0, spread if lat < 89 else 100) + 180) % 360 - 180,
+            "lat": min(90, rng.gauss(lat, spread)),
+        }
         for lon, lat in centres
     ]
 
@@ -81,7 +84,9 @@ def test_components_of_a_long_path_a_hub_and_a_random_graph(spark, edges_at_a_ti
     links += [(rng.randrange(3000, 3800), rng.randrange(3000, 3800)) for _ in range(450)]
     edges = frame(spark, {"a": "int", "b": "int"}, [{"a": a, "b": b} for a, b in links])
     scattered = edges.select(node_id("a").alias("a"), node_id("b").alias("b"), F.xxhash64("a", "b").alias("near"))
-    named = connected_components(scattered, edges_at_a_time).join(spark.range(4000).withColumn("node", node_id("id")), "node")
+    named = connected_components(scattered, edges_at_a_time).join(
+        spark.range(4000).withColumn("node", node_id("id")), "node"
+    )
     found = {frozenset(row[1]) for row in named.groupBy("component").agg(F.collect_list("id")).collect()}
 
     neighbours, expected = {}, set()
@@ -98,12 +103,19 @@ def test_components_of_a_long_path_a_hub_and_a_random_graph(spark, edges_at_a_ti
 def test_cascades_are_the_same_within_a_task_and_across_the_cluster(spark, events_per_task):
     rng = random.Random(4)
     places = [place for place in scatter(rng, 150, 0.012) if place["lat"] < 89]
-    onsets = {f"i{i}": {"road": rng.choice("AB"), "minute": rng.randrange(0, 100, 10), **p} for i, p in enumerate(places)}
+    onsets = {
+        f"i{i}": {"road": rng.choice("AB"), "minute": rng.randrange(0, 100, 10), **p} for i, p in enumerate(places)
+    }
     onsets |= {f"copy of {name}": onsets[name] for name in ("i0", "i1", "i2")}
 
     def linked(name):
         a = onsets[name]
-        return [n for n, b in onsets.items() if a["road"] == b["road"] and abs(a["minute"] - b["minute"]) <= 30 and km(a, b) <= 2]
+        return [
+            n
+            for n, b in onsets.items() if a["road"] == b["road"] and abs(
+                a["minute"] - b["minute"]
+            ) <= 30 and km(a, b) <= 2
+        ]
 
     expected = {}
     for root in sorted(onsets, key=lambda name: (onsets[name]["minute"], name)):
@@ -138,4 +150,6 @@ def test_a_crowd_in_one_place_and_minute_is_never_paired_off(spark):
     ]
     history = frame(spark, schemas.INCIDENT_HISTORY, crowd)
     assert geography.knock_on_pairs(history).count() == 0
-    assert rows(clusters.cascades(history).groupBy("root_id", "hops").count()) == [("00000", 0, 1), ("00000", 1, size - 1)]
+    assert rows(clusters.cascades(history).groupBy("root_id", "hops").count()) == [
+        ("00000", 0, 1), ("00000", 1, size - 1)
+    ]

@@ -115,10 +115,16 @@ def test_an_upsert_replaces_whole_minutes_and_nothing_else(spark, out):
     table = observation_table(spark, f"{out}/observations")
     seconds = (10, 50, 70, 80)
     table.overwrite(frame(spark, table.schema, [{"city": "north", "ts": epoch(0, s), "temp": 1.0} for s in seconds]))
-    news = responses(spark, response(1, forecast_body(epoch(0, 30), temperature=None)), response(2, forecast_body(epoch(9))))
-    assert rows(merge.upsert_observations(news, table, out), "ts", "origin") == [(epoch(0, 30), "replaced"), (epoch(9), "added")]
+    news = responses(
+        spark, response(1, forecast_body(epoch(0, 30), temperature=None)), response(2, forecast_body(epoch(9)))
+    )
+    assert rows(merge.upsert_observations(news, table, out), "ts", "origin") == [
+        (epoch(0, 30), "replaced"), (epoch(9), "added")
+    ]
     stop_and_rerun(lambda: merge.upsert_observations(news, table, out), write=2)
-    assert rows(table.read(), "ts", "temp") == [(epoch(0, 30), None), (epoch(0, 70), 1.0), (epoch(0, 80), 1.0), (epoch(9), 52.25)]
+    assert rows(table.read(), "ts", "temp") == [
+        (epoch(0, 30), None), (epoch(0, 70), 1.0), (epoch(0, 80), 1.0), (epoch(9), 52.25)
+    ]
 
 
 def test_a_late_snapshot_never_overrides_newer_state_in_the_register(spark, out):
