@@ -14,7 +14,7 @@ from milepost.operators.csv_files import load_report, loaded_rows, validate_uplo
 from milepost.operators.rows import skew_safe_join
 from milepost.session import checkpoint
 from milepost.sinks.partitioned import PartitionedTable
-from milepost.sinks.warehouse import append_file_rows, unloaded_rows
+from milepost.sinks.warehouse import append_file_rows, ensure_upload_table, unloaded_rows
 from milepost.sources.tables import read_parquet
 
 _log = logging.getLogger(__name__)
@@ -40,12 +40,13 @@ def load_files(
 
     ``announce`` is told that number before the rows are appended.
     """
+    ensure_upload_table(judged.sparkSession, table, location)
     with screened_files(judged, quarantine) as files:
         rows = unloaded_rows(loaded_rows(files), table)
         count = rows.count()
         if announce is not None:
             announce(count)
-        append_file_rows(rows, table, location)
+        append_file_rows(rows, table)
     _log.info("%s received %d rows", table, count)
     return count
 

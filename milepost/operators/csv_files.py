@@ -10,7 +10,7 @@ from milepost import schemas
 from milepost.functions.times import parse_iso_time
 from milepost.operators.rows import latest_per_key, with_computed_once
 
-LOADED_COLUMNS = ("file_id", *schemas.INCIDENT_HISTORY)
+LOADED_COLUMNS = tuple(schemas.LOADED_INCIDENT)
 
 # A record runs to the next line break outside quotes. Blank lines match nothing.
 _RECORD = r'(?:[^"\n]++|"[^"]*+")++'

@@ -85,9 +85,8 @@ def validate_alerts(judged: DataFrame) -> DataFrame:
         F.posexplode(F.when(given.isNotNull() & ~F.is_variant_null(given), listed)).alias("position", "sent"),
     )
     members = F.col("sent").try_cast(f"struct<{_variants(*_REQUIRED_IN_ALERT, 'latitude', 'longitude')}>")
-    timed = with_computed_once(alerts, "alert", members).withColumns(
-        {"ts": json_epoch(F.col("alert.time")), "expires": epoch_timestamp(json_epoch(F.col("alert.expires")))}
-    )
+    begun = with_computed_once(with_computed_once(alerts, "alert", members), "ts", json_epoch(F.col("alert.time")))
+    timed = with_computed_once(begun, "expires", epoch_timestamp(json_epoch(F.col("alert.expires"))))
     verdict = (
         F.when(~has_members("alert", _REQUIRED_IN_ALERT), "bad_shape")
         .when(F.expr("ts IS NULL OR expires IS NULL"), "bad_time")

@@ -77,6 +77,7 @@ ALERT: Schema = {
 }
 
 INCIDENT_HISTORY: Schema = {"region": "string", **INCIDENT}
+LOADED_INCIDENT: Schema = {"file_id": "bigint", **INCIDENT_HISTORY}
 WEATHER_ARCHIVE: Schema = {"city": "string", **OBSERVATION}
 ALERT_ARCHIVE: Schema = {"city": "string", **ALERT}
 

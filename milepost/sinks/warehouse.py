@@ -1,10 +1,14 @@
 """The warehouse tables: incident history, weather observations, and the catalog table for uploaded files."""
 
+from collections.abc import Sequence
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from milepost import schemas
 from milepost.functions.times import utc_day
+from milepost.sinks import locations
 from milepost.sinks.partitioned import PartitionedTable, by_day
 
 
@@ -18,25 +22,43 @@ def observation_table(spark: SparkSession, path: str) -> PartitionedTable:
     return PartitionedTable(spark, path, schemas.WEATHER_ARCHIVE, by_day("ts"), sort_by=("city", "ts"))
 
 
+def ensure_upload_table(spark: SparkSession, table: str, location: str | None = None) -> None:
+    """Create the catalog ``table`` for uploaded files, by day, unless it exists.
+
+    Whatever already lies at ``location`` becomes its content. That is how a table outlives a session's catalog.
+    """
+    if spark.catalog.tableExists(table):
+        spark.catalog.refreshTable(table)
+        return
+    columns = schemas.ddl({**schemas.LOADED_INCIDENT, "day": "date"})
+    create = f"CREATE TABLE IDENTIFIER(:table) ({columns}) USING parquet PARTITIONED BY (day)"
+    spark.sql(create if location is None else f"{create} LOCATION :location", {"table": table, "location": location})
+    if location is not None and locations.children(spark, location):
+        spark.catalog.recoverPartitions(table)
+
+
 def unloaded_rows(rows: DataFrame, table: str) -> DataFrame:
     """The rows of uploaded files that the catalog ``table`` lacks, with their ``day``.
 
     The table is its own record of what was loaded: see :func:`append_file_rows`.
     """
-    spark = rows.sparkSession
-    rows = rows.withColumn("day", utc_day("date"))
-    if not spark.catalog.tableExists(table):
-        return rows
-    spark.catalog.refreshTable(table)
-    days = [row.day for row in rows.select("day").distinct().collect()]
-    loaded = spark.table(table).where(F.col("day").isin(days)).select("file_id", "day").distinct()
-    return rows.join(loaded, ["file_id", "day"], "left_anti")
+    dated, stored = rows.withColumn("day", utc_day("date")), rows.sparkSession.table(table)
+    days = [row.day for row in dated.select("day").distinct().collect()]
+    _register_days(rows.sparkSession, table, days)
+    loaded = stored.where(F.col("day").isin(days)).select("file_id", "day").distinct()
+    return dated.join(loaded, ["file_id", "day"], "left_anti").select(*stored.columns)
 
 
-def append_file_rows(rows: DataFrame, table: str, location: str | None = None) -> None:
-    """Append :func:`unloaded_rows` to the catalog ``table``. A missing table is created, at ``location`` if given.
+def append_file_rows(rows: DataFrame, table: str) -> None:
+    """Append :func:`unloaded_rows` to the catalog ``table``.
 
     A file's rows of one day go to a single data file, so after a stop they are all there or all absent.
     """
-    writer = rows.repartitionByRange("day", "region", "file_id").write
-    (writer.option("path", location) if location else writer).saveAsTable(table, "parquet", "append", "day")
+    rows.repartitionByRange("day", "region", "file_id").write.insertInto(table)
+
+
+def _register_days(spark: SparkSession, table: str, days: Sequence[date]) -> None:
+    """Spark registers a new day only after writing it. A stop in between would hide rows that are there."""
+    if days:
+        partitions = " ".join(f"PARTITION (day = '{day.isoformat()}')" for day in days)
+        spark.sql(f"ALTER TABLE IDENTIFIER(:table) ADD IF NOT EXISTS {partitions}", {"table": table})

@@ -83,6 +83,23 @@ def test_no_file_is_loaded_twice_even_after_half_a_commit(spark, out):
     assert rows(file_quarantine(spark, out).read(), "file_id", "content", "outcome") == [(2, '"', "bad_csv")]
 
 
+def test_a_table_that_the_catalog_has_forgotten_is_taken_up_from_its_location(spark, out):
+    def load(*file_ids):
+        files = uploads(spark, *[csv_file(file_id, csv_text({}), minute=file_id) for file_id in file_ids])
+        return warehouse.load_files(validate_uploads(files), new_table_name("incidents"), out, f"{out}/table")
+
+    assert (load(1, 2), load(2, 3)) == (2, 1)
+    assert rows(spark.read.parquet(f"{out}/table"), "file_id") == [(1,), (2,), (3,)]
+
+
+def test_rows_count_as_loaded_even_if_their_day_never_reached_the_catalog(spark, out):
+    table, files = new_table_name("incidents"), validate_uploads(uploads(spark, csv_file(1, csv_text({}))))
+    warehouse.load_files(files, table, out, f"{out}/the table's place")
+    spark.sql(f"ALTER TABLE {table} DROP PARTITION (day = '2024-11-07')")
+    assert warehouse.load_files(files, table, out) == 0
+    assert spark.table(table).count() == 1
+
+
 def test_a_backfill_adds_only_missing_snapshots_and_only_once(spark, out):
     table = history_table(spark, f"{out}/history")
     table.overwrite(history(spark, sighting("held")))
