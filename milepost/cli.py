@@ -5,20 +5,21 @@ import inspect
 import logging
 import os
 import textwrap
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
 
 from milepost import schemas
 from milepost.feeds import INCIDENTS, WEATHER
-from milepost.jobs import archive, export, maintenance, merge, register, takeover, warehouse
+from milepost.jobs import archive, export, maintenance, merge, register, reports, takeover, warehouse
+from milepost.jobs.learning import LEARNERS
 from milepost.operators.forecasts import ALERTS, CURRENT
 from milepost.plans.catalog import named_queries
 from milepost.session import build_session
 from milepost.sinks.warehouse import history_table, observation_table
 from milepost.sources.cities import read_cities
-from milepost.sources.tables import read_landing, read_parquet
+from milepost.sources.tables import read_landing, read_parquet, read_tables
 from milepost.sources.transports import HttpTransport
 from milepost.streaming import archives, incidents, outages, polling, weather
 
@@ -45,6 +46,7 @@ _OPTION_HELP = {
     "key_variable": "the environment variable that holds the access key",
     "landing": "the folder in which Parquet files land",
     "location": "where the catalog table is created if it is missing",
+    "model": "the location of the saved model",
     "name": "which one to run; an unknown name lists the choices",
     "observations": "the location of the observation table",
     "once": "run the tick that is due and end",
@@ -212,6 +214,31 @@ def migrate_locations(spark: SparkSession, feed: str, source: str, output: str)
     _choose(jobs, feed)(spark.read.parquet(source), output)
 
 
+@_command
+def publish_conditions(spark: SparkSession, data: str, output: str) -> None:
+    """Store weather, alerts and new incidents per city and hour, replacing the days that the tables cover."""
+    tables = read_tables(spark, data, "weather_archive", "alert_archive", "incident_history", "cities")
+    reports.publish_hourly_conditions(*tables, output)
+
+
+@_command
+def publish_id_summaries(spark: SparkSession, source: str, output: str) -> None:
+    """Store small summaries of an incident history's ids per region and day, replacing the days that it covers."""
+    reports.publish_id_summaries(read_parquet(spark, source, schemas.INCIDENT_HISTORY), output)
+
+
+@_command
+def train(spark: SparkSession, name: str, data: str, model: str) -> None:
+    """Learn a model from everything in a folder of tables whose outcome is known, and save it in a new place."""
+    _choose(LEARNERS, name).train(spark, data, model)
+
+
+@_command
+def score(spark: SparkSession, name: str, data: str, model: str, output: str) -> None:
+    """Apply a saved model to a folder of tables, and save the result as new Parquet."""
+    _choose(LEARNERS, name).score(spark, data, model).write.parquet(output)
+
+
 @_command
 def stream(spark: SparkSession, name: str, landing: str, output: str, drain: bool) -> None:
     """Keep an archive or a live view of one feed current as its responses land."""
@@ -275,7 +302,7 @@ def _describe_queries() -> str:
     return "\n\n".join(described)
 
 
-def _choose(choices: dict[str, Callable], name: str) -> Callable:
+def _choose[Choice](choices: Mapping[str, Choice], name: str) -> Choice:
     if name not in choices:
         raise SystemExit(f"Unknown name {name!r}. Choose one of: {', '.join(sorted(choices))}")
     return choices[name]

@@ -41,6 +41,7 @@ COMMANDS = [
     (f"update-register --source {INCIDENTS} --output {{out}} --rebuild-from {HISTORY}", "*/part-*"),
     (f"compact-history --source {HISTORY} --output {{out}}", "*/part-*"),
     (f"migrate-locations --feed incidents --source {HISTORY} --output {{out}}", "*/part-*"),
+    (f"publish-id-summaries --source {HISTORY} --output {{out}}", "day=*/part-*"),
     (f"stream --name new-alerts --landing {FORECASTS}* --output {{out}} --drain", "new_alerts/*/part-*"),
     (f"stream-warehouse --landing {FILES}* --table {{table}} --location {{out}}/t {DRAIN}", "t/*/part-*"),
     (f"stream-incident-objects --landing {INCIDENTS}* --store {{out}}/s --single-region {DRAIN}", "s/traffic/*/*.gz"),
@@ -82,11 +83,33 @@ def test_an_exported_store_can_be_imported(spark, data, out):
     assert list(Path(out).glob("h/*/part-*")) and list(Path(out).glob("current/*/part-*"))
 
 
+def test_the_city_hours_are_published_by_day(spark, awkward_dir, out):
+    cli.main(["publish-conditions", "--data", str(awkward_dir), "--output", out], spark)
+    assert list(Path(out).glob("day=*/part-*"))
+
+
+@pytest.mark.parametrize(
+    ("name", "answer"),
+    [("duration", "predicted_minutes"), ("magnitude", "predicted"), ("risk", "risk"), ("regimes", "regime")],
+)
+def test_a_trained_model_scores_other_tables(spark, sample_dir, awkward_dir, out, name, answer):
+    model = ["--name", name, "--model", f"{out}/model"]
+    cli.main(["train", *model, "--data", str(sample_dir)], spark)
+    cli.main(["score", *model, "--data", str(awkward_dir), "--output", f"{out}/scores"], spark)
+    answers = {row[answer] for row in spark.read.parquet(f"{out}/scores").collect()}
+    assert len(answers) > 1 and None not in answers
+
+
 def test_every_query_is_listed_with_a_description(capsys):
     cli.main(["queries"])
     assert re.findall(r"^(\w+)\n    \w.+\.\n\n    \S", capsys.readouterr().out, re.MULTILINE) == list(named_queries())
 
 
+def test_the_documentation_lists_every_query():
+    page = Path(__file__).parents[1].joinpath("docs", "queries.md").read_text().partition("## Named queries")[2]
+    assert re.findall(r"^\| `(\w+)`", page, re.MULTILINE) == list(named_queries())
+
+
 def test_mistakes_are_explained(spark, data, out):
     with pytest.raises(SystemExit, match="Choose one of: .*incident_rows"):
         cli.main(["query", "--name", "incidents", "--data", str(data)], spark)

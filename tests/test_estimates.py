@@ -91,7 +91,8 @@ def test_frequent_roads_are_found(spark, data_dir):
 
 
 def test_frequent_roads_stand_out_from_more_roads_than_are_tracked(spark):
-    road = "CASE WHEN id % 1000 < 333 THEN 'ñ' WHEN id % 1000 < 338 THEN '' WHEN id % 1000 < 341 THEN 'rare' ELSE string(id) END"
+    road = """CASE WHEN id % 1000 < 333 THEN 'ñ' WHEN id % 1000 < 338 THEN '' WHEN id % 1000 < 341 THEN 'rare'
+                   ELSE string(id) END"""
     history = spark.range(0, 600_000, numPartitions=5).selectExpr(f"{road} AS road")
     assert_frequent_roads(sketches.frequent_roads(history), Counter(history.toArrow()["road"].to_pylist()))
 
