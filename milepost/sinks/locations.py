@@ -22,6 +22,14 @@ def qualify(spark: SparkSession, location: str) -> str:
     return file_system.makeQualified(path).toUri().toASCIIString()
 
 
+def own_attempt() -> dict[str, int]:
+    """Writer options that give a write a work folder of its own.
+
+    Otherwise all writes to a location share one, and an append would commit what a killed run had left there.
+    """
+    return {"mapreduce.job.application.attempt.id": uuid.uuid4().int % 2**31}
+
+
 @contextmanager
 def staged(rows: DataFrame, staging: str) -> Iterator[DataFrame]:
     """Write ``rows`` to a new folder under ``staging`` and hand back that copy for publishing.

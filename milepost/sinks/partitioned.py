@@ -223,10 +223,9 @@ class PartitionedTable:
         return placed.hint("rebalance", self.layout.name) if self.gather else placed
 
     def _save(self, placed: DataFrame, mode: str) -> None:
-        writer = placed.sortWithinPartitions(self.layout.name, *self.sort_by).write
-        writer.options(partitionOverwriteMode="dynamic", **self.file_format.write_options).save(
-            self.path, self.file_format.name, mode, partitionBy=self.layout.name
-        )
+        options = {"partitionOverwriteMode": "dynamic", **locations.own_attempt(), **self.file_format.write_options}
+        writer = placed.sortWithinPartitions(self.layout.name, *self.sort_by).write.options(**options)
+        writer.save(self.path, self.file_format.name, mode, partitionBy=self.layout.name)
 
     def _placed(self, rows: DataFrame) -> DataFrame:
         return rows.selectExpr(*self._columns()).withColumn(self.layout.name, self.layout.value)

@@ -54,7 +54,11 @@ def append_file_rows(rows: DataFrame, table: str) -> None:
 
     A file's rows of one day go to a single data file, so after a stop they are all there or all absent.
     """
-    rows.repartitionByRange("day", "region", "file_id").write.insertInto(table)
+    grouped = rows.repartitionByRange("day", "region", "file_id")
+    # Only the SQL form of an insert hands options on to the file writer.
+    options = ", ".join(f"'{name}' = '{value}'" for name, value in locations.own_attempt().items())
+    insert = f"INSERT INTO IDENTIFIER(:table) WITH ({options}) SELECT * FROM {{grouped}}"
+    rows.sparkSession.sql(insert, {"table": table}, grouped=grouped)
 
 
 def _register_days(spark: SparkSession, table: str, days: Sequence[date]) -> None:

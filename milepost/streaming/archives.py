@@ -11,7 +11,6 @@ from milepost.jobs.warehouse import load_files
 from milepost.operators.csv_files import validate_csv_files
 from milepost.operators.forecasts import RECORD_TYPES
 from milepost.operators.rows import latest_per_key
-from milepost.session import checkpoint
 from milepost.sinks.partitioned import Layout, PartitionedTable
 from milepost.streaming.runner import start
 
@@ -69,7 +68,7 @@ def stream_warehouse_load(
             entry = "SELECT bigint(?) AS batch_id, current_timestamp() AS loaded_at, bigint(?) AS rows_loaded"
             load_log(spark, output).append_missing(spark.sql(entry, [batch_id, count]), ["batch_id"])
 
-        uploads = checkpoint(latest_per_key(batch, ["file_id"], ["uploaded_at"]))
+        uploads = latest_per_key(batch, ["file_id"], ["uploaded_at"])
         load_files(validate_csv_files(uploads), table, output, location, announce=log)
 
     return start(files, load, output, INCIDENTS, drain)

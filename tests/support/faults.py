@@ -1,12 +1,16 @@
 """Stopping a job in the middle, as a lost machine would."""
 
+import shutil
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from itertools import count
+from pathlib import Path
 
 import pytest
 from pyspark.sql import DataFrameWriter
 
+from tests.support.builders import data_files
+
 
 class Stopped(Exception):
     """The job was stopped on purpose."""
@@ -32,3 +36,11 @@ def stop_and_rerun(job: Callable[[], object], write: int) -> None:
     with pytest.raises(Exception, match="stopped on purpose"), stopped_at_write(write):
         job()
     job()
+
+
+def leave_uncommitted_copy(table_path: str) -> None:
+    """Leave what a killed write does: files that their task had finished but that the job never committed."""
+    for file in data_files(table_path):
+        folder = Path(table_path, "_temporary/0/task_202411071400_0001_m_000000", file.parent.name)
+        folder.mkdir(parents=True, exist_ok=True)
+        shutil.copy(file, folder / f"part-killed-{file.name}")

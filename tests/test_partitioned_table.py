@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from milepost.sinks.partitioned import PartitionedTable, by_day
 from tests.support.builders import at, data_files, frame, rows
-from tests.support.faults import Stopped, stopped_at_write
+from tests.support.faults import Stopped, leave_uncommitted_copy, stopped_at_write
 
 SCHEMA = {"name": "string", "seen": "timestamp", "n": "bigint"}
 KEY = ["name", "seen"]
@@ -85,6 +85,12 @@ def test_partitions_are_found_by_name_and_by_key(table, entries):
     assert table.holding(entries(("b", 9, 0), ("z", 1, 0)), ["name"]) == ["2024-11-07"]
 
 
+def test_an_append_never_commits_what_a_killed_run_left_behind(table, entries):
+    leave_uncommitted_copy(table.path)
+    table.append(entries(("d", 0, 1)))
+    assert content(table) == [("a", 1), ("b", 1), ("c", 1), ("d", 1)]
+
+
 def test_a_day_lost_in_a_stopped_overwrite_is_restored_once(table, entries):
     with pytest.raises(Stopped), stopped_at_write(1):
         table.upsert(entries(("a", 0, 5)), KEY, greatest)

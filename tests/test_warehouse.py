@@ -26,7 +26,7 @@ from tests.support.builders import (
     rows,
     sighting,
 )
-from tests.support.faults import stop_and_rerun
+from tests.support.faults import leave_uncommitted_copy, stop_and_rerun
 
 
 def uploads(spark, *files):
@@ -77,6 +77,7 @@ def test_no_file_is_loaded_twice_even_after_half_a_commit(spark, out):
         return warehouse.load_files(validate_uploads(uploads(spark, *files)), table, out, location)
 
     assert (load(*first), load(*first)) == (3, 0)
+    leave_uncommitted_copy(location)
     max(data_files(location)).unlink()
     assert load(*first, csv_file(3, csv_text({}), minute=10)) == 2
     assert rows(spark.table(table), "file_id") == [(1,), (1,), (1,), (3,)]
