@@ -1,6 +1,7 @@
 """Bringing new responses into tables that already hold data. Days that get nothing new aren't rewritten."""
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from milepost.functions.times import MINUTE, time_slot
 from milepost.jobs.screening import screened_responses
@@ -31,10 +32,9 @@ def merge_snapshots(responses: DataFrame, history: PartitionedTable, quarantine:
     return applied
 
 
-def with_snapshot_origin(history: DataFrame, applied: DataFrame) -> DataFrame:
-    """Add ``origin``: ``added`` for the rows of the ``applied`` snapshots and ``kept`` for the rest."""
-    marked = skew_safe_join(history, applied.selectExpr("*", "'added' AS origin"), ["region", "date"], "left")
-    return marked.selectExpr(*history.columns, "coalesce(origin, 'kept') AS origin")
+def read_merged_history(history: PartitionedTable, applied: DataFrame) -> DataFrame:
+    """The history with ``origin``: ``added`` for the rows of the ``applied`` snapshots and ``kept`` for the rest."""
+    return read_with_origin(history, applied.withColumn("origin", F.lit("added")))
 
 
 def upsert_observations(responses: DataFrame, archive: PartitionedTable, quarantine: str) -> DataFrame:
@@ -56,6 +56,12 @@ def upsert_observations(responses: DataFrame, archive: PartitionedTable, quarant
     return changes
 
 
-def with_observation_origin(archive: DataFrame, changes: DataFrame) -> DataFrame:
-    """Add ``origin``: that of ``changes`` for the upserted rows and ``kept`` for the rest."""
-    return archive.join(changes, ["city", "ts"], "left").fillna({"origin": "kept"})
+def read_with_origin(table: PartitionedTable, changes: DataFrame) -> DataFrame:
+    """The table with the ``origin`` of the row of ``changes`` that matches in all its other columns, or ``kept``.
+
+    Only the days that have changes are joined.
+    """
+    changed, keys = table.touched_by(changes), changes.drop("origin").columns
+    marked = skew_safe_join(table.read(changed), changes, keys, "left")
+    unchanged = table.read(sorted(set(table.partitions()).difference(changed)))
+    return unchanged.unionByName(marked, allowMissingColumns=True).fillna({"origin": "kept"})

@@ -64,7 +64,7 @@ def incident_history_merge(spark: SparkSession, data_dir: str) -> DataFrame:
     output = new_run_folder(spark, "history-merge")
     history = _filled(history_table(spark, f"{output}/history"), data_dir, "incident_history")
     applied = merge.merge_snapshots(read_table(spark, data_dir, "incident_responses"), history, output)
-    return merge.with_snapshot_origin(history.read(), applied)
+    return merge.read_merged_history(history, applied)
 
 
 def weather_archive_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -76,7 +76,7 @@ def weather_archive_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     output = new_run_folder(spark, "weather-upsert")
     archive = _filled(observation_table(spark, f"{output}/observations"), data_dir, "weather_archive")
     changes = merge.upsert_observations(read_table(spark, data_dir, "forecast_responses"), archive, output)
-    return merge.with_observation_origin(archive.read(), changes)
+    return merge.read_with_origin(archive, changes)
 
 
 def incident_register_upsert(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -105,11 +105,16 @@ class RecordedTransport:
 
     responses: DataFrame
     requests_in_flight: int = 1
+    max_broadcast_ticks: int = 250_000
 
     def distribute(self, requests: DataFrame, feed: Feed) -> DataFrame:
         in_turn = Window.partitionBy("request_key", "tick_at").orderBy("fetched_at", "response_id")
+        ticks = requests.select("tick_at").distinct()
+        if ticks.count() <= self.max_broadcast_ticks:
+            # Spark can't foresee how few they are, and would shuffle every body just to meet them.
+            ticks = F.broadcast(ticks)
         recorded = (
-            responses_by_run(self.responses, requests.select("tick_at").distinct(), feed)
+            responses_by_run(self.responses, ticks, feed)
             .withColumn("attempt", F.row_number().over(in_turn))
             .where(F.col("attempt") <= MAX_ATTEMPTS)
             .groupBy("request_key", "tick_at")

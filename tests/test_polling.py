@@ -94,7 +94,8 @@ def test_a_long_schedule_gives_the_same_requests_as_a_short_one(spark):
     assert rows(fan_out(targets, schedule, max_inline_ticks=2)) == expected
 
 
-def test_a_request_is_retried_twice_and_every_answer_lands(spark, out):
+@pytest.mark.parametrize("max_broadcast_ticks", [0, 1])
+def test_a_request_is_retried_twice_and_every_answer_lands(spark, out, max_broadcast_ticks):
     recorded = responses(
         spark,
         response(1, None, at(0, 1), "recovers", status=503, error="503 for /json?key=FAKE1"),
@@ -105,7 +106,8 @@ def test_a_request_is_retried_twice_and_every_answer_lands(spark, out):
         response(21, "{}", at(5), "runs_out"),
     )
     listed = regions(spark, "recovers", "too_late", "runs_out", "silent")
-    landed = fetch_incidents(listed, ticks(spark, INCIDENTS, 0), RecordedTransport(recorded), out, ROADS)
+    service = RecordedTransport(recorded, max_broadcast_ticks=max_broadcast_ticks)
+    landed = fetch_incidents(listed, ticks(spark, INCIDENTS, 0), service, out, ROADS)
     assert rows(landed, "request_key", "attempts", "outcome", "response_id") == [
         ("recovers", 3, "ok", 3),
         ("runs_out", 3, "failed", 20),
