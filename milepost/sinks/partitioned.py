@@ -19,6 +19,10 @@ from milepost.operators.rows import skew_safe_join, without_keys_of
 from milepost.sinks import locations
 
 
+class TableLayoutError(RuntimeError):
+    """A table's folder holds something that an update would overlook, such as files that aren't laid out by day."""
+
+
 @dataclass(frozen=True)
 class Layout:
     """Folders are named ``<name>=<value>``, where ``value`` derives from the never-null column ``source``."""
@@ -74,8 +78,10 @@ class PartitionedTable:
     def partitions(self) -> list[str]:
         """The partitions that have been written, from one listing of the table's folder."""
         prefix = f"{self.layout.name}="
-        names = locations.children(self.spark, self.path)
-        return sorted(name.removeprefix(prefix) for name in names if name.startswith(prefix))
+        names = [name for name in locations.children(self.spark, self.path) if not name.startswith(("_", "."))]
+        if strangers := [name for name in names if not name.startswith(prefix)]:
+            raise TableLayoutError(f"{self.path} should only hold {prefix}... folders, but it has {strangers[0]!r}.")
+        return sorted(name.removeprefix(prefix) for name in names)
 
     def read(self, partitions: Sequence[str] | None = None) -> DataFrame:
         """All rows, or those of the named partitions, in which case no other partition's files are even listed."""

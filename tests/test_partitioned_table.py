@@ -5,7 +5,7 @@ from pathlib import Path
 import pytest
 from pyspark.sql import functions as F
 
-from milepost.sinks.partitioned import PartitionedTable, by_day
+from milepost.sinks.partitioned import PartitionedTable, TableLayoutError, by_day
 from tests.support.builders import at, data_files, frame, rows
 from tests.support.faults import Stopped, leave_uncommitted_copy, stopped_at_write
 
@@ -38,6 +38,13 @@ def test_a_table_that_was_never_written_is_empty(spark, out):
     assert (dict(empty.dtypes), empty.count()) == (SCHEMA, 0)
 
 
+def test_a_folder_with_another_layout_is_not_updated(spark, out, entries):
+    entries(("a", 0, 1)).write.parquet(out)
+    with pytest.raises(TableLayoutError, match="should only hold day="):
+        PartitionedTable(spark, out, SCHEMA, by_day("seen")).upsert(entries(("a", 0, 5)), KEY, greatest)
+    assert rows(spark.read.parquet(out), "name", "n") == [("a", 1)]
+
+
 def test_an_upsert_rewrites_only_the_days_that_it_touches(table, entries):
     before = data_files(table.path)
     table.upsert(entries(("a", 0, 5), ("d", 2, 1)), KEY, greatest)
