@@ -26,18 +26,18 @@ def connected_components(edges: DataFrame, edges_at_a_time: int = EDGES_AT_A_TIM
     """``node, component`` for every node of ``edges``, where a component is named by its least node.
 
     ``edges`` has the node ids ``a`` and ``b``, and ``near``: any value that edges which are likely to touch
-    tend to share. In each pass every task contracts the edges that it is given to one label per local
+    tend to share. In each pass every task reduces the edges that it is given to one label per local
     component. Nodes that got different labels in different tasks link those labels, and these links are the
     edges of the next pass. No task needs a whole component, nor all edges of one node.
     """
 
-    def contract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def label(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         return map(_label_nodes, _portions(batches, edges_at_a_time))
 
     passes = []
     while True:
         gathered = edges.hint("rebalance", "near").sortWithinPartitions("near").select("a", "b")
-        labels = checkpoint(gathered.mapInArrow(contract, "node binary, label binary"))
+        labels = checkpoint(gathered.mapInArrow(label, "node binary, label binary"))
         least = labels.groupBy("node").agg(F.min("label").alias("component"))
         passes.append(least)
         links = checkpoint(labels.join(least, "node").where("label != component").drop("node").distinct())

@@ -22,6 +22,13 @@ def qualify(spark: SparkSession, location: str) -> str:
     return file_system.makeQualified(path).toUri().toASCIIString()
 
 
+def ensure_folder(spark: SparkSession, location: str) -> str:
+    """Make the folder at ``location`` if it is missing, and return its full path."""
+    file_system, path = _resolve(spark, location)
+    file_system.mkdirs(path)
+    return file_system.makeQualified(path).toString()
+
+
 def own_attempt() -> dict[str, int]:
     """Writer options that give a write a work folder of its own.
 

@@ -38,7 +38,7 @@ def write_objects(objects: DataFrame, root: str) -> DataFrame:
     uri = _store_uri(objects.sparkSession, root)
 
     def put_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        store = _Store(uri)
+        store = ObjectStore(uri)
         for batch in batches:
             store.for_each(store.put, batch["path"].to_pylist(), batch["content"].to_pylist())
             yield batch.drop_columns("content")
@@ -54,7 +54,7 @@ def list_objects(folders: DataFrame, root: str) -> DataFrame:
     uri = _store_uri(folders.sparkSession, root)
 
     def list_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        store = _Store(uri)
+        store = ObjectStore(uri)
         for batch in batches:
             for index, folder in enumerate(batch["folder"].to_pylist()):
                 if found := store.objects_in(folder):
@@ -72,7 +72,7 @@ def read_objects(listing: DataFrame, root: str) -> DataFrame:
     uri = _store_uri(listing.sparkSession, root)
 
     def get_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        store = _Store(uri)
+        store = ObjectStore(uri)
         for batch in batches:
             for part in pa.Table.from_batches([batch]).to_batches(max_chunksize=256):
                 contents = store.for_each(store.get, part["path"].to_pylist())
@@ -94,7 +94,7 @@ def _store_uri(spark: SparkSession, root: str) -> str:
     return re.sub(r"^s3[an]:", "s3:", uri)
 
 
-class _Store:
+class ObjectStore:
     """One task's connection to the store."""
 
     def __init__(self, uri: str) -> None:
@@ -102,12 +102,14 @@ class _Store:
         self._last_folder: str | None = None
 
     def for_each(self, action: Callable, *arguments: Sequence) -> list:
+        """Like ``map``, with several requests open at a time if the store is remote."""
         if self._files.type_name == "local":
             return list(map(action, *arguments))
         with ThreadPoolExecutor(_REQUESTS_IN_FLIGHT) as pool:
             return list(pool.map(action, *arguments))
 
     def put(self, path: str, text: str) -> None:
+        """Store ``text``, zipped, in place of whatever is at ``path``."""
         target, data = self._locate(path), gzip.compress(text.encode(), _COMPRESSION_LEVEL, mtime=0)
         if self._files.type_name not in ("local", "hdfs"):
             self._write(target, data)
@@ -122,10 +124,12 @@ class _Store:
         self._files.move(draft, target)
 
     def get(self, path: str) -> str | None:
+        """The text at ``path``, or None if the object is damaged."""
         with self._files.open_input_file(self._locate(path)) as file:
             return _unzip(file.read())
 
     def objects_in(self, folder: str) -> Sequence[pyarrow.fs.FileInfo]:
+        """The gzip objects directly in ``folder``."""
         entries = self._files.get_file_info(pyarrow.fs.FileSelector(self._locate(folder), allow_not_found=True))
         return [entry for entry in entries if entry.is_file and entry.extension == "gz"]
 

@@ -32,8 +32,10 @@ def ensure_upload_table(spark: SparkSession, table: str, location: str | None =
         return
     columns = schemas.ddl({**schemas.LOADED_INCIDENT, "day": "date"})
     create = f"CREATE TABLE IDENTIFIER(:table) ({columns}) USING parquet PARTITIONED BY (day)"
-    spark.sql(create if location is None else f"{create} LOCATION :location", {"table": table, "location": location})
-    if location is not None and locations.children(spark, location):
+    if location is None:
+        spark.sql(create, {"table": table})
+    else:
+        spark.sql(f"{create} LOCATION :folder", {"table": table, "folder": locations.ensure_folder(spark, location)})
         spark.catalog.recoverPartitions(table)
 
 

@@ -17,6 +17,7 @@ from milepost.jobs.takeover import import_incident_objects, import_weather_objec
 from milepost.operators.csv_files import loaded_rows, validate_uploads
 from milepost.operators.responses import RejectedResponseError
 from milepost.sinks.incident_archive import manifest_table, read_incident_archive
+from milepost.sinks.objects import ObjectStore
 from milepost.sinks.quarantine import alert_quarantine, file_quarantine, object_quarantine, response_quarantine
 from milepost.sinks.warehouse import history_table
 from milepost.sinks.weather_archive import read_weather_archive
@@ -130,6 +131,14 @@ def test_incident_objects_have_exact_names_and_text_and_are_replaced_whole(spark
     }
 
 
+def test_overlapping_requests_to_a_store_keep_each_text_with_its_name():
+    store, names = ObjectStore("mock:///"), [f"{number}.gz" for number in range(200)]
+    for version in ("old", "ñew"):
+        texts = [f"{version} {name}" for name in names]
+        store.for_each(store.put, names, texts)
+        assert store.for_each(store.get, names) == texts
+
+
 def test_a_name_from_the_data_cannot_lead_out_of_the_output(spark, tmp_path):
     root = tmp_path / "deep" / "the störe %41"
     hostile = [snapshot(i, at(), key=key) for i, key in enumerate(["..", "../..", "/top", "", "."])]

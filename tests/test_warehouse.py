@@ -1,6 +1,7 @@
 """Loading, merging and tidying the warehouse tables. The broken files are made up for the tests."""
 
 import json
+import os
 
 from hypothesis import given
 from hypothesis import strategies as st
@@ -93,6 +94,12 @@ def test_a_table_that_the_catalog_has_forgotten_is_taken_up_from_its_location(sp
     assert rows(spark.read.parquet(f"{out}/table"), "file_id") == [(1,), (2,), (3,)]
 
 
+def test_a_relative_table_location_means_what_it_does_for_any_other_output(spark, out):
+    files = validate_uploads(uploads(spark, csv_file(1, csv_text({}))))
+    warehouse.load_files(files, new_table_name("incidents"), out, os.path.relpath(f"{out}/table"))
+    assert len(data_files(f"{out}/table")) == 1
+
+
 def test_rows_count_as_loaded_even_if_their_day_never_reached_the_catalog(spark, out):
     table, files = new_table_name("incidents"), validate_uploads(uploads(spark, csv_file(1, csv_text({}))))
     warehouse.load_files(files, table, out, f"{out}/the table's place")
