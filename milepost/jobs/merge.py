@@ -46,14 +46,11 @@ def upsert_observations(responses: DataFrame, archive: PartitionedTable, quarant
     with screened_responses(validate_forecast_responses(responses), quarantine) as judged:
         latest = latest_per_city_minute(project_current_weather(judged))
         news = checkpoint(latest.selectExpr(*archive.schema).withColumn("minute", minute))
-    touched = archive.touched_by(news)
-    stored = archive.read(touched).withColumn("minute", minute)
-    taken = stored.selectExpr(*_CITY_MINUTE, "'replaced' AS origin").distinct()
-    changes = checkpoint(
-        news.join(taken, _CITY_MINUTE, "left").selectExpr("city", "ts", "coalesce(origin, 'added') AS origin")
-    )
-    archive.rewrite(touched, news.unionByName(stored.join(news, _CITY_MINUTE, "left_anti")))
-    return changes
+    stored = archive.read_for_update(news).select("city", "ts", minute.alias("minute"))
+    displaced = checkpoint(stored.join(news, _CITY_MINUTE, "left_semi"))
+    archive.replace(news, scope=news.select("city", "ts").union(displaced.select("city", "ts")))
+    taken = displaced.select(*_CITY_MINUTE, F.lit("replaced").alias("origin")).distinct()
+    return news.join(taken, _CITY_MINUTE, "left").select("city", "ts", "origin").fillna({"origin": "added"})
 
 
 def read_with_origin(table: PartitionedTable, changes: DataFrame) -> DataFrame:

@@ -152,6 +152,15 @@ def test_an_upsert_replaces_whole_minutes_and_nothing_else(spark, out):
     ]
 
 
+def test_an_upsert_of_new_minutes_only_appends(spark, out):
+    table = observation_table(spark, f"{out}/observations")
+    table.overwrite(frame(spark, table.schema, [{"city": "north", "ts": epoch()}]))
+    before = data_files(table.path)
+    merge.upsert_observations(responses(spark, response(1, forecast_body(epoch(60)))), table, out)
+    assert rows(table.read(), "ts") == [(epoch(),), (epoch(60),)]
+    assert before < data_files(table.path)
+
+
 def test_a_late_snapshot_never_overrides_newer_state_in_the_register(spark, out):
     table = register.register_table(spark, out)
     register.build_register(history(spark, sighting("a", at(10), category="Wind", delay=5), sighting("h")), table)
