@@ -1,11 +1,14 @@
 """Looking at locations through the session's own file systems, so that any scheme Spark knows works."""
 
+import re
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
+from milepost.session import new_run_folder
+
 _READY = "_ready"
 _PUBLISHED = "_published"
 
@@ -22,6 +25,16 @@ def qualify(spark: SparkSession, location: str) -> str:
     return file_system.makeQualified(path).toUri().toASCIIString()
 
 
+def store_uri(spark: SparkSession, location: str) -> str:
+    """``location`` as a URI that tasks can open with PyArrow's file systems."""
+    return arrow_uri(location if "://" in location else qualify(spark, location))
+
+
+def arrow_uri(uri: str) -> str:
+    """``uri`` with Hadoop's names for a store replaced by PyArrow's."""
+    return re.sub(r"^s3[an]:", "s3:", uri)
+
+
 def ensure_folder(spark: SparkSession, location: str) -> str:
     """Make the folder at ``location`` if it is missing, and return its full path."""
     file_system, path = _resolve(spark, location)
@@ -37,6 +50,17 @@ def own_attempt() -> dict[str, int]:
     return {"mapreduce.job.application.attempt.id": uuid.uuid4().int % 2**31}
 
 
+@contextmanager
+def scratch_folder(spark: SparkSession, job: str) -> Iterator[str]:
+    """A new folder in the shared one, which is removed with all that it holds when the block ends."""
+    folder = ensure_folder(spark, new_run_folder(spark, job))
+    try:
+        yield folder
+    finally:
+        file_system, made_here = _resolve(spark, folder)
+        file_system.delete(made_here, True)
+
+
 @contextmanager
 def staged(rows: DataFrame, staging: str) -> Iterator[DataFrame]:
     """Write ``rows`` to a new folder under ``staging`` and hand back that copy for publishing.

@@ -6,7 +6,6 @@ of the location picks the store: ``gs://``, ``s3://`` or ``s3a://``, ``hdfs://``
 
 import gzip
 import posixpath
-import re
 import uuid
 import zlib
 from collections.abc import Callable, Iterator, Sequence
@@ -35,7 +34,7 @@ def write_objects(objects: DataFrame, root: str) -> DataFrame:
 
     An existing object is replaced whole. The same content gives the same bytes, so a retried task is harmless.
     """
-    uri = _store_uri(objects.sparkSession, root)
+    uri = locations.store_uri(objects.sparkSession, root)
 
     def put_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         store = ObjectStore(uri)
@@ -51,7 +50,7 @@ def list_objects(folders: DataFrame, root: str) -> DataFrame:
 
     Tasks do the listing, and the result is spread anew so that a large folder isn't then read by one task.
     """
-    uri = _store_uri(folders.sparkSession, root)
+    uri = locations.store_uri(folders.sparkSession, root)
 
     def list_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         store = ObjectStore(uri)
@@ -69,7 +68,7 @@ def list_objects(folders: DataFrame, root: str) -> DataFrame:
 
 def read_objects(listing: DataFrame, root: str) -> DataFrame:
     """Add ``content``: the text of the object at each row's ``path`` under ``root``, or null if it is damaged."""
-    uri = _store_uri(listing.sparkSession, root)
+    uri = locations.store_uri(listing.sparkSession, root)
 
     def get_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         store = ObjectStore(uri)
@@ -89,11 +88,6 @@ def _unzip(data: bytes) -> str | None:
         return None
 
 
-def _store_uri(spark: SparkSession, root: str) -> str:
-    uri = root if "://" in root else locations.qualify(spark, root)
-    return re.sub(r"^s3[an]:", "s3:", uri)
-
-
 class ObjectStore:
     """One task's connection to the store."""
 
