@@ -112,7 +112,7 @@ class _Spans:
     def question(self, memo: bytes = b"") -> Question:
         """Ask for each name's earliest document. Its first words go into the tag, to say more than the bucket does."""
         openings = name_pairs(self._texts.names[self._first], self._texts.names[self._first + 1])
-        return Question(self._names, self._names ^ openings, self._first_ids, memo)
+        return Question(self._names, name_pairs(self._names, openings), self._first_ids, memo)
 
     def occur_twice(self, answers: Answers) -> np.ndarray:
         """Which spans have an equal anywhere else."""
