@@ -30,11 +30,11 @@ def parse_json_object(text: ColumnOrName, members: str) -> Column:
     """
     seal = F.xxhash64(text)
     sealed = F.concat(F.lit('{"_pair":['), text, F.lit(',{"_seal":'), seal.cast("string"), F.lit("}]}"))
-    schema = f"_pair array<struct<{members}, _seal: bigint>>, _misfit string"
+    schema = f"_pair array<struct<{members}, _seal: variant>>, _misfit string"
     parsed = F.from_json(sealed, schema, {**_STANDARD_JSON, "columnNameOfCorruptRecord": "_misfit"})
 
     def is_intact(envelope: Column) -> Column:
-        return envelope["_misfit"].isNull() & (F.get(envelope["_pair"], 1)["_seal"] == seal)
+        return envelope["_misfit"].isNull() & (F.get(envelope["_pair"], 1)["_seal"].try_cast("bigint") == seal)
 
     intact = F.get(F.filter(F.array(parsed), is_intact), 0)
     return intact["_pair"][0]
@@ -61,8 +61,9 @@ def json_number(value: ColumnOrName) -> Column:
 
 def json_integer(value: Column) -> Column:
     """A whole JSON number that fits 64 bits (``6.0`` and ``6e0`` are 6), or null."""
-    with_exponent = F.when(json_number(value) % 1 == 0, value.try_cast("bigint"))
-    return F.coalesce(F.to_json(value).try_cast("bigint"), with_exponent)
+    # A number without an exponent is held as an exact decimal, which prints as an integer just if it is whole.
+    is_whole_double = (json_number(value) % 1 == 0) & (F.schema_of_variant(value) == "DOUBLE")
+    return F.coalesce(F.to_json(value).try_cast("bigint"), F.when(is_whole_double, value.try_cast("bigint")))
 
 
 def json_epoch(value: Column) -> Column:

@@ -176,3 +176,10 @@ def test_alerts_come_as_an_array_or_alone_and_are_judged_one_by_one(spark):
     routed = forecasts.route_weather(judged)
     assert routed["current"].count() == len(sent)
     assert rows(routed["alerts"], "lat", "lon", "expires") == [(1.0, 2.0, at(90)), *[(40.5, -74.0, at(90))] * 2]
+
+
+def test_no_unknown_key_spoils_a_body_and_no_fraction_passes_for_an_integer(spark):
+    delays = {"9007199254740993.5": None, "1.00000000000000001": None, "9007199254740993.0": 2**53 + 1, "12e1": 120}
+    body = json.dumps(incident_body(*[incident(dl=f"<{delay}>") for delay in delays]) | {"_seal": "x"})
+    snapshots = incidents.valid_snapshots(responses(spark, response(1, body.replace('"<', "").replace('>"', ""))))
+    assert rows(incidents.clustered_incidents(snapshots), "child_pos", "delay") == list(enumerate(delays.values()))
