@@ -28,7 +28,6 @@ GAP_MINUTES = 15
 TRACK = ("region", "incedent_id")
 
 _ONSET_COLUMNS = ("region", "category", "magnitude", "road", "location")
-_LIFETIME_COLUMNS = ("first_seen", "last_seen", "minutes", "sightings", "regions", "max_delay", "max_length")
 
 
 def identified(history: DataFrame) -> DataFrame:
@@ -48,7 +47,7 @@ def end_of(history: DataFrame) -> Column:
 
 def at_onset(column: str) -> Column:
     """Aggregate: the least non-null value of ``column`` among the group's earliest rows, or null."""
-    return F.min(F.struct("date", F.isnull(column), column))[column].alias(column)
+    return F.min(_onset_order(column))[column].alias(column)
 
 
 def incident_summaries(history: DataFrame, *more: Column) -> DataFrame:
@@ -57,14 +56,13 @@ def incident_summaries(history: DataFrame, *more: Column) -> DataFrame:
     It is a single aggregation that is combined before the shuffle, and Spark drops the parts that the
     caller doesn't select. ``minutes`` counts one polling interval for the last sighting.
     """
-    elapsed = F.floor(micros_between(F.min("date"), F.max("date")) / MICROS_PER_MINUTE)
     return (
         identified(history)
         .groupBy("incedent_id")
         .agg(
             F.min("date").alias("first_seen"),
             F.max("date").alias("last_seen"),
-            (elapsed + INCIDENTS.interval_seconds // MINUTE).alias("minutes"),
+            _minutes(F.min("date"), F.max("date")),
             F.max("delay").alias("max_delay"),
             F.max("length").alias("max_length"),
             *map(at_onset, _ONSET_COLUMNS),
@@ -85,12 +83,30 @@ def mapped_incidents(history: DataFrame) -> DataFrame:
 
 
 def lifetimes(history: DataFrame) -> DataFrame:
-    """One row per incident: where and how it began, how long it lasted and its worst delay."""
-    hourly = _count_dates(identified(history), ["incedent_id"], block_minutes=60)
-    sightings = hourly.groupBy("incedent_id").agg(F.sum("sightings").alias("sightings"))
-    regions = identified(history).groupBy("incedent_id").agg(F.count_distinct("region").alias("regions"))
-    counted = incident_summaries(history).join(sightings, "incedent_id").join(regions, "incedent_id")
-    return with_point(counted.select("incedent_id", *_LIFETIME_COLUMNS, *_ONSET_COLUMNS))
+    """One row per incident: where and how it began, how long it lasted and its worst delay.
+
+    The history is scanned once, into one row per incident and hour from which all columns derive.
+    """
+    hourly = _count_dates(
+        identified(history),
+        ["incedent_id"],
+        60,
+        F.min("date").alias("earliest"),
+        F.max("date").alias("latest"),
+        F.collect_set("region").alias("seen_in"),
+        *[F.max(name).alias(name) for name in ("delay", "length")],
+        *[F.min(_onset_order(name)).alias(name) for name in _ONSET_COLUMNS],
+    )
+    incidents = hourly.groupBy("incedent_id").agg(
+        F.min("earliest").alias("first_seen"),
+        F.max("latest").alias("last_seen"),
+        _minutes(F.min("earliest"), F.max("latest")),
+        F.sum("sightings").alias("sightings"),
+        F.size(F.array_distinct(F.flatten(F.collect_set("seen_in")))).cast("bigint").alias("regions"),
+        *[F.max(name).alias(f"max_{name}") for name in ("delay", "length")],
+        *[F.min(name)[name].alias(name) for name in _ONSET_COLUMNS],
+    )
+    return with_point(incidents)
 
 
 def episodes(history: DataFrame) -> DataFrame:
@@ -239,6 +255,15 @@ def snapshot_changes(snapshots: DataFrame) -> DataFrame:
     )
 
 
+def _onset_order(column: str) -> Column:
+    return F.struct("date", F.isnull(column), column)
+
+
+def _minutes(first_seen: Column, last_seen: Column) -> Column:
+    elapsed = F.floor(micros_between(first_seen, last_seen) / MICROS_PER_MINUTE)
+    return (elapsed + INCIDENTS.interval_seconds // MINUTE).alias("minutes")
+
+
 def _count_dates(rows: DataFrame, keys: Sequence[str], block_minutes: int, *more: Column) -> DataFrame:
     """Count each key's distinct dates, as ``sightings``, within blocks of at most 64 minutes.
 
