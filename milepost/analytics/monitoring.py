@@ -3,15 +3,15 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from milepost.feeds import INCIDENTS, MAX_ATTEMPTS, WEATHER
+from milepost.feeds import INCIDENTS, MAX_ATTEMPTS, WEATHER, Feed
 from milepost.functions.text import redact_keys
 from milepost.functions.times import HOUR, MICROS_PER_SECOND, floor_time
 from milepost.operators.cities import city_sites
 from milepost.operators.forecasts import validate_forecast_responses
 from milepost.operators.incidents import Detail, valid_snapshots, validate_incident_responses, winning_snapshots
-from milepost.operators.requests import region_targets, responses_by_run
-from milepost.operators.responses import accepted, both_feeds, request_failure
-from milepost.operators.rows import RESPONSE_ORDER, union_all
+from milepost.operators.requests import feed_ticks, region_targets, responses_by_run
+from milepost.operators.responses import accepted, attempt_succeeded, both_feeds, request_failure
+from milepost.operators.rows import RESPONSE_ORDER
 from milepost.operators.sequences import number_runs
 
 MIN_FROZEN_SNAPSHOTS = 3
@@ -112,17 +112,19 @@ def unserved_runs(
 def attempt_outcomes(ticks: DataFrame, incident_responses: DataFrame, forecast_responses: DataFrame) -> DataFrame:
     """Per feed, for the first try and each retry: how often it was needed, and how often and how soon it worked.
 
-    An attempt works if the service answers without an error. The wait is counted from the run's tick.
+    An attempt works by the rule that the fetch retries by. The wait is counted from the run's tick.
     """
-    ticks, responses = ticks.distinct(), {INCIDENTS: incident_responses, WEATHER: forecast_responses}
-    attempts = union_all(
-        responses_by_run(rows, ticks.where(F.col("feed") == feed.name), feed) for feed, rows in responses.items()
-    )
+
+    def attempts_of(feed: Feed, responses: DataFrame) -> DataFrame:
+        judged = responses.select("request_key", *RESPONSE_ORDER, attempt_succeeded(feed).alias("worked"))
+        return responses_by_run(judged, feed_ticks(ticks, feed), feed)
+
+    attempts = both_feeds(attempts_of(INCIDENTS, incident_responses), attempts_of(WEATHER, forecast_responses))
     in_turn = Window.partitionBy("feed", "request_key", "tick_at").orderBy(*RESPONSE_ORDER)
     worked_before = F.bool_or("worked").over(in_turn.rowsBetween(Window.unboundedPreceding, -1))
     waited = (F.unix_micros("fetched_at") - F.unix_micros("tick_at")) / MICROS_PER_SECOND
     return (
-        attempts.withColumns({"attempt": F.row_number().over(in_turn), "worked": request_failure().isNull()})
+        attempts.withColumn("attempt", F.row_number().over(in_turn))
         .where(F.col("attempt") <= MAX_ATTEMPTS)
         .withColumn("needless", worked_before)
         .where("needless IS NOT TRUE")

@@ -8,7 +8,7 @@ from collections.abc import Iterable
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from milepost.feeds import INCIDENTS, WEATHER
+from milepost.feeds import INCIDENTS, WEATHER, Feed
 from milepost.functions.json_values import is_json_value, parse_json_object
 from milepost.operators.rows import with_computed_once
 
@@ -31,6 +31,12 @@ def request_failure() -> Column:
     )
 
 
+def attempt_succeeded(feed: Feed) -> Column:
+    """Whether an attempt needs no retry: it brought one JSON value, and a Date header if the feed goes by that."""
+    dated = F.col("http_date").isNotNull() | F.lit(not feed.needs_date_header)
+    return request_failure().isNull() & dated & is_json_value("body")
+
+
 def split_http_errors(responses: DataFrame) -> tuple[DataFrame, DataFrame]:
     """The attempts that were answered and those that failed. Bodies aren't examined."""
     failure = request_failure()

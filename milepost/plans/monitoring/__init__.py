@@ -28,8 +28,8 @@ def feed_health_hourly(spark: SparkSession, data_dir: str) -> DataFrame:
 def retry_yield(spark: SparkSession, data_dir: str) -> DataFrame:
     """What the first try and each retry achieve, which shows whether the retries are worth their requests.
 
-    One row per feed and attempt: how often it was made, how often the service then answered without an error, and
-    how long after the tick.
+    One row per feed and attempt: how often it was made, how often its answer needed no retry, and how long after the
+    tick that answer came.
     """
     return monitoring.attempt_outcomes(*read_tables(spark, data_dir, "poll_ticks", *_RESPONSES))
 
