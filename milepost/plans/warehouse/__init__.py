@@ -3,8 +3,6 @@
 The given tables are never changed: a query that updates one first writes a copy of it to work on.
 """
 
-from dataclasses import replace
-
 from pyspark.sql import DataFrame, SparkSession
 
 from milepost.jobs import maintenance, merge, register, warehouse
@@ -12,7 +10,7 @@ from milepost.operators.csv_files import LOADED_COLUMNS, load_report, validate_u
 from milepost.session import new_run_folder, new_table_name
 from milepost.sinks.partitioned import PartitionedTable
 from milepost.sinks.warehouse import history_table, observation_table
-from milepost.sources.tables import has_few_splits, read_table, read_tables, table_path
+from milepost.sources.tables import read_table, read_tables, table_path
 
 
 def warehouse_load_report(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -123,7 +121,6 @@ def weather_location_migration(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _filled(table: PartitionedTable, data_dir: str, name: str) -> PartitionedTable:
-    """``table`` holding a copy of the table ``name``, which is grouped by time and needs no shuffle if large."""
-    given = read_table(table.spark, data_dir, name)
-    replace(table, gather=has_few_splits(given)).overwrite(given)
+    """``table`` holding a copy of the table ``name``."""
+    table.overwrite(read_table(table.spark, data_dir, name))
     return table

@@ -214,3 +214,11 @@ def test_a_rerun_of_the_city_hours_replaces_the_days_that_it_covers(spark, out):
 
     publish(1.0, 0, 1)
     assert rows(publish(2.0, 1), "hour", "temp") == [(at(), 1.0), (at(days=1), 2.0)]
+
+
+def test_many_input_partitions_in_no_order_of_time_give_one_file_a_day(spark, out):
+    history = frame(spark, schemas.INCIDENT_HISTORY, [sighting(str(n), at(days=n % 14)) for n in range(1000)])
+    maintenance.migrate_incident_locations(history.repartition(32), out)
+    assert len(data_files(out)) == 14
+    maintenance.migrate_incident_locations(history.repartition(32), out)
+    assert len(data_files(out)) == 14
