@@ -4,6 +4,8 @@ Durations spread over orders of magnitude, so the model is a ridge regression on
 fitted from the normal equations, which takes one pass over the incidents.
 """
 
+import math
+
 from pyspark.ml.regression import LinearRegression, LinearRegressionModel
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -11,7 +13,15 @@ from pyspark.sql import functions as F
 from milepost.feeds import INCIDENTS
 from milepost.functions.codes import CATEGORIES, MAGNITUDES
 from milepost.functions.times import MICROS_PER_MINUTE, MINUTE, micros_between, parse_zoned_time
-from milepost.models.features import HOLDOUT_DAYS, SETTLING_DAYS, incident_onsets, log_size, one_hot, vector
+from milepost.models.features import (
+    HOLDOUT_DAYS,
+    SETTLING_DAYS,
+    incident_onsets,
+    log_size,
+    one_hot,
+    training_examples,
+    vector,
+)
 from milepost.session import checkpoint
 
 _SHORTEST_MINUTES = INCIDENTS.interval_seconds / MINUTE
@@ -20,13 +30,13 @@ _LONGEST_MINUTES = 10 * 365 * 24 * 60
 
 def train_duration_model(incidents: DataFrame, model_path: str) -> None:
     """Fit on incident onsets with known ``minutes`` and save the model at ``model_path``, which must be new."""
-    examples = incidents.select(_features(), F.log("minutes").alias("label"))
+    examples = training_examples(incidents, _features(), F.log("minutes"), prior=[math.log(_SHORTEST_MINUTES)])
     LinearRegression(solver="normal", regParam=1e-3).fit(examples).save(model_path)
 
 
 def predict_durations(incidents: DataFrame, model_path: str) -> DataFrame:
     """Add ``predicted_minutes`` to incident onsets. It is at least one polling interval, and finite."""
-    scored = LinearRegressionModel.load(model_path).transform(incidents.select("*", _features()))
+    scored = LinearRegressionModel.load(model_path).transform(incidents.select("*", vector(_features())))
     bounded = F.least(F.greatest(F.exp("prediction"), F.lit(_SHORTEST_MINUTES)), F.lit(_LONGEST_MINUTES))
     return scored.select(*incidents.columns, bounded.alias("predicted_minutes"))
 
@@ -39,15 +49,12 @@ def backtest_durations(history: DataFrame, model_path: str) -> DataFrame:
     incidents = checkpoint(incident_onsets(history))
     training = incidents.where(F.col("ended_days_ago") >= HOLDOUT_DAYS)
     holdout = incidents.where(F.col("began_days_ago") < HOLDOUT_DAYS).where(F.col("began_days_ago") >= SETTLING_DAYS)
-    if training.isEmpty():
-        predicted = holdout.withColumn("predicted_minutes", F.lit(_SHORTEST_MINUTES))
-    else:
-        train_duration_model(training, model_path)
-        predicted = predict_durations(holdout, model_path)
+    train_duration_model(training, model_path)
+    predicted = predict_durations(holdout, model_path)
     return predicted.selectExpr("incedent_id", "minutes AS actual_minutes", "predicted_minutes")
 
 
-def _features() -> Column:
+def _features() -> list[Column]:
     estimated_minutes = micros_between("first_seen", parse_zoned_time("estimated_end")) / MICROS_PER_MINUTE
     labels = [*one_hot("category", CATEGORIES), *one_hot("magnitude", MAGNITUDES)]
-    return vector([*labels, *log_size("delay"), *log_size("length"), *log_size(estimated_minutes)])
+    return [*labels, *log_size("delay"), *log_size("length"), *log_size(estimated_minutes)]

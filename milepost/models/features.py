@@ -3,7 +3,8 @@
 Labels are encoded against fixed lists: one that the training data never showed is simply all zeros.
 """
 
-from collections.abc import Iterable
+import logging
+from collections.abc import Iterable, Sequence
 
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
@@ -18,6 +19,8 @@ from milepost.functions.times import DAY, MICROS_PER_SECOND, micros_between
 HOLDOUT_DAYS = 4
 SETTLING_DAYS = 1
 
+_log = logging.getLogger(__name__)
+
 
 def one_hot(column: str, values: Iterable[str | int]) -> list[Column]:
     """One feature per value: whether ``column`` equals it."""
@@ -35,6 +38,20 @@ def vector(features: Iterable[ColumnOrName]) -> Column:
     return array_to_vector(F.array(*[as_column(feature).cast("double") for feature in features])).alias("features")
 
 
+def training_examples(
+    rows: DataFrame, features: Sequence[ColumnOrName], label: Column, prior: list[float]
+) -> DataFrame:
+    """``features`` and ``label`` as estimators read them.
+
+    Without any rows, featureless examples with the labels in ``prior`` stand in. The model that they give always
+    answers the same, and is saved and applied like any other.
+    """
+    if not rows.isEmpty():
+        return rows.select(vector(features), label.cast("double").alias("label"))
+    _log.warning("There is nothing to learn from. The model will give the same answer for every row.")
+    return rows.sparkSession.range(1).select(vector([F.lit(0)] * len(features)), F.explode(F.lit(prior)).alias("label"))
+
+
 def days_before(end: ColumnOrName, time: ColumnOrName) -> Column:
     """How many days, with fractions, ``time`` lies before ``end``."""
     return micros_between(time, end) / (DAY * MICROS_PER_SECOND)

@@ -5,19 +5,19 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from milepost.functions.codes import CATEGORIES, SEVERITIES, severity
-from milepost.models.features import HOLDOUT_DAYS, incident_onsets, log_size, one_hot, vector
+from milepost.models.features import HOLDOUT_DAYS, incident_onsets, log_size, one_hot, training_examples, vector
 from milepost.session import checkpoint
 
 
 def train_magnitude_model(incidents: DataFrame, model_path: str) -> None:
     """Fit on Minor, Moderate and Major onsets and save the model at ``model_path``, which must be new."""
-    examples = incidents.select(_features(), (severity("magnitude") - 1).alias("label"))
+    examples = training_examples(incidents, _features(), severity("magnitude") - 1, prior=[0.0, 1.0, 1.0, 2.0])
     LogisticRegression(family="multinomial", regParam=1e-4, maxIter=30, tol=1e-4).fit(examples).save(model_path)
 
 
 def predict_magnitudes(incidents: DataFrame, model_path: str) -> DataFrame:
     """Add ``predicted`` to incident onsets. Their own magnitude plays no part."""
-    scored = LogisticRegressionModel.load(model_path).transform(incidents.select("*", _features()))
+    scored = LogisticRegressionModel.load(model_path).transform(incidents.select("*", vector(_features())))
     label = F.get(F.lit(list(SEVERITIES)), F.col("prediction").cast("int"))
     return scored.select(*incidents.columns, label.alias("predicted"))
 
@@ -35,15 +35,11 @@ def backtest_and_fill_magnitudes(history: DataFrame, model_path: str) -> DataFra
     )
     incidents = checkpoint(incident_onsets(history).withColumn("role", role))
     training, wanted = incidents.where("role = 'train'"), incidents.where("role != 'train'")
-    if training.isEmpty():
-        predicted = wanted.withColumn("predicted", F.lit(SEVERITIES[1]))
-    else:
-        train_magnitude_model(training, model_path)
-        predicted = predict_magnitudes(wanted, model_path)
-    return predicted.select("incedent_id", "role", "magnitude", "predicted")
+    train_magnitude_model(training, model_path)
+    return predict_magnitudes(wanted, model_path).select("incedent_id", "role", "magnitude", "predicted")
 
 
-def _features() -> Column:
+def _features() -> list[Column]:
     """Length says more where the delay is missing, so there it gets a weight of its own."""
     length_alone = F.when(F.col("delay") >= 0, None).otherwise(F.col("length"))
-    return vector([*one_hot("category", CATEGORIES), *log_size("delay"), *log_size("length"), *log_size(length_alone)])
+    return [*one_hot("category", CATEGORIES), *log_size("delay"), *log_size("length"), *log_size(length_alone)]

@@ -3,6 +3,7 @@
 The saved model is a Parquet table of one row: each reading's mean and spread, and the centres.
 """
 
+import logging
 from collections.abc import Sequence
 
 import pyarrow as pa
@@ -18,6 +19,8 @@ MEASURES = ("temp", "wind_speed", "visibility", "cloud_cover", "precip_intensity
 
 _MODEL = "means array<double>, spreads array<double>, centres array<array<double>>"
 
+_log = logging.getLogger(__name__)
+
 
 def train_regimes(observations: DataFrame, model_path: str, regimes: int = 6, seed: int = 7) -> None:
     """Save the scaling and the centres at ``model_path``, which must be new.
@@ -33,6 +36,7 @@ def train_regimes(observations: DataFrame, model_path: str, regimes: int = 6, se
     scores = usable.select(*_standardized(means, spreads))
     few = scores.distinct().take(regimes + 1) if variety <= 2 * regimes else None
     if few is not None and len(few) <= regimes:
+        _log.warning("Only %d distinct observations for %d regimes. Each becomes a centre.", len(few), regimes)
         centres = sorted(map(list, few))
     else:
         model = KMeans(k=regimes, seed=seed, maxIter=50, tol=0.01).fit(scores.select(vector(MEASURES)))

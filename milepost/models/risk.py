@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from milepost.analytics.conditions import WEATHER_KINDS, weather_kind
 from milepost.functions.times import HOUR, hour_of_day, utc_day
-from milepost.models.features import HOLDOUT_DAYS, SETTLING_DAYS, days_before, one_hot, vector
+from milepost.models.features import HOLDOUT_DAYS, SETTLING_DAYS, days_before, one_hot, training_examples, vector
 from milepost.session import checkpoint
 
 
@@ -35,13 +35,13 @@ def risk_examples(conditions: DataFrame) -> DataFrame:
 
 def train_risk_model(examples: DataFrame, model_path: str) -> None:
     """Fit on examples with a known outcome and save the model at ``model_path``, which must be new."""
-    labelled = examples.select(_features(), F.col("actual").cast("double").alias("label"))
+    labelled = training_examples(examples, _features(), F.col("actual"), prior=[0.0, 1.0])
     LogisticRegression(family="binomial", regParam=1e-3, maxIter=30, tol=1e-4).fit(labelled).save(model_path)
 
 
 def predict_risk(examples: DataFrame, model_path: str) -> DataFrame:
     """Add ``risk``, a probability."""
-    scored = LogisticRegressionModel.load(model_path).transform(examples.select("*", _features()))
+    scored = LogisticRegressionModel.load(model_path).transform(examples.select("*", vector(_features())))
     return scored.select(*examples.columns, vector_to_array(F.col("probability"))[1].alias("risk"))
 
 
@@ -52,16 +52,12 @@ def backtest_risk(conditions: DataFrame, model_path: str) -> DataFrame:
     examples = hours.where(F.col("actual").isNotNull()).withColumn("days_ago", days_ago)
     training = examples.where(F.col("days_ago") > HOLDOUT_DAYS)
     holdout = examples.where(F.col("days_ago") <= HOLDOUT_DAYS).where(F.col("days_ago") > SETTLING_DAYS)
-    if training.isEmpty():
-        scored = holdout.withColumn("risk", F.lit(0.5))
-    else:
-        train_risk_model(training, model_path)
-        scored = predict_risk(holdout, model_path)
-    return scored.select("city", "hour", "actual", "risk")
+    train_risk_model(training, model_path)
+    return predict_risk(holdout, model_path).select("city", "hour", "actual", "risk")
 
 
-def _features() -> Column:
+def _features() -> list[Column]:
     """The city's record is the log of the odds that one of its hours was busy, smoothed for short records."""
     record = F.log((F.col("busy_hours") + 0.5) / (F.col("hours") - F.col("busy_hours") + 2))
     labels = [*one_hot("weather", [*WEATHER_KINDS, "unknown"]), *one_hot("hour_of_day", range(24))]
-    return vector([record, F.log1p("incidents"), "under_alert", "weekend", *labels])
+    return [record, F.log1p("incidents"), F.col("under_alert"), F.col("weekend"), *labels]

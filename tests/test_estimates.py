@@ -13,10 +13,11 @@ from pyspark.sql import functions as F
 from milepost import schemas
 from milepost.analytics import sketches
 from milepost.analytics.weather import POSSIBLE_RANGES
+from milepost.jobs.learning import LEARNERS
 from milepost.models import duration, magnitude, regimes, risk
 from milepost.plans import estimates
 from milepost.sources.tables import read_table
-from tests.support.builders import at, frame, rows, sighting
+from tests.support.builders import at, frame, rows, sighting, write_tables
 from tests.support.compare import run_statement
 
 
@@ -201,3 +202,16 @@ def test_saved_regimes_serve_later_observations(spark, out):
     assert rows(regimes.assign_regimes(observations(85, 88, 5, -999), out), "ts", "regime") == [
         (0, warm), (1, warm), (2, cold)
     ]
+
+
+@pytest.mark.parametrize(
+    ("name", "column", "answer"),
+    [("duration", "predicted_minutes", 5), ("magnitude", "predicted", "Moderate"), ("risk", "risk", 0.5)],
+)
+def test_a_model_without_examples_says_so_and_is_saved_like_any_other(
+    spark, tmp_path, awkward_dir, out, caplog, name, column, answer
+):
+    LEARNERS[name].train(spark, str(write_tables(tmp_path)), out)
+    assert "nothing to learn from" in caplog.text
+    answers = LEARNERS[name].score(spark, str(awkward_dir), out).select(column).distinct()
+    assert rows(answers) == [(pytest.approx(answer),)]
