@@ -68,7 +68,6 @@ def cascades(history: DataFrame, reach: Reach = KNOCK_ON, events_per_task: int =
         F.expr("min(leader).incedent_id AS root"),
         F.expr("min(leader).category AS root_category"),
         F.sum("n").alias("cascade_size"),
-        F.count("*").alias("chain_events"),
     )
     members = checkpoint(skew_safe_join(chained, chains.where("cascade_size > 1"), "chain"))
     return (

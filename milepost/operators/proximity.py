@@ -13,22 +13,22 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from milepost.functions.geo import EARTH_RADIUS_KM
 from milepost.functions.times import MICROS_PER_SECOND, time_slot
 from milepost.operators.graph import connected_components, node_id
-from milepost.operators.rows import skew_safe_join, union_all
+from milepost.operators.rows import skew_safe_join
 from milepost.operators.spatial import AXES, cell_of, in_cells_within, squared_length
-from milepost.session import checkpoint
+from milepost.session import cached, checkpoint
 
 _DIMENSIONS = (*AXES, "t")
 
-# A chain with more events than this is searched by the whole cluster, not within one task.
+# A chain is searched in blocks of time that hold about this many events.
 EVENTS_PER_TASK = 250_000
 _COMPARISONS_AT_A_TIME = 1_000_000
-_UNREACHED = -1
+_UNREACHED = np.iinfo(np.int32).max
 
 # Linked events lie at most one unit apart on a task's line. The rest allows for rounding.
 _LINE_REACH = 1.001
@@ -64,7 +64,7 @@ class Reach:
 def link_chains(events: DataFrame, keys: Sequence[str], reach: Reach) -> DataFrame:
     """Add ``chain``, an id shared by the events with equal ``keys`` that links connect, however indirectly."""
     members = checkpoint(_with_cliques(events, keys, reach))
-    touching = _cliques_in_reach(members, members, keys, reach, slots=(0, 1)).where("clique != other")
+    touching = _cliques_in_reach(members, keys, reach).where("clique != other")
     near = F.xxhash64(*keys, F.shiftright("slot", 6)).alias("near")
     edges = touching.select(F.col("clique").alias("a"), F.col("other").alias("b"), near).distinct()
     components = connected_components(edges).withColumnRenamed("node", "clique")
@@ -73,22 +73,24 @@ def link_chains(events: DataFrame, keys: Sequence[str], reach: Reach) -> DataFra
 
 
 def hops_from_roots(events: DataFrame, reach: Reach, events_per_task: int = EVENTS_PER_TASK) -> DataFrame:
-    """``event, hops``: the fewest links from its chain's root. ``events`` is read several times.
+    """``event, hops``: the fewest links from its ``chain``'s ``root``. ``events`` is read several times.
 
-    Beside ``chain`` the events have ``root``, the id of one event in it, and ``chain_events``, its size.
+    Chains are cut into blocks of time, and a task searches a block to any depth from the events whose hops are known.
+    Neighbouring blocks share the events at their border, and rounds pass the hops of those on until none improves.
+    So the number of rounds follows the number of blocks in the longest chain, and not its hops.
     """
-
-    def search(chains: pa.Table) -> pa.Table:
-        return _search_in_task(chains, reach)
-
-    events = events.selectExpr("chain", "event", "event = root AS is_root", *AXES, "t", "chain_events")
-    fits = F.col("chain_events") <= events_per_task
-    in_small, in_large = events.agg(F.count_if(fits), F.count_if(~fits)).first()
-    # Most chains are tiny, so they are dealt into lots that are each about as much as a task can take.
-    lots = in_small // events_per_task + events.sparkSession.sparkContext.defaultParallelism
-    lot = F.pmod(F.xxhash64("chain"), lots)
-    small = events.where(fits).withColumn("lot", lot).groupBy("lot").applyInArrow(search, "event string, hops int")
-    return small.unionByName(_search_on_cluster(events.where(~fits), reach)) if in_large else small
+    seats = checkpoint(_in_blocks(events, reach, events_per_task))
+    known = seats.where("is_root").selectExpr("event", "0 AS hops").distinct()
+    # Sorted and cached, the rows of the blocks that a round doesn't search are skipped unread.
+    with cached(seats.where("is_split").sortWithinPartitions("block")) as split:
+        changed = split.where("is_root")
+        while active := [row.block for row in changed.select(F.explode("blocks").alias("block")).distinct().collect()]:
+            found = _search(split.where(F.col("block").isin(active)), known, reach, events_per_task)
+            offers = found.where("size(blocks) > 1").unionByName(known, allowMissingColumns=True)
+            # Known hops have no blocks, and so they win a tie.
+            best = checkpoint(offers.groupBy("event").agg(F.expr("min(struct(hops, blocks)) AS best")))
+            known, changed = best.select("event", "best.hops"), best.select("best.blocks")
+    return _search(seats, known, reach, events_per_task).where("block = blocks[0]").select("event", "hops")
 
 
 def _with_cliques(events: DataFrame, keys: Sequence[str], reach: Reach) -> DataFrame:
@@ -99,10 +101,8 @@ def _with_cliques(events: DataFrame, keys: Sequence[str], reach: Reach) -> DataF
     return gridded.withColumn("clique", node_id(*keys, "slot", cube))
 
 
-def _cliques_in_reach(
-    seekers: DataFrame, members: DataFrame, keys: Sequence[str], reach: Reach, slots: Sequence[int]
-) -> DataFrame:
-    """Each seeker with every ``other`` clique, so many ``slots`` on, in which a member is linked to it.
+def _cliques_in_reach(members: DataFrame, keys: Sequence[str], reach: Reach) -> DataFrame:
+    """Each member with every ``other`` clique, of its own slot or the next, in which one is linked to it.
 
     The box around a clique's members is tested first, and only then the members themselves.
     """
@@ -115,8 +115,8 @@ def _cliques_in_reach(
         return F.greatest(F.col("low")[name] - F.col(name), F.col(name) - F.col("high")[name], F.lit(0))
 
     nearby = (
-        in_cells_within(seekers.drop("cell"), reach.km, reach.cell_km)
-        .withColumn("slot", F.explode(F.array(*[F.col("slot") + step for step in slots])))
+        in_cells_within(members.drop("cell"), reach.km, reach.cell_km)
+        .withColumn("slot", F.expr("explode(array(slot, slot + 1))"))
         .join(boxes, [*keys, "slot", "cell"])
         .where(reach.bridges(gap_to_box))
     )
@@ -125,49 +125,84 @@ def _cliques_in_reach(
     return nearby.join(partners, (F.col("other") == F.col("partner_clique")) & linked, "left_semi")
 
 
-def _search_on_cluster(events: DataFrame, reach: Reach) -> DataFrame:
-    """Breadth-first search with one join per hop."""
-    waiting = checkpoint(_with_cliques(events.withColumn("chain", F.hex("chain")), ["chain"], reach))
-    frontier, found = waiting.where("is_root"), []
-    while not frontier.isEmpty():
-        found.append(frontier.select("event", F.lit(len(found)).alias("hops")))
-        waiting = checkpoint(waiting.join(frontier.select("event"), "event", "left_anti"))
-        reached = _cliques_in_reach(waiting, frontier, ["chain"], reach, slots=(-1, 0, 1))
-        frontier = checkpoint(waiting.join(reached.select("event"), "event", "left_semi"))
-    return union_all(found)
-
-
-def _search_in_task(chains: pa.Table, reach: Reach) -> pa.Table:
-    """Breadth-first search over many chains at once. An event is only compared with those near it on a line."""
-    events = _lined_up(chains, reach)
-    x, y, z, t, line = (events[name].to_numpy() for name in (*AXES, "t", "line"))
-    hops = np.where(events["is_root"].to_numpy(), 0, _UNREACHED).astype(np.int32)
-    frontier = np.flatnonzero(hops == 0)
-    while frontier.size:
-        next_hop = hops[frontier[0]] + 1
+def _in_blocks(events: DataFrame, reach: Reach, events_per_task: int) -> DataFrame:
+    """Each event once for each ``block`` of its ``blocks``. A block also holds the first slot of time of the next.
+
+    A link never spans more than two slots, so each lies within some block.
+    """
+    slotted = events.withColumn("slot", time_slot(F.timestamp_micros("t"), reach.seconds))
+    in_time = Window.partitionBy("chain").orderBy("slot")
+    slots = (
+        slotted.groupBy("chain", "slot")
+        .count()
+        .withColumn("block", F.floor((F.sum("count").over(in_time) - F.col("count")) / events_per_task))
+        .select(
+            "chain",
+            "slot",
+            F.array_distinct(F.array_compact(F.array("block", F.lag("block").over(in_time)))).alias("blocks"),
+            (F.max("block").over(Window.partitionBy("chain")) > 0).alias("is_split"),
+        )
+    )
+    return slotted.join(slots, ["chain", "slot"]).selectExpr(
+        "chain", "event", *_DIMENSIONS, "event = root AS is_root", "is_split", "blocks", "explode(blocks) AS block"
+    )
+
+
+def _search(seats: DataFrame, known: DataFrame, reach: Reach, events_per_task: int) -> DataFrame:
+    """The events that links within their block lead to from a ``known`` one, with their fewest ``hops``."""
+
+    def search(lot: pa.Table) -> pa.Table:
+        return _search_in_task(lot, reach)
+
+    # Most blocks are tiny, so they are dealt into lots that are each about as much as a task can take.
+    lots = seats.count() // events_per_task + seats.sparkSession.sparkContext.defaultParallelism
+    dealt = seats.join(known, "event", "left").withColumn("lot", F.pmod(F.xxhash64("chain", "block"), lots))
+    return dealt.groupBy("lot").applyInArrow(search, dealt.select("event", "block", "blocks", "hops").schema)
+
+
+def _search_in_task(lot: pa.Table, reach: Reach) -> pa.Table:
+    """Breadth-first search in many blocks at once. An event is only compared with those near it on a line.
+
+    Each block counts its depth from its least known hops, and a known event joins the frontier at its own depth.
+    """
+    events, firsts, block = _lined_up(lot, reach)
+    x, y, z, t, line = (events[name].to_numpy() for name in (*_DIMENSIONS, "line"))
+    given = events["hops"].fill_null(_UNREACHED).to_numpy()
+    least = np.minimum.reduceat(given, firsts)[block]
+    depths = np.where(given == _UNREACHED, _UNREACHED, given - least)
+    pending = np.flatnonzero(depths != _UNREACHED)
+    while pending.size:
+        depth = depths[pending].min()
+        frontier, later = np.unique(pending[depths[pending] == depth]), pending[depths[pending] > depth]
         low, high = np.searchsorted(line, [line[frontier[0]] - _LINE_REACH, line[frontier[-1]] + _LINE_REACH])
-        candidates = waiting = low + np.flatnonzero(hops[low:high] == _UNREACHED)
+        candidates = waiting = low + np.flatnonzero(depths[low:high] > depth + 1)
         while frontier.size and waiting.size:
             a, b, frontier = _next_comparisons(line, frontier, waiting)
             near = (x[a] - x[b]) ** 2 + (y[a] - y[b]) ** 2 + (z[a] - z[b]) ** 2 <= reach.chord_km**2
-            hops[b[near & (np.abs(t[a] - t[b]) <= reach.micros)]] = next_hop
-            waiting = waiting[hops[waiting] == _UNREACHED]
-        frontier = candidates[hops[candidates] == next_hop]
-    return pa.table({"event": events["event"], "hops": hops})
+            depths[b[near & (np.abs(t[a] - t[b]) <= reach.micros)]] = depth + 1
+            waiting = waiting[depths[waiting] > depth + 1]
+        pending = np.concatenate([candidates[depths[candidates] == depth + 1], later])
+    reached = depths != _UNREACHED
+    hops = pa.array(depths[reached] + least[reached], pa.int32())
+    return events.select(["event", "block", "blocks"]).filter(reached).append_column("hops", hops)
 
 
-def _lined_up(chains: pa.Table, reach: Reach) -> pa.Table:
-    """The events in order of ``line``, on which the chains lie end to end, each along its longest dimension."""
-    events = chains.sort_by("chain")
+def _lined_up(lot: pa.Table, reach: Reach) -> tuple[pa.Table, np.ndarray, np.ndarray]:
+    """The events in order of ``line``, on which the blocks lie end to end, each along its longest dimension.
+
+    With them come the place of each block's first event, and the number of each event's block among these.
+    """
+    events = lot.sort_by([("chain", "ascending"), ("block", "ascending")])
     chain = events["chain"].combine_chunks().dictionary_encode().indices.to_numpy()
-    firsts = np.flatnonzero(np.diff(chain, prepend=-1))
+    is_first = (np.diff(chain, prepend=-1) != 0) | (np.diff(events["block"].to_numpy(), prepend=-1) != 0)
+    firsts, block = np.flatnonzero(is_first), np.cumsum(is_first) - 1
     units = {**dict.fromkeys(AXES, reach.chord_km), "t": reach.micros}
     places = np.column_stack([events[name].to_numpy() / unit for name, unit in units.items()])
-    places -= np.minimum.reduceat(places, firsts)[chain]
+    places -= np.minimum.reduceat(places, firsts)[block]
     extents = np.maximum.reduceat(places, firsts)
     lengths = extents.max(axis=1) + 2 * _LINE_REACH
-    line = (np.cumsum(lengths) - lengths)[chain] + places[np.arange(len(chain)), extents.argmax(axis=1)[chain]]
-    return events.append_column("line", pa.array(line)).sort_by("line")
+    line = (np.cumsum(lengths) - lengths)[block] + places[np.arange(len(block)), extents.argmax(axis=1)[block]]
+    return events.append_column("line", pa.array(line)).sort_by("line"), firsts, block
 
 
 def _next_comparisons(line: np.ndarray, frontier: np.ndarray, waiting: np.ndarray) -> tuple[np.ndarray, ...]:

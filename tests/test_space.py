@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from milepost import schemas
 from milepost.analytics import clusters, geography
+from milepost.operators import proximity
 from milepost.operators.graph import connected_components, node_id
 from milepost.operators.spatial import nearest_site, points_in_boxes
 from tests.support.builders import at, frame, rows, sighting
@@ -100,7 +101,7 @@ def test_components_of_a_long_path_a_hub_and_a_random_graph(spark, edges_at_a_ti
 
 
 @pytest.mark.parametrize("events_per_task", [100_000, 5])
-def test_cascades_are_the_same_within_a_task_and_across_the_cluster(spark, events_per_task):
+def test_cascades_are_the_same_in_one_block_of_time_and_in_many(spark, events_per_task):
     rng = random.Random(4)
     places = [place for place in scatter(rng, 150, 0.012) if place["lat"] < 89]
     onsets = {
@@ -128,10 +129,21 @@ def test_cascades_are_the_same_within_a_task_and_across_the_cluster(spark, event
     assert rows(found, "incedent_id", "root_id", "cascade_size", "hops") == sorted(expected.values())
 
 
-def test_a_cascade_may_run_for_days(spark):
-    chain = [sighting(f"{i:04}", at(30 * i), 170 + 0.015 * i - 360 * (i > 666), 0.0, road="A") for i in range(1200)]
-    found = clusters.cascades(frame(spark, schemas.INCIDENT_HISTORY, chain))
-    assert rows(found, "hops", "root_id", "cascade_size") == [(i, "0000", 1200) for i in range(1200)]
+@pytest.mark.parametrize("length", [12, 1200])
+def test_a_cascade_may_run_for_days_and_takes_one_round_per_block_not_per_hop(spark, monkeypatch, length):
+    search, rounds = proximity._search, []
+    monkeypatch.setattr(proximity, "_search", lambda *arguments: rounds.append(1) or search(*arguments))
+    chain = [sighting(f"{i:04}", at(30 * i), 170 + 0.015 * i - 360 * (i > 666), 0.0, road="A") for i in range(length)]
+    found = clusters.cascades(frame(spark, schemas.INCIDENT_HISTORY, chain), events_per_task=length // 6)
+    assert rows(found, "hops", "root_id", "cascade_size") == [(i, "0000", length) for i in range(length)]
+    assert len(rounds) == 6 + 1
+
+
+def test_hops_may_lead_forward_through_blocks_of_time_and_back_again(spark):
+    way = [*[(30 * step, 0) for step in range(4)], (90, 1), *[(90 - 30 * step, 2) for step in range(4)]]
+    chain = [sighting(str(i), at(minute), 0.015 * east, 0.0, road="A") for i, (minute, east) in enumerate(way)]
+    found = clusters.cascades(frame(spark, schemas.INCIDENT_HISTORY, chain), events_per_task=2)
+    assert [hops for _, hops in rows(found, "incedent_id", "hops")] == [0, 1, 2, 3, 3, 4, 4, 5, 6]
 
 
 def test_hotspots_grow_through_corners_but_not_across_gaps(spark):
