@@ -1,16 +1,17 @@
 """The session and the sample tables that all tests share."""
 
 import os
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from pathlib import Path
 
 import pytest
 from hypothesis import HealthCheck, Phase, settings
 from pyspark.sql import SparkSession
 
+from milepost.plans.catalog import named_queries
 from milepost.session import build_session
 from tests.support.awkward import awkward_tables
-from tests.support.builders import write_tables
+from tests.support.builders import rows, write_tables
 
 # Each example runs a Spark job over a whole list of values, so a few go a long way.
 settings.register_profile(
@@ -44,6 +45,8 @@ def spark() -> Iterator[SparkSession]:
 @pytest.fixture(scope="session")
 def sample_dir() -> Path:
     """The sample tables at a size that is large enough to learn from."""
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("Set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1.", pytrace=False)
     return Path(os.environ["TEST_DATA_DIR"], "sf0.01")
 
 
@@ -57,3 +60,14 @@ def awkward_dir(tmp_path_factory: pytest.TempPathFactory) -> Path:
 def out(tmp_path: Path) -> str:
     """An output location that doesn't exist yet."""
     return str(tmp_path / "out")
+
+
+@pytest.fixture
+def report(spark: SparkSession, tmp_path: Path) -> Callable[..., list[tuple]]:
+    """The sorted rows of a named query over the given tables, with doubles compared up to rounding."""
+
+    def run(name: str, **tables: list[dict]) -> list[tuple]:
+        found = rows(named_queries()[name](spark, str(write_tables(tmp_path, **tables))))
+        return [tuple(pytest.approx(value) if isinstance(value, float) else value for value in row) for row in found]
+
+    return run

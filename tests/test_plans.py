@@ -15,12 +15,15 @@ REPORTS = [name for name, run in QUERIES.items() if re.search("monitoring|traffi
 
 
 @pytest.fixture
-def plan(spark, sample_dir):
-    """The plan that a query gets when no table is small enough to broadcast."""
+def plan(spark, sample_dir, monkeypatch):
+    """The plans that a query gets, those before its checkpoints too, when no table is small enough to broadcast."""
+    frames, earlier = type(spark.range(0)), []
+    cut = frames.checkpoint
+    monkeypatch.setattr(frames, "checkpoint", lambda rows: earlier.append(plan_of(rows)) or cut(rows))
     settings = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.debug.maxToStringFields": "1000"}
     for name, value in settings.items():
         spark.conf.set(name, value)
-    yield lambda name: plan_of(QUERIES[name](spark, str(sample_dir)))
+    yield lambda name: plan_of(QUERIES[name](spark, str(sample_dir))) + "".join(earlier)
     for name in settings:
         spark.conf.unset(name)
 
@@ -43,6 +46,10 @@ def test_ranks_are_cut_before_the_shuffle(plan, name):
     assert re.search("WindowGroupLimit .*Partial", plan(name))
 
 
+def test_lifetimes_scan_the_history_once(plan):
+    assert plan("incident_lifetimes").count("FileScan") == 1
+
+
 def test_filters_and_columns_reach_the_scan(plan):
     text = plan("delay_quantiles_approx")
     assert "PushedFilters: [IsNotNull(delay)]" in text
