@@ -57,8 +57,22 @@ def scratch_folder(spark: SparkSession, job: str) -> Iterator[str]:
     try:
         yield folder
     finally:
-        file_system, made_here = _resolve(spark, folder)
-        file_system.delete(made_here, True)
+        remove_own(spark, folder)
+
+
+@contextmanager
+def marked_unfinished(spark: SparkSession, folder: str, note: str) -> Iterator[None]:
+    """Keep an empty file named ``<note>.<id>`` in ``folder`` until the block has succeeded."""
+    marker = f"{folder}/{note}.{uuid.uuid4().hex}"
+    _mark(spark, marker)
+    yield
+    remove_own(spark, marker)
+
+
+def remove_own(spark: SparkSession, made_here: str) -> None:
+    """Remove a file or folder that this very run has made."""
+    file_system, path = _resolve(spark, made_here)
+    file_system.delete(path, True)
 
 
 @contextmanager
@@ -73,9 +87,8 @@ def staged(rows: DataFrame, staging: str) -> Iterator[DataFrame]:
     _mark(spark, f"{folder}/{_READY}")
     yield spark.read.schema(rows.schema).parquet(f"{folder}/rows")
     # The marker goes first, so that a half-removed copy is never taken for a whole one.
-    for made_here in (f"{folder}/{_READY}", folder):
-        file_system, path = _resolve(spark, made_here)
-        file_system.delete(path, True)
+    remove_own(spark, f"{folder}/{_READY}")
+    remove_own(spark, folder)
 
 
 def unpublished(spark: SparkSession, staging: str) -> Iterator[DataFrame]:

@@ -18,6 +18,8 @@ from milepost.functions.times import hour_name, utc_day
 from milepost.operators.rows import skew_safe_join, without_keys_of
 from milepost.sinks import locations
 
+_BUCKET = "/bucket="
+
 
 class TableLayoutError(RuntimeError):
     """A table's folder holds something that an update would overlook, such as files that aren't laid out by day."""
@@ -25,11 +27,29 @@ class TableLayoutError(RuntimeError):
 
 @dataclass(frozen=True)
 class Layout:
-    """Folders are named ``<name>=<value>``, where ``value`` derives from the never-null column ``source``."""
+    """Folders are named ``<name>=<value>``, where ``value`` derives from the never-null column ``source``.
+
+    With a ``bucket``, each has subfolders, and a partition is then named like ``2024-11-07/bucket=3``.
+    """
 
     name: str
     source: str
     value: Column
+    bucket: Column | None = None
+
+    def with_buckets(self, key: str, buckets: int = 8) -> "Layout":
+        """This layout with each folder split by a hash of ``key``, so that a change to one key spares the rest."""
+        return Layout(self.name, self.source, self.value, by_hash(key, buckets).value)
+
+    @property
+    def folders(self) -> dict[str, Column]:
+        """The name and value of each level of folders."""
+        return {self.name: self.value} | ({} if self.bucket is None else {"bucket": self.bucket})
+
+    @property
+    def partition(self) -> Column:
+        """The name of a row's partition."""
+        return F.concat_ws(_BUCKET, *self.folders.values())
 
 
 def by_day(time: str) -> Layout:
@@ -63,8 +83,8 @@ PARQUET = FileFormat("parquet")
 class PartitionedTable:
     """The table at ``path``. It needn't exist yet. Columns outside ``schema`` are left out when writing.
 
-    A write first gathers each partition's rows, so that it gets few files. Turn ``gather`` off to save that
-    shuffle where rows already arrive grouped by time, as they do from another table that is laid out by time.
+    A write first gathers each partition's rows, so that it gets few files. Turn ``gather`` off where rows must be
+    written by the tasks that made them.
     """
 
     spark: SparkSession
@@ -75,23 +95,21 @@ class PartitionedTable:
     file_format: FileFormat = PARQUET
     gather: bool = True
 
-    def partitions(self) -> list[str]:
-        """The partitions that have been written, from one listing of the table's folder."""
-        prefix = f"{self.layout.name}="
-        names = [name for name in locations.children(self.spark, self.path) if not name.startswith(("_", "."))]
-        if strangers := [name for name in names if not name.startswith(prefix)]:
-            raise TableLayoutError(f"{self.path} should only hold {prefix}... folders, but it has {strangers[0]!r}.")
-        return sorted(name.removeprefix(prefix) for name in names)
+    def partitions(self, wanted: Callable[[str], bool] = lambda _: True) -> list[str]:
+        """The partitions that have been written. Only the buckets of the ``wanted`` top-level folders are listed."""
+        tops = list(filter(wanted, self._subfolders(self.path, self.layout.name)))
+        if self.layout.bucket is None:
+            return tops
+        return [top + _BUCKET + bucket for top in tops for bucket in self._subfolders(self._folder(top), "bucket")]
 
     def read(self, partitions: Sequence[str] | None = None) -> DataFrame:
         """All rows, or those of the named partitions, in which case no other partition's files are even listed."""
-        stored = self.partitions()
         if partitions is None:
-            folders = [self.path] if stored else []
+            folders = [self.path] if self._subfolders(self.path, self.layout.name) else []
         else:
-            folders = [self._folder(value) for value in sorted(set(partitions).intersection(stored))]
+            folders = list(map(self._folder, self._stored(partitions)))
         if not folders:
-            return self.spark.sql(f"SELECT {', '.join(self._nulls())} WHERE false")
+            return self._no_rows()
         reader = self.spark.read.format(self.file_format.name).options(**self.file_format.read_options)
         files = reader.schema(schemas.ddl(self.schema)).load(folders, recursiveFileLookup=True)
         return files.where(f"`{self.layout.source}` IS NOT NULL")
@@ -100,25 +118,29 @@ class PartitionedTable:
         """The stored rows of the partitions in which ``rows`` belong. Only the table's writer may call it."""
         return self.read(self.touched_by(rows))
 
+    def partitions_of(self, rows: DataFrame) -> list[str]:
+        """The partitions in which ``rows`` belong, stored or not."""
+        return sorted(row[0] for row in rows.select(self.layout.partition).distinct().collect())
+
     def touched_by(self, rows: DataFrame) -> list[str]:
         """The stored partitions in which ``rows`` belong, after finishing any update that was stopped."""
-        self._finish_stopped_updates()
-        stored = set(self.partitions())
-        return [value for value in self._partitions_of(rows) if value in stored] if stored else []
+        self.finish_stopped_updates()
+        return self._stored(self.partitions_of(rows)) if self._subfolders(self.path, self.layout.name) else []
 
     def partitions_from(self, first: str) -> list[str]:
         """The stored partitions whose names don't sort before ``first``, after finishing any stopped update."""
-        self._finish_stopped_updates()
-        return [value for value in self.partitions() if value >= first]
+        self.finish_stopped_updates()
+        return self.partitions(lambda value: value >= first)
 
-    def holding(self, rows: DataFrame, keys: Sequence[ColumnOrName], since: str = "") -> list[str]:
-        """The partitions, from the one named ``since`` on, that hold the ``keys`` of one of ``rows``."""
-        found = self._look_for(rows, keys, self.partitions_from(since))
+    def holding(self, rows: DataFrame, keys: Sequence[ColumnOrName], among: Sequence[str] | None = None) -> list[str]:
+        """The partitions, of all or of those named, that hold the ``keys`` of one of ``rows``."""
+        self.finish_stopped_updates()
+        found = self._look_for(rows, keys, self.partitions() if among is None else self._stored(among))
         return sorted(value for value, holds in found.items() if holds)
 
     def append(self, rows: DataFrame) -> None:
         """Add ``rows``."""
-        self._finish_stopped_updates()
+        self.finish_stopped_updates()
         self._save(self._balanced(self._placed(rows)), "append")
 
     def append_missing(self, rows: DataFrame, keys: Sequence[str]) -> None:
@@ -127,17 +149,17 @@ class PartitionedTable:
 
     def append_groups(self, rows: DataFrame, keys: Sequence[str]) -> None:
         """Add ``rows`` with each key in one file, so that a stop leaves its rows all there or all absent."""
-        self._finish_stopped_updates()
-        self._save(self._placed(rows).repartitionByRange(self.layout.name, *keys), "append")
+        self.finish_stopped_updates()
+        self._save(self._placed(rows).repartitionByRange(*self.layout.folders, *keys), "append")
 
     def overwrite(self, rows: DataFrame) -> None:
         """Replace the partitions in which ``rows`` belong, and keep the others."""
-        self._finish_stopped_updates()
+        self.finish_stopped_updates()
         self._publish(self._placed(rows))
 
     def overwrite_all(self, rows: DataFrame) -> None:
         """Make ``rows`` the table's only content."""
-        self._finish_stopped_updates()
+        self.finish_stopped_updates()
         self.rewrite(self.partitions(), rows)
 
     def upsert(self, rows: DataFrame, keys: Sequence[ColumnOrName], combine: Callable[[DataFrame], DataFrame]) -> None:
@@ -174,14 +196,32 @@ class PartitionedTable:
             self._publish(self._placed(rows))
             return
         names = self.spark.range(1, numPartitions=1).select(
-            F.explode(F.from_json(F.lit(json.dumps(list(touched))), "array<string>")).alias(self.layout.name)
+            F.explode(F.from_json(F.lit(json.dumps(list(touched))), "array<string>")).alias("name")
         )
-        blanks = names.selectExpr(*self._nulls(), self.layout.name)
-        with locations.staged(self._placed(rows).unionByName(blanks), self._staging) as copy:
+        levels = [f"split(name, '{_BUCKET}')[{depth}] AS {level}" for depth, level in enumerate(self.layout.folders)]
+        blanks = names.selectExpr(*self._nulls(), *levels)
+        with locations.staged(self._balanced(self._placed(rows).unionByName(blanks)), self._staging) as copy:
+            self._publish_staged(copy)
+
+    def finish_stopped_updates(self) -> None:
+        """Publish what stopped runs had staged. Only the table's writer may call it."""
+        for copy in locations.unpublished(self.spark, self._staging):
             self._publish_staged(copy)
 
+    def _subfolders(self, folder: str, level: str) -> list[str]:
+        prefix = f"{level}="
+        names = [name for name in locations.children(self.spark, folder) if not name.startswith(("_", "."))]
+        if strangers := [name for name in names if not name.startswith(prefix)]:
+            raise TableLayoutError(f"{folder} should only hold {prefix}... folders, but it has {strangers[0]!r}.")
+        return sorted(name.removeprefix(prefix) for name in names)
+
+    def _stored(self, partitions: Sequence[str]) -> list[str]:
+        """Those of ``partitions`` that exist. The name of a top-level folder stands for all its buckets."""
+        named, tops = set(partitions), {name.partition(_BUCKET)[0] for name in partitions}
+        return [name for name in self.partitions(tops.__contains__) if {name, name.partition(_BUCKET)[0]} & named]
+
     def _clashing(self, rows: DataFrame, keys: Sequence[ColumnOrName]) -> list[str]:
-        """The partitions to which ``rows`` can't simply be added: those with one of their keys, or with a blank."""
+        """The partitions to which ``rows`` can't simply be added: those with one of their keys, or emptied ones."""
         touched = self.touched_by(rows)
         found = self._look_for(rows, keys, touched)
         return [value for value in touched if found.get(value, True)]
@@ -195,49 +235,55 @@ class PartitionedTable:
             return {}
         stored, key = self.read(partitions), F.xxhash64(*keys).alias("_key")
         wanted = rows.select(key, F.lit(True).alias("_wanted")).distinct()
-        compared = stored.select(self.layout.value.alias("_partition"), key).distinct().join(wanted, "_key", "left")
+        held = stored.select(self.layout.partition.alias("_partition"), key).distinct()
+        compared = held.join(wanted, "_key", "left")
         return dict(compared.groupBy("_partition").agg(F.count("_wanted") > 0).collect())
 
     def _inside(self, partitions: Sequence[str], rows: DataFrame) -> DataFrame:
-        return rows.selectExpr(*self._columns()).where(self.layout.value.isin(partitions))
+        return rows.selectExpr(*self._columns()).where(self.layout.partition.isin(partitions))
 
     def _outside(self, partitions: Sequence[str], rows: DataFrame, scope: DataFrame | None = None) -> DataFrame | None:
         """The ``rows`` that belong in other partitions, or None if nothing in their ``scope`` does."""
         if not partitions:
             return rows.selectExpr(*self._columns())
-        elsewhere = ~self.layout.value.isin(partitions)
+        elsewhere = ~self.layout.partition.isin(partitions)
         if (rows if scope is None else scope).where(elsewhere).isEmpty():
             return None
         return rows.selectExpr(*self._columns()).where(elsewhere)
 
-    def _finish_stopped_updates(self) -> None:
-        for copy in locations.unpublished(self.spark, self._staging):
-            self._publish_staged(copy)
-
     def _publish_staged(self, copy: DataFrame) -> None:
-        """Spark only replaces partitions that get a row, so an emptied one keeps a blank that ``read`` skips."""
-        rows = copy.where(f"`{self.layout.source}` IS NOT NULL")
-        filled = rows.select(self.layout.name).distinct()
-        blanks = copy.where(f"`{self.layout.source}` IS NULL").join(filled, self.layout.name, "left_anti")
-        self._publish(rows.unionByName(blanks))
+        """The copy is gathered already, so this takes no shuffle.
+
+        Spark only replaces partitions that get a row. One that is to be empty gets its blank for a moment.
+        """
+        name, is_row = F.concat_ws(_BUCKET, *self.layout.folders), F.col(self.layout.source).isNotNull()
+        emptied = [value for value, is_filled in copy.groupBy(name).agg(F.bool_or(is_row)).collect() if not is_filled]
+        self._save(copy.where(is_row | name.isin(emptied)), "overwrite")
+        for folder in map(self._folder, emptied):
+            just_written = locations.children(self.spark, folder)
+            self._no_rows().write.options(**self._write_options()).save(folder, self.file_format.name, "append")
+            for blank in just_written:
+                locations.remove_own(self.spark, f"{folder}/{blank}")
 
     def _publish(self, placed: DataFrame) -> None:
         self._save(self._balanced(placed), "overwrite")
 
     def _balanced(self, placed: DataFrame) -> DataFrame:
         """Gather each partition's rows into few files, while Spark splits a large one over many tasks."""
-        return placed.hint("rebalance", self.layout.name) if self.gather else placed
+        return placed.hint("rebalance", *self.layout.folders) if self.gather else placed
 
     def _save(self, placed: DataFrame, mode: str) -> None:
-        options = {"partitionOverwriteMode": "dynamic", **locations.own_attempt(), **self.file_format.write_options}
-        writer = placed.sortWithinPartitions(self.layout.name, *self.sort_by).write.options(**options)
-        writer.save(self.path, self.file_format.name, mode, partitionBy=self.layout.name)
+        writer = placed.sortWithinPartitions(*self.layout.folders, *self.sort_by).write.options(**self._write_options())
+        writer.save(self.path, self.file_format.name, mode, partitionBy=list(self.layout.folders))
+
+    def _write_options(self) -> dict:
+        return {"partitionOverwriteMode": "dynamic", **locations.own_attempt(), **self.file_format.write_options}
 
     def _placed(self, rows: DataFrame) -> DataFrame:
-        return rows.selectExpr(*self._columns()).withColumn(self.layout.name, self.layout.value)
+        return rows.selectExpr(*self._columns()).withColumns(self.layout.folders)
 
-    def _partitions_of(self, rows: DataFrame) -> list[str]:
-        return sorted(row[0] for row in rows.select(self.layout.value).distinct().collect())
+    def _no_rows(self) -> DataFrame:
+        return self.spark.sql(f"SELECT {', '.join(self._nulls())} WHERE false")
 
     def _columns(self) -> list[str]:
         return [f"`{name}`" for name in self.schema]

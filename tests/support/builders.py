@@ -21,6 +21,7 @@ ABSENT = object()
 
 _ARROW_TYPES = {
     "string": pa.string(),
+    "binary": pa.binary(),
     "int": pa.int32(),
     "bigint": pa.int64(),
     "double": pa.float64(),
@@ -144,4 +145,4 @@ def evaluate(spark: SparkSession, kind: str, values: Iterable, expression: Colum
 
 def data_files(folder: str | Path) -> set[Path]:
     """The data files of a table, without whatever is staged beside them."""
-    return set(Path(folder).glob("*=*/part-*"))
+    return {*Path(folder).glob("*=*/part-*"), *Path(folder).glob("*=*/bucket=*/part-*")}

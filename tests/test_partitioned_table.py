@@ -68,7 +68,8 @@ def test_new_keys_are_appended_and_only_a_day_with_a_known_key_is_rewritten(tabl
 
 def test_a_day_can_be_emptied_and_filled_again(table, entries):
     table.replace(entries(), scope=entries(("c", 1, 0)).select("name", "seen"))
-    assert content(table) == [("a", 1), ("b", 1)]
+    assert rows(table.spark.read.parquet(table.path), "name", "n") == [("a", 1), ("b", 1)]
+    assert table.spark.read.parquet(f"{table.path}/day=2024-11-08").collect() == []
     table.upsert(entries(("e", 1, 2)), KEY, greatest)
     assert rows(table.spark.read.parquet(table.path), "name") == [("a",), ("b",), ("e",)]
 
@@ -108,3 +109,12 @@ def test_a_day_lost_in_a_stopped_overwrite_is_restored_once(table, entries):
     table.upsert(entries(("b", 0, 7)), KEY, greatest)
     table.upsert(entries(("c", 1, 8)), KEY, greatest)
     assert content(table) == [("a", 5), ("b", 7), ("c", 8)]
+
+
+def test_buckets_split_a_day_so_that_one_key_s_change_spares_the_others(spark, out, entries):
+    table = PartitionedTable(spark, out, SCHEMA, by_day("seen").with_buckets("name", 4))
+    table.append(entries(*[(name, 0, 1) for name in "abcdefghijklmnop"]))
+    before = data_files(out)
+    table.upsert(entries(("a", 0, 5)), KEY, greatest)
+    assert table.partitions() == [f"2024-11-07/bucket={bucket}" for bucket in range(4)]
+    assert len(before - data_files(out)) == 1 and table.read(["2024-11-07"]).agg(F.sum("n")).first()[0] == 20
