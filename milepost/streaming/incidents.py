@@ -1,17 +1,17 @@
 """Live views of the incident feed: what is open now, counts in sliding windows, and episodes."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from milepost.analytics.lifecycle import GAP_MINUTES, TRACK, identified, join_episode_parts
 from milepost.feeds import INCIDENTS
-from milepost.functions.times import MINUTE, hour_name, time_slot
+from milepost.functions.times import HOUR, MINUTE, time_slot
 from milepost.operators.incidents import clustered_incidents, flatten_clusters, project_incidents, valid_snapshots
 from milepost.operators.rows import RESPONSE_ORDER, latest_per_key
 from milepost.schemas import Schema
 from milepost.session import checkpoint
-from milepost.sinks.partitioned import PartitionedTable, by_hash, by_hour
+from milepost.sinks.partitioned import Layout, PartitionedTable, by_hash, by_hour
 from milepost.streaming.runner import start
 
 _OPEN_INCIDENT: Schema = {
@@ -37,8 +37,12 @@ _EPISODE: Schema = {
     "sightings": "bigint",
     "max_delay": "bigint",
     "first_major": "timestamp",
-    "dates": "array<timestamp>",
+    "batch_id": "bigint",
 }
+_COUNTED_MINUTE: Schema = {"region": "string", "incedent_id": "string", "minute": "timestamp"}
+
+# An episode is filed under the least of these lengths in seconds that exceeds its own, from an hour to all of time.
+_EPISODE_SPANS = [HOUR * 8**power for power in range(10)]
 
 
 def stream_open_incidents(responses: DataFrame, output: str, drain: bool = False) -> StreamingQuery:
@@ -99,30 +103,42 @@ def read_window_counts(spark: SparkSession, output: str) -> DataFrame:
 def stream_episodes(responses: DataFrame, output: str, drain: bool = False) -> StreamingQuery:
     """Carry each incident's episodes from batch to batch. A late sighting may extend one or join two.
 
-    An episode keeps the minutes of its sightings, which is what makes a repeat harmless. It is filed under the
-    hour of its last sighting, so a batch never reads the episodes that ended well before its own rows.
+    The minutes that have been counted are kept by hour beside the episodes, which makes a repeated sighting harmless.
+    An episode names the last batch that counted into it, which makes a replayed batch harmless too. Episodes are filed
+    by their length and end, so a batch reads only the few partitions that can hold one which its rows touch.
     """
 
-    def update(batch: DataFrame, _: int) -> None:
-        table, news = _episode_table(batch.sparkSession, output), checkpoint(_episode_parts(batch))
-        first_hour = news.agg(hour_name(F.unix_seconds(F.min("started")) - GAP_MINUTES * MINUTE)).first()[0]
-        if first_hour is None:
-            return
-        hours = sorted({*table.touched_by(news), *table.holding(news, TRACK, since=first_hour)})
-        episodes = join_episode_parts(
-            news.unionByName(table.read(hours).drop("sightings")),
-            F.array_distinct(F.flatten(F.collect_list("dates"))).alias("dates"),
-            F.max("max_delay").alias("max_delay"),
-            F.min("first_major").alias("first_major"),
+    def update(batch: DataFrame, batch_id: int) -> None:
+        spark, key = batch.sparkSession, list(_COUNTED_MINUTE)
+        table = _episode_table(spark, output)
+        counted = PartitionedTable(spark, f"{output}/minutes", _COUNTED_MINUTE, by_hour("minute"), sort_by=TRACK)
+        worst = [F.max(name).alias(name) for name in ("delay", "major")]
+        seen = checkpoint(_sightings(batch).groupBy(*key).agg(*worst))
+        minutes = seen.join(counted.read_for_update(seen).withColumn("is_counted", F.lit(True)), key, "left")
+        news = checkpoint(_episode_parts(minutes))
+        holding = table.holding(news, TRACK, among=_shelves_near(news))
+        total = F.coalesce(F.max(F.when(F.col("batch_id") == batch_id, F.col("sightings"))), F.sum("sightings"))
+        episodes = checkpoint(
+            join_episode_parts(
+                news.unionByName(table.read(holding).join(news, list(TRACK), "left_semi"), allowMissingColumns=True),
+                total.alias("sightings"),
+                F.max("max_delay").alias("max_delay"),
+                F.min("first_major").alias("first_major"),
+            )
+            .withColumn("batch_id", F.lit(batch_id).cast("bigint"))
+            .select(*_EPISODE)
         )
-        table.rewrite(hours, episodes.withColumn("sightings", F.size("dates").cast("bigint")))
+        receiving = sorted(set(table.touched_by(episodes)).difference(holding))
+        others = table.read(holding).join(news, list(TRACK), "left_anti").unionByName(table.read(receiving))
+        table.rewrite([*holding, *receiving], episodes.unionByName(others))
+        counted.append(minutes.where("is_counted IS NULL"))
 
     return start(responses, update, output, INCIDENTS, drain)
 
 
 def read_episodes(spark: SparkSession, output: str) -> DataFrame:
     """One row per episode, unfinished ones included."""
-    return _episode_table(spark, output).read().drop("dates")
+    return _episode_table(spark, output).read().drop("batch_id")
 
 
 def _sightings(responses: DataFrame) -> DataFrame:
@@ -130,15 +146,14 @@ def _sightings(responses: DataFrame) -> DataFrame:
     return incidents.selectExpr(*TRACK, "minute", "category", "delay", "magnitude = 'Major' AS major")
 
 
-def _episode_parts(responses: DataFrame) -> DataFrame:
-    """The sightings of each block of time that is too short to hold a gap."""
+def _episode_parts(minutes: DataFrame) -> DataFrame:
+    """The minutes of each block of time that is too short to hold a gap. Only new ones count as ``sightings``."""
     return (
-        _sightings(responses)
-        .groupBy(*TRACK, time_slot("minute", GAP_MINUTES * MINUTE).alias("block"))
+        minutes.groupBy(*TRACK, time_slot("minute", GAP_MINUTES * MINUTE).alias("block"))
         .agg(
             F.min("minute").alias("started"),
             F.max("minute").alias("ended"),
-            F.collect_set("minute").alias("dates"),
+            F.count_if(F.isnull("is_counted")).alias("sightings"),
             F.max("delay").alias("max_delay"),
             F.min(F.when(F.col("major"), F.col("minute"))).alias("first_major"),
         )
@@ -156,4 +171,21 @@ def _count_table(spark: SparkSession, output: str) -> PartitionedTable:
 
 
 def _episode_table(spark: SparkSession, output: str) -> PartitionedTable:
-    return PartitionedTable(spark, f"{output}/episodes", _EPISODE, by_hour("ended"), sort_by=TRACK)
+    length = F.unix_seconds("ended") - F.unix_seconds("started")
+    span = F.least(*[F.when(length < span, span) for span in _EPISODE_SPANS])
+    layout = Layout("shelf", "ended", _shelf(span, F.floor(F.unix_seconds("ended") / span)))
+    return PartitionedTable(spark, f"{output}/episodes", _EPISODE, layout, sort_by=TRACK)
+
+
+def _shelf(span: Column, slot: Column) -> Column:
+    """The partition of the episodes that are shorter than ``span`` and end in that ``slot`` of such spans."""
+    return F.format_string("%dh-%d", F.floor(span / HOUR), slot)
+
+
+def _shelves_near(parts: DataFrame) -> list[str]:
+    """The partitions that can hold an episode which one of ``parts`` joins: a few for each span, however late it is."""
+    span, gap = F.col("span"), GAP_MINUTES * MINUTE
+    earliest_end, latest_end = F.unix_seconds("started") - gap, F.unix_seconds("ended") + gap + span
+    spans = parts.select("started", "ended").distinct().withColumn("span", F.explode(F.lit(_EPISODE_SPANS)))
+    slots = spans.withColumn("slot", F.explode(F.sequence(F.floor(earliest_end / span), F.floor(latest_end / span))))
+    return [row[0] for row in slots.select(_shelf(span, F.col("slot"))).distinct().collect()]

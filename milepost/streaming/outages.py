@@ -1,8 +1,9 @@
 """A live table of outages: runs of failed attempts for one region or city.
 
-Attempts are logged by hour, without their bodies. A batch works out the runs from its earliest hour on, which
-is usually the present one. All that it needs from before then are the runs of failures that reached into that
-hour, so such runs are *carried* in a table of their own, with what each of their hours contributed.
+Attempts are logged by hour and bucket of keys, without their bodies. For each key that it brings, a batch works out
+the runs from that key's earliest hour on, which is usually the present one. All that it needs from before then is the
+run of failures that reached into that hour, so such runs are *carried* in a table of their own, with what each of
+their hours contributed. The runs of other keys are left as they are.
 """
 
 from dataclasses import replace
@@ -62,24 +63,37 @@ def stream_outages(
 
 
 def _update(batch: DataFrame, output: str) -> None:
-    spark = batch.sparkSession
-    log = PartitionedTable(spark, f"{output}/attempts", _ATTEMPT, by_hour("fetched_at"))
+    spark, key = batch.sparkSession, list(_KEY)
+    hourly = by_hour("fetched_at").with_buckets("request_key")
+    log = PartitionedTable(spark, f"{output}/attempts", _ATTEMPT, hourly, sort_by=key)
     carried, outages = _carried_table(spark, output), outage_table(spark, output)
 
     log.append_missing(batch, list(_ATTEMPT))
-    first_hour = min(log.touched_by(batch), default=None)
-    if first_hour is None:
+    reach = checkpoint(batch.groupBy(*key).agg(F.min(hourly.value).alias("since")))
+    first_hours = dict(reach.groupBy(hourly.bucket).agg(F.min("since")).collect())
+    if not first_hours:
         return
+    first_hour = min(first_hours.values())
     first_day = first_hour.partition("T")[0]
-    over_by_then = (hour_name("recovered") < first_hour).eqNullSafe(True)
+    is_redone = F.col("since").isNotNull() & ~(hour_name("recovered") < F.col("since")).eqNullSafe(True)
 
-    recent = _hourly_pieces(log.read(log.partitions_from(first_hour)))
-    earlier = _pieces_before(carried.read(carried.partitions_from(first_day)).where(~over_by_then), first_hour)
+    def is_needed(partition: str) -> bool:
+        bucket = partition.rpartition("=")[2]
+        return bucket in first_hours and partition >= first_hours[bucket]
+
+    logged = log.read(list(filter(is_needed, log.partitions_from(first_hour))))
+    recent = _hourly_pieces(logged.join(reach, key).where(hourly.value >= F.col("since")))
+    earlier = _pieces_before(carried.read(carried.partitions_from(first_day)).join(reach, key).where(is_redone))
     runs = checkpoint(_failed_runs(recent.unionByName(earlier, allowMissingColumns=True)))
 
     def refresh(table: PartitionedTable, wanted: Column) -> None:
-        days = sorted({*table.partitions_from(first_day), *table.touched_by(runs)})
-        table.rewrite(days, table.read(days).where(over_by_then).unionByName(runs.where(wanted).select(*table.schema)))
+        def stored(days: list[str]) -> DataFrame:
+            return table.read(days).join(reach, key, "left")
+
+        fresh = runs.where(wanted).select(*table.schema)
+        outdated = stored([*table.partitions_from(first_day), *table.touched_by(runs)]).where(is_redone)
+        days = table.touched_by(outdated.drop("since").unionByName(fresh))
+        table.rewrite(days, stored(days).where(~is_redone).drop("since").unionByName(fresh))
 
     refresh(outages, F.col("failures") >= MAX_ATTEMPTS)
     refresh(carried, ~time_slot("recovered", HOUR).eqNullSafe(time_slot("started", HOUR)))
@@ -92,9 +106,10 @@ def _hourly_pieces(attempts: DataFrame) -> DataFrame:
     return pieces.withColumn("hours", F.array(F.struct("last", "attempts")))
 
 
-def _pieces_before(carried: DataFrame, hour: str) -> DataFrame:
-    """The carried runs as they stood when ``hour`` began."""
-    cut = carried.withColumn("hours", F.filter("hours", lambda piece: hour_name(piece["last"]["fetched_at"]) < hour))
+def _pieces_before(carried: DataFrame) -> DataFrame:
+    """The carried runs as they stood when the hour in their column ``since`` began."""
+    hours_before = F.filter("hours", lambda piece: hour_name(piece["last"]["fetched_at"]) < F.col("since"))
+    cut = carried.withColumn("hours", hours_before)
     return cut.where(F.size("hours") > 0).select(
         *_KEY,
         "first",

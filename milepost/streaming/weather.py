@@ -9,7 +9,7 @@ from pyspark.sql.streaming import StreamingQuery
 from milepost.analytics.geography import with_nearest_city
 from milepost.analytics.weather import OBSERVATION_LIFE_SECONDS
 from milepost.feeds import INCIDENTS, WEATHER
-from milepost.functions.times import HOUR
+from milepost.functions.times import HOUR, time_slot
 from milepost.operators.forecasts import (
     project_alerts,
     project_current_weather,
@@ -63,8 +63,8 @@ def stream_incident_weather(
 ) -> StreamingQuery:
     """Give each sighting the latest weather of its nearest city, whichever of the two lands first.
 
-    A sighting is stored at once with the weather known so far. A forecast that lands later has the stored
-    sightings of the two hours after its observation looked at again.
+    A sighting is appended at once with the weather known so far. A forecast that lands later has its own city's
+    sightings of the two hours after its observation looked at again, and an hour is rewritten only if one changes.
     """
 
     def update(batch: DataFrame, _: int) -> None:
@@ -75,13 +75,16 @@ def stream_incident_weather(
         with meanwhile(spark, partial(readings.upsert, new_readings, _READING_KEY, newest)):
             new_sightings = checkpoint(_sightings_of(batch.where(F.col("feed") == INCIDENTS.name), cities))
 
-        affected = _hours_of_one_life(new_readings, F.col("weather_ts")).select(F.timestamp_seconds("at").alias("date"))
-        touched = enriched.touched_by(new_sightings.select("date").union(affected))
-        stored = enriched.read(touched).select(*_SIGHTING).join(new_sightings, list(ROW_KEY), "left_anti")
-        sightings = new_sightings.unionByName(stored)
+        affected = _hours_of_one_life(new_readings, F.col("weather_ts")).withColumnRenamed("at", "date")
+        city_hour = F.struct("city", time_slot("date", HOUR)).alias("city_hour")
+        stored = enriched.read_for_update(affected).select("*", city_hour)
+        doubted = stored.join(affected.select(city_hour), "city_hour", "left_semi").drop("city_hour")
+        sightings = new_sightings.unionByName(doubted.select(*_SIGHTING)).distinct()
         needed = _hours_of_one_life(sightings, F.unix_seconds("date") - OBSERVATION_LIFE_SECONDS)
         known = readings.read_for_update(needed.withColumnRenamed("at", "weather_ts")).select("city", *_READING)
-        enriched.rewrite(touched, as_of_join(sightings, known, "city", "date", "weather_ts", OBSERVATION_LIFE_SECONDS))
+        latest = as_of_join(sightings, known, "city", "date", "weather_ts", OBSERVATION_LIFE_SECONDS)
+        changed = checkpoint(latest.subtract(doubted))
+        enriched.replace(changed, scope=changed.select("date", *ROW_KEY))
 
     return start(both_feeds(incident_responses, forecast_responses), update, output, INCIDENTS, drain)
 
@@ -98,11 +101,11 @@ def _sightings_of(incident_responses: DataFrame, cities: DataFrame) -> DataFrame
 
 
 def _hours_of_one_life(rows: DataFrame, first_second: Column) -> DataFrame:
-    """``at``: a second in each hour that an observation made at a row's ``first_second`` would speak for."""
+    """``city, at``: a second in each hour that an observation made at a row's ``first_second`` would speak for."""
     hourly = F.sequence(first_second, first_second + OBSERVATION_LIFE_SECONDS, F.lit(HOUR))
-    return rows.select(F.explode(hourly).alias("at"))
+    return rows.select("city", F.explode(hourly).alias("at"))
 
 
 def _reading_table(spark: SparkSession, output: str) -> PartitionedTable:
     schema = {"city": "string", **_READING, "fetched_at": "timestamp", "response_id": "bigint"}
-    return PartitionedTable(spark, f"{output}/readings", schema, by_day("weather_ts"), _READING_KEY)
+    return PartitionedTable(spark, f"{output}/readings", schema, by_hour("weather_ts"), _READING_KEY)
