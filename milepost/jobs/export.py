@@ -1,9 +1,16 @@
-"""Writing one object per snapshot or observation, with the names and layouts that legacy readers expect."""
+"""Writing one object per snapshot or observation, with the names and layouts that legacy readers expect.
+
+An object doesn't say which response it came from. Exports that go on over time therefore name a ``ledger``, a
+location under which each object's winning response is kept, so that a late, older response never replaces a newer.
+"""
+
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from milepost.functions.text import weather_archive_key
+from milepost.functions.times import MINUTE, floor_time
 from milepost.operators.forecasts import (
     ALERTS,
     CURRENT,
@@ -13,35 +20,65 @@ from milepost.operators.forecasts import (
     validate_forecast_responses,
 )
 from milepost.operators.incidents import snapshot_csv, valid_snapshots, winning_snapshots
+from milepost.operators.rows import RESPONSE_ORDER, latest_per_key
+from milepost.schemas import Schema
+from milepost.session import cached
 from milepost.sinks.objects import write_objects
+from milepost.sinks.partitioned import PartitionedTable, by_hour
 
 _JSON_OPTIONS = {"ignoreNullFields": "false", "timeZone": "UTC"}
+_ORIGIN: Schema = {"minute": "timestamp", "fetched_at": "timestamp", "response_id": "bigint"}
 
 
-def export_incident_objects(responses: DataFrame, output: str, folder_per_region: bool = True) -> DataFrame:
+def export_incident_objects(
+    responses: DataFrame, output: str, folder_per_region: bool = True, ledger: str | None = None
+) -> DataFrame:
     """Write each snapshot, empty ones too, as one gzip CSV in its region's folder, and list the objects.
 
     The responses of a single region may go without that folder.
     """
-    objects = snapshot_csv(winning_snapshots(valid_snapshots(responses)))
-    path = F.concat_ws("/", "region", "object_key") if folder_per_region else F.col("object_key")
-    return write_objects(objects.withColumn("path", path), output)
+    return export_snapshots(valid_snapshots(responses), output, folder_per_region, ledger)
 
 
-def export_weather_objects(responses: DataFrame, output: str, record_type: str = CURRENT) -> DataFrame:
+def export_weather_objects(
+    responses: DataFrame, output: str, record_type: str = CURRENT, ledger: str | None = None
+) -> DataFrame:
     """Write one gzip JSON object per city and minute, and list the objects.
 
     The city appears only in the name. An ``alerts`` object has a line for each alert that the winning
     response dates to that minute.
     """
-    routed = route_weather(validate_forecast_responses(responses), [record_type], legacy=True)
-    objects = latest_per_city_minute(routed[record_type]).withColumns(
+    return export_forecasts(validate_forecast_responses(responses), output, record_type, ledger)
+
+
+def export_snapshots(snapshots: DataFrame, store: str, folder_per_region: bool, ledger: str | None) -> DataFrame:
+    """:func:`export_incident_objects` for responses that have been judged already."""
+    path = F.concat_ws("/", "region", "object_key") if folder_per_region else F.col("object_key")
+    return _write_winners(snapshot_csv(winning_snapshots(snapshots)).withColumn("path", path), store, ledger)
+
+
+def export_forecasts(judged: DataFrame, store: str, record_type: str, ledger: str | None) -> DataFrame:
+    """:func:`export_weather_objects` for responses that have been judged already."""
+    objects = latest_per_city_minute(route_weather(judged, [record_type], legacy=True)[record_type]).withColumns(
         {
             "path": weather_archive_key("city", F.lit(record_type), "ts"),
+            "minute": floor_time("ts", MINUTE),
             "content": F.to_json(F.struct(*RECORD_FIELDS[record_type]), _JSON_OPTIONS),
         }
     )
     if record_type == ALERTS:
         lines = r"array_join(array_sort(collect_list(struct(position, content))).content, '\n') AS content"
-        objects = objects.groupBy("path").agg(F.expr(lines))
-    return write_objects(objects.select("path", "content"), output)
+        objects = objects.groupBy("path", *_ORIGIN).agg(F.expr(lines))
+    return _write_winners(objects.select("path", *_ORIGIN, "content"), store, ledger)
+
+
+def _write_winners(objects: DataFrame, store: str, ledger: str | None) -> DataFrame:
+    """The ledger is written first, and a response that it already names is put again. So a rerun completes a stop."""
+    if ledger is None:
+        return write_objects(objects.drop(*_ORIGIN), store)
+    entry = {"path": "string", **_ORIGIN}
+    winners = PartitionedTable(objects.sparkSession, f"{ledger}/exported", entry, by_hour("minute"))
+    with cached(objects) as offered:
+        winners.upsert(offered, ["path"], partial(latest_per_key, keys=["path"]))
+        unbeaten = offered.join(winners.read_for_update(offered), ["path", *RESPONSE_ORDER], "left_semi")
+        return write_objects(unbeaten.drop(*_ORIGIN), store)

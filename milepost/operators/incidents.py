@@ -140,6 +140,8 @@ def snapshot_csv(snapshots: DataFrame) -> DataFrame:
     header = ",".join(schemas.INCIDENT) + "\r\n"
     records = F.transform(F.flatten(F.array_compact("poi.cpoi")), record)
     return snapshots.withColumn("records", records).select(
+        *RESPONSE_ORDER,
+        "minute",
         "region",
         incident_archive_key("minute").alias("object_key"),
         F.size("records").cast("bigint").alias("n_rows"),

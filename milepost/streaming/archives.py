@@ -28,10 +28,10 @@ def stream_weather(responses: DataFrame, output: str, drain: bool = False) -> St
 def stream_incident_objects(
     responses: DataFrame, store: str, output: str, drain: bool = False, folder_per_region: bool = True
 ) -> StreamingQuery:
-    """Put each snapshot into the legacy ``store`` as it lands. Of two batches with one minute, the later wins."""
+    """Put each snapshot into the legacy ``store`` as it lands, unless a later response has got there first."""
 
     def export(batch: DataFrame, _: int) -> None:
-        export_incident_objects(batch, store, folder_per_region)
+        export_incident_objects(batch, store, folder_per_region, ledger=output)
 
     return start(responses, export, output, INCIDENTS, drain)
 
@@ -41,7 +41,7 @@ def stream_weather_objects(responses: DataFrame, store: str, output: str, drain:
 
     def export(batch: DataFrame, _: int) -> None:
         for record_type in RECORD_TYPES:
-            export_weather_objects(batch, store, record_type)
+            export_weather_objects(batch, store, record_type, ledger=output)
 
     return start(responses, export, output, WEATHER, drain)
 

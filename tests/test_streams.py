@@ -1,13 +1,15 @@
 """Each stream ends with the batch result, whatever the order, the batches, the replays and the stops."""
 
+import gzip
 import random
+from pathlib import Path
 
 import pyarrow.parquet as pq
 import pytest
 
 from milepost import schemas
 from milepost.operators.csv_files import LOADED_COLUMNS
-from milepost.session import new_table_name
+from milepost.session import checkpoint, new_table_name
 from milepost.sinks.incident_archive import read_incident_archive
 from milepost.sinks.quarantine import response_quarantine
 from milepost.sinks.weather_archive import read_weather_archive
@@ -116,8 +118,9 @@ def test_window_counts(spark, out, run_roughly, assert_as_stated):
     assert_as_stated(incidents.read_window_counts(spark, out), "incident_window_counts_stream")
 
 
-def test_episodes(spark, out, run_roughly, assert_as_stated):
-    run_roughly(lambda stream: incidents.stream_episodes(stream, out, drain=True), INCIDENTS, stop_at_write=1)
+@pytest.mark.parametrize("write", [1, 2])
+def test_episodes(spark, out, run_roughly, assert_as_stated, write):
+    run_roughly(lambda stream: incidents.stream_episodes(stream, out, drain=True), INCIDENTS, stop_at_write=write)
     assert_as_stated(incidents.read_episodes(spark, out), "incident_episodes_stream")
 
 
@@ -203,3 +206,62 @@ def test_on_its_cadence_a_stream_keeps_running(spark, out, landing):
         assert query.isActive and read_incident_archive(spark, out).count() == 1
     finally:
         query.stop()
+
+
+def test_a_late_older_response_never_replaces_a_newer_object(spark, out, landing):
+    for second, name in [(40, "newer"), (10, "older")]:
+        landing.land(INCIDENTS, response(second, incident_body(incident(name)), at(0, second)))
+        landing.land(FORECASTS, response(second, forecast_body(alerts=alert(title=name), summary=name), at(0, second)))
+        for query in (
+            archives.stream_incident_objects(landing.stream(INCIDENTS), f"{out}/store", f"{out}/roads", drain=True),
+            archives.stream_weather_objects(landing.stream(FORECASTS), f"{out}/store", f"{out}/sky", drain=True),
+        ):
+            query.awaitTermination()
+    assert [b"newer" in gzip.decompress(file.read_bytes()) for file in Path(out, "store").rglob("*.gz")] == [True] * 3
+
+
+def test_a_late_attempt_has_only_its_own_key_worked_out_again(spark, out, landing, monkeypatch):
+    def drain(*records):
+        landing.land(INCIDENTS, *records)
+        outages.stream_outages(landing.stream(INCIDENTS), landing.stream(FORECASTS), out, drain=True).awaitTermination()
+
+    def attempt(day, key, status):
+        return response(day, "", at(days=day), key, status=status)
+
+    drain(*[attempt(day, key, 503 if day < 4 else 200) for day in range(1, 5) for key in "abcdefghijkl"])
+    computed = []
+    monkeypatch.setattr(outages, "checkpoint", lambda rows: computed.append(checkpoint(rows)) or computed[-1])
+    drain(attempt(0, "a", 503), *[attempt(9, key, 200) for key in "bcdefghijkl"])
+    assert rows(computed[-1], "request_key", "failures") == [("a", 4)]
+    found = outages.outage_table(spark, out).read()
+    assert rows(found, "request_key", "failures") == [(key, 4 if key == "a" else 3) for key in "abcdefghijkl"]
+
+
+def test_a_late_sighting_reads_neither_later_episodes_nor_other_hours_of_its_own(spark, out, landing):
+    def drain(*minutes):
+        landing.land(INCIDENTS, *[response(minute, incident_body(incident()), at(minute)) for minute in minutes])
+        incidents.stream_episodes(landing.stream(INCIDENTS), out, drain=True).awaitTermination()
+
+    drain(10_000, 50_000)
+    later = data_files(f"{out}/episodes")
+    drain(*range(0, 601, 15))
+    hidden = {file: file.read_bytes() for file in later | data_files(f"{out}/minutes") if "07T15" not in str(file)}
+    for file in hidden:
+        file.write_text("made unreadable for the test")
+    drain(60, 61)
+    for file, content in hidden.items():
+        file.write_bytes(content)
+    assert rows(incidents.read_episodes(spark, out), "ended", "sightings") == [
+        (at(600), 42), (at(10_000), 1), (at(50_000), 1)
+    ]
+
+
+def test_new_sightings_are_appended_and_another_city_s_forecast_rewrites_nothing(spark, out, landing):
+    cities, files = frame(spark, schemas.CITY, [{"city_name": "Elm", "lon": -74.2, "lat": 40.5}]), []
+    for minute in (0, 5):
+        landing.land(INCIDENTS, response(minute, incident_body(incident()), at(minute)))
+        landing.land(FORECASTS, response(minute, forecast_body(epoch(-minute)), at(minute), "Oak" if minute else "Elm"))
+        feeds = landing.stream(INCIDENTS), landing.stream(FORECASTS)
+        weather.stream_incident_weather(*feeds, cities, out, drain=True).awaitTermination()
+        files.append(data_files(f"{out}/sightings"))
+    assert files[0] < files[1] and rows(weather.enriched_table(spark, out).read(), "weather_ts") == [(epoch(),)] * 2
