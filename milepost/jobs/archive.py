@@ -22,7 +22,7 @@ from milepost.operators.rows import union_all
 from milepost.session import checkpoint, meanwhile
 from milepost.sinks.incident_archive import write_incident_archive
 from milepost.sinks.quarantine import quarantine_alerts
-from milepost.sinks.weather_archive import weather_table, write_weather_archive
+from milepost.sinks.weather_archive import weather_archive, write_weather_archive
 from milepost.sources.tables import read_parquet
 
 
@@ -74,7 +74,7 @@ def archive_and_list_weather(responses: DataFrame, output: str) -> DataFrame:
 
     with screened_responses(validate_forecast_responses(responses), output) as judged:
         routed = store_weather(judged, output)
-        held = {kind: weather_table(spark, output, kind).read_for_update(rows) for kind, rows in routed.items()}
+        held = {kind: weather_archive(spark, output, kind).read_with_origin(rows) for kind, rows in routed.items()}
         offered = checkpoint(by_object(routed).groupBy(*key).agg(F.expr("count(DISTINCT response_id) - 1 AS replaced")))
     stored = by_object(held).groupBy(*key, "response_id").agg(F.count("*").alias("records"))
     return stored.join(offered, key).select(

@@ -1,51 +1,47 @@
 """The two feeds from end to end: plan requests, fetch, land, validate and archive.
 
-Everything lies under one output location. A second run goes on from the answers that have landed there.
+Everything lies under one output location. The answers of each round of attempts are archived before the wait for
+the next, so a failing request holds back no other. A second run goes on from the answers that have landed.
 """
 
+from collections.abc import Callable, Iterable, Iterator
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from milepost.feeds import INCIDENTS, WEATHER, Feed
 from milepost.functions.text import weather_archive_key
+from milepost.functions.times import epoch_minute
 from milepost.jobs.archive import store_weather
+from milepost.jobs.export import export_forecasts, export_snapshots
 from milepost.jobs.screening import screened_responses
 from milepost.operators.forecasts import CURRENT, RECORD_TYPES, validate_forecast_responses
 from milepost.operators.incidents import incident_snapshots, validate_incident_responses
-from milepost.operators.requests import REQUEST_KEY
+from milepost.operators.requests import REQUEST_KEY, city_targets, region_targets
+from milepost.operators.responses import accepted
+from milepost.operators.rows import union_all
 from milepost.session import checkpoint
 from milepost.sinks.incident_archive import manifest_table, record_table, write_incident_archive
-from milepost.sinks.weather_archive import weather_table
+from milepost.sinks.weather_archive import weather_archive
 from milepost.sources.cities import read_cities
-from milepost.sources.fetch import fetch_forecasts, fetch_incidents
+from milepost.sources.fetch import Round, fetch_in_rounds, run_rounds
 from milepost.sources.transports import Transport
 
 
 def poll_incidents(
-    regions: DataFrame, ticks: DataFrame, transport: Transport, output: str, feed: Feed = INCIDENTS
+    regions: DataFrame,
+    ticks: DataFrame,
+    transport: Transport,
+    output: str,
+    feed: Feed = INCIDENTS,
+    store: str | None = None,
 ) -> DataFrame:
-    """Store a snapshot for each region and tick, and report what became of every request.
+    """Store a snapshot for each region and tick, also as an object in any legacy ``store``, and report on each request.
 
     ``outcome`` is ``fetch_failed``, ``rejected``, ``replaced`` (by a later answer for the same minute) or
     ``stored``. ``n_rows`` is counted in the archive.
     """
-    spark = regions.sparkSession
-    manifest = manifest_table(spark, output)
-    landed = fetch_incidents(regions, ticks, transport, f"{output}/landing", feed)
-    with screened_responses(validate_incident_responses(landed.where("outcome = 'ok'")), output) as judged:
-        snapshots = incident_snapshots(judged)
-        write_incident_archive(snapshots, output)
-        hours = manifest.touched_by(snapshots)
-        requests = _judged_requests(landed, judged)
-    counts = record_table(spark, output).read(hours).groupBy("response_id").count()
-    stored = (
-        manifest.read(hours)
-        .join(counts, "response_id", "left")
-        .selectExpr("response_id", "object_key", "coalesce(count, 0) AS n_rows")
-    )
-    return requests.join(stored, "response_id", "left").select(
-        F.col("request_key").alias("region"), "tick_at", _outcome(), "response_id", "object_key", "n_rows"
-    )
+    return run_rounds(incident_rounds(regions, ticks, transport, output, feed, store), feed)
 
 
 def poll_weather(
@@ -54,35 +50,105 @@ def poll_weather(
     transport: Transport,
     output: str,
     feed: Feed = WEATHER,
+    store: str | None = None,
     with_alerts: bool = False,
 ) -> DataFrame:
     """Store each city's current conditions at every tick, and report as :func:`poll_incidents` does.
 
     ``cities`` is the list itself or a source for :func:`read_cities`. ``ts`` and ``temp`` come from the archive.
     """
+    return run_rounds(weather_rounds(cities, ticks, transport, output, feed, store, with_alerts), feed)
+
+
+def incident_rounds(
+    regions: DataFrame,
+    ticks: DataFrame,
+    transport: Transport,
+    output: str,
+    feed: Feed,
+    store: str | None,
+    folder_per_region: bool = True,
+) -> Iterator[Round]:
+    """:func:`poll_incidents` for a caller that does the waiting. Until the last round a request may be ``retrying``."""
     spark = ticks.sparkSession
-    if isinstance(cities, str):
-        cities = read_cities(spark, cities)
-    landed = fetch_forecasts(cities, ticks, transport, f"{output}/landing", feed)
-    with screened_responses(validate_forecast_responses(landed.where("outcome = 'ok'")), output) as judged:
-        routed = store_weather(judged, output, RECORD_TYPES if with_alerts else [CURRENT])
-        held = weather_table(spark, output, CURRENT).read_for_update(routed[CURRENT])
-        requests = _judged_requests(landed, judged)
-    object_key = weather_archive_key("city", F.lit(CURRENT), "ts").alias("object_key")
-    return requests.join(held.select("response_id", object_key, "ts", "temp"), "response_id", "left").select(
-        F.col("request_key").alias("city"), "url", "tick_at", _outcome(), "response_id", "object_key", "ts", "temp"
-    )
 
+    def keep(judged: DataFrame) -> None:
+        write_incident_archive(incident_snapshots(judged), output)
+        if store is not None:
+            export_snapshots(incident_snapshots(judged), store, folder_per_region, ledger=output)
+
+    def report(requests: DataFrame) -> DataFrame:
+        snapshots = accepted(requests).select(F.col("request_key").alias("region"), epoch_minute("time").alias("date"))
+        hours = manifest_table(spark, output).touched_by(snapshots)
+        counts = record_table(spark, output).read(hours).groupBy("response_id").count()
+        stored = (
+            manifest_table(spark, output)
+            .read(hours)
+            .join(counts, "response_id", "left")
+            .selectExpr("response_id", "object_key", "coalesce(count, 0) AS n_rows")
+        )
+        return requests.join(stored, "response_id", "left").select(
+            F.col("request_key").alias("region"), "tick_at", _outcome(), "response_id", "object_key", "n_rows"
+        )
 
-def _judged_requests(landed: DataFrame, judged: DataFrame) -> DataFrame:
-    """Every request with its answer's id and verdict, or with nulls if the fetch failed."""
-    answered = checkpoint(judged.select(*REQUEST_KEY, "response_id", "verdict"))
-    return answered.unionByName(landed.where("outcome = 'failed'").select(*REQUEST_KEY), allowMissingColumns=True)
+    fetched = fetch_in_rounds(region_targets(regions, feed), ticks, transport, f"{output}/landing", feed)
+    return _carried_through(fetched, validate_incident_responses, keep, report, output)
+
+
+def weather_rounds(
+    cities: DataFrame | str,
+    ticks: DataFrame,
+    transport: Transport,
+    output: str,
+    feed: Feed,
+    store: str | None,
+    with_alerts: bool,
+) -> Iterator[Round]:
+    """:func:`poll_weather` for a caller that does the waiting."""
+    spark, record_types = ticks.sparkSession, RECORD_TYPES if with_alerts else [CURRENT]
+
+    def keep(judged: DataFrame) -> None:
+        store_weather(judged, output, record_types)
+        if store is not None:
+            for record_type in record_types:
+                export_forecasts(judged, store, record_type, ledger=output)
+
+    def report(requests: DataFrame) -> DataFrame:
+        observed = accepted(requests).selectExpr("request_key AS city", "time AS ts")
+        held = weather_archive(spark, output, CURRENT).read_with_origin(observed)
+        object_key = weather_archive_key("city", F.lit(CURRENT), "ts").alias("object_key")
+        return requests.join(held.select("response_id", object_key, "ts", "temp"), "response_id", "left").select(
+            F.col("request_key").alias("city"), "url", "tick_at", _outcome(), "response_id", "object_key", "ts", "temp"
+        )
+
+    sites = city_targets(read_cities(spark, cities) if isinstance(cities, str) else cities, feed)
+    fetched = fetch_in_rounds(sites, ticks, transport, f"{output}/landing", feed)
+    return _carried_through(fetched, validate_forecast_responses, keep, report, output)
+
+
+def _carried_through(
+    fetched: Iterable[Round],
+    validate: Callable[[DataFrame], DataFrame],
+    keep: Callable[[DataFrame], None],
+    report: Callable[[DataFrame], DataFrame],
+    output: str,
+) -> Iterator[Round]:
+    """Validate and ``keep`` each round's new answers, and ``report`` on all requests with their verdicts so far."""
+    answered, done = [], 0
+    for landed in fetched:
+        answers = landed.rows.where(f"outcome = 'ok' AND attempts > {done}")
+        with screened_responses(validate(answers), output) as judged:
+            keep(judged)
+            answered.append(checkpoint(judged.selectExpr(*REQUEST_KEY, "response_id", "verdict", "data_time AS time")))
+        unanswered = landed.rows.where("outcome != 'ok'").select(*REQUEST_KEY, "outcome")
+        done = landed.attempts
+        yield landed._replace(rows=report(union_all(answered).unionByName(unanswered, allowMissingColumns=True)))
 
 
 def _outcome() -> Column:
     return F.expr(
-        """CASE WHEN verdict IS NULL THEN 'fetch_failed'
+        """CASE WHEN outcome = 'retried' THEN 'retrying'
+                WHEN outcome = 'failed' THEN 'fetch_failed'
                 WHEN verdict != 'ok' THEN 'rejected'
                 WHEN object_key IS NULL THEN 'replaced'
                 ELSE 'stored' END AS outcome"""

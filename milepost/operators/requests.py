@@ -1,6 +1,8 @@
 """Planning requests: one per region or city and scheduled run. Addresses hold no real access key."""
 
-from pyspark.sql import DataFrame
+from dataclasses import dataclass
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from milepost.feeds import INCIDENTS, WEATHER, Feed
@@ -10,8 +12,25 @@ from milepost.operators.cities import city_sites
 
 REQUEST_KEY = ("request_key", "url", "tick_at")
 
-# About a month of five-minute runs, or 80 kB.
-MAX_INLINE_TICKS = 10_000
+
+@dataclass(frozen=True)
+class Schedule:
+    """The ``ticks`` of one feed, with their number and the first and last in epoch microseconds."""
+
+    ticks: DataFrame
+    count: int
+    first: int
+    last: int
+
+    @classmethod
+    def of(cls, ticks: DataFrame, feed: Feed) -> "Schedule":
+        """The runs of ``feed`` among ``ticks``."""
+        own, micros = feed_ticks(ticks, feed), F.unix_micros("tick_at")
+        return cls(own, *[value or 0 for value in own.agg(F.count("*"), F.min(micros), F.max(micros)).first()])
+
+    def spans(self, time: str, more_micros: int = 0) -> Column:
+        """Whether ``time`` lies from the first tick to ``more_micros`` after the last. This reaches the scan."""
+        return F.col(time).between(*[F.timestamp_micros(F.lit(end)) for end in (self.first, self.last + more_micros)])
 
 
 def feed_ticks(ticks: DataFrame, feed: Feed) -> DataFrame:
@@ -42,22 +61,17 @@ def fan_out_cities(cities: DataFrame, ticks: DataFrame, feed: Feed = WEATHER) ->
     return fan_out(city_targets(cities, feed), feed_ticks(ticks, feed))
 
 
-def fan_out(targets: DataFrame, ticks: DataFrame, max_inline_ticks: int = MAX_INLINE_TICKS) -> DataFrame:
+def fan_out(targets: DataFrame, ticks: DataFrame) -> DataFrame:
     """Repeat each target for every ``tick_at``.
 
-    A schedule that proves short is unrolled beside each target without a shuffle. A longer one is copied
-    to a number of lanes over which the targets are spread.
+    The targets are dealt into one lane per task, and each lane gets a copy of the schedule. The number of lanes is
+    fixed, because Spark would merge them by the size of the small inputs and not by that of their product.
     """
-    first_ticks = ticks.limit(max_inline_ticks + 1)
-    count, schedule = first_ticks.selectExpr("count(*)", "to_json(collect_list(unix_micros(tick_at)))").first()
-    if count <= max_inline_ticks:
-        unrolled = targets.withColumn("tick_at", F.explode(F.from_json(F.lit(schedule), "array<bigint>")))
-        return unrolled.withColumn("tick_at", F.timestamp_micros("tick_at"))
-
     lanes = int(targets.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    spread = targets.withColumn("_lane", F.pmod(F.xxhash64(*targets.columns), lanes))
+    dealt = targets.withColumn("_lane", F.pmod(F.hash(*targets.columns), F.lit(lanes)))
     copies = ticks.withColumn("_lane", F.explode(F.sequence(F.lit(0), F.lit(lanes - 1))))
-    return spread.join(copies.hint("merge"), "_lane").drop("_lane")
+    dealt, copies = (side.repartitionById(lanes, "_lane") for side in (dealt, copies))
+    return dealt.join(copies.hint("merge"), "_lane").drop("_lane")
 
 
 def responses_by_run(responses: DataFrame, ticks: DataFrame, feed: Feed) -> DataFrame:

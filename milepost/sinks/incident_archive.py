@@ -1,7 +1,7 @@
 """The incident archive: gzip CSV with a header, by hour, and a manifest that lists every snapshot.
 
-A folder per region and minute would mean millions of tiny files. Instead an hour's snapshots share files,
-sorted by region, minute and payload order, and each record starts with its region and its origin.
+A folder per region and minute would mean millions of tiny files. Instead an hour's regions are hashed into a few
+buckets, whose files are sorted by region, minute and payload order. Each record starts with its origin and region.
 """
 
 import uuid
@@ -17,6 +17,8 @@ from milepost.operators.incidents import (
     snapshot_manifest,
     winning_snapshots,
 )
+from milepost.operators.rows import RESPONSE_ORDER
+from milepost.sinks.indexed import IndexedArchive
 from milepost.sinks.partitioned import FileFormat, Layout, PartitionedTable
 
 _RECORD: schemas.Schema = {
@@ -53,8 +55,8 @@ _GZIP_CSV = FileFormat(
 
 def record_table(spark: SparkSession, root: str) -> PartitionedTable:
     """The CSV files of the archive under ``root``."""
-    payload_order = ("region", "date", "poi_pos", "child_pos")
-    return PartitionedTable(spark, f"{root}/incidents", _RECORD, _by_hour_of_date(), payload_order, _GZIP_CSV)
+    layout, payload_order = _by_hour_of_date().with_buckets("region"), ("region", "date", "poi_pos", "child_pos")
+    return PartitionedTable(spark, f"{root}/incidents", _RECORD, layout, payload_order, _GZIP_CSV)
 
 
 def manifest_table(spark: SparkSession, root: str) -> PartitionedTable:
@@ -63,20 +65,10 @@ def manifest_table(spark: SparkSession, root: str) -> PartitionedTable:
 
 
 def write_incident_archive(snapshots: DataFrame, root: str) -> None:
-    """Store each snapshot whole, unless the archive holds a later response for its region and minute.
-
-    The manifest is written last. A run that stops before then leaves its snapshots to be stored again.
-    """
-    spark = snapshots.sparkSession
-    manifest = manifest_table(spark, root)
-    outdated = F.expr(
-        """new.region = stored.region AND new.date = stored.date
-           AND (new.fetched_at, new.response_id) < (stored.fetched_at, stored.response_id)"""
-    )
-    news = snapshots.alias("new").join(manifest.read_for_update(snapshots).alias("stored"), outdated, "left_anti")
-    scope = news.select("region", "date")
-    record_table(spark, root).replace(clustered_incidents(winning_snapshots(news)), scope)
-    manifest.replace(snapshot_manifest(news), scope)
+    """Store each snapshot whole, unless the archive holds it or a later response for its region and minute."""
+    spark, key, origin = snapshots.sparkSession, F.struct("region", "date"), F.struct(*RESPONSE_ORDER)
+    archive = IndexedArchive(record_table(spark, root), manifest_table(spark, root), key, content=origin)
+    archive.store(snapshot_manifest(snapshots), clustered_incidents(winning_snapshots(snapshots)))
 
 
 def read_incident_archive(
@@ -84,9 +76,12 @@ def read_incident_archive(
 ) -> DataFrame:
     """The stored rows exactly as they were written: all, or those of a region, a minute or both.
 
-    ``minute`` is written like ``2024-11-07T14:07:00``, and only its hour's files are read.
+    ``minute`` is written like ``2024-11-07T14:07:00``, and only its hour's files are read, or a region's bucket.
     """
-    records = record_table(spark, root).read(None if minute is None else [minute.partition(":")[0]])
+    table, partitions = record_table(spark, root), None if minute is None else [minute.partition(":")[0]]
+    if minute is not None and region is not None:
+        partitions = table.partitions_of(spark.sql("SELECT ? AS region, ? AS date", [region, minute]))
+    records = table.read(partitions)
     for name, wanted in {"region": region, "date": minute}.items():
         if wanted is not None:
             records = records.where(F.col(name) == wanted)

@@ -1,7 +1,8 @@
-"""The two weather archives, ``current`` and ``alerts``: gzip JSON lines by day, sorted by city and time.
+"""The two weather archives, ``current`` and ``alerts``: gzip JSON lines by day and bucket of cities.
 
-Null fields are written out. Each record also names its city and the response that it came from, which is
-what lets a later run decide between a stored record and a new one.
+Records name their city, are sorted by city and time, and have their null fields written out. Each archive's index
+holds, per city and minute, the winning response and a digest of its records. So an alert that comes again every hour
+only moves its entry there, and no gzip file is touched until the alert changes.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -9,14 +10,20 @@ from pyspark.sql import functions as F
 
 from milepost import schemas
 from milepost.functions.geo import point_numbers
-from milepost.functions.times import MINUTE, epoch_minute, time_slot
+from milepost.functions.times import MINUTE, epoch_minute, parse_iso_time, time_slot
 from milepost.operators.forecasts import ALERTS, CURRENT, latest_per_city_minute
+from milepost.operators.rows import RESPONSE_ORDER
+from milepost.session import checkpoint
+from milepost.sinks.indexed import IndexedArchive
 from milepost.sinks.partitioned import FileFormat, PartitionedTable, by_day
 
-_ORIGIN: schemas.Schema = {"response_id": "bigint", "fetched_at": "timestamp"}
-_RECORDS = {
-    CURRENT: {**schemas.WEATHER_ARCHIVE, **_ORIGIN},
-    ALERTS: {**schemas.ALERT_ARCHIVE, **_ORIGIN, "position": "int"},
+_RECORDS = {CURRENT: schemas.WEATHER_ARCHIVE, ALERTS: schemas.ALERT_ARCHIVE}
+_ENTRY: schemas.Schema = {
+    "city": "string",
+    "ts": "bigint",
+    "response_id": "bigint",
+    "fetched_at": "timestamp",
+    "digest": "bigint",
 }
 
 _GZIP_JSON = FileFormat(
@@ -30,16 +37,25 @@ _GZIP_JSON = FileFormat(
 )
 
 
-def weather_table(spark: SparkSession, root: str, record_type: str) -> PartitionedTable:
+def weather_archive(spark: SparkSession, root: str, record_type: str) -> IndexedArchive:
     """The archive of ``current`` or ``alerts`` records under ``root``."""
-    path = f"{root}/{record_type}"
-    return PartitionedTable(spark, path, _RECORDS[record_type], by_day("ts"), ("city", "ts"), _GZIP_JSON)
+    path, days, order = f"{root}/{record_type}", by_day("ts"), ("city", "ts")
+    return IndexedArchive(
+        PartitionedTable(spark, path, _RECORDS[record_type], days.with_buckets("city"), order, _GZIP_JSON),
+        PartitionedTable(spark, f"{path}_index", _ENTRY, days, order),
+        key=F.struct("city", time_slot("ts", MINUTE).alias("minute")),
+        content=F.col("digest"),
+    )
 
 
 def write_weather_archive(records: DataFrame, root: str, record_type: str) -> None:
     """Store records by city and minute. The latest response wins, and the rest of its day stays."""
-    archive = weather_table(records.sparkSession, root, record_type)
-    archive.upsert(records, ["city", time_slot("ts", MINUTE)], latest_per_city_minute)
+    winners = checkpoint(latest_per_city_minute(records))
+    texts = F.collect_list(F.to_json(F.struct(*_RECORDS[record_type]), {"timeZone": "UTC"}))
+    entries = winners.groupBy("city", time_slot("ts", MINUTE).alias("minute"), *RESPONSE_ORDER).agg(
+        F.min("ts").alias("ts"), F.xxhash64(F.sort_array(texts)).alias("digest")
+    )
+    weather_archive(records.sparkSession, root, record_type).store(entries, winners)
 
 
 def read_weather_archive(
@@ -47,12 +63,17 @@ def read_weather_archive(
 ) -> DataFrame:
     """The stored records with ``lat`` and ``lon`` as numbers: all, or those of a city, a minute or both.
 
-    ``minute`` is written like ``2024-11-07T14:07:00``, and only its day's files are read.
+    ``minute`` is written like ``2024-11-07T14:07:00``, and only its day's files are read, or a city's bucket.
     """
-    records = weather_table(spark, root, record_type).read(None if minute is None else [minute.partition("T")[0]])
+    table = weather_archive(spark, root, record_type).records
+    partitions = None if minute is None else [minute.partition("T")[0]]
+    if minute is not None and city is not None:
+        wanted = spark.range(1).select(F.lit(city).alias("city"), parse_iso_time(F.lit(minute)).alias("ts"))
+        partitions = table.partitions_of(wanted)
+    records = table.read(partitions)
     if city is not None:
         records = records.where(F.col("city") == city)
     if minute is not None:
         records = records.where(epoch_minute("ts") == minute)
-    located = records.drop(*_ORIGIN, "position").withColumn("point", point_numbers("location"))
+    located = records.withColumn("point", point_numbers("location"))
     return located.selectExpr("* EXCEPT (point)", "point[0] AS lat", "point[1] AS lon")

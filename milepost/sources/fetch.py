@@ -1,15 +1,14 @@
-"""Sending a table of requests from the executors, with retries, and landing what comes back.
+"""Sending a table of requests from the executors, in rounds of attempts, and landing what comes back.
 
-Fetching is a side effect that Spark would repeat whenever it recomputed a stage. So answers are written
-to a landing table first, and every further step reads that table.
+Fetching is a side effect that Spark would repeat whenever it recomputed a stage. So each round's answers are written
+to a landing table first, and every further step reads that table, the next round included. Tasks only send: the JVM
+judges the answers, and no task ever waits for a retry.
 """
 
-import json
 import time
 from collections.abc import Iterable, Iterator
 from concurrent.futures import ThreadPoolExecutor
-from dataclasses import dataclass, field
-from itertools import batched
+from typing import NamedTuple
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -20,25 +19,30 @@ from pyspark.sql.types import StructType
 from milepost import schemas
 from milepost.feeds import INCIDENTS, MAX_ATTEMPTS, WEATHER, Feed
 from milepost.functions.text import redact_keys
-from milepost.operators.requests import REQUEST_KEY, fan_out_cities, fan_out_regions
+from milepost.operators.requests import REQUEST_KEY, Schedule, city_targets, fan_out, region_targets
+from milepost.operators.responses import attempt_succeeded
+from milepost.session import checkpoint
 from milepost.sinks.partitioned import PartitionedTable, by_day
 from milepost.sources.tables import spread_texts
-from milepost.sources.transports import Answer, Request, Sender, Transport
+from milepost.sources.transports import Answer, Request, Transport
 
-LANDING: schemas.Schema = {
-    "url": "string",
-    "tick_at": "timestamp",
-    "attempts": "int",
-    "outcome": "string",
-    **schemas.RESPONSE,
-}
+_SENT: schemas.Schema = {"url": "string", "tick_at": "timestamp", **schemas.RESPONSE}
+LANDING: schemas.Schema = {**_SENT, "attempts": "int", "outcome": "string"}
 
 # Bodies can be large, so a task sends and hands on only this many at a time.
 _ROWS_AT_A_TIME = 256
 
 
+class Round(NamedTuple):
+    """How things stand after so many ``attempts``, in one row per request. Unless it ``is_last``, retries are due."""
+
+    rows: DataFrame
+    attempts: int
+    is_last: bool
+
+
 def landing_table(spark: SparkSession, path: str) -> PartitionedTable:
-    """The landed attempts. It has the columns of a response table, so the streams can read it too.
+    """One row per landed attempt. It has the columns of a response table, so the streams can read it too.
 
     A request's last row has the ``outcome`` ``ok`` or ``failed``, and its earlier rows have ``retried``.
     The tasks that fetch write their own answers: were they shuffled, a lost executor would mean fetching again.
@@ -49,109 +53,91 @@ def landing_table(spark: SparkSession, path: str) -> PartitionedTable:
 def fetch_incidents(
     regions: DataFrame, ticks: DataFrame, transport: Transport, landing: str, feed: Feed = INCIDENTS
 ) -> DataFrame:
-    """Fetch and land the incidents of every region at every tick. See :func:`land_requests`."""
-    return land_requests(fan_out_regions(regions, ticks, feed), transport, landing, feed)
+    """Fetch and land the incidents of every region at every tick. See :func:`fetch_in_rounds`."""
+    return run_rounds(fetch_in_rounds(region_targets(regions, feed), ticks, transport, landing, feed), feed)
 
 
 def fetch_forecasts(
     cities: DataFrame, ticks: DataFrame, transport: Transport, landing: str, feed: Feed = WEATHER
 ) -> DataFrame:
-    """Fetch and land the forecast of every city at every tick. See :func:`land_requests`."""
-    return land_requests(fan_out_cities(cities, ticks, feed), transport, landing, feed)
+    """Fetch and land the forecast of every city at every tick. See :func:`fetch_in_rounds`."""
+    return run_rounds(fetch_in_rounds(city_targets(cities, feed), ticks, transport, landing, feed), feed)
 
 
-def land_requests(requests: DataFrame, transport: Transport, landing: str, feed: Feed) -> DataFrame:
-    """Send the requests that haven't landed yet, and return each request's last row from the landing table."""
-    table = landing_table(requests.sparkSession, landing)
-    if not table.partitions():
-        # A new table will hold these requests and no others, so the answers needn't be matched to them.
-        table.append(send_requests(requests, transport, feed))
-        return _last_rows(table.read())
-    # Each run lands in files of its own, so this filter spares a run from reading the rest of its day.
-    span = requests.agg(F.min(F.unix_micros("tick_at")), F.max(F.unix_micros("tick_at"))).first()
-    of_these_runs = F.col("tick_at").between(*[F.timestamp_micros(F.lit(end).cast("bigint")) for end in span])
-    pending = requests.join(table.read_for_update(requests).where(of_these_runs), list(REQUEST_KEY), "left_anti")
-    table.append(send_requests(pending, transport, feed))
-    landed = _last_rows(table.read_for_update(requests).where(of_these_runs))
-    return landed.join(requests, list(REQUEST_KEY), "left_semi").select(*LANDING)
+def run_rounds(rounds: Iterable[Round], feed: Feed) -> DataFrame:
+    """Take all ``rounds``, with the feed's wait between them, and return the rows of the last."""
+    for taken in rounds:
+        if not taken.is_last:
+            time.sleep(feed.retry_wait_seconds)
+    return taken.rows
+
 
+def fetch_in_rounds(
+    targets: DataFrame, ticks: DataFrame, transport: Transport, landing: str, feed: Feed
+) -> Iterator[Round]:
+    """Make the attempts that haven't landed yet for each target and tick. Yields before each wait and at the end.
 
-def send_requests(requests: DataFrame, transport: Transport, feed: Feed) -> DataFrame:
-    """The landing rows of ``requests``. Each evaluation of the result sends them anew."""
+    A request's row has its number of attempts, the outcome of the latest, and the last answer that it received.
+    """
+    table, schedule, key = landing_table(ticks.sparkSession, landing), Schedule.of(ticks, feed), list(REQUEST_KEY)
+    days, due = table.partitions_of(schedule.ticks), fan_out(targets, schedule.ticks)
+    # Each run lands in files of its own, so this filter spares a run from reading the rest of its day.
+    of_these_runs = schedule.spans("tick_at")
+    resumed = None if table.read(days).where(of_these_runs).isEmpty() else checkpoint(due)
+
+    def landed() -> DataFrame:
+        rows = table.read(days).where(of_these_runs)
+        return rows if resumed is None else rows.join(resumed, key, "left_semi")
+
+    with transport.distributor(schedule, feed) as distribute:
+        for attempt in range(1, MAX_ATTEMPTS + 1):
+            if resumed is not None:
+                due = due.join(landed().where(F.col("attempts") == attempt), key, "left_anti")
+            table.append(_sent(distribute(due, attempt), transport, feed, attempt))
+            so_far = landed().where(F.col("attempts") <= attempt)
+            due = so_far.where(f"attempts = {attempt} AND outcome = 'retried'").select(*key)
+            is_last = attempt == MAX_ATTEMPTS or due.isEmpty()
+            if is_last or feed.retry_wait_seconds > 0:
+                yield Round(_standing(so_far, attempt), attempt, is_last)
+            if is_last:
+                return
+
+
+def _sent(requests: DataFrame, transport: Transport, feed: Feed, attempt: int) -> DataFrame:
+    """The landing rows of one attempt at each of ``requests``. Each evaluation of the result sends them anew."""
     send, in_flight = transport.sender(), transport.requests_in_flight
-    schema = StructType.fromDDL(schemas.ddl(LANDING))
+    schema = StructType.fromDDL(schemas.ddl(_SENT))
     arrow_schema = to_arrow_schema(schema)
 
-    def send_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        exchanges = (_Exchange(request) for batch in batches for request in batch.to_pylist())
-        for settled in batched(_settle(exchanges, send, feed, in_flight), _ROWS_AT_A_TIME):
-            yield pa.RecordBatch.from_pylist([row for exchange in settled for row in exchange.rows()], arrow_schema)
-
-    sent = transport.distribute(requests, feed).mapInArrow(send_batches, schema)
-    return sent.withColumn("error", redact_keys("error"))
-
-
-def _last_rows(landed: DataFrame) -> DataFrame:
-    return spread_texts(landed).where("outcome != 'retried'")
-
-
-@dataclass
-class _Exchange:
-    """A request and what has come back for it so far."""
-
-    request: Request
-    attempts: int = 0
-    succeeded: bool = False
-    answers: list[Answer] = field(default_factory=list)
-
-    def attempt(self, send: Sender, feed: Feed) -> None:
-        self.attempts += 1
+    def exchange(request: Request) -> dict:
         try:
-            answer = send(self.request, self.attempts)
+            answer = send(request, attempt) or Answer(None, request["tick_at"], error="no answer")
         except Exception as error:
             # One request's failure must not fail the task. The message is left out: it may quote the key.
-            answer = Answer(None, self.request["tick_at"], error=type(error).__name__)
-        if answer is not None:
-            self.answers.append(answer)
-            self.succeeded = _is_success(answer, feed)
-
-    def rows(self) -> list[dict]:
-        """The landing rows: one per answer, or one that says that none came."""
-        answers = self.answers or [Answer(None, self.request["tick_at"], error="no answer")]
-        shared = {name: self.request[name] for name in REQUEST_KEY} | {"attempts": self.attempts}
-        rows = [shared | answer._asdict() | {"outcome": "retried"} for answer in answers]
-        rows[-1]["outcome"] = "ok" if self.succeeded else "failed"
-        return rows
-
-
-def _settle(waiting: Iterable[_Exchange], send: Sender, feed: Feed, in_flight: int) -> Iterator[_Exchange]:
-    """Yield each exchange once it has succeeded or used its attempts. All of a task's failures wait together."""
-    with ThreadPoolExecutor(in_flight) as pool:
-        run_all = pool.map if in_flight > 1 else map
-        while waiting:
-            retries = []
-            for group in batched(waiting, _ROWS_AT_A_TIME):
-                list(run_all(lambda exchange: exchange.attempt(send, feed), group))
-                for exchange in group:
-                    if exchange.succeeded or exchange.attempts == MAX_ATTEMPTS:
-                        yield exchange
-                    else:
-                        retries.append(exchange)
-            if retries:
-                time.sleep(feed.retry_wait_seconds)
-            waiting = retries
-
-
-def _is_success(answer: Answer, feed: Feed) -> bool:
-    answered = answer.status is not None and answer.status < 400 and answer.error is None
-    dated = answer.http_date is not None or not feed.needs_date_header
-    return answered and dated and answer.body is not None and _is_one_json_value(answer.body)
-
-
-def _is_one_json_value(body: str) -> bool:
-    non_standard: list[str] = []
-    try:
-        json.loads(body, parse_constant=non_standard.append)
-    except (ValueError, RecursionError):
-        return False
-    return not non_standard
+            answer = Answer(None, request["tick_at"], error=type(error).__name__)
+        return request | answer._asdict()
+
+    def send_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        with ThreadPoolExecutor(in_flight) as pool:
+            run_all = pool.map if in_flight > 1 else map
+            for batch in batches:
+                for start in range(0, batch.num_rows, _ROWS_AT_A_TIME):
+                    answers = list(run_all(exchange, batch.slice(start, _ROWS_AT_A_TIME).to_pylist()))
+                    yield pa.RecordBatch.from_pylist(answers, arrow_schema)
+
+    outcome = F.when(attempt_succeeded(feed), "ok").otherwise("failed" if attempt == MAX_ATTEMPTS else "retried")
+    sent = requests.mapInArrow(send_batches, schema)
+    return sent.withColumns({"attempts": F.lit(attempt), "outcome": outcome, "error": redact_keys("error")})
+
+
+def _standing(landed: DataFrame, attempt: int) -> DataFrame:
+    """One row per request. A request without success so far is one whose latest ``attempt`` failed."""
+    last_answer = F.max_by(F.struct(*Answer._fields), F.struct(F.col("response_id").isNotNull(), "attempts"))
+    unsuccessful = (
+        landed.where("outcome != 'ok'")
+        .groupBy(*REQUEST_KEY)
+        .agg(F.max(F.struct("attempts", "outcome")).alias("latest"), last_answer.alias("answer"))
+        .select(*REQUEST_KEY, "latest.*", "answer.*")
+        .where(F.col("attempts") == attempt)
+    )
+    return spread_texts(landed.where("outcome = 'ok'")).unionByName(unsuccessful)

@@ -5,7 +5,8 @@ import http.client
 import urllib.error
 import urllib.parse
 import urllib.request
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
+from contextlib import AbstractContextManager, contextmanager, nullcontext
 from dataclasses import dataclass, field
 from datetime import UTC, datetime
 from typing import Any, NamedTuple, Protocol
@@ -14,7 +15,9 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from milepost.feeds import KEY_PLACEHOLDER, MAX_ATTEMPTS, Feed
-from milepost.operators.requests import responses_by_run
+from milepost.functions.times import MICROS_PER_SECOND
+from milepost.operators.requests import REQUEST_KEY, Schedule, responses_by_run
+from milepost.session import cached
 
 
 class Answer(NamedTuple):
@@ -33,6 +36,9 @@ Request = dict[str, Any]
 # Takes a request's columns and the attempt's number from 1. None means that nothing came back.
 Sender = Callable[[Request, int], Answer | None]
 
+# Takes requests and the attempt's number, spreads them over tasks, and adds any columns that the sender needs.
+Distributor = Callable[[DataFrame, int], DataFrame]
+
 
 class Transport(Protocol):
     """How requests reach a service."""
@@ -40,8 +46,8 @@ class Transport(Protocol):
     requests_in_flight: int
     """How many requests one task may have open at a time."""
 
-    def distribute(self, requests: DataFrame, feed: Feed) -> DataFrame:
-        """Spread the requests over tasks, and add any columns that the sender needs."""
+    def distributor(self, schedule: Schedule, feed: Feed) -> AbstractContextManager[Distributor]:
+        """Get ready for all attempts at the requests of ``schedule``."""
 
     def sender(self) -> Sender:
         """The function that makes one attempt. It runs on executors, so it must be picklable."""
@@ -60,10 +66,10 @@ class HttpTransport:
         if not self.api_key:
             raise ValueError("The access key is empty.")
 
-    def distribute(self, requests: DataFrame, feed: Feed) -> DataFrame:
+    def distributor(self, schedule: Schedule, feed: Feed) -> AbstractContextManager[Distributor]:
         """At most ``tasks`` times ``requests_in_flight`` requests are open at once."""
-        tasks = self.tasks or requests.sparkSession.sparkContext.defaultParallelism
-        return requests.repartition(tasks, "request_key", "url", "tick_at")
+        tasks = self.tasks or schedule.ticks.sparkSession.sparkContext.defaultParallelism
+        return nullcontext(lambda requests, _attempt: requests.repartition(tasks, *REQUEST_KEY))
 
     def sender(self) -> Sender:
         return self._send
@@ -99,33 +105,32 @@ class RecordedTransport:
     """Replays a table of responses, for rehearsals and for running the past again without a network.
 
     A request's attempts receive, in turn, the responses recorded for its key within one polling interval
-    from its tick. When those run out, an attempt times out. A join brings each request its own few
-    responses, so the recording may be of any size.
+    from its tick. When those run out, an attempt times out. Only the recording's rows in the
+    schedule's time are read, and a join brings each request its own, so the recording may be of any size.
     """
 
     responses: DataFrame
     requests_in_flight: int = 1
     max_broadcast_ticks: int = 250_000
 
-    def distribute(self, requests: DataFrame, feed: Feed) -> DataFrame:
-        in_turn = Window.partitionBy("request_key", "tick_at").orderBy("fetched_at", "response_id")
-        ticks = requests.select("tick_at").distinct()
-        if ticks.count() <= self.max_broadcast_ticks:
-            # Spark can't foresee how few they are, and would shuffle every body just to meet them.
-            ticks = F.broadcast(ticks)
-        recorded = (
-            responses_by_run(self.responses, ticks, feed)
-            .withColumn("attempt", F.row_number().over(in_turn))
+    @contextmanager
+    def distributor(self, schedule: Schedule, feed: Feed) -> Iterator[Distributor]:
+        run = ["request_key", "tick_at"]
+        # Spark can't foresee how few the ticks are, and would shuffle every body just to meet them.
+        ticks = F.broadcast(schedule.ticks) if schedule.count <= self.max_broadcast_ticks else schedule.ticks
+        timely = self.responses.where(schedule.spans("fetched_at", feed.interval_seconds * MICROS_PER_SECOND))
+        in_turn = (
+            responses_by_run(timely, ticks, feed)
+            .withColumn("attempt", F.row_number().over(Window.partitionBy(*run).orderBy("fetched_at", "response_id")))
             .where(F.col("attempt") <= MAX_ATTEMPTS)
-            .groupBy("request_key", "tick_at")
-            .agg(F.collect_list(F.struct("attempt", F.struct(*Answer._fields).alias("answer"))).alias("recorded"))
+            .select(*run, "attempt", F.struct(*Answer._fields).alias("recorded"))
         )
-        return requests.join(recorded, ["request_key", "tick_at"], "left")
+        with cached(in_turn) as recorded:
+            yield lambda requests, attempt: requests.join(recorded.where(F.col("attempt") == attempt), run, "left")
 
     def sender(self) -> Sender:
         return _replay
 
 
-def _replay(request: Request, attempt: int) -> Answer | None:
-    turns = request["recorded"] or []
-    return next((Answer(**turn["answer"]) for turn in turns if turn["attempt"] == attempt), None)
+def _replay(request: Request, _attempt: int) -> Answer | None:
+    return request["recorded"] and Answer(**request["recorded"])

@@ -2,24 +2,32 @@
 
 A poller fires when it starts and then at every multiple of its feed's interval, or only ``once``. Each firing
 runs the tick that is due by the ``clock``. Ticks missed while nothing ran are not made up for, because the
-services can only say how things are now.
+services can only say how things are now. Retries fill the time between ticks: one that isn't due well before the
+next tick waits until that tick's first tries are archived.
 """
 
 import time
-from collections.abc import Callable
+from collections import deque
+from collections.abc import Callable, Iterator
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from milepost.feeds import INCIDENTS, WEATHER, Feed
-from milepost.jobs.poll import poll_incidents, poll_weather
-from milepost.schemas import Schema
+from milepost.jobs.poll import incident_rounds, weather_rounds
+from milepost.schemas import REGION, Schema
 from milepost.sinks.partitioned import PartitionedTable, by_hour
+from milepost.sources.fetch import Round
+from milepost.sources.tables import read_parquet
 from milepost.sources.transports import Transport
 from milepost.streaming.runner import start
 
 Clock = Callable[[], float]
 
+# No round of retries is started in this last share of an interval.
+_QUIET_SHARE = 0.2
+
 _LOG_ENTRY: Schema = {
     "request_key": "string",
     "tick_at": "timestamp",
@@ -30,19 +38,26 @@ _LOG_ENTRY: Schema = {
 
 
 def poll_incidents_on_schedule(
-    regions: DataFrame,
+    spark: SparkSession,
+    regions: DataFrame | str,
     transport: Transport,
     output: str,
     feed: Feed = INCIDENTS,
     once: bool = False,
     clock: Clock = time.time,
+    store: str | None = None,
+    folder_per_region: bool = True,
 ) -> StreamingQuery:
-    """Carry each region's incidents from the service to the archive under ``output``."""
+    """Carry each region's incidents to the archive under ``output``, and into any legacy ``store``.
+
+    A Parquet location of ``regions`` is read anew at each tick.
+    """
 
-    def run(tick: DataFrame) -> DataFrame:
-        return poll_incidents(regions, tick, transport, output, feed).withColumnRenamed("region", "request_key")
+    def run(tick: DataFrame) -> Iterator[Round]:
+        boxes = read_parquet(spark, regions, REGION) if isinstance(regions, str) else regions
+        return incident_rounds(boxes, tick, transport, output, feed, store, folder_per_region)
 
-    return _on_schedule(regions.sparkSession, run, output, feed, once, clock)
+    return Poller(spark, run, output, feed, clock).start(once)
 
 
 def poll_weather_on_schedule(
@@ -53,14 +68,17 @@ def poll_weather_on_schedule(
     feed: Feed = WEATHER,
     once: bool = False,
     clock: Clock = time.time,
+    store: str | None = None,
 ) -> StreamingQuery:
-    """Carry each city's conditions and alerts to the archives. A source of ``cities`` is read anew at each tick."""
+    """Carry each city's conditions and alerts to the archives, and into any legacy ``store``.
 
-    def run(tick: DataFrame) -> DataFrame:
-        report = poll_weather(cities, tick, transport, output, feed, with_alerts=True)
-        return report.withColumnRenamed("city", "request_key")
+    A source of ``cities`` is read anew at each tick.
+    """
 
-    return _on_schedule(spark, run, output, feed, once, clock)
+    def run(tick: DataFrame) -> Iterator[Round]:
+        return weather_rounds(cities, tick, transport, output, feed, store, with_alerts=True)
+
+    return Poller(spark, run, output, feed, clock).start(once)
 
 
 def poll_log(spark: SparkSession, output: str) -> PartitionedTable:
@@ -68,13 +86,44 @@ def poll_log(spark: SparkSession, output: str) -> PartitionedTable:
     return PartitionedTable(spark, f"{output}/polls", _LOG_ENTRY, by_hour("tick_at"), ("tick_at", "request_key"))
 
 
-def _on_schedule(
-    spark: SparkSession, run: Callable[[DataFrame], DataFrame], output: str, feed: Feed, once: bool, clock: Clock
-) -> StreamingQuery:
-    def fire(_pulse: DataFrame, _batch_id: int) -> None:
-        due = int(clock() // feed.interval_seconds * feed.interval_seconds)
-        tick = spark.sql("SELECT :feed AS feed, timestamp_seconds(:due) AS tick_at", {"feed": feed.name, "due": due})
-        poll_log(spark, output).replace(run(tick), scope=tick.select("tick_at"))
-
-    pulses = spark.readStream.format("rate-micro-batch").options(rowsPerBatch=1, numPartitions=1).load()
-    return start(pulses, fire, output, feed, drain=once)
+class _Run(NamedTuple):
+    """The ``rounds`` that are left of a tick's run, and when the next may start."""
+
+    tick: DataFrame
+    rounds: Iterator[Round]
+    not_before: float
+
+
+class Poller:
+    """Takes the rounds of each tick's ``run`` in turn, so that the output has one writer at a time."""
+
+    def __init__(
+        self, spark: SparkSession, run: Callable[[DataFrame], Iterator[Round]], output: str, feed: Feed, clock: Clock
+    ) -> None:
+        self._spark, self._run, self._output, self._feed, self._clock = spark, run, output, feed, clock
+        self._waiting: deque[_Run] = deque()
+
+    def start(self, once: bool) -> StreamingQuery:
+        """Fire on the feed's cadence, or ``once`` with all retries."""
+        pulses = self._spark.readStream.format("rate-micro-batch").options(rowsPerBatch=1, numPartitions=1).load()
+        return start(pulses, lambda _pulse, _batch_id: self.fire(is_last=once), self._output, self._feed, drain=once)
+
+    def fire(self, is_last: bool = False) -> None:
+        """Make the first tries of the tick that is due, and then the retries that there is time for."""
+        feed = self._feed
+        due = int(self._clock() // feed.interval_seconds * feed.interval_seconds)
+        tick = self._spark.sql("SELECT ? AS feed, timestamp_seconds(?) AS tick_at", [feed.name, due])
+        self._take_round(_Run(tick, self._run(tick), due))
+        quiet_from = due + (1 - _QUIET_SHARE) * feed.interval_seconds
+        while self._waiting and (is_last or max(self._waiting[0].not_before, self._clock()) < quiet_from):
+            time.sleep(max(0, self._waiting[0].not_before - self._clock()))
+            self._take_round(self._waiting.popleft())
+
+    def _take_round(self, run: _Run) -> None:
+        taken = next(run.rounds)
+        poll_log(self._spark, self._output).replace(
+            taken.rows.withColumnsRenamed({"region": "request_key", "city": "request_key"}),
+            scope=run.tick.select("tick_at"),
+        )
+        if not taken.is_last:
+            self._waiting.append(run._replace(not_before=self._clock() + self._feed.retry_wait_seconds))

@@ -4,31 +4,50 @@ The access keys, passwords and addresses are made up for the tests.
 """
 
 import email.message
+import gzip
 import io
 import json
 import time
 import urllib.error
 import urllib.request
 import urllib.response
+from contextlib import nullcontext
 from dataclasses import dataclass, replace
+from pathlib import Path
+from types import SimpleNamespace
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import DataFrameReader
 
 from milepost import schemas
 from milepost.feeds import INCIDENTS, WEATHER
 from milepost.jobs.poll import poll_incidents, poll_weather
-from milepost.operators.requests import fan_out, fan_out_cities, fan_out_regions
+from milepost.operators.requests import Schedule, fan_out, fan_out_cities, fan_out_regions
 from milepost.plans import archives
 from milepost.sinks.incident_archive import read_incident_archive
 from milepost.sinks.quarantine import response_quarantine
 from milepost.sinks.weather_archive import read_weather_archive
 from milepost.sources.cities import CitySourceError, read_cities
-from milepost.sources.fetch import fetch_incidents, landing_table, send_requests
+from milepost.sources.fetch import fetch_incidents, landing_table
 from milepost.sources.transports import Answer, HttpTransport, RecordedTransport, Sender
-from milepost.streaming.polling import poll_incidents_on_schedule, poll_log
-from tests.support.builders import at, epoch, forecast_body, frame, incident, incident_body, response, responses, rows
+from milepost.streaming.polling import Poller, poll_incidents_on_schedule, poll_log
+from tests.support.builders import (
+    alert,
+    arrow_table,
+    at,
+    epoch,
+    forecast_body,
+    frame,
+    incident,
+    incident_body,
+    response,
+    responses,
+    rows,
+)
 from tests.support.compare import run_statement
+from tests.support.faults import stop_and_rerun
+from tests.support.plans import plan_of
 
 ROADS, SKY = replace(INCIDENTS, retry_wait_seconds=0), replace(WEATHER, retry_wait_seconds=0)
 KEY = "FAKE/key+1"
@@ -39,8 +58,8 @@ class Scripted:
     send: Sender
     requests_in_flight: int = 4
 
-    def distribute(self, requests, feed):
-        return requests.repartition(1)
+    def distributor(self, schedule, feed):
+        return nullcontext(lambda requests, attempt: requests.repartition(1))
 
     def sender(self):
         return self.send
@@ -87,11 +106,11 @@ def test_each_site_is_requested_with_its_own_coordinates(spark):
     ]
 
 
-def test_a_long_schedule_gives_the_same_requests_as_a_short_one(spark):
-    targets, schedule = spark.range(20), ticks(spark, INCIDENTS, 0, 5, 10).select("tick_at")
-    expected = [(target, at(minute)) for target in range(20) for minute in (0, 5, 10)]
-    assert rows(fan_out(targets, schedule, max_inline_ticks=3)) == expected
-    assert rows(fan_out(targets, schedule, max_inline_ticks=2)) == expected
+def test_the_requests_are_made_by_all_tasks_together(spark):
+    requests = fan_out(spark.range(200, numPartitions=1), ticks(spark, INCIDENTS, 0, 5, 10).select("tick_at"))
+    assert rows(requests) == [(target, at(minute)) for target in range(200) for minute in (0, 5, 10)]
+    tasks = {row.task for row in requests.selectExpr("*", "spark_partition_id() AS task").collect()}
+    assert len(tasks) == int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
 @pytest.mark.parametrize("max_broadcast_ticks", [0, 1])
@@ -115,28 +134,86 @@ def test_a_request_is_retried_twice_and_every_answer_lands(spark, out, max_broad
         ("too_late", 3, "failed", 12),
     ]
     assert rows(landing_table(spark, out).read().where("outcome = 'retried'"), "response_id", "error") == [
+        *[(None, "no answer")] * 3,
         (1, "503 for /json?key=***"),
         (2, None),
         (10, None),
         (11, None),
+        (20, None),
     ]
 
 
-def test_failures_wait_together_and_never_hurt_other_requests(spark):
+def test_a_replay_reads_only_the_time_of_its_ticks(spark, out):
+    responses(spark, response(1, "{}")).write.parquet(out)
+    schedule, service = ticks(spark, INCIDENTS, 0), RecordedTransport(spark.read.parquet(out))
+    spark.conf.set("spark.sql.maxMetadataStringLength", "1000")
+    with service.distributor(Schedule.of(schedule, ROADS), ROADS) as distribute:
+        plan = plan_of(distribute(fan_out_regions(regions(spark, "north"), schedule), 1))
+    spark.conf.unset("spark.sql.maxMetadataStringLength")
+    assert "GreaterThanOrEqual(fetched_at" in plan and "LessThanOrEqual(fetched_at" in plan
+
+
+def flaky_service(calls):
+    """``down`` always crashes, and ``slow`` answers at its second try. Each call leaves a file in ``calls``."""
+    answers = {at(minute): response(0, incident_body(incident()), at(minute)) for minute in (0, 5, 10)}
+
     def send(request, attempt):
-        if request["request_key"] == "crashes":
+        key, answer = request["request_key"], answers[request["tick_at"]]
+        (calls / f"{key} {attempt} {time.time_ns()}.call").touch()
+        if key == "down":
             raise RuntimeError("this message quotes FAKE1")
-        return Answer(time.time_ns(), request["tick_at"], 200 if attempt == 2 else 500, "now", "{}")
+        status = 500 if (key, attempt) == ("slow", 1) else 200
+        return Answer(time.time_ns(), request["tick_at"], status, answer["http_date"], answer["body"])
+
+    return Scripted(send)
+
+
+def calls_made(calls):
+    return sorted(file.name.rsplit(" ", 1)[0] for file in calls.glob("*.call"))
+
+
+def test_healthy_answers_are_archived_before_the_first_retry(spark, out, tmp_path, monkeypatch):
+    def look_at_the_archive(seconds):
+        waits.append((seconds, rows(read_incident_archive(spark, out), "region")))
+
+    waits, listed = [], regions(spark, "up", "slow", "down")
+    monkeypatch.setattr("milepost.sources.fetch.time", SimpleNamespace(sleep=look_at_the_archive))
+    report = poll_incidents(listed, ticks(spark, INCIDENTS, 0), flaky_service(tmp_path), out)
+    assert waits == [(120, [("up",)]), (120, [("slow",), ("up",)])]
+    assert rows(report, "region", "outcome") == [("down", "fetch_failed"), ("slow", "stored"), ("up", "stored")]
+    errors = landing_table(spark, f"{out}/landing").read().select("error").dropna()
+    assert rows(errors) == [("RuntimeError",)] * 3
+
+
+def test_a_restart_between_rounds_fetches_nothing_twice(spark, out, tmp_path):
+    listed, schedule = regions(spark, "up", "slow", "down"), ticks(spark, INCIDENTS, 0)
+    stop_and_rerun(lambda: fetch_incidents(listed, schedule, flaky_service(tmp_path), out, ROADS), write=2)
+    assert calls_made(tmp_path) == ["down 1", "down 2", "down 3", "slow 1", "slow 2", "up 1"]
 
-    requests = fan_out_regions(regions(spark, "crashes", *"abcdefgh"), ticks(spark, INCIDENTS, 0))
-    sent = send_requests(requests, Scripted(send), replace(INCIDENTS, retry_wait_seconds=0.5)).collect()
-    assert {(row.outcome, row.error) for row in sent if row.request_key == "crashes"} == {
-        ("retried", "RuntimeError"),
-        ("failed", "RuntimeError"),
-    }
-    first_tries, second_tries = ([row.response_id / 1e9 for row in sent if row.status == code] for code in (500, 200))
-    assert len(first_tries) == len(second_tries) == 8
-    assert min(second_tries) - max(first_tries) >= 0.5
+
+def test_a_hanging_region_costs_no_other_a_tick_and_regions_are_read_anew(spark, out, tmp_path, monkeypatch):
+    waited, folder = [], tmp_path / "regions"
+    folder.mkdir()
+
+    def clock():
+        return epoch() + sum(waited) + 30 * len(list(tmp_path.glob("down*.call")))
+
+    monkeypatch.setattr("milepost.streaming.polling.time", SimpleNamespace(sleep=waited.append))
+    monkeypatch.setattr(Poller, "start", lambda poller, once: poller)
+    poller = poll_incidents_on_schedule(spark, str(folder), flaky_service(tmp_path), out, clock=clock)
+    for minute, added in [(0, ["up", "down"]), (5, ["new"])]:
+        boxes = arrow_table(schemas.REGION, [{"region": name, "bounding_box": "1,2,3,4"} for name in added])
+        pq.write_table(boxes, folder / f"{minute}.parquet")
+        waited.append(epoch(minute) - clock())
+        poller.fire()
+        assert clock() <= epoch(minute + 5)
+    assert rows(poll_log(spark, out).read(), "request_key", "tick_at", "outcome") == [
+        ("down", at(0), "fetch_failed"),
+        ("down", at(5), "retrying"),
+        ("new", at(5), "stored"),
+        ("up", at(0), "stored"),
+        ("up", at(5), "stored"),
+    ]
 
 
 @pytest.mark.parametrize("outcome", ["answer", "refusal", "timeout"])
@@ -225,7 +302,7 @@ def test_a_poller_runs_the_due_tick_and_makes_up_for_none(spark, out):
     )
     for now in (epoch(1), epoch(2), epoch(14)):
         poller = poll_incidents_on_schedule(
-            regions(spark, "north"), service, out, ROADS, once=True, clock=lambda t=now: t
+            spark, regions(spark, "north"), service, out, ROADS, once=True, clock=lambda t=now: t
         )
         poller.awaitTermination()
     assert rows(poll_log(spark, out).read(), "tick_at", "outcome") == [(at(0), "stored"), (at(10), "stored")]
@@ -241,3 +318,30 @@ def test_the_live_rehearsal_is_the_last_run_of_both_poll_jobs(spark, sample_dir)
         expected += [(feed, *map(request.get, fields)) for request in requests if request["tick_at"] == last]
     got = rows(archives.live_feed_polling(spark, str(sample_dir)).drop("tick_at"))
     assert sorted(got, key=repr) == sorted(expected, key=repr)
+
+
+def test_a_poll_ends_in_the_named_objects_and_an_older_answer_leaves_them_alone(spark, out):
+    for minute in (60, 0):
+        body = forecast_body(alerts=alert(title=f"{minute}"), temperature=minute)
+        service = RecordedTransport(responses(spark, response(minute, body, at(minute), "Elm")))
+        listed, schedule = cities(spark, ("Elm", 1.0, 1.0)), ticks(spark, WEATHER, minute)
+        poll_weather(listed, schedule, service, out, SKY, store=f"{out}/store", with_alerts=True)
+    current, alerts = (
+        json.loads(gzip.decompress(Path(out, "store/traffic/weather/Elm", kind, f"{at():%FT%T}.json.gz").read_bytes()))
+        for kind in ("current", "alerts")
+    )
+    assert (current["temp"], alerts["title"]) == (60, "60")
+
+
+def test_the_polled_store_holds_exactly_the_stored_answers(spark, sample_dir):
+    objects = dict(rows(archives.polled_objects(spark, str(sample_dir))))
+    snapshots, observations = (
+        [request for request in run_statement(job, sample_dir).to_pylist() if request["outcome"] == "stored"]
+        for job in ("incident_poll_job", "weather_poll_job")
+    )
+    assert {path: json.loads(text)["ts"] for path, text in objects.items() if path.endswith(".json.gz")} == {
+        request["object_key"]: request["ts"] for request in observations
+    }
+    assert {path: text.count("'Point'") for path, text in objects.items() if not path.endswith(".json.gz")} == {
+        f"{request['region']}/{request['object_key']}": request["n_rows"] for request in snapshots
+    }
