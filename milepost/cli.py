@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from milepost import schemas
 from milepost.feeds import INCIDENTS, WEATHER
-from milepost.jobs import archive, export, maintenance, merge, register, reports, takeover, warehouse
+from milepost.jobs import archive, export, maintenance, merge, register, reports, store_migration, takeover, warehouse
 from milepost.jobs.learning import LEARNERS
 from milepost.operators.forecasts import ALERTS, CURRENT
 from milepost.plans.catalog import named_queries
@@ -55,11 +55,13 @@ _OPTION_HELP = {
     "rebuild_from": "an incident history from which to build the register first",
     "regions": "the Parquet table of regions and their bounding boxes",
     "retry_wait": "the seconds to wait before a retry (default: %(default)s)",
+    "root_region": "the region of the snapshots that lie in no region's folder",
     "single_region": "the store belongs to one region and has no folder per region",
     "source": "the Parquet file or folder to read",
     "store": "the root of the store that has one gzip object per minute",
     "strict": "fail on any rejected response instead of quarantining it",
     "table": "the name of the catalog table",
+    "target": "the root of the store to copy to",
     "url": "the service's base address",
     "weather_landing": "the folder in which forecast responses land",
 }
@@ -107,11 +109,14 @@ def poll_incidents(
     output: str,
     once: bool,
     retry_wait: float = INCIDENTS.retry_wait_seconds,
+    store: str | None = None,
+    single_region: bool = False,
 ) -> None:
     """Poll the incident service every five minutes, with the access key from an environment variable."""
-    boxes = read_parquet(spark, regions, schemas.REGION)
     feed = replace(INCIDENTS, base_url=url, retry_wait_seconds=retry_wait)
-    polling.poll_incidents_on_schedule(boxes, _live(key_variable), output, feed, once).awaitTermination()
+    polling.poll_incidents_on_schedule(
+        spark, regions, _live(key_variable), output, feed, once, store=store, folder_per_region=not single_region
+    ).awaitTermination()
 
 
 @_command
@@ -123,10 +128,13 @@ def poll_weather(
     output: str,
     once: bool,
     retry_wait: float = WEATHER.retry_wait_seconds,
+    store: str | None = None,
 ) -> None:
     """Poll the weather service every hour for the cities in a JDBC database, catalog table or Parquet path."""
     feed = replace(WEATHER, base_url=url, retry_wait_seconds=retry_wait)
-    polling.poll_weather_on_schedule(spark, cities, _live(key_variable), output, feed, once).awaitTermination()
+    polling.poll_weather_on_schedule(
+        spark, cities, _live(key_variable), output, feed, once, store=store
+    ).awaitTermination()
 
 
 @_command
@@ -155,17 +163,22 @@ def export_weather(spark: SparkSession, source: str, output: str, alerts: bool)
 
 @_command
 def import_incidents(
-    spark: SparkSession, regions: str, store: str, history: str, quarantine: str, single_region: bool
+    spark: SparkSession, store: str, history: str, quarantine: str, root_region: str | None = None
 ) -> None:
     """Add the snapshots in a legacy store that the incident history lacks."""
-    listed, table = read_parquet(spark, regions, schemas.REGION), history_table(spark, history)
-    takeover.import_incident_objects(listed, store, table, quarantine, folder_per_region=not single_region)
+    takeover.import_incident_objects(store, history_table(spark, history), quarantine, root_region)
 
 
 @_command
-def import_weather(spark: SparkSession, cities: str, store: str, output: str, alerts: bool) -> None:
+def import_weather(spark: SparkSession, store: str, output: str, alerts: bool) -> None:
     """Add the observations, or else the alerts, in a legacy store to the weather archive."""
-    takeover.import_weather_objects(read_cities(spark, cities), store, output, ALERTS if alerts else CURRENT)
+    takeover.import_weather_objects(spark, store, output, ALERTS if alerts else CURRENT)
+
+
+@_command
+def migrate_store(spark: SparkSession, store: str, target: str, quarantine: str) -> None:
+    """Copy a whole legacy store to another under the same names, and count the outcomes."""
+    store_migration.migrate_store(spark, store, target, quarantine).groupBy("outcome").count().show()
 
 
 @_command

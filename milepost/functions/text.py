@@ -1,6 +1,5 @@
 """Slugs, object names, request addresses and other text that outside readers depend on."""
 
-import posixpath
 from collections.abc import Sequence
 
 from pyspark.sql import Column
@@ -13,8 +12,6 @@ from milepost.functions.times import epoch_minute, parse_iso_time
 # Names of stored objects: by minute for incidents, and by city, record type and minute for weather.
 INCIDENT_OBJECT = "traffic/incident_details/%s.csv.gz"
 WEATHER_OBJECT = "traffic/weather/%s/%s/%s.json.gz"
-INCIDENT_FOLDER = posixpath.dirname(INCIDENT_OBJECT)
-WEATHER_FOLDER = posixpath.dirname(WEATHER_OBJECT)
 
 # Request addresses: the service's base address, then the bounding box, or the latitude and longitude.
 INCIDENT_URL = (

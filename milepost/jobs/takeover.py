@@ -1,10 +1,11 @@
 """Taking over the past from a store that holds one gzip object per snapshot or observation.
 
 The store is only read. Whatever a table already holds wins over the store, so an import can run again, or
-between two runs of the jobs that replace the store's writer.
+between two runs of the jobs that replace the store's writer. An object that can't be imported, because it is
+damaged or has no region or city, is noted in the quarantine.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from milepost.jobs.warehouse import backfill
@@ -13,19 +14,31 @@ from milepost.session import checkpoint
 from milepost.sinks.partitioned import PartitionedTable
 from milepost.sinks.quarantine import quarantine_objects
 from milepost.sinks.weather_archive import write_weather_archive
-from milepost.sources.objects import list_weather_objects, read_incident_objects, weather_object_records
+from milepost.sources.objects import catalog_store, read_incident_objects, read_weather_objects
 
 
 def import_incident_objects(
-    regions: DataFrame, store: str, history: PartitionedTable, quarantine: str, folder_per_region: bool = True
+    store: str, history: PartitionedTable, quarantine: str, root_region: str | None = None
 ) -> DataFrame:
-    """Add each ``region``'s stored snapshots that the history lacks. Returns ``region, date, rows_added``."""
-    return backfill(checkpoint(read_incident_objects(regions, store, folder_per_region)), history, quarantine)
+    """Add all the store's snapshots that the history lacks. Returns ``region, date, rows_added``.
 
+    Those that lie in no region's folder belong to ``root_region``.
+    """
+    catalog = catalog_store(history.spark, store, root_region)
+    quarantine_objects(_without_owner(catalog), quarantine)
+    return backfill(checkpoint(read_incident_objects(catalog, store)), history, quarantine)
 
-def import_weather_objects(cities: DataFrame, store: str, output: str, record_type: str = CURRENT) -> None:
-    """Add the listed cities' stored records to the weather archive under ``output``, and note damaged objects."""
-    records = checkpoint(weather_object_records(list_weather_objects(cities, store, record_type), store, record_type))
-    quarantine_objects(records.where("ts IS NULL"), output)
+
+def import_weather_objects(spark: SparkSession, store: str, output: str, record_type: str = CURRENT) -> None:
+    """Add all the store's records of one type to the weather archive under ``output``."""
+    catalog = catalog_store(spark, store)
+    records = checkpoint(read_weather_objects(catalog, store, record_type))
+    damaged = records.where("ts IS NULL").selectExpr("path", "modified_at", "'damaged' AS reason")
+    quarantine_objects(_without_owner(catalog).where("reason = 'stray'").unionByName(damaged), output)
     of_no_response = {"response_id": F.lit(None).cast("bigint"), "fetched_at": F.lit(None).cast("timestamp")}
     write_weather_archive(records.where("ts IS NOT NULL").withColumns(of_no_response), output, record_type)
+
+
+def _without_owner(catalog: DataFrame) -> DataFrame:
+    reason = "if(kind IS NULL, 'stray', 'no_region') AS reason"
+    return catalog.where("owner IS NULL").selectExpr("path", "modified_at", reason)

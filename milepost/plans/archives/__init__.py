@@ -6,13 +6,15 @@ from pyspark.sql import functions as F
 from milepost.feeds import Feed
 from milepost.jobs import archive, export
 from milepost.jobs.poll import poll_incidents, poll_weather
+from milepost.jobs.store_migration import migrate_store
 from milepost.operators.forecasts import ALERTS, CURRENT
 from milepost.operators.incidents import ROW_KEY
 from milepost.operators.responses import both_feeds
 from milepost.plans.ingestion import REPLAYED_INCIDENTS, REPLAYED_WEATHER
-from milepost.session import new_run_folder
+from milepost.session import meanwhile, new_run_folder
 from milepost.sinks.incident_archive import as_plain_csv_values, read_incident_archive
-from milepost.sinks.objects import read_objects
+from milepost.sinks.locations import ensure_folder
+from milepost.sinks.objects import list_objects, read_objects
 from milepost.sinks.weather_archive import read_weather_archive
 from milepost.sources.objects import weather_object_records
 from milepost.sources.tables import read_table, read_tables, table_path
@@ -46,10 +48,8 @@ def live_feed_polling(spark: SparkSession, data_dir: str) -> DataFrame:
 
     The recorded responses stand in for the services, and each clock is set to its feed's last scheduled run.
     """
-    regions, ticks, *recorded = read_tables(
-        spark, data_dir, "poll_regions", "poll_ticks", "incident_responses", "forecast_responses"
-    )
-    roads, sky = map(RecordedTransport, recorded)
+    regions, cities = (table_path(data_dir, name) for name in ("poll_regions", "cities"))
+    ticks, (roads, sky) = read_table(spark, data_dir, "poll_ticks"), _recorded_services(spark, data_dir)
     outputs = new_run_folder(spark, "live-incidents"), new_run_folder(spark, "live-weather")
 
     def rehearsal(feed: Feed) -> dict:
@@ -57,14 +57,28 @@ def live_feed_polling(spark: SparkSession, data_dir: str) -> DataFrame:
         return {"feed": feed, "once": True, "clock": lambda: last_run or 0}
 
     pollers = [
-        poll_incidents_on_schedule(regions, roads, outputs[0], **rehearsal(REPLAYED_INCIDENTS)),
-        poll_weather_on_schedule(spark, table_path(data_dir, "cities"), sky, outputs[1], **rehearsal(REPLAYED_WEATHER)),
+        poll_incidents_on_schedule(spark, regions, roads, outputs[0], **rehearsal(REPLAYED_INCIDENTS)),
+        poll_weather_on_schedule(spark, cities, sky, outputs[1], **rehearsal(REPLAYED_WEATHER)),
     ]
     for poller in pollers:
         poller.awaitTermination()
     return both_feeds(*[poll_log(spark, output).read() for output in outputs]).selectExpr("feed", "* EXCEPT (feed)")
 
 
+def polled_objects(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Both poll jobs carried through to a legacy store, against the recorded responses.
+
+    One row per object that the store then holds, with its unzipped text: a snapshot for each region and minute, and an
+    observation for each city and minute.
+    """
+    regions, cities, ticks = read_tables(spark, data_dir, "poll_regions", "cities", "poll_ticks")
+    (roads, sky), run = _recorded_services(spark, data_dir), new_run_folder(spark, "polled-objects")
+    store = ensure_folder(spark, f"{run}/store")
+    with meanwhile(spark, lambda: poll_weather(cities, ticks, sky, f"{run}/sky", REPLAYED_WEATHER, store)):
+        poll_incidents(regions, ticks, roads, f"{run}/roads", REPLAYED_INCIDENTS, store)
+    return read_objects(list_objects(spark, store).select("path"), store)
+
+
 def incident_snapshot_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the landed incident responses as the gzip CSV archive.
 
@@ -130,6 +144,20 @@ def alert_object_export(spark: SparkSession, data_dir: str) -> DataFrame:
     return _weather_export(spark, data_dir, ALERTS)
 
 
+def object_store_migration(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Copy the latest upload of every stored object to a new store, under the same name.
+
+    One row per path, with the size and digest of what was read back. Objects that were stored uncompressed are
+    compressed, and damaged ones and unusable paths are quarantined.
+    """
+    run = new_run_folder(spark, "store-migration")
+    return migrate_store(spark, read_table(spark, data_dir, "stored_objects"), f"{run}/store", run)
+
+
+def _recorded_services(spark: SparkSession, data_dir: str) -> list[RecordedTransport]:
+    return list(map(RecordedTransport, read_tables(spark, data_dir, "incident_responses", "forecast_responses")))
+
+
 def _weather_job(spark: SparkSession, data_dir: str, record_type: str) -> DataFrame:
     output = new_run_folder(spark, f"weather-{record_type}")
     archive.weather_pipeline(spark, table_path(data_dir, "forecast_responses"), output, [record_type])

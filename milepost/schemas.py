@@ -92,6 +92,7 @@ TABLES: Mapping[str, Schema] = {
     "weather_archive": WEATHER_ARCHIVE,
     "alert_archive": ALERT_ARCHIVE,
     "location_documents": {"document_id": "bigint", "payload": "string"},
+    "stored_objects": {"object_id": "bigint", "path": "string", "modified_at": "timestamp", "content": "binary"},
 }
 
 

@@ -10,23 +10,28 @@ import uuid
 import zlib
 from collections.abc import Callable, Iterator, Sequence
 from concurrent.futures import ThreadPoolExecutor
+from datetime import datetime
+from itertools import batched
 
 import pyarrow as pa
 import pyarrow.fs
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from milepost.operators.rows import union_all
 from milepost.session import checkpoint
 from milepost.sinks import locations
 
 _COMPRESSION_LEVEL = 9
-_GZIP_SIGNATURE = b"\x1f\x8b"
+GZIP_SIGNATURE = b"\x1f\x8b"
 
 # A remote store takes far longer to answer than a small object takes to send, so a task overlaps its requests.
 _REQUESTS_IN_FLIGHT = 16
+_OBJECTS_AT_A_TIME = 256
+_OBJECTS_PER_TASK = 10_000
 
 # Names come from the data. Segments that a file system would act on are escaped to keep them under the root.
-_ESCAPED_SEGMENTS = {"": "%", ".": "%2E", "..": "%2E%2E"}
+ESCAPED_SEGMENTS = {"": "%", ".": "%2E", "..": "%2E%2E"}
 
 
 def write_objects(objects: DataFrame, root: str) -> DataFrame:
@@ -45,54 +50,80 @@ def write_objects(objects: DataFrame, root: str) -> DataFrame:
     return checkpoint(objects.mapInArrow(put_batches, objects.drop("content").schema))
 
 
-def list_objects(folders: DataFrame, root: str) -> DataFrame:
-    """Add ``path`` and ``modified_at`` for each gzip object directly in a row's ``folder`` under ``root``.
+def list_objects(spark: SparkSession, root: str) -> DataFrame:
+    """``path`` and ``modified_at`` of every object under ``root``, at any depth.
 
-    Tasks do the listing, and the result is spread anew so that a large folder isn't then read by one task.
+    Tasks list one level of folders after the other and hand the names on in batches. The result is spread anew, so
+    that a large folder isn't then read by one task.
     """
-    uri = locations.store_uri(folders.sparkSession, root)
+    uri, cores = locations.store_uri(spark, root), spark.sparkContext.defaultParallelism
 
     def list_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         store = ObjectStore(uri)
-        for batch in batches:
-            for index, folder in enumerate(batch["folder"].to_pylist()):
-                if found := store.objects_in(folder):
-                    rows = batch.take([index] * len(found))
-                    rows = rows.append_column("path", pa.array([f"{folder}/{info.base_name}" for info in found]))
-                    yield rows.append_column("modified_at", pa.array([info.mtime for info in found]))
+        entries = (entry for batch in batches for path in batch["path"].to_pylist() for entry in store.entries_in(path))
+        for few in batched(entries, _OBJECTS_PER_TASK):
+            paths, times = zip(*few, strict=True)
+            yield pa.record_batch({"path": pa.array(paths), "modified_at": pa.array(times, pa.timestamp("us", "UTC"))})
+
+    folders, levels = spark.sql("SELECT '' AS path"), []
+    while not folders.isEmpty():
+        spread = folders.repartition(cores, "path")
+        levels.append(checkpoint(spread.mapInArrow(list_batches, "path string, modified_at timestamp")))
+        folders = levels[-1].where("endswith(path, '/')")
+    objects = union_all(levels).where("NOT endswith(path, '/')")
+    return objects.repartition(max(cores, objects.count() // _OBJECTS_PER_TASK), "path")
 
-    schema = StructType([*folders.schema]).add("path", "string").add("modified_at", "timestamp")
-    tasks = folders.sparkSession.sparkContext.defaultParallelism
-    return checkpoint(folders.repartition(tasks, "folder").mapInArrow(list_batches, schema)).repartition(tasks, "path")
 
+def read_objects(listing: DataFrame, root: str, as_stored: bool = False) -> DataFrame:
+    """Add ``content``: the text of the object at each row's ``path`` under ``root``, or null if it is damaged.
 
-def read_objects(listing: DataFrame, root: str) -> DataFrame:
-    """Add ``content``: the text of the object at each row's ``path`` under ``root``, or null if it is damaged."""
+    With ``as_stored`` it is the object's bytes instead.
+    """
     uri = locations.store_uri(listing.sparkSession, root)
 
     def get_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         store = ObjectStore(uri)
         for batch in batches:
-            for part in pa.Table.from_batches([batch]).to_batches(max_chunksize=256):
-                contents = store.for_each(store.get, part["path"].to_pylist())
-                yield part.append_column("content", pa.array(contents, pa.string()))
+            for part in pa.Table.from_batches([batch]).to_batches(max_chunksize=_OBJECTS_AT_A_TIME):
+                contents = store.for_each(store.get_bytes if as_stored else store.get, part["path"].to_pylist())
+                yield part.append_column("content", pa.array(contents, pa.binary() if as_stored else pa.string()))
+
+    schema = StructType([*listing.schema]).add("content", "binary" if as_stored else "string")
+    return listing.mapInArrow(get_batches, schema)
 
-    return listing.mapInArrow(get_batches, StructType([*listing.schema]).add("content", "string"))
 
+def zipped(data: bytes) -> bytes:
+    """``data`` as gzip, with the same bytes every time."""
+    return gzip.compress(data, _COMPRESSION_LEVEL, mtime=0)
 
-def _unzip(data: bytes) -> str | None:
+
+def unzipped(data: bytes) -> bytes | None:
+    """The content of all gzip members of ``data``, or None if one is cut or corrupt or fails its checksum."""
+    try:
+        return gzip.decompress(data)
+    except (EOFError, gzip.BadGzipFile, zlib.error):
+        return None
+
+
+def _text_of(data: bytes) -> str | None:
     """Some older uploads carry a gzip name but were never compressed, and some were cut short."""
+    content = unzipped(data) if data.startswith(GZIP_SIGNATURE) else data
     try:
-        return (gzip.decompress(data) if data.startswith(_GZIP_SIGNATURE) else data).decode()
-    except (EOFError, gzip.BadGzipFile, zlib.error, UnicodeDecodeError):
+        return None if content is None else content.decode()
+    except UnicodeDecodeError:
         return None
 
 
 class ObjectStore:
-    """One task's connection to the store."""
+    """One task's connection to the store.
+
+    Unlike an object store, a file system shows half-written files. There an object is first written as a hidden draft
+    in its folder, or with ``drafts_beside`` in the folder ``<root>.drafts``, which keeps even a stop's leftovers out.
+    """
 
-    def __init__(self, uri: str) -> None:
+    def __init__(self, uri: str, drafts_beside: bool = False) -> None:
         self._files, self._root = pyarrow.fs.FileSystem.from_uri(uri)
+        self._drafts = f"{self._root.rstrip('/')}.drafts" if drafts_beside else None
         self._last_folder: str | None = None
 
     def for_each(self, action: Callable, *arguments: Sequence) -> list:
@@ -104,28 +135,37 @@ class ObjectStore:
 
     def put(self, path: str, text: str) -> None:
         """Store ``text``, zipped, in place of whatever is at ``path``."""
-        target, data = self._locate(path), gzip.compress(text.encode(), _COMPRESSION_LEVEL, mtime=0)
+        self.put_bytes(path, zipped(text.encode()))
+
+    def put_bytes(self, path: str, data: bytes) -> None:
+        """Store ``data`` as it is, in place of whatever is at ``path``."""
+        target = self._locate(path)
         if self._files.type_name not in ("local", "hdfs"):
             self._write(target, data)
             return
-        # Unlike an object store, a file system shows half-written files, so the name is given last.
         folder = posixpath.dirname(target)
-        draft = f"{folder}/.{uuid.uuid4().hex}.part"
+        drafts = self._drafts or folder
         if folder != self._last_folder:
-            self._files.create_dir(folder)
+            for needed in {folder, drafts}:
+                self._files.create_dir(needed)
             self._last_folder = folder
+        draft = f"{drafts}/.{uuid.uuid4().hex}.part"
         self._write(draft, data)
         self._files.move(draft, target)
 
     def get(self, path: str) -> str | None:
         """The text at ``path``, or None if the object is damaged."""
+        return _text_of(self.get_bytes(path))
+
+    def get_bytes(self, path: str) -> bytes:
+        """The bytes at ``path``, as they are stored."""
         with self._files.open_input_file(self._locate(path)) as file:
-            return _unzip(file.read())
+            return file.read()
 
-    def objects_in(self, folder: str) -> Sequence[pyarrow.fs.FileInfo]:
-        """The gzip objects directly in ``folder``."""
-        entries = self._files.get_file_info(pyarrow.fs.FileSelector(self._locate(folder), allow_not_found=True))
-        return [entry for entry in entries if entry.is_file and entry.extension == "gz"]
+    def entries_in(self, folder: str) -> Iterator[tuple[str, datetime | None]]:
+        """The path and time of what lies directly in ``folder``. A folder's path ends in a slash, or is empty."""
+        for entry in self._files.get_file_info(pyarrow.fs.FileSelector(posixpath.join(self._root, folder))):
+            yield folder + entry.base_name + ("" if entry.is_file else "/"), entry.mtime
 
     def _write(self, target: str, data: bytes) -> None:
         with self._files.open_output_stream(target, compression=None) as file:
@@ -133,4 +173,4 @@ class ObjectStore:
 
     def _locate(self, path: str) -> str:
         segments = path.replace("\0", "%00").split("/")
-        return posixpath.join(self._root, *[_ESCAPED_SEGMENTS.get(segment, segment) for segment in segments])
+        return posixpath.join(self._root, *[ESCAPED_SEGMENTS.get(segment, segment) for segment in segments])

@@ -35,8 +35,8 @@ def file_quarantine(spark: SparkSession, root: str) -> PartitionedTable:
 
 
 def object_quarantine(spark: SparkSession, root: str) -> PartitionedTable:
-    """The names of the stored weather objects that an import couldn't read in full."""
-    schema = {"path": "string", "modified_at": "timestamp"}
+    """The names of the stored objects that an import or a migration left behind, each with the reason."""
+    schema = {"path": "string", "modified_at": "timestamp", "reason": "string"}
     return PartitionedTable(spark, f"{root}/quarantine/objects", schema, by_day("modified_at"))
 
 
@@ -58,6 +58,6 @@ def quarantine_files(judged: DataFrame, root: str) -> None:
     file_quarantine(files.sparkSession, root).append_missing(files, ["uploaded_at", "file_id"])
 
 
-def quarantine_objects(damaged: DataFrame, root: str) -> None:
-    """Note the damaged objects. They stay where they are."""
-    object_quarantine(damaged.sparkSession, root).append_missing(damaged, ["modified_at", "path"])
+def quarantine_objects(left_behind: DataFrame, root: str) -> None:
+    """Note objects with their ``reason``. They stay where they are."""
+    object_quarantine(left_behind.sparkSession, root).append_missing(left_behind, ["modified_at", "path"])

@@ -1,40 +1,58 @@
-"""Reading a store that holds one object per snapshot or observation, so that its past can be taken over."""
+"""Reading a store that holds one object per snapshot or observation, so that its past can be taken over.
 
-from pyspark.sql import DataFrame
+The store itself is listed, and each object's region or city is taken from its path. So no list of regions or cities
+is needed, and those that are no longer polled are found too.
+"""
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from milepost import schemas
-from milepost.functions.text import INCIDENT_FOLDER, WEATHER_FOLDER, city_slug
-from milepost.operators.forecasts import CURRENT, RECORD_FIELDS
-from milepost.sinks.objects import list_objects, read_objects
+from milepost.functions.text import INCIDENT_OBJECT, WEATHER_OBJECT
+from milepost.operators.forecasts import CURRENT, RECORD_FIELDS, RECORD_TYPES
+from milepost.sinks.objects import ESCAPED_SEGMENTS, list_objects, read_objects
+
+SNAPSHOT = "snapshot"
 
+_INCIDENT_PATH = r"\A(?:([^/]+)/)?(" + INCIDENT_OBJECT.replace(".", r"\.") % "[^/]+" + r")\z"
+_WEATHER_PATH = r"\A" + WEATHER_OBJECT.replace(".", r"\.") % ("(.+)", f"({'|'.join(RECORD_TYPES)})", "[^/]+") + r"\z"
 
-def read_incident_objects(regions: DataFrame, root: str, folder_per_region: bool = True) -> DataFrame:
-    """The snapshots stored for each ``region``, as the table of uploaded files that the warehouse jobs take.
 
-    A store without a folder per region belongs to a single region.
+def catalog_store(spark: SparkSession, root: str, root_region: str | None = None) -> DataFrame:
+    """``path``, ``modified_at``, ``kind`` and ``owner`` of every object in the store.
+
+    ``kind`` is ``snapshot``, ``current`` or ``alerts``, and ``owner`` the region or city. Snapshots that lie in no
+    region's folder belong to ``root_region``. A stray, such as a note or a backup copy, has neither.
     """
-    folder = F.concat_ws("/", "region", F.lit(INCIDENT_FOLDER)) if folder_per_region else F.lit(INCIDENT_FOLDER)
-    return read_objects(list_objects(regions.select("region", folder.alias("folder")), root), root).selectExpr(
-        "xxhash64(region, path, modified_at) AS file_id",
-        "region",
-        f"concat('{INCIDENT_FOLDER}/', substring_index(path, '/', -1)) AS object_key",
-        "modified_at AS uploaded_at",
-        "content",
+    path = F.col("path")
+    region, city = (F.regexp_extract(path, pattern, 1) for pattern in (_INCIDENT_PATH, _WEATHER_PATH))
+    is_snapshot, is_weather = path.rlike(_INCIDENT_PATH), path.rlike(_WEATHER_PATH)
+    return list_objects(spark, root).withColumns(
+        {
+            "kind": F.when(is_snapshot, SNAPSHOT).when(is_weather, F.regexp_extract(path, _WEATHER_PATH, 2)),
+            "owner": F.when(is_snapshot & (region == ""), F.lit(root_region).cast("string"))
+            .when(is_snapshot, _unescaped(region))
+            .when(is_weather, _unescaped(city)),
+        }
     )
 
 
-def read_weather_objects(cities: DataFrame, root: str, record_type: str = CURRENT) -> DataFrame:
-    """The records stored for the listed cities, as rows of the weather or alert archive."""
-    records = weather_object_records(list_weather_objects(cities, root, record_type), root, record_type)
-    return records.select("city", *RECORD_FIELDS[record_type])
+def read_incident_objects(catalog: DataFrame, root: str) -> DataFrame:
+    """The snapshots in a store's ``catalog``, as the table of uploaded files that the warehouse jobs take."""
+    snapshots = catalog.where(f"kind = '{SNAPSHOT}' AND owner IS NOT NULL")
+    return read_objects(snapshots, root).select(
+        F.xxhash64("owner", "path", "modified_at").alias("file_id"),
+        F.col("owner").alias("region"),
+        F.regexp_extract("path", _INCIDENT_PATH, 2).alias("object_key"),
+        F.col("modified_at").alias("uploaded_at"),
+        "content",
+    )
 
 
-def list_weather_objects(cities: DataFrame, root: str, record_type: str = CURRENT) -> DataFrame:
-    """``city, path, modified_at`` of the objects stored for the listed cities."""
-    slugs = cities.select(city_slug("city_name").alias("city")).dropna().distinct()
-    folders = slugs.withColumn("folder", F.format_string(WEATHER_FOLDER, "city", F.lit(record_type)))
-    return list_objects(folders, root).drop("folder")
+def read_weather_objects(catalog: DataFrame, root: str, record_type: str = CURRENT) -> DataFrame:
+    """The records of one type in a store's ``catalog``, with their ``city`` and their object's path and time."""
+    objects = catalog.where(F.col("kind") == record_type).selectExpr("owner AS city", "path", "modified_at")
+    return weather_object_records(objects, root, record_type)
 
 
 def weather_object_records(listing: DataFrame, root: str, record_type: str = CURRENT) -> DataFrame:
@@ -43,3 +61,8 @@ def weather_object_records(listing: DataFrame, root: str, record_type: str = CUR
     records = read_objects(listing, root).select(*listing.columns, F.posexplode_outer(lines).alias("position", "line"))
     fields = F.from_json("line", schemas.ddl(RECORD_FIELDS[record_type]))
     return records.select(*listing.columns, "position", F.inline(F.array(fields)))
+
+
+def _unescaped(folder: Column) -> Column:
+    names = F.create_map(*[F.lit(text) for name, escaped in ESCAPED_SEGMENTS.items() for text in (escaped, name)])
+    return F.coalesce(F.try_element_at(names, folder), folder)

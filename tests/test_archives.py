@@ -2,6 +2,7 @@
 
 import csv
 import gzip
+import hashlib
 import io
 import json
 from pathlib import Path
@@ -13,6 +14,7 @@ from hypothesis import strategies as st
 from milepost import schemas
 from milepost.jobs.archive import archive_incidents, archive_weather
 from milepost.jobs.export import export_incident_objects, export_weather_objects
+from milepost.jobs.store_migration import migrate_store
 from milepost.jobs.takeover import import_incident_objects, import_weather_objects
 from milepost.operators.csv_files import loaded_rows, validate_uploads
 from milepost.operators.responses import RejectedResponseError
@@ -21,7 +23,7 @@ from milepost.sinks.objects import ObjectStore
 from milepost.sinks.quarantine import alert_quarantine, file_quarantine, object_quarantine, response_quarantine
 from milepost.sinks.warehouse import history_table
 from milepost.sinks.weather_archive import read_weather_archive
-from milepost.sources.objects import read_incident_objects, read_weather_objects
+from milepost.sources.objects import catalog_store, read_incident_objects, read_weather_objects
 from tests.support.builders import (
     alert,
     at,
@@ -86,6 +88,48 @@ def test_a_stopped_incident_job_is_completed_by_its_rerun(spark, out, write):
     assert rows(response_quarantine(spark, out).read(), "response_id") == [(4,)]
 
 
+def test_an_emptied_snapshot_leaves_a_file_with_only_the_header(spark, out):
+    archive_incidents(responses(spark, snapshot(1, at(0, 10), "a")), out)
+    archive_incidents(responses(spark, snapshot(2, at(0, 20))), out)
+    (file,) = data_files(f"{out}/incidents")
+    (header,) = csv.reader(io.StringIO(unzipped(file)))
+    assert header[-14:] == list(schemas.INCIDENT)
+
+
+def test_a_replay_changes_no_file_and_new_keys_unzip_none(spark, out):
+    def archive(response_id):
+        when, body = at(response_id), forecast_body(epoch(response_id), alert(time=epoch(response_id)))
+        archive_incidents(responses(spark, snapshot(response_id, when, "a")), out)
+        archive_weather(responses(spark, response(response_id, body, when)), out)
+        return set(Path(out).rglob("part-*"))
+
+    files = archive(1)
+    for file in Path(out).rglob("*.gz"):
+        file.write_text("made unreadable for the test")
+    assert archive(1) == files < archive(2)
+
+
+def test_a_repeated_alert_touches_no_gzip_file_and_a_changed_one_only_its_bucket(spark, out):
+    def archive(*sent):
+        listed = [response(minute, forecast_body(alerts=own), at(minute), city) for minute, city, own in sent]
+        archive_weather(responses(spark, *listed), out, ["alerts"])
+        return data_files(f"{out}/alerts")
+
+    files = archive(*[(0, city, alert()) for city in "abcdefghijkl"])
+    assert len(files) > 3 and archive((60, "a", alert())) == files
+    assert archive((30, "a", alert(expires=epoch(100)))) == files
+    assert len(files - archive((90, "a", alert(expires=epoch(200))))) == 1
+    found = read_weather_archive(spark, out, "alerts", "a", "2024-11-07T14:00:00")
+    assert rows(found, "expires") == [(at(200),)] and len(found.inputFiles()) == 1
+    assert read_weather_archive(spark, out, "alerts").count() == 12
+
+
+def test_records_appended_by_a_stopped_run_are_not_appended_again(spark, out):
+    archive_incidents(responses(spark, snapshot(1, at(0), "a")), out)
+    stop_and_rerun(lambda: archive_incidents(responses(spark, snapshot(2, at(5), "b")), out), write=3)
+    assert rows(read_incident_archive(spark, out), "incedent_id") == [("a",), ("b",)]
+
+
 def test_a_strict_run_writes_nothing_if_a_response_is_rejected(spark, out):
     with pytest.raises(RejectedResponseError):
         archive_incidents(responses(spark, snapshot(1, at(), "a"), response(2, None)), out, strict=True)
@@ -105,7 +149,7 @@ def test_the_weather_archive_keeps_nulls_and_the_rest_of_the_day(spark, out):
     assert set(schemas.OBSERVATION) <= set(record) and record["precip_type"] is None
 
 
-@pytest.mark.parametrize("write", [2, 3, 4])
+@pytest.mark.parametrize("write", [2, 3, 4, 5, 6])
 def test_a_stopped_weather_job_completes_both_archives_without_duplicates(spark, out, write):
     forecasts = responses(
         spark,
@@ -159,8 +203,8 @@ def test_stored_incident_objects_can_be_loaded_even_if_they_were_never_compresse
     export_incident_objects(responses(spark, snapshot(1, at(0), "a", "b"), snapshot(2, at(5))), out)
     plain = csv_text({"incedent_id": "c", "date": "2024-11-07T14:10:00"})
     Path(out, "north/traffic/incident_details/2024-11-07T14:10:00.csv.gz").write_text(plain)
-    listed = frame(spark, schemas.REGION, [{"region": "north"}, {"region": "never_polled"}])
-    for files in (read_incident_objects(listed, out), read_incident_objects(listed.limit(1), f"{out}/north", False)):
+    for root in (out, f"{out}/north"):
+        files = read_incident_objects(catalog_store(spark, root, root_region="north"), root)
         assert dict(files.dtypes) == schemas.CSV_FILE
         assert rows(loaded_rows(validate_uploads(files)), "incedent_id", "date") == [
             ("a", at()), ("b", at()), ("c", at(10))
@@ -169,11 +213,10 @@ def test_stored_incident_objects_can_be_loaded_even_if_they_were_never_compresse
 
 def test_stored_weather_objects_can_be_read_as_archive_rows(spark, out):
     forecasts = responses(spark, response(1, forecast_body(alerts=[alert(), alert(uri="u2")]), key="New_Ash"))
-    listed = frame(spark, schemas.CITY, [{"city_name": name} for name in ("New Ash", "New_Ash", "Elm", None)])
     for record_type, schema, count in [("current", schemas.WEATHER_ARCHIVE, 1), ("alerts", schemas.ALERT_ARCHIVE, 2)]:
         export_weather_objects(forecasts, out, record_type)
-        records = read_weather_objects(listed, out, record_type)
-        assert dict(records.dtypes) == schema
+        records = read_weather_objects(catalog_store(spark, out), out, record_type)
+        assert dict(records.drop("path", "modified_at", "position").dtypes) == schema
         assert rows(records, "city", "ts") == [("New_Ash", epoch())] * count
 
 
@@ -182,9 +225,9 @@ def test_an_import_sets_damaged_snapshots_aside_and_never_doubles_one(spark, out
     # The damage is made up for the test.
     cut = Path(out, "store/north/traffic/incident_details/2024-11-07T14:05:00.csv.gz")
     cut.write_bytes(cut.read_bytes()[:-12])
-    listed, history = frame(spark, schemas.REGION, [{"region": "north"}]), history_table(spark, f"{out}/history")
+    history = history_table(spark, f"{out}/history")
     for _ in range(2):
-        import_incident_objects(listed, f"{out}/store", history, out)
+        import_incident_objects(f"{out}/store", history, out)
     assert rows(history.read(), "incedent_id") == [("a",), ("a",)]
     assert rows(file_quarantine(spark, out).read(), "object_key") == [(f"traffic/incident_details/{cut.name}",)]
 
@@ -193,7 +236,7 @@ def test_imported_weather_yields_to_what_a_response_stored(spark, out):
     def observed(response_id, minute, temp):
         return response(response_id, forecast_body(epoch(minute), [alert(), alert()], temperature=temp), at(minute))
 
-    past, listed = responses(spark, observed(1, 0, 1), observed(2, 60, 1)), [{"city_name": "north"}]
+    past = responses(spark, observed(1, 0, 1), observed(2, 60, 1))
     for record_type in ("current", "alerts"):
         export_weather_objects(past, f"{out}/store", record_type)
     # The damage is made up for the test.
@@ -203,7 +246,54 @@ def test_imported_weather_yields_to_what_a_response_stored(spark, out):
 
     archive_weather(responses(spark, observed(3, 60, 2)), out, ["current"])
     for record_type in ("current", "alerts") * 2:
-        import_weather_objects(frame(spark, schemas.CITY, listed), f"{out}/store", out, record_type)
+        import_weather_objects(spark, f"{out}/store", out, record_type)
     assert rows(read_weather_archive(spark, out, "current"), "ts", "temp") == [(epoch(0), 1.0), (epoch(60), 2.0)]
     assert read_weather_archive(spark, out, "alerts").count() == 2
-    assert [Path(path).name for path, _ in rows(object_quarantine(spark, out).read())] == sorted(damaged)
+    assert [Path(path).name for path, *_ in rows(object_quarantine(spark, out).read())] == sorted(damaged)
+
+
+def test_an_import_finds_every_region_and_city_in_the_store_and_notes_what_has_none(spark, out):
+    store, owners = f"{out}/store", ["..", "_never listed", "weather"]
+    export_incident_objects(responses(spark, *[snapshot(1, at(), "a", key=key) for key in owners]), store)
+    export_weather_objects(responses(spark, *[response(2, forecast_body(), key=key) for key in owners]), store)
+    export_incident_objects(responses(spark, snapshot(3, at(), "b")), store, folder_per_region=False)
+    export_incident_objects(responses(spark, snapshot(4, at(), "c")), f"{store}/backup")
+    history = history_table(spark, f"{out}/history")
+
+    import_incident_objects(store, history, out)
+    import_weather_objects(spark, store, out)
+    assert rows(history.read(), "region") == rows(read_weather_archive(spark, out, "current"), "city") == [*zip(owners)]
+    assert [(path.split("/")[0], reason) for path, _, reason in rows(object_quarantine(spark, out).read())] == [
+        ("backup", "stray"), ("traffic", "no_region")
+    ]
+    assert rows(import_incident_objects(store, history, out, root_region="wide")) == [("wide", at(), 1)]
+
+
+def test_a_migration_copies_the_latest_uploads_and_sets_the_damaged_aside(spark, out):
+    whole = gzip.compress(b"one", mtime=5) + gzip.compress(b"two")
+    # The damage is made up for the test.
+    cases = {
+        "a/x:1.gz": (whole, "copied", b"onetwo"),
+        "a/plain.gz": (b"\xfftext", "compressed", b"\xfftext"),
+        "empty.gz": (b"", "compressed", b""),
+        "_notes/X.GZ": (whole[:-3], "other", whole[:-3]),
+        "cut.gz": (whole[:-3], "damaged", None),
+        "checksum.gz": (whole[:-8] + bytes(4) + whole[-4:], "damaged", None),
+        **dict.fromkeys(["a/", "/b.gz", "../c.gz", "a/./d.gz"], (whole, "bad_path", None)),
+    }
+    uploads = [
+        {"object_id": object_id, "path": path, "modified_at": at(minute), "content": content}
+        for path, (latest, *_) in cases.items()
+        for object_id, minute, content in [(9, 0, whole), (1, 5, whole), (2, 5, latest)]
+    ]
+    for _ in range(2):
+        report = migrate_store(spark, frame(spark, schemas.TABLES["stored_objects"], uploads), f"{out}/new", out)
+    assert rows(report) == [
+        (path, 2, outcome, *((None, None) if data is None else (len(data), hashlib.sha256(data).hexdigest())))
+        for path, (_, outcome, data) in sorted(cases.items())
+    ]
+    target = Path(out, "new")
+    stored = {str(file.relative_to(target)): file.read_bytes() for file in target.rglob("*") if file.is_file()}
+    assert set(stored) == {path for path, case in cases.items() if case[2] is not None} and stored["a/x:1.gz"] == whole
+    left_behind = sorted((path, outcome) for path, (_, outcome, data) in cases.items() if data is None)
+    assert rows(object_quarantine(spark, out).read(), "path", "reason") == left_behind

@@ -30,8 +30,8 @@ COMMANDS = [
     ("query --name incident_rows --data {data} --output {out}", "part-*"),
     (f"poll-incidents --regions {{data}}/poll_regions.parquet {LIVE}", "polls/*/part-*"),
     (f"poll-weather --cities {CITIES} {LIVE}", "polls/*/part-*"),
-    (f"archive-incidents --source {INCIDENTS} --output {{out}} --strict", "incidents/*/*.csv.gz"),
-    (f"archive-weather --source {FORECASTS} --output {{out}}", "alerts/*/*.json.gz"),
+    (f"archive-incidents --source {INCIDENTS} --output {{out}} --strict", "incidents/*/*/*.csv.gz"),
+    (f"archive-weather --source {FORECASTS} --output {{out}}", "alerts/*/*/*.json.gz"),
     (f"export-incidents --source {INCIDENTS} --output {{out}}", "north/traffic/incident_details/*.csv.gz"),
     (f"export-weather --source {FORECASTS} --output {{out}} --alerts", "traffic/weather/north/alerts/*.json.gz"),
     (f"load-warehouse --source {FILES} --table {{table}} --quarantine {{out}} --location {{out}}/t", "t/*/part-*"),
@@ -46,7 +46,7 @@ COMMANDS = [
     (f"stream-warehouse --landing {FILES}* --table {{table}} --location {{out}}/t {DRAIN}", "t/*/part-*"),
     (f"stream-incident-objects --landing {INCIDENTS}* --store {{out}}/s --single-region {DRAIN}", "s/traffic/*/*.gz"),
     (f"stream-weather-objects --landing {FORECASTS}* --store {{out}}/s {DRAIN}", "s/traffic/weather/*/alerts/*.gz"),
-    (f"stream-outages {BOTH}", "attempts/*/part-*"),
+    (f"stream-outages {BOTH}", "attempts/*/*/part-*"),
     (f"stream-incident-weather --cities {CITIES} {BOTH}", "sightings/*/part-*"),
 ]
 
@@ -71,13 +71,13 @@ def test_command_writes_its_output(spark, data, out, monkeypatch, command, writt
     assert list(Path(out).glob(written))
 
 
-def test_an_exported_store_can_be_imported(spark, data, out):
-    regions, history = "--regions {data}/poll_regions.parquet", "--history {out}/h --quarantine {out}"
+def test_an_exported_store_can_be_migrated_and_imported(spark, data, out):
     for command in [
         f"export-incidents --source {INCIDENTS} --output {{out}}/s --single-region",
         f"export-weather --source {FORECASTS} --output {{out}}/s",
-        f"import-incidents {regions} --store {{out}}/s --single-region {history}",
-        f"import-weather --cities {CITIES} --store {{out}}/s --output {{out}}",
+        "migrate-store --store {out}/s --target {out}/t --quarantine {out}",
+        "import-incidents --store {out}/t --root-region north --history {out}/h --quarantine {out}",
+        "import-weather --store {out}/t --output {out}",
     ]:
         cli.main(command.format(data=data, out=out).split(), spark)
     assert list(Path(out).glob("h/*/part-*")) and list(Path(out).glob("current/*/part-*"))
