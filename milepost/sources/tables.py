@@ -52,7 +52,7 @@ def spread_texts(scan: DataFrame) -> DataFrame:
     Documents compress so well that a file which Spark gives to one task can be a lot to parse. A large table
     has splits enough and is never shuffled for this.
     """
-    ids = [unique for text, unique in _TEXT_COLUMNS.items() if text in scan.columns]
+    ids = [unique for text, unique in _TEXT_COLUMNS.items() if {text, unique} <= set(scan.columns)]
     cores = scan.sparkSession.sparkContext.defaultParallelism
     return scan.repartition(cores, *ids) if ids and has_few_splits(scan) else scan
 
