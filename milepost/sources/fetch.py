@@ -96,11 +96,11 @@ def fetch_in_rounds(
             table.append(_sent(distribute(due, attempt), transport, feed, attempt))
             so_far = landed().where(F.col("attempts") <= attempt)
             due = so_far.where(f"attempts = {attempt} AND outcome = 'retried'").select(*key)
-            is_last = attempt == MAX_ATTEMPTS or due.isEmpty()
-            if is_last or feed.retry_wait_seconds > 0:
-                yield Round(_standing(so_far, attempt), attempt, is_last)
-            if is_last:
-                return
+            if attempt == MAX_ATTEMPTS or due.isEmpty():
+                break
+            if feed.retry_wait_seconds > 0:
+                yield Round(_standing(so_far, attempt), attempt, is_last=False)
+    yield Round(_standing(so_far, attempt), attempt, is_last=True)
 
 
 def _sent(requests: DataFrame, transport: Transport, feed: Feed, attempt: int) -> DataFrame:
