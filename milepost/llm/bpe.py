@@ -31,7 +31,7 @@ from milepost.llm.tokenizer_files import (
     word_by_word,
 )
 
-_BYTES_AT_A_TIME = 6 << 20
+_BYTES_AT_A_TIME = 4 << 20
 _NO_MERGE = np.iinfo(np.int32).max
 
 # A fragment takes one array operation per merge, so longer ones are merged on their own with a heap.
@@ -46,13 +46,15 @@ _VISIBLE_BYTES = [*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)]
 _HIDDEN_BYTES = dict(enumerate(sorted(set(range(256)) - set(_VISIBLE_BYTES)), start=256))
 
 
-def encode_texts(docs: DataFrame, tokenizer_path: str | None = None, packed: bool = False) -> DataFrame:
+def encode_texts(
+    docs: DataFrame, tokenizer_path: str | None = None, packed: bool = False, decode: bool = False
+) -> DataFrame:
     """``doc_id``, ``n_tokens`` and ``ids`` for each input row, under a byte-level BPE tokenizer file.
 
     ``ids`` is an array, or if ``packed`` a binary of little-endian 32-bit integers. Nothing is added, truncated or
     padded, and a special token that a text spells out gets its id. A null or empty text has no ids. Of equal merges
     the leftmost goes first. Rows are encoded one by one, so null and repeated ids pass through and no rows give none.
-    Other columns are ignored.
+    Other columns are ignored. With ``decode``, the same Python worker also does :func:`decode_ids`, in less memory.
     """
     file = share_tokenizer(docs.sparkSession, tokenizer_path)
 
@@ -65,7 +67,11 @@ def encode_texts(docs: DataFrame, tokenizer_path: str | None = None, packed: boo
             yield pa.record_batch({"doc_id": batch["doc_id"], "n_tokens": np.diff(offsets), "ids": column})
 
     schema = f"doc_id bigint, n_tokens bigint, ids {'binary' if packed else 'array<int>'}"
-    return id_and_text(docs).mapInArrow(encode_batches, schema)
+    if not decode:
+        return id_and_text(docs).mapInArrow(encode_batches, schema)
+    return id_and_text(docs).mapInArrow(
+        lambda batches: _with_decoded(encode_batches(batches), file.value), f"{schema}, decoded string"
+    )
 
 
 def decode_ids(encoded: DataFrame, tokenizer_path: str | None = None) -> DataFrame:
@@ -75,15 +81,16 @@ def decode_ids(encoded: DataFrame, tokenizer_path: str | None = None) -> DataFra
     the text is the tokens joined by spaces.
     """
     file, encoded = share_tokenizer(encoded.sparkSession, tokenizer_path), encoded.drop("decoded")
+    schema = StructType([*encoded.schema]).add("decoded", "string")
+    return encoded.mapInArrow(lambda batches: _with_decoded(batches, file.value), schema)
 
-    def decode_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        decode = text_decoder(file.value)
-        for batch in by_size(batches, "ids", _BYTES_AT_A_TIME // 4):
-            ids = batch["ids"]
-            lists = ids if pa.types.is_list(ids.type) else as_lists(*unpack(ids.fill_null(b""), np.int32))
-            yield batch.append_column("decoded", decode(lists))
 
-    return encoded.mapInArrow(decode_batches, StructType([*encoded.schema]).add("decoded", "string"))
+def _with_decoded(batches: Iterator[pa.RecordBatch], file_content: str) -> Iterator[pa.RecordBatch]:
+    decode = text_decoder(file_content)
+    for batch in by_size(batches, "ids", _BYTES_AT_A_TIME // 4):
+        ids = batch["ids"]
+        lists = ids if pa.types.is_list(ids.type) else as_lists(*unpack(ids.fill_null(b""), np.int32))
+        yield batch.append_column("decoded", decode(lists))
 
 
 def text_encoder(file_content: str) -> Encoder:

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from milepost.llm.bpe import decode_ids, encode_texts
+from milepost.llm.bpe import encode_texts
 from milepost.llm.decontamination import flag_contamination
 from milepost.llm.exact_dedup import read_duplicates, stream_exact_duplicates
 from milepost.llm.jaccard_join import near_duplicate_groups
@@ -28,8 +28,8 @@ END_OF_DOCUMENT = 1
 
 def bpe_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's number of tokens, and digests of its ids and of the text that they decode to."""
-    encoded = encode_texts(spread(read_corpus_table(spark, data_dir, "documents")), packed=True)
-    return decode_ids(encoded).selectExpr(
+    encoded = encode_texts(spread(read_corpus_table(spark, data_dir, "documents")), packed=True, decode=True)
+    return encoded.selectExpr(
         "doc_id", "n_tokens", "sha2(ids, 256) AS ids_sha256", "sha2(decoded, 256) AS decoded_sha256"
     )
 
