@@ -7,7 +7,7 @@ import argparse
 
 from pyspark.sql import DataFrame, SparkSession
 
-from milepost.llm.bpe import decode_ids, encode_texts
+from milepost.llm.bpe import encode_texts
 from milepost.llm.decontamination import drop_contaminated
 from milepost.llm.exact_dedup import drop_exact_duplicates
 from milepost.llm.jaccard_join import drop_near_duplicates
@@ -40,7 +40,7 @@ def decontamination(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFr
 
 def bpe_encoding(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Each document's ids as little-endian 32-bit integers, with digests of them and of what they decode to."""
-    return decode_ids(encode_texts(spread(docs), packed=True)).selectExpr(
+    return encode_texts(spread(docs), packed=True, decode=True).selectExpr(
         "doc_id", "n_tokens", "sha2(ids, 256) AS ids_sha256", "sha2(decoded, 256) AS decoded_sha256", "ids"
     )
 
