@@ -19,15 +19,15 @@ from pyspark.sql import functions as F
 
 from milepost.llm.addressable_codes import Shard, write_shard
 from milepost.llm.arrays import as_lists, by_size, list_offsets, pack
-from milepost.llm.frames import id_and_text, text_bytes
+from milepost.llm.frames import id_and_text, settings, text_bytes
 from milepost.llm.tokenizer_files import library_encoder, share_tokenizer
 from milepost.sinks import locations
 
-TOKENS_PER_SHARD = 4 << 20
+TOKENS_PER_SHARD = 2 << 20
 
 # A task remembers the words that it has encoded, so large tasks encode less.
 _BYTES_PER_TASK = 192 << 20
-_BYTES_AT_A_TIME = 8 << 20
+_BYTES_AT_A_TIME = 5 << 20
 
 
 def write_token_store(
@@ -70,7 +70,8 @@ def write_token_store(
     shards = ordered.mapInArrow(write_shards, "shard string, n_documents bigint, n_tokens bigint")
     # The names sort in the order of the sequence. This window sees one short row per shard.
     start = F.sum("n_tokens").over(Window.orderBy("shard")) - F.col("n_tokens")
-    shards.withColumn("start", start).write.parquet(f"{root}/manifest")
+    with settings(spark, {"spark.sql.execution.arrow.maxBytesPerBatch": str(_BYTES_AT_A_TIME)}):
+        shards.withColumn("start", start).write.parquet(f"{root}/manifest")
 
 
 def read_manifest(spark: SparkSession, root: str) -> DataFrame:
@@ -96,7 +97,7 @@ def read_token_store(spark: SparkSession, root: str, packed: bool = False) -> Da
             yield pa.record_batch(columns, ["doc_id", "start", "n_tokens", "ids"])
 
     schema = f"doc_id bigint, start bigint, n_tokens bigint, ids {'binary' if packed else 'array<int>'}"
-    tasks = max(spark.sparkContext.defaultParallelism, manifest.count() // 4)
+    tasks = max(spark.sparkContext.defaultParallelism, manifest.count() // 8)
     return manifest.repartition(tasks).mapInArrow(read_shards, schema)
 
 
