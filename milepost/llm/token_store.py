@@ -44,6 +44,8 @@ def write_token_store(
     documents give an empty store. A ``root`` that already holds a store is refused.
     """
     spark, docs = docs.sparkSession, id_and_text(docs)
+    if "manifest" in locations.children(spark, root):
+        raise FileExistsError(f"{root} already holds a token store.")
     file, uri = share_tokenizer(spark, tokenizer_path), locations.store_uri(spark, root)
 
     def encoded(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
