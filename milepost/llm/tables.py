@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from milepost.sources.tables import has_few_splits, table_path
+from milepost.sources.tables import table_path
 
 
 def read_corpus_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -14,7 +14,9 @@ def read_corpus_table(spark: SparkSession, data_dir: str, name: str) -> DataFram
 def spread(scan: DataFrame) -> DataFrame:
     """Deal a scan out to all cores if its splits would leave most of them idle. A large table is never shuffled."""
     cores = scan.sparkSession.sparkContext.defaultParallelism
-    return scan.repartition(cores) if has_few_splits(scan) else scan
+    if len(scan.inputFiles()) >= cores or 2 * scan.select(F.spark_partition_id()).distinct().count() > cores:
+        return scan
+    return scan.repartition(cores)
 
 
 def held_out() -> Column:
