@@ -21,8 +21,9 @@ from itertools import batched, chain
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from milepost.functions import let
 from milepost.llm.frames import id_and_text, whole_text, without_documents
-from milepost.operators.rows import skew_safe_join, union_all
+from milepost.operators.rows import skew_safe_join, union_all, with_computed_once
 from milepost.session import checkpoint
 
 # Window sizes in words, each with the step between a document's windows. An item takes the largest that fits it at
@@ -37,8 +38,8 @@ class Matching:
     """What counts as an occurrence of an item, and how much of the index one scan of the documents may carry.
 
     A stretch matches if one of its windows is within ``radius`` bits of one of the item's, and the cosine of their
-    ``shingle_words``-word shingles is at least ``min_similarity``. A verbatim occurrence always does. A benchmark
-    whose index has more than ``index_rows`` rows is worked off in several scans.
+    sets of ``shingle_words``-word shingles is at least ``min_similarity``. A verbatim occurrence always does. A
+    benchmark whose index has more than ``index_rows`` rows is worked off in several scans.
     """
 
     radius: int = 7
@@ -64,10 +65,10 @@ def find_contamination(docs: DataFrame, benchmark: DataFrame, matching: Matching
     )
     texts = id_and_text(docs).select("doc_id", F.xxhash64("text").alias("text_hash"), _words().alias("words"))
     candidates = union_all(checkpoint(_candidates(texts, part, matching)) for part in _index_parts(items, matching))
-    scores = _similarities(candidates.select("item", "stretch").distinct(), items, matching.shingle_words)
     best = F.max(F.struct("similarity", (-F.col("start")).alias("earliness"), F.size("stretch").alias("n_words")))
     return (
-        skew_safe_join(candidates, scores.where(F.col("similarity") >= matching.min_similarity), ["item", "stretch"])
+        _with_similarity(candidates, items, matching.shingle_words)
+        .where(F.col("similarity") >= matching.min_similarity)
         .groupBy("doc_id", "text_hash", "item_id")
         .agg(best.alias("best"))
         .selectExpr("doc_id", "text_hash", "item_id", "best.similarity", "-best.earliness AS start", "best.n_words")
@@ -201,32 +202,34 @@ def _candidates(texts: DataFrame, item_windows: DataFrame, matching: Matching) -
     )
 
 
-def _similarities(stretches: DataFrame, items: DataFrame, shingle_words: int) -> DataFrame:
-    """The cosine of each stretch with its item. A shingle weighs less the more items have it, as a template's do."""
+def _with_similarity(candidates: DataFrame, items: DataFrame, shingle_words: int) -> DataFrame:
+    """Add ``item_id`` and ``similarity``, the weighted cosine of a stretch's shingles with those of its item.
 
-    def counted(rows: DataFrame, words: str, *keys: str) -> DataFrame:
-        starts = f"sequence(1, greatest(size({words}) - {shingle_words - 1}, 1))"
-        shingles = F.expr(f"transform({starts}, start -> array_join(slice({words}, start, {shingle_words}), ' '))")
-        return rows.select(*keys, F.explode(shingles).alias("shingle")).groupBy(*keys, "shingle").count()
-
-    def length(weight: Column) -> Column:
-        return F.sqrt(F.sum(weight * weight))
+    An item's shingle weighs less the more items have it, as a template's do. One that the item lacks weighs fully.
+    """
 
-    in_items = counted(items, "words", "item", "item_id")
-    spread = in_items.groupBy("shingle").agg(F.count("*").alias("n_items"))
-    weight = F.col("count") * F.log1p(items.count() / F.coalesce("n_items", F.lit(1)))
-    item_weights = checkpoint(
-        skew_safe_join(in_items, spread, "shingle").withColumn("item_weight", weight).drop("count")
-    )
-    item_lengths = item_weights.groupBy("item", "item_id").agg(length(F.col("item_weight")).alias("item_length"))
-    stretches = stretches.withColumn("stretch_id", F.unhex(F.sha2(F.array_join("stretch", " "), 224)))
-    in_stretches = counted(stretches, "stretch", "item", "stretch_id")
-    products = (
-        skew_safe_join(in_stretches, item_weights.select("shingle", "n_items").distinct(), "shingle", "left")
-        .join(item_weights.select("item", "shingle", "item_weight"), ["item", "shingle"], "left")
-        .groupBy("item", "stretch_id")
-        .agg((F.sum(weight * F.col("item_weight")) / length(weight)).alias("projection"))
-    )
-    return skew_safe_join(stretches.join(products, ["item", "stretch_id"]), item_lengths, "item").selectExpr(
-        "item", "item_id", "stretch", "round(projection / item_length, 9) AS similarity"
+    def shingles(words: str) -> Column:
+        starts = f"sequence(1, greatest(size({words}) - {shingle_words - 1}, 1))"
+        shingle = f"array_join(slice({words}, place, {shingle_words}), ' ')"
+        return F.expr(f"array_distinct(transform({starts}, place -> {shingle}))")
+
+    def squared_weight(holders: Column) -> Column:
+        return F.pow(F.log1p(n_items / holders), 2)
+
+    def cosine(weights: Column) -> Column:
+        shared = F.aggregate(F.array_compact(weights), F.lit(0.0), lambda so_far, weight: so_far + weight)
+        foreign = F.size(F.filter(weights, F.isnull)) * squared_weight(F.lit(1))
+        return F.round(shared / F.sqrt((shared + foreign) * F.col("total_weight")), 9)
+
+    n_items, held = items.count(), items.select("item", "item_id", F.explode(shingles("words")).alias("shingle"))
+    weights = held.groupBy("shingle").agg(squared_weight(F.count("*")).alias("weight"))
+    profiles = (
+        skew_safe_join(held, weights, "shingle")
+        .groupBy("item", "item_id")
+        .agg(
+            F.map_from_entries(F.collect_list(F.struct("shingle", "weight"))).alias("weights"),
+            F.sum("weight").alias("total_weight"),
+        )
     )
+    weighed = F.transform(shingles("stretch"), lambda shingle: F.try_element_at("weights", shingle))
+    return with_computed_once(skew_safe_join(candidates, profiles, "item"), "similarity", let(weighed, cosine))
