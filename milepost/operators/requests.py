@@ -1,6 +1,7 @@
 """Planning requests: one per region or city and scheduled run. Addresses hold no real access key."""
 
 from dataclasses import dataclass
+from datetime import date, timedelta
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -28,6 +29,11 @@ class Schedule:
         own, micros = feed_ticks(ticks, feed), F.unix_micros("tick_at")
         return cls(own, *[value or 0 for value in own.agg(F.count("*"), F.min(micros), F.max(micros)).first()])
 
+    def spans_day(self, day: str) -> bool:
+        """Whether the UTC ``day``, like ``2024-11-07``, lies from that of the first tick to that of the last."""
+        first, last = (date(1970, 1, 1) + timedelta(microseconds=end) for end in (self.first, self.last))
+        return first <= date.fromisoformat(day) <= last
+
     def spans(self, time: str, more_micros: int = 0) -> Column:
         """Whether ``time`` lies from the first tick to ``more_micros`` after the last. This reaches the scan."""
         return F.col(time).between(*[F.timestamp_micros(F.lit(end)) for end in (self.first, self.last + more_micros)])

@@ -80,15 +80,16 @@ def fetch_in_rounds(
     A request's row has its number of attempts, the outcome of the latest, and the last answer that it received.
     """
     table, schedule, key = landing_table(ticks.sparkSession, landing), Schedule.of(ticks, feed), list(REQUEST_KEY)
-    days, due = table.partitions_of(schedule.ticks), fan_out(targets, schedule.ticks)
-    # Each run lands in files of its own, so this filter spares a run from reading the rest of its day.
-    of_these_runs = schedule.spans("tick_at")
-    resumed = None if table.read(days).where(of_these_runs).isEmpty() else checkpoint(due)
+    due, resumed = fan_out(targets, schedule.ticks), None
 
     def landed() -> DataFrame:
-        rows = table.read(days).where(of_these_runs)
+        # Each run lands in files of its own, so this filter spares a run from reading the rest of its day.
+        rows = table.read(table.partitions(schedule.spans_day)).where(schedule.spans("tick_at"))
         return rows if resumed is None else rows.join(resumed, key, "left_semi")
 
+    # Only if something has landed for these ticks before must the landed rows be matched with the requests.
+    if not landed().isEmpty():
+        due = resumed = checkpoint(due)
     with transport.distributor(schedule, feed) as distribute:
         for attempt in range(1, MAX_ATTEMPTS + 1):
             if resumed is not None:

@@ -80,7 +80,7 @@ def test_an_exported_store_can_be_migrated_and_imported(spark, data, out):
         "import-weather --store {out}/t --output {out}",
     ]:
         cli.main(command.format(data=data, out=out).split(), spark)
-    assert list(Path(out).glob("h/*/part-*")) and list(Path(out).glob("current/*/part-*"))
+    assert list(Path(out).glob("h/*/part-*")) and list(Path(out).glob("current/*/*/part-*"))
 
 
 def test_the_city_hours_are_published_by_day(spark, awkward_dir, out):
