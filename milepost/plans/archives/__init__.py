@@ -11,7 +11,7 @@ from milepost.operators.forecasts import ALERTS, CURRENT
 from milepost.operators.incidents import ROW_KEY
 from milepost.operators.responses import both_feeds
 from milepost.plans.ingestion import REPLAYED_INCIDENTS, REPLAYED_WEATHER
-from milepost.session import meanwhile, new_run_folder
+from milepost.session import new_run_folder
 from milepost.sinks.incident_archive import as_plain_csv_values, read_incident_archive
 from milepost.sinks.locations import ensure_folder
 from milepost.sinks.objects import list_objects, read_objects
@@ -74,8 +74,8 @@ def polled_objects(spark: SparkSession, data_dir: str) -> DataFrame:
     regions, cities, ticks = read_tables(spark, data_dir, "poll_regions", "cities", "poll_ticks")
     (roads, sky), run = _recorded_services(spark, data_dir), new_run_folder(spark, "polled-objects")
     store = ensure_folder(spark, f"{run}/store")
-    with meanwhile(spark, lambda: poll_weather(cities, ticks, sky, f"{run}/sky", REPLAYED_WEATHER, store)):
-        poll_incidents(regions, ticks, roads, f"{run}/roads", REPLAYED_INCIDENTS, store)
+    poll_incidents(regions, ticks, roads, f"{run}/roads", REPLAYED_INCIDENTS, store)
+    poll_weather(cities, ticks, sky, f"{run}/sky", REPLAYED_WEATHER, store)
     return read_objects(list_objects(spark, store).select("path"), store)
 
 
