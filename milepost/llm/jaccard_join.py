@@ -1,7 +1,8 @@
 """The exact self-join of documents by the Jaccard similarity of their word shingles.
 
 1. A census counts the documents of every shingle. A document with too many shingles of its own can't link, and most
-   end here. The others list their shared shingles, rarest first, and equal sets become one.
+   end here. The others list their shared shingles, rarest first. Equal sets become one, and so do sets that differ
+   only in a few shingles of their own, as the pages of one template do: they have the very same answers.
 2. Similar sets share one of their first shingles. Each such shingle sends its sets to a meeting that is named after
    the least of them, so that a family of near copies meets in a few places and not once per shingle.
 3. A large meeting is cut into tiles of a bounded size, and each tile is joined by :mod:`set_relations`. A pair counts
@@ -21,7 +22,7 @@ from pyspark.sql import functions as F
 from milepost.llm.arrays import as_lists, list_offsets, name_pairs, name_words, offsets_of, ranges, sliding, split_words
 from milepost.llm.census import BLOCK_BYTES, Answers, Census, Question, Tally
 from milepost.llm.frames import Written, id_and_text, without_documents, working_tables
-from milepost.llm.set_relations import SetJoin
+from milepost.llm.set_relations import SetJoin, needed_overlap
 from milepost.operators.graph import connected_components
 from milepost.operators.rows import skew_safe_join
 from milepost.session import checkpoint
@@ -58,7 +59,7 @@ def near_duplicate_groups(
         return _Tile(rows, percent).summary()
 
     with working_tables(docs.sparkSession, "near-duplicates") as written:
-        members, sets = _shingle_sets(docs, shingle_words, percent, block_bytes, written)
+        members, sets = _shingle_sets(docs, shingle_words, percent, block_bytes, written, merge_from=percent)
         tiles = _tiles(sets, percent, sets_per_part, written)
         linked = written(tiles.applyInArrow(summarise, "a binary, b binary, near bigint, n_links bigint"))
         components = connected_components(linked).withColumnRenamed("node", "set_id")
@@ -99,7 +100,7 @@ def similar_pairs(
         return _Tile(rows, percent).pairs()
 
     with working_tables(docs.sparkSession, "similar-pairs") as written:
-        members, sets = _shingle_sets(docs, shingle_words, percent, BLOCK_BYTES, written)
+        members, sets = _shingle_sets(docs, shingle_words, percent, BLOCK_BYTES, written, merge_from=100)
         tiles = _tiles(sets, percent, sets_per_part, written)
         pairs = tiles.applyInArrow(list_pairs, "a bigint, b bigint, similarity double")
         membership = skew_safe_join(members, sets.selectExpr("set_id", "doc_id AS least"), "set_id", "left")
@@ -116,7 +117,7 @@ def drop_near_duplicates(docs: DataFrame, shingle_words: int = 5, percent: int =
 
 
 def _shingle_sets(
-    docs: DataFrame, shingle_words: int, percent: int, block_bytes: int, written: Written
+    docs: DataFrame, shingle_words: int, percent: int, block_bytes: int, written: Written, merge_from: int
 ) -> tuple[DataFrame, DataFrame]:
     """Every document with its ``set_id``, and the distinct sets that share enough shingles to have a link."""
     if shingle_words < 1 or not 0 < percent <= 100:
@@ -130,13 +131,14 @@ def _shingle_sets(
         shingles, offsets = _shingles(block["text"], shingle_words)
         _, kinds, counts = np.unique(shingles, return_inverse=True, return_counts=True)
         counts[answers.places] = np.maximum(answers.values, 2)
+        shared = _shared_rarest_first(shingles, offsets, counts[kinds], percent)
         return pa.table(
             {
                 "doc_id": block["doc_id"],
                 "text_hash": block["text_hash"],
                 "n_shingles": np.diff(offsets),
-                "set_id": [xxhash.xxh3_128_digest(shingles[start:stop]) for start, stop in pairwise(offsets)],
-                "shingles": _shared_rarest_first(shingles, offsets, counts[kinds], percent),
+                "set_id": list(_set_ids(shingles, offsets, shared, merge_from)),
+                "shingles": shared,
             }
         )
 
@@ -177,6 +179,14 @@ def _shared_rarest_first(shingles: np.ndarray, offsets: np.ndarray, counts: np.n
     return as_lists(shingles[listed[order]].view(np.int64), np.searchsorted(listed, offsets))
 
 
+def _set_ids(shingles: np.ndarray, offsets: np.ndarray, shared: pa.ListArray, percent: int) -> Iterator[bytes]:
+    """A digest of each set. Sets of one size get the same if their equal ``shared`` shingles alone make ``percent``."""
+    listed = shared.flatten().to_numpy()
+    for (start, stop), (first, last) in zip(pairwise(offsets.tolist()), pairwise(list_offsets(shared)), strict=True):
+        is_enough = last - first >= needed_overlap(2 * (stop - start), percent)
+        yield xxhash.xxh3_128_digest(listed[first:last] if is_enough else shingles[start:stop], seed=stop - start)
+
+
 def _tiles(sets: DataFrame, percent: int, sets_per_part: int, written: Written) -> GroupedData:
     """The sets in groups of a bounded size, such that any two similar ones are together in some group."""
     prefix = f"slice(shingles, 1, size(shingles) - (n_shingles * {percent} + 99) DIV 100 + 1)"

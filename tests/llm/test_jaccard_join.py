@@ -65,8 +65,9 @@ def test_the_filter_keeps_one_row_per_group_with_all_its_columns(spark):
 
 
 def test_large_groups_of_exact_and_near_copies_are_counted_without_listing_pairs(spark):
-    docs = spark.range(23_000).selectExpr("id AS doc_id", f"concat('{prose('hot')} ', least(id, 3000)) AS text")
-    assert bag(near_duplicate_groups(docs).groupBy("component_id", "n_links").count()) == bag([(0, 22_999, 23_000)])
+    ending = "CASE WHEN id < 3000 THEN id DIV 2 WHEN id < 50000 THEN id ELSE -1 END"
+    docs = spark.range(70_000).selectExpr("id AS doc_id", f"concat('{prose('hot', 30)} ', {ending}) AS text")
+    assert bag(near_duplicate_groups(docs).groupBy("component_id", "n_links").count()) == bag([(0, 69_999, 70_000)])
 
 
 @pytest.mark.parametrize("percent", [30, 80, 100])
