@@ -32,6 +32,9 @@ _STEPS = {size: max(1, size // 5) for size in (1, 3, 5, 7, 9, 11, 15, 19, 23, 29
 _VOTERS = max(_STEPS)
 _BLOCKS, _BLOCK_BITS = 4, 16
 
+# The items' weighted shingles are broadcast up to this number. Beyond it there are items enough to spread a join.
+_BROADCAST_SHINGLES = 1_000_000
+
 
 @dataclass(frozen=True)
 class Matching:
@@ -231,5 +234,7 @@ def _with_similarity(candidates: DataFrame, items: DataFrame, shingle_words: int
             F.sum("weight").alias("total_weight"),
         )
     )
+    are_few = held.count() <= _BROADCAST_SHINGLES
+    paired = candidates.join(F.broadcast(profiles), "item") if are_few else skew_safe_join(candidates, profiles, "item")
     weighed = F.transform(shingles("stretch"), lambda shingle: F.try_element_at("weights", shingle))
-    return with_computed_once(skew_safe_join(candidates, profiles, "item"), "similarity", let(weighed, cosine))
+    return with_computed_once(paired, "similarity", let(weighed, cosine))
