@@ -1,7 +1,7 @@
 """Corpus-wide facts about billions of hashed names, at a few shuffled bytes a name.
 
 Documents are dealt into blocks of a bounded size. Each block asks about its distinct names, so a name that a third
-of all documents hold is still sent only once per block. Names travel to buckets in packed arrays, each bucket merges
+of all documents hold is still sent only once per block. Names travel to buckets in packed arrays, each bucket tallies
 the values of equal names, and answers go back only for the names that were asked about more than once.
 """
 
@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from milepost.llm.arrays import pack, run_starts, unpack
-from milepost.llm.frames import text_bytes
+from milepost.llm.frames import document_draw, text_bytes
 
 BLOCK_BYTES = 6 << 20
 
@@ -25,11 +25,26 @@ _ANSWERS = "block int, places binary, values binary, memo binary"
 
 
 class Tally(NamedTuple):
-    """How the values of equal names are merged, and the types in which tags and values travel."""
+    """What a bucket answers, and the types in which tags, values and answers travel.
 
-    merge: np.ufunc
+    ``answer`` gets the values with equal names side by side, the block that sent each, and the sizes of these groups.
+    """
+
+    answer: Callable[[np.ndarray, np.ndarray, np.ndarray], np.ndarray]
     tag_type: DTypeLike
     value_type: DTypeLike
+    answer_type: DTypeLike
+
+
+def total_of_equals(values: np.ndarray, _blocks: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+    """The sum of each name's values."""
+    return _over_groups(np.add, values, sizes)
+
+
+def has_lesser_equal(values: np.ndarray, blocks: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+    """Whether the name also came with a smaller value, or with the same one from an earlier block."""
+    contenders = np.where(values == _over_groups(np.minimum, values, sizes), blocks, np.iinfo(blocks.dtype).max)
+    return contenders != _over_groups(np.minimum, contenders, sizes)
 
 
 class Question(NamedTuple):
@@ -45,7 +60,7 @@ class Question(NamedTuple):
 
 
 class Answers(NamedTuple):
-    """The ``places`` in a block's question of the names that others asked about too, with the merged values."""
+    """The ``places`` in a block's question of the names that others asked about too, with the tally's answers."""
 
     places: np.ndarray
     values: np.ndarray
@@ -62,14 +77,16 @@ class Survey(NamedTuple):
 class Census:
     """Documents in blocks of about ``block_bytes`` of text. All steps of one query share one shuffle of them.
 
-    A document's block follows from its id, and a block's rows are ordered by id and text, with null ids last. A task
-    that is run again therefore asks the very same question.
+    Blocks are ranges of :func:`document_draw`, so neither copies of a text nor rows that share an id crowd into one. A
+    block's rows are ordered by id, draw and text, with null ids last. A task that is run again therefore asks the very
+    same question, and rows with one id have the same order whatever the number of blocks.
     """
 
     def __init__(self, docs: DataFrame, block_bytes: int = BLOCK_BYTES) -> None:
         tasks = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
         self._count = max(tasks, math.ceil(text_bytes(docs) / block_bytes))
-        self._blocks = docs.withColumn("block", F.pmod(F.xxhash64("doc_id"), F.lit(self._count)).cast("int"))
+        block = F.shiftright(F.col("draw") * self._count, 32).cast("int")
+        self._blocks = docs.withColumn("draw", document_draw()).withColumn("block", block)
 
     def ask(self, question_of: Callable[[pa.RecordBatch], Question], tally: Tally) -> Survey:
         """Put each block's question to the whole corpus."""
@@ -93,18 +110,18 @@ class Census:
 
     def apply(self, survey: Survey, work: Callable[[pa.RecordBatch, Answers], pa.Table], schema: str) -> DataFrame:
         """The rows that ``work`` makes of each block and its answers."""
-        value_type = survey.tally.value_type
+        answer_type = survey.tally.answer_type
 
         def receive(rows: pa.Table, packets: pa.Table) -> pa.Table:
             places, _ = unpack(packets["places"].combine_chunks(), np.int32)
-            values, _ = unpack(packets["values"].combine_chunks(), value_type)
+            values, _ = unpack(packets["values"].combine_chunks(), answer_type)
             return work(_ordered(rows), Answers(places, values, packets["memo"].drop_null()[0].as_py()))
 
         return self._blocks.groupBy("block").cogroup(survey.rows.groupBy("block")).applyInArrow(receive, schema)
 
 
 def _ordered(rows: pa.Table) -> pa.RecordBatch:
-    return rows.sort_by([("doc_id", "ascending"), ("text", "ascending")]).combine_chunks().to_batches()[0]
+    return rows.sort_by([(name, "ascending") for name in ("doc_id", "draw", "text")]).combine_chunks().to_batches()[0]
 
 
 def _packets(block: int, question: Question, tally: Tally, buckets: int) -> pa.Table:
@@ -128,21 +145,28 @@ def _answered(questions: DataFrame, tally: Tally) -> Survey:
     def answer(packets: pa.Table) -> pa.Table:
         tags, offsets = unpack(packets["tags"].combine_chunks(), tally.tag_type)
         values, _ = unpack(packets["values"].combine_chunks(), tally.value_type)
-        shared, merged = _merge_repeated(tags, values, tally.merge)
+        blocks = np.repeat(packets["block"].to_numpy(), np.diff(offsets))
+        shared, answers = _tally_repeated(tags, values, blocks, tally)
         cuts = np.searchsorted(shared, offsets)
         places = shared + np.repeat(packets["first"].to_numpy() - offsets[:-1], np.diff(cuts))
-        columns = [packets["block"], pack(places.astype(np.int32), cuts), pack(merged, cuts), packets["memo"]]
+        columns = [packets["block"], pack(places.astype(np.int32), cuts), pack(answers, cuts), packets["memo"]]
         worth_sending = (np.diff(cuts) > 0) | packets["memo"].is_valid().to_numpy()
         return pa.table(columns, ["block", "places", "values", "memo"]).filter(worth_sending)
 
     return Survey(questions.groupBy("bucket").applyInArrow(answer, _ANSWERS), tally)
 
 
-def _merge_repeated(tags: np.ndarray, values: np.ndarray, merge: np.ufunc) -> tuple[np.ndarray, np.ndarray]:
-    """The ascending positions of the tags that occur more than once, each with the merged value of its equals."""
+def _tally_repeated(
+    tags: np.ndarray, values: np.ndarray, blocks: np.ndarray, tally: Tally
+) -> tuple[np.ndarray, np.ndarray]:
+    """The ascending positions of the tags that occur more than once, each with its answer."""
     order = np.argsort(tags)
     sizes = np.diff(run_starts(tags[order]), append=len(tags))
     repeated, sizes = order[np.repeat(sizes > 1, sizes)], sizes[sizes > 1]
-    merged = merge.reduceat(values[repeated], np.cumsum(sizes) - sizes, dtype=values.dtype)
+    answers = tally.answer(values[repeated], blocks[repeated], sizes).astype(tally.answer_type)
     back = np.argsort(repeated)
-    return repeated[back], np.repeat(merged, sizes)[back]
+    return repeated[back], answers[back]
+
+
+def _over_groups(merge: np.ufunc, values: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+    return np.repeat(merge.reduceat(values, np.cumsum(sizes) - sizes, dtype=values.dtype), sizes)

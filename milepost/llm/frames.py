@@ -24,6 +24,11 @@ def whole_text() -> Column:
     return F.coalesce(F.col("text").cast("string"), F.lit(""))
 
 
+def document_draw() -> Column:
+    """A 32-bit hash of id and text. It spreads and orders rows that share an id, or have none."""
+    return F.shiftrightunsigned(F.xxhash64("doc_id", "text"), 32)
+
+
 def text_bytes(docs: DataFrame) -> int:
     """The size of all texts together."""
     return docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0

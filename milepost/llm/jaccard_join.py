@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from milepost.llm.arrays import as_lists, list_offsets, name_pairs, name_words, offsets_of, ranges, sliding, split_words
-from milepost.llm.census import BLOCK_BYTES, Answers, Census, Question, Tally
+from milepost.llm.census import BLOCK_BYTES, Answers, Census, Question, Tally, total_of_equals
 from milepost.llm.frames import Written, id_and_text, without_documents, working_tables
 from milepost.llm.set_relations import SetJoin, needed_overlap
 from milepost.operators.graph import connected_components
@@ -32,7 +32,7 @@ SETS_PER_PART = 1024
 _SHINGLES_PER_PART = 1_000_000
 
 # Shingles whose short tags collide seem more common than they are, which changes their order but no result.
-_DOCUMENT_COUNT = Tally(np.add, np.uint32, np.uint32)
+_DOCUMENT_COUNT = Tally(total_of_equals, np.uint32, np.uint32, np.uint32)
 _SETS = "doc_id bigint, text_hash bigint, n_shingles bigint, set_id binary, shingles array<bigint>"
 
 

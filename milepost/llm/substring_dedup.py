@@ -28,11 +28,11 @@ from milepost.llm.arrays import (
     sliding,
     split_words,
 )
-from milepost.llm.census import BLOCK_BYTES, Answers, Census, Question, Tally
+from milepost.llm.census import BLOCK_BYTES, Answers, Census, Question, Tally, has_lesser_equal
 from milepost.llm.frames import id_and_text
 from milepost.llm.recompression import Level, recompress
 
-_EARLIEST_DOCUMENT = Tally(np.minimum, np.uint64, np.int64)
+_HELD_EARLIER = Tally(has_lesser_equal, np.uint64, np.int64, np.bool_)
 _NO_CUT = np.uint64(2**64 - 1)
 _RESULT = "doc_id long, n_words long, n_removed long, text string, removed array<struct<start:long,stop:long>>"
 
@@ -45,9 +45,9 @@ def remove_repeated_passages(docs: DataFrame, window: int = 20, block_bytes: int
     words joined by single spaces as ``text``, and the ranges of word positions that were ``removed``.
 
     A null or empty text has no words, and a text shorter than the window loses none. Texts are processed whole, however
-    long. Rows that share an id are ordered by their text, so of a repeated row one copy counts as the later, and rows
-    without an id come last. Other columns are ignored, and no rows give none. Passages are compared by hashes; the
-    chance of a false match is about 1e-13 a window at any corpus size.
+    long. Rows that share an id are ordered by a hash of id and text, of a repeated row one copy counts as the later,
+    and rows without an id come last. Other columns are ignored, and no rows give none. Passages are compared by
+    hashes; the chance of a false match is about 1e-13 a window at any corpus size.
     """
     if window < 2:
         raise ValueError("A window has at least two words.")
@@ -70,8 +70,8 @@ def remove_repeated_passages(docs: DataFrame, window: int = 20, block_bytes: int
         return _without(block["doc_id"], texts, covered(len(texts.names), starts, starts + window))
 
     census = Census(id_and_text(docs), block_bytes)
-    symbols = census.ask(ask_about_symbols, _EARLIEST_DOCUMENT)
-    return census.apply(census.follow_up(symbols, ask_about_windows, _EARLIEST_DOCUMENT), cut_out, _RESULT)
+    symbols = census.ask(ask_about_symbols, _HELD_EARLIER)
+    return census.apply(census.follow_up(symbols, ask_about_windows, _HELD_EARLIER), cut_out, _RESULT)
 
 
 class _Texts(NamedTuple):
@@ -110,7 +110,7 @@ class _Spans:
         return cls(texts, sliding(name_pairs, texts.names[inside], window)[np.searchsorted(inside, starts)], starts)
 
     def question(self, memo: bytes = b"") -> Question:
-        """Ask for each name's earliest document. Its first words go into the tag, to say more than the bucket does."""
+        """Ask if an earlier document has each name. Its first words go into the tag, to say more than its bucket."""
         openings = name_pairs(self._texts.names[self._first], self._texts.names[self._first + 1])
         return Question(self._names, name_pairs(self._names, openings), self._first_ids, memo)
 
@@ -123,7 +123,7 @@ class _Spans:
     def occur_earlier(self, answers: Answers) -> np.ndarray:
         """Which spans have an equal that starts before them."""
         first = self._first.copy()
-        first[answers.places[answers.values < self._first_ids[answers.places]]] = -1
+        first[answers.places[answers.values]] = -1
         return self.starts > first[self._kinds]
 
 

@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from milepost.llm.addressable_codes import Shard, write_shard
 from milepost.llm.arrays import as_lists, by_size, list_offsets, pack
-from milepost.llm.frames import id_and_text, settings, text_bytes
+from milepost.llm.frames import document_draw, id_and_text, settings, text_bytes
 from milepost.llm.tokenizer_files import library_encoder, share_tokenizer
 from milepost.sinks import locations
 
@@ -40,8 +40,8 @@ def write_token_store(
     """Encode every whole text, append ``end_id`` to each, and store the ids under ``root`` in ascending ``doc_id``.
 
     A null or empty text is just the end id, and a long one is never split between shards. Every row is stored: rows
-    that share an id in the order of their texts, and rows without one last. Other columns are ignored, and no
-    documents give an empty store. A ``root`` that already holds a store is refused.
+    that share an id in the order of a hash of id and text, and rows without one last. Other columns are ignored, and
+    no documents give an empty store. A ``root`` that already holds a store is refused.
     """
     spark, docs = docs.sparkSession, id_and_text(docs)
     if "manifest" in locations.children(spark, root):
@@ -67,8 +67,8 @@ def write_token_store(
 
     locations.ensure_folder(spark, f"{root}/shards")
     tasks = max(spark.sparkContext.defaultParallelism, math.ceil(text_bytes(docs) / _BYTES_PER_TASK))
-    by_id = F.asc_nulls_last("doc_id")
-    ordered = docs.repartitionByRange(tasks, by_id).sortWithinPartitions(by_id, "text")
+    drawn, order = docs.withColumn("draw", document_draw()), (F.asc_nulls_last("doc_id"), "draw")
+    ordered = drawn.repartitionByRange(tasks, *order).sortWithinPartitions(*order, "text")
     shards = ordered.mapInArrow(write_shards, "shard string, n_documents bigint, n_tokens bigint")
     # The names sort in the order of the sequence. This window sees one short row per shard.
     start = F.sum("n_tokens").over(Window.orderBy("shard")) - F.col("n_tokens")

@@ -10,6 +10,7 @@ from itertools import combinations
 from pathlib import Path
 
 from tokenizers import Tokenizer
+from xxhash import xxh64_intdigest
 
 Rows = Sequence[tuple[int | None, str | None]]
 
@@ -22,8 +23,14 @@ def lower_ascii(text: str | None) -> str:
     return (text or "").encode().lower().decode()
 
 
+def draw(doc_id: int | None, text: str | None) -> int:
+    """Spark hashes each column with the hash so far as its seed, beginning with 42, and passes over nulls."""
+    seed = 42 if doc_id is None else xxh64_intdigest(struct.pack("<q", doc_id), 42)
+    return xxh64_intdigest((text or "").encode(), seed) >> 32
+
+
 def in_id_order(rows: Rows) -> Rows:
-    return sorted(rows, key=lambda row: (row[0] is None, row[0] or 0, (row[1] or "").encode()))
+    return sorted(rows, key=lambda row: (row[0] is None, row[0] or 0, draw(*row), (row[1] or "").encode()))
 
 
 def least(ids: Iterable[int | None]) -> int | None:

@@ -41,6 +41,13 @@ def test_odd_rows_are_ordered_by_id_and_text(spark):
     assert bag(trimmed.drop("removed")) == bag(plain.without_repeats(rows, 20))
 
 
+@pytest.mark.parametrize("block_bytes", [1500, 1_000_000])
+def test_rows_that_share_an_id_have_one_order_in_any_number_of_blocks(spark, block_bytes):
+    rows = [([None, 500, doc_id][doc_id % 3], text) for doc_id, text in patchwork("shared ids", 20)]
+    trimmed = remove_repeated_passages(documents(spark, rows), block_bytes=block_bytes)
+    assert bag(trimmed.drop("removed")) == bag(plain.without_repeats(rows, 20))
+
+
 def test_removed_ranges_are_listed_and_no_window_spans_two_texts(spark):
     rows = [(1, "a b"), (2, "c d e"), (3, "b c d e x c d e"), (4, "c d e")]
     trimmed = remove_repeated_passages(documents(spark, rows), 3)

@@ -60,6 +60,13 @@ def test_odd_rows_form_one_sequence_in_id_order(spark, out):
     assert bag(found) == bag((position, sequence.get(position)) for position in positions)
 
 
+def test_rows_without_ids_are_written_by_all_tasks(spark, out):
+    rows = [(None, prose(seed, 5)) for seed in range(2000)]
+    write_token_store(documents(spark, rows), out, end_id=1)
+    assert read_manifest(spark, out).count() == spark.sparkContext.defaultParallelism
+    assert bag(read_token_store(spark, out)) == bag(plain.token_sequence(rows, end_id=1))
+
+
 def test_a_store_is_never_overwritten(spark, out):
     write_token_store(documents(spark, [(1, "")]), out, end_id=5)
     with pytest.raises(FileExistsError):
