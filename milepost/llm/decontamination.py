@@ -5,7 +5,8 @@
 2. Fingerprints are cut into four blocks. Two that differ in at most ``radius`` bits differ in at most a quarter of
    that in some block, and the index lists the items' blocks with all such variations. An equality join on the blocks
    therefore finds every fingerprint within the radius.
-3. The stretch of the document that lines up with the whole item is verified by the exact cosine of weighted shingles.
+3. The stretch of the document that lines up with the item is trimmed to its first and last shingle from that item, and
+   verified by the exact cosine of its weighted shingles with those of the whole item.
 
 Steps 1 and 2 run inside the scan. Only the stretches to verify are shuffled, never texts or windows.
 
@@ -41,8 +42,9 @@ class Matching:
     """What counts as an occurrence of an item, and how much of the index one scan of the documents may carry.
 
     A stretch matches if one of its windows is within ``radius`` bits of one of the item's, and the cosine of their
-    sets of ``shingle_words``-word shingles is at least ``min_similarity``. A verbatim occurrence always does. A
-    benchmark whose index has more than ``index_rows`` rows is worked off in several scans.
+    sets of ``shingle_words``-word shingles is at least ``min_similarity``. A verbatim occurrence always does; an
+    edited or shortened one is missed if none of its windows is close enough. A benchmark whose index has more than
+    ``index_rows`` rows is worked off in several scans.
     """
 
     radius: int = 7
@@ -68,7 +70,7 @@ def find_contamination(docs: DataFrame, benchmark: DataFrame, matching: Matching
     )
     texts = id_and_text(docs).select("doc_id", F.xxhash64("text").alias("text_hash"), _words().alias("words"))
     candidates = union_all(checkpoint(_candidates(texts, part, matching)) for part in _index_parts(items, matching))
-    best = F.max(F.struct("similarity", (-F.col("start")).alias("earliness"), F.size("stretch").alias("n_words")))
+    best = F.max(F.struct("similarity", (-F.col("start")).alias("earliness"), "n_words"))
     return (
         _with_similarity(candidates, items, matching.shingle_words)
         .where(F.col("similarity") >= matching.min_similarity)
@@ -206,7 +208,7 @@ def _candidates(texts: DataFrame, item_windows: DataFrame, matching: Matching) -
 
 
 def _with_similarity(candidates: DataFrame, items: DataFrame, shingle_words: int) -> DataFrame:
-    """Add ``item_id`` and ``similarity``, the weighted cosine of a stretch's shingles with those of its item.
+    """Add ``item_id`` and ``similarity``, the weighted cosine of a trimmed stretch's shingles with those of its item.
 
     An item's shingle weighs less the more items have it, as a template's do. One that the item lacks weighs fully.
     """
@@ -214,7 +216,7 @@ def _with_similarity(candidates: DataFrame, items: DataFrame, shingle_words: int
     def shingles(words: str) -> Column:
         starts = f"sequence(1, greatest(size({words}) - {shingle_words - 1}, 1))"
         shingle = f"array_join(slice({words}, place, {shingle_words}), ' ')"
-        return F.expr(f"array_distinct(transform({starts}, place -> {shingle}))")
+        return F.expr(f"transform({starts}, place -> {shingle})")
 
     def squared_weight(holders: Column) -> Column:
         return F.pow(F.log1p(n_items / holders), 2)
@@ -224,7 +226,8 @@ def _with_similarity(candidates: DataFrame, items: DataFrame, shingle_words: int
         foreign = F.size(F.filter(weights, F.isnull)) * squared_weight(F.lit(1))
         return F.round(shared / F.sqrt((shared + foreign) * F.col("total_weight")), 9)
 
-    n_items, held = items.count(), items.select("item", "item_id", F.explode(shingles("words")).alias("shingle"))
+    n_items = items.count()
+    held = items.select("item", "item_id", F.explode(F.array_distinct(shingles("words"))).alias("shingle"))
     weights = held.groupBy("shingle").agg(squared_weight(F.count("*")).alias("weight"))
     profiles = (
         skew_safe_join(held, weights, "shingle")
@@ -236,5 +239,25 @@ def _with_similarity(candidates: DataFrame, items: DataFrame, shingle_words: int
     )
     are_few = held.count() <= _BROADCAST_SHINGLES
     paired = candidates.join(F.broadcast(profiles), "item") if are_few else skew_safe_join(candidates, profiles, "item")
-    weighed = F.transform(shingles("stretch"), lambda shingle: F.try_element_at("weights", shingle))
-    return with_computed_once(paired, "similarity", let(weighed, cosine))
+    trimmed = _trimmed(with_computed_once(paired, "shingles", shingles("stretch")))
+    weighed = F.transform(F.array_distinct("shingles"), lambda shingle: F.try_element_at("weights", shingle))
+    return with_computed_once(trimmed, "similarity", let(weighed, cosine))
+
+
+def _trimmed(stretches: DataFrame) -> DataFrame:
+    """The stretches that hold a shingle of their item, cut down to the ``n_words`` from the first such to the last.
+
+    Otherwise the document's own words before or after a shortened quotation would count against it.
+    """
+
+    def foreign_at_head(shingles: Column) -> Column:
+        first_shared = F.get(F.array_intersect(shingles, F.map_keys("weights")), 0)
+        return F.array_position(shingles, first_shared).cast("int") - 1
+
+    ends = {"head": foreign_at_head(F.col("shingles")), "tail": foreign_at_head(F.reverse("shingles"))}
+    cut = {
+        "start": F.expr("start + head"),
+        "n_words": F.expr("size(stretch) - head - tail"),
+        "shingles": F.expr("slice(shingles, head + 1, size(shingles) - head - tail)"),
+    }
+    return stretches.where("arrays_overlap(shingles, map_keys(weights))").withColumns(ends).withColumns(cut)
