@@ -3,14 +3,17 @@
 import json
 import os
 from collections.abc import Callable, Sequence
-from itertools import batched, chain
+from itertools import batched, chain, repeat
 from pathlib import Path
+from string import ascii_letters
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import Broadcast
 from pyspark.sql import SparkSession
 from tokenizers import Tokenizer
+from tokenizers.pre_tokenizers import WhitespaceSplit
 
 from milepost.llm.arrays import as_lists, concatenated, list_offsets, offsets_of, split_words
 
@@ -31,6 +34,9 @@ _WORD_SPLITTERS = [
 # A control character that hardly any text holds.
 _SEPARATOR = "\x7f"
 
+# A plain word is ASCII letters, perhaps followed by these marks. The rules above only lower-case it and cut them off.
+_MARKS = ".,;:!?"
+
 Encoder = Callable[[pa.Array], pa.ListArray]
 
 
@@ -62,14 +68,19 @@ class Remembering:
 
     def __init__(self, encode: Encoder, capacity: int = 600_000) -> None:
         self._encode, self._capacity = encode, capacity
-        self._values, self._ids = pa.array([], pa.string()), id_lists([])
+        self._places: dict[str, int] = {}
+        self._ids = id_lists([])
 
     def __call__(self, values: pa.Array) -> pa.ListArray:
-        known = len(self._values)
-        coded = pa.concat_arrays([self._values, values]).dictionary_encode()
-        ids = pa.concat_arrays([self._ids, self._encode(coded.dictionary[known:])])
-        self._values, self._ids = coded.dictionary[: self._capacity], ids[: self._capacity]
-        return ids.take(coded.indices[known:])
+        coded, known = values.dictionary_encode(), len(self._ids)
+        distinct = coded.dictionary.to_numpy(zero_copy_only=False)
+        places = np.fromiter(map(self._places.get, distinct, repeat(-1)), np.int64, len(distinct))
+        new = np.flatnonzero(places < 0)
+        places[new] = known + np.arange(len(new))
+        ids = pa.concat_arrays([self._ids, self._encode(coded.dictionary.take(new))])
+        self._places.update(zip(distinct[new], range(known, self._capacity), strict=False))
+        self._ids = ids[: self._capacity]
+        return ids.take(places).take(coded.indices)
 
 
 def word_by_word(encode_words: Encoder) -> Encoder:
@@ -107,4 +118,47 @@ def library_encoder(file_content: str) -> Encoder:
             return encode_each(words)
         return as_lists(ids[~is_separator], offsets_of(np.diff(ends, prepend=-1) - 1))
 
-    return word_by_word(encode_together) if encodes_word_by_word(json.loads(file_content)) else encode_each
+    description = json.loads(file_content)
+    if not encodes_word_by_word(description):
+        return encode_each
+    spells_no_special = all(token["content"].strip(ascii_letters + _MARKS) for token in description["added_tokens"])
+    if spells_no_special and description["model"].get("end_of_word_suffix"):
+        return _plain_words_apart(_letters_by_model(tokenizer, encode_together))
+    return word_by_word(encode_together)
+
+
+def _plain_words_apart(encode_words: Encoder) -> Encoder:
+    """Like :func:`word_by_word`, but ``Word``, ``word,`` and ``word.`` are remembered as one word and their marks."""
+    remembering = Remembering(encode_words)
+
+    def encode(texts: pa.Array) -> pa.ListArray:
+        words = split_words(texts)
+        coded = words.flatten().dictionary_encode()
+        stems, marks = pc.ascii_rtrim(coded.dictionary, _MARKS), pc.ascii_ltrim(coded.dictionary, ascii_letters)
+        apart = pc.binary_join_element_wise(pc.ascii_lower(stems), marks, " ")
+        parts = split_words(pc.if_else(pc.ascii_is_alpha(stems), apart, coded.dictionary))
+        ids = concatenated(remembering(parts.flatten()), list_offsets(parts))
+        return concatenated(ids.take(coded.indices), list_offsets(words))
+
+    return encode
+
+
+def _letters_by_model(tokenizer: Tokenizer, encode_others: Encoder) -> Encoder:
+    """Hand words of small ASCII letters straight to the library's model: its costly rules would change nothing."""
+    bare = Tokenizer(tokenizer.model)
+    bare.pre_tokenizer = WhitespaceSplit()
+    suffix = tokenizer.model.end_of_word_suffix
+    final_ids = np.array([own for token, own in bare.get_vocab().items() if token.endswith(suffix)], np.int32)
+
+    def encode(words: pa.Array) -> pa.ListArray:
+        is_other = ~np.asarray(pc.and_(pc.ascii_is_alpha(words), pc.ascii_is_lower(words)))
+        letters = words.filter(~is_other).to_numpy(zero_copy_only=False)
+        calls = (bare.encode_batch_fast([" ".join(few)], add_special_tokens=False) for few in batched(letters, 256))
+        ids = id_lists([encoding.ids for encoding in chain.from_iterable(calls)]).flatten()
+        ends = np.flatnonzero(np.isin(ids.to_numpy(), final_ids))
+        if len(ends) != len(letters):
+            return encode_others(words)
+        both = pa.concat_arrays([as_lists(ids, np.append(0, ends + 1)), encode_others(words.filter(is_other))])
+        return both.take(np.where(is_other, len(letters) + np.cumsum(is_other), np.cumsum(~is_other)) - 1)
+
+    return encode

@@ -1,5 +1,6 @@
 """Shards of directly addressable codes, and the store that they form."""
 
+import random
 import shutil
 from pathlib import Path
 
@@ -9,6 +10,7 @@ import pytest
 
 from milepost.llm.addressable_codes import Shard, write_shard
 from milepost.llm.token_store import read_manifest, read_token_store, tokens_at, write_token_store
+from milepost.llm.tokenizer_files import Remembering, id_lists, library_encoder
 from tests.llm import plain
 from tests.llm.builders import bag, documents, odd_rows, prose, with_clashes
 
@@ -44,6 +46,27 @@ def test_one_token_takes_a_few_pages_and_common_ones_few_bits():
     assert file.bytes_read < 40_000 and file.file.size() < 0.85 * ids.astype(np.uint16).nbytes
 
 
+@pytest.mark.parametrize("name", ["word_bpe_49k.json", "byte_bpe_50k.json"])
+def test_no_shortcut_changes_the_ids_that_the_library_gives_a_whole_text(name):
+    rng, encode = random.Random(1), library_encoder(Path(plain.tokenizer_path(name)).read_text(encoding="utf-8"))
+    bits = [*"aBz.,;:!?'7é\u0301ΣİK\x7f\u00a0\n    ", "The", "word", "'s", "</w>", "<|endoftext|>", "<|ENDOFTEXT|>"]
+    mixed = [["".join(rng.choices(bits, k=rng.randint(0, 30))) for _ in range(3000)] for _ in range(2)]
+    for texts in ([""], ["only letters"], ["12 ?!"], *mixed, mixed[0]):
+        assert encode(pa.array(texts)).to_pylist() == plain.token_ids(texts, name)
+
+
+def test_values_beyond_the_capacity_are_encoded_once_a_batch():
+    asked = []
+
+    def lengths(values):
+        asked.append(values.to_pylist())
+        return id_lists([[len(value)] for value in asked[-1]])
+
+    remembering, values = Remembering(lengths, capacity=2), pa.array(["a", "bb", "a", "ccc", "ccc"])
+    assert remembering(values).to_pylist() == remembering(values).to_pylist() == [[1], [2], [1], [3], [3]]
+    assert asked == [["a", "bb", "ccc"], ["ccc"]]
+
+
 def test_odd_rows_form_one_sequence_in_id_order(spark, out):
     rows = [*odd_rows(), *[(1000 - seed, prose(seed, seed)) for seed in range(150)]]
     write_token_store(with_clashes(documents(spark, rows)), out, end_id=1, tokens_per_shard=1000)
