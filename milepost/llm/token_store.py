@@ -27,7 +27,7 @@ TOKENS_PER_SHARD = 2 << 20
 
 # A task remembers the words that it has encoded, so large tasks encode less.
 _BYTES_PER_TASK = 192 << 20
-_BYTES_AT_A_TIME = 5 << 20
+_BYTES_AT_A_TIME = 3 << 20
 
 
 def write_token_store(

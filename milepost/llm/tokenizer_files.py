@@ -36,6 +36,7 @@ _SEPARATOR = "\x7f"
 
 # A plain word is ASCII letters, perhaps followed by these marks. The rules above only lower-case it and cut them off.
 _MARKS = ".,;:!?"
+_REMEMBERED_STEMS = 340_000
 
 Encoder = Callable[[pa.Array], pa.ListArray]
 
@@ -129,7 +130,7 @@ def library_encoder(file_content: str) -> Encoder:
 
 def _plain_words_apart(encode_words: Encoder) -> Encoder:
     """Like :func:`word_by_word`, but ``Word``, ``word,`` and ``word.`` are remembered as one word and their marks."""
-    remembering = Remembering(encode_words)
+    remembering = Remembering(encode_words, _REMEMBERED_STEMS)
 
     def encode(texts: pa.Array) -> pa.ListArray:
         words = split_words(texts)
