@@ -67,7 +67,7 @@ class Remembering:
     It remembers the first ``capacity`` values, among which are the common ones. Later ones are encoded once a batch.
     """
 
-    def __init__(self, encode: Encoder, capacity: int = 600_000) -> None:
+    def __init__(self, encode: Encoder, capacity: int = 170_000) -> None:
         self._encode, self._capacity = encode, capacity
         self._places: dict[str, int] = {}
         self._ids = id_lists([])
