@@ -1,7 +1,7 @@
 """Finding benchmark items inside documents, with DataFrame functions only.
 
-1. Items are sorted into size classes. Every document is covered with windows of each class's size, closely enough
-   that one of them falls inside any occurrence of an item, and each window gets a 64-bit SimHash of its words.
+1. Documents and items are covered with windows as long as a shingle, one at every word, and each window gets a 64-bit
+   SimHash of its words. Whatever is similar to an item shares a shingle with it, and so a fingerprint.
 2. Fingerprints are cut into four blocks. Two that differ in at most ``radius`` bits differ in at most a quarter of
    that in some block, and the index lists the items' blocks with all such variations. An equality join on the blocks
    therefore finds every fingerprint within the radius.
@@ -27,10 +27,7 @@ from milepost.llm.frames import id_and_text, whole_text, without_documents
 from milepost.operators.rows import skew_safe_join, union_all, with_computed_once
 from milepost.session import checkpoint
 
-# Window sizes in words, each with the step between a document's windows. An item takes the largest that fits it at
-# every phase of the step, which is 70% or more of its length up to the last class. Odd sizes leave no vote tied.
-_STEPS = {size: max(1, size // 5) for size in (1, 3, 5, 7, 9, 11, 15, 19, 23, 29, 35, 43, 51, 63)}
-_VOTERS = max(_STEPS)
+_VOTERS = 63
 _BLOCKS, _BLOCK_BITS = 4, 16
 
 # The items' weighted shingles are broadcast up to this number. Beyond it there are items enough to spread a join.
@@ -41,10 +38,9 @@ _BROADCAST_SHINGLES = 1_000_000
 class Matching:
     """What counts as an occurrence of an item, and how much of the index one scan of the documents may carry.
 
-    A stretch matches if one of its windows is within ``radius`` bits of one of the item's, and the cosine of their
-    sets of ``shingle_words``-word shingles is at least ``min_similarity``. A verbatim occurrence always does; an
-    edited or shortened one is missed if none of its windows is close enough. A benchmark whose index has more than
-    ``index_rows`` rows is worked off in several scans.
+    A stretch matches if the cosine of its set of ``shingle_words``-word shingles with the item's is at least
+    ``min_similarity``. Windows within ``radius`` bits of one of the item's lead to it. A benchmark whose index has more
+    than ``index_rows`` rows is worked off in several scans.
     """
 
     radius: int = 7
@@ -102,17 +98,18 @@ def drop_contaminated(docs: DataFrame, benchmark: DataFrame, matching: Matching
     return without_documents(docs, find_contamination(docs, benchmark, matching))
 
 
-def with_simhash(rows: DataFrame, hashes: Column) -> DataFrame:
+def with_simhash(rows: DataFrame, hashes: Column, most: int = _VOTERS) -> DataFrame:
     """Add ``fingerprint``, in which each bit is the majority of that bit in up to 63 ``hashes``. Ties give 0.
 
     All 64 bits are counted at once by a tree of full adders, which is straight-line code for Spark to compile.
-    ``digits[k]`` lists the numbers whose bits each stand for ``2 ** k`` votes.
+    ``digits[k]`` lists the numbers whose bits each stand for ``2 ** k`` votes. The tree is smaller if no row has
+    more than ``most`` hashes.
     """
-    carried = rows.columns
+    carried, voters = rows.columns, min(2 ** most.bit_length() - 1, _VOTERS)
     rows = rows.withColumn("_hashes", hashes)
     # Absent voters cancel out, as they vote for all zeros and all ones in turn.
-    votes = [f"coalesce(get(_hashes, {place}), {-(place % 2)}L)" for place in range(_VOTERS)]
-    digits = [votes, *[[] for _ in range(_VOTERS.bit_length() - 1)]]
+    votes = [f"coalesce(get(_hashes, {place}), {-(place % 2)}L)" for place in range(voters)]
+    digits = [votes, *[[] for _ in range(voters.bit_length() - 1)]]
     while not digits[-1]:
         digits = _add_triples(_add_triples(digits))
         names = [[f"_digit_{weight}_{place}" for place in range(len(terms))] for weight, terms in enumerate(digits)]
@@ -172,19 +169,17 @@ def _with_hashes(rows: DataFrame) -> DataFrame:
     return rows.withColumn("hashes", F.expr("transform(words, word -> xxhash64(word))"))
 
 
-def _fingerprints(rows: DataFrame) -> DataFrame:
-    """One row for every ``step``-th window of ``size`` words, with its ``position`` and ``fingerprint``."""
-    windows = rows.withColumn("position", F.expr("explode(sequence(0, greatest(size(hashes) - size, 0), step))"))
-    return with_simhash(windows, F.expr("slice(hashes, position + 1, size)"))
+def _fingerprints(rows: DataFrame, matching: Matching) -> DataFrame:
+    """One row for every window of ``size`` words, with its ``position`` and ``fingerprint``."""
+    windows = rows.withColumn("position", F.expr("explode(sequence(0, greatest(size(hashes) - size, 0)))"))
+    return with_simhash(windows, F.expr("slice(hashes, position + 1, size)"), matching.shingle_words)
 
 
 def _index_parts(items: DataFrame, matching: Matching) -> Iterator[DataFrame]:
     """The fingerprints of all windows of all items, in parts that were counted to give a small enough index."""
-    fitting = [F.when(F.size("words") >= size + step - 1, size) for size, step in _STEPS.items()]
-    sized = _with_hashes(items).withColumns({"size": F.greatest(*fitting), "step": F.lit(1)})
-    windows = checkpoint(
-        _fingerprints(sized).selectExpr("item", "size(words) AS length", "size", "position AS offset", "fingerprint")
-    )
+    sized = _with_hashes(items).withColumn("size", F.least(F.size("words"), F.lit(matching.shingle_words)))
+    described = ("item", "size(words) AS length", "size", "position AS offset", "fingerprint")
+    windows = checkpoint(_fingerprints(sized, matching).selectExpr(*described))
     most = max(1, matching.index_rows // (_BLOCKS * len(_variations(matching.radius))))
     parts = max(1, math.ceil(windows.count() / most))
     draw = F.xxhash64("item", "offset")
@@ -195,9 +190,8 @@ def _index_parts(items: DataFrame, matching: Matching) -> Iterator[DataFrame]:
 
 def _candidates(texts: DataFrame, item_windows: DataFrame, matching: Matching) -> DataFrame:
     """The stretches of documents that a close pair of windows lines up with a whole item."""
-    sizes = sorted(item_windows.agg(F.collect_set("size")).first()[0]) or [_VOTERS]
-    classes = F.array(*[F.struct(F.lit(size).alias("size"), F.lit(_STEPS[size]).alias("step")) for size in sizes])
-    windows = _fingerprints(_with_hashes(texts).select("*", F.inline(classes)))
+    sizes = sorted(item_windows.agg(F.collect_set("size")).first()[0]) or [matching.shingle_words]
+    windows = _fingerprints(_with_hashes(texts).withColumn("size", F.explode(F.lit(sizes))), matching)
     return (
         within_radius(windows, item_windows, matching.radius)
         .withColumn("start", F.expr("greatest(position - offset, 0)"))
