@@ -5,10 +5,11 @@
 2. Fingerprints are cut into four blocks. Two that differ in at most ``radius`` bits differ in at most a quarter of
    that in some block, and the index lists the items' blocks with all such variations. An equality join on the blocks
    therefore finds every fingerprint within the radius.
-3. The stretch of the document that lines up with the item is trimmed to its first and last shingle from that item, and
-   verified by the exact cosine of its weighted shingles with those of the whole item.
+3. A document whose windows meet enough of an item's weight is searched whole for its best stretch, of any length, by
+   the exact cosine of the stretch's weighted shingles with those of the whole item.
 
-Steps 1 and 2 run inside the scan. Only the stretches to verify are shuffled, never texts or windows.
+Steps 1 and 2 run inside one scan, and step 3 in another. Only the windows that meet an item are shuffled, and the texts
+only if there are too many candidates to broadcast.
 
 See Charikar, "Similarity estimation techniques from rounding algorithms" (2002), and Norouzi, Punjani and Fleet,
 "Fast search in Hamming space with multi-index hashing" (2012).
@@ -19,11 +20,11 @@ from collections.abc import Iterator
 from dataclasses import dataclass
 from itertools import batched, chain
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from milepost.functions import let
-from milepost.llm.frames import id_and_text, whole_text, without_documents
+from milepost.llm.frames import broadcast_if_few, id_and_text, whole_text, without_documents
 from milepost.operators.rows import skew_safe_join, union_all, with_computed_once
 from milepost.session import checkpoint
 
@@ -32,6 +33,10 @@ _BLOCKS, _BLOCK_BITS = 4, 16
 
 # The items' weighted shingles are broadcast up to this number. Beyond it there are items enough to spread a join.
 _BROADCAST_SHINGLES = 1_000_000
+_BROADCAST_CANDIDATES = 1_000_000
+
+# Room for the rounding of sums of weights.
+_SLACK = 1e-6
 
 
 @dataclass(frozen=True)
@@ -39,8 +44,8 @@ class Matching:
     """What counts as an occurrence of an item, and how much of the index one scan of the documents may carry.
 
     A stretch matches if the cosine of its set of ``shingle_words``-word shingles with the item's is at least
-    ``min_similarity``. Windows within ``radius`` bits of one of the item's lead to it. A benchmark whose index has more
-    than ``index_rows`` rows is worked off in several scans.
+    ``min_similarity``. Windows within ``radius`` bits of one of the item's lead to it, and none is missed at any
+    radius. A benchmark whose index has more than ``index_rows`` rows is worked off in several scans.
     """
 
     radius: int = 7
@@ -63,12 +68,16 @@ def find_contamination(docs: DataFrame, benchmark: DataFrame, matching: Matching
         .where("size(words) > 0")
         .distinct()
         .withColumn("item", F.xxhash64("item_id", "words"))
+        .withColumn("size", F.least(F.size("words"), F.lit(matching.shingle_words)))
     )
-    texts = id_and_text(docs).select("doc_id", F.xxhash64("text").alias("text_hash"), _words().alias("words"))
-    candidates = union_all(checkpoint(_candidates(texts, part, matching)) for part in _index_parts(items, matching))
+    n_items = items.count()
+    held = checkpoint(_weighted_shingles(items, n_items))
+    texts = id_and_text(docs).select(F.struct("doc_id", F.xxhash64("text").alias("text_hash")).alias("key"), "text")
+    candidates = broadcast_if_few(checkpoint(_candidates(texts, held, matching)), _BROADCAST_CANDIDATES)
+    suspects = skew_safe_join(texts, candidates, "key").select("key.*", "item", "text")
     best = F.max(F.struct("similarity", (-F.col("start")).alias("earliness"), "n_words"))
     return (
-        _with_similarity(candidates, items, matching.shingle_words)
+        _stretches(_trimmed(_with_profile(suspects, held)), n_items)
         .where(F.col("similarity") >= matching.min_similarity)
         .groupBy("doc_id", "text_hash", "item_id")
         .agg(best.alias("best"))
@@ -165,93 +174,125 @@ def _words() -> Column:
     return F.regexp_extract_all(F.lower(whole_text()), F.lit(r"[\p{L}\p{N}]+"), 0)
 
 
-def _with_hashes(rows: DataFrame) -> DataFrame:
-    return rows.withColumn("hashes", F.expr("transform(words, word -> xxhash64(word))"))
+def _shingles() -> Column:
+    starts = "sequence(1, greatest(size(words) - size + 1, 1))"
+    return F.expr(f"transform({starts}, place -> array_join(slice(words, place, size), ' '))")
+
+
+def _hashes(words: Column) -> Column:
+    return F.transform(words, lambda word: F.xxhash64(word))
 
 
-def _fingerprints(rows: DataFrame, matching: Matching) -> DataFrame:
-    """One row for every window of ``size`` words, with its ``position`` and ``fingerprint``."""
-    windows = rows.withColumn("position", F.expr("explode(sequence(0, greatest(size(hashes) - size, 0)))"))
-    return with_simhash(windows, F.expr("slice(hashes, position + 1, size)"), matching.shingle_words)
+def _squared_weight(n_items: int, holders: Column) -> Column:
+    return F.pow(F.log1p(n_items / holders), 2)
 
 
-def _index_parts(items: DataFrame, matching: Matching) -> Iterator[DataFrame]:
-    """The fingerprints of all windows of all items, in parts that were counted to give a small enough index."""
-    sized = _with_hashes(items).withColumn("size", F.least(F.size("words"), F.lit(matching.shingle_words)))
-    described = ("item", "size(words) AS length", "size", "position AS offset", "fingerprint")
-    windows = checkpoint(_fingerprints(sized, matching).selectExpr(*described))
+def _weighted_shingles(items: DataFrame, n_items: int) -> DataFrame:
+    """Each item's distinct shingles. One has the less ``weight`` the more items have it, as a template's do."""
+    held = items.select("item", "item_id", "size", F.explode(F.array_distinct(_shingles())).alias("shingle"))
+    weights = held.groupBy("shingle").agg(_squared_weight(n_items, F.count("*")).alias("weight"))
+    return skew_safe_join(held, weights, "shingle")
+
+
+def _candidates(texts: DataFrame, held: DataFrame, matching: Matching) -> DataFrame:
+    """Each document's ``key`` with each ``item`` of which it may hold enough to match.
+
+    A match holds at least ``min_similarity ** 2`` of the item's weight. The lightest shingles, up to half of that, stay
+    out of the index, so that a template pairs few documents with its items. The other half must then be met in it.
+    """
+    half, own = matching.min_similarity**2 / 2 - _SLACK, Window.partitionBy("item")
+    indexed = (
+        held.withColumn("share", F.col("weight") / F.sum("weight").over(own))
+        .withColumn("so_far", F.sum("share").over(own.orderBy("weight", "shingle")))
+        .where(F.col("so_far") > half)
+    )
+    met = union_all(checkpoint(_shares_met(texts, part, matching)) for part in _index_parts(indexed, matching))
+    return met.groupBy("key", "item").agg(F.sum("share").alias("share")).where(F.col("share") >= half).drop("share")
+
+
+def _index_parts(indexed: DataFrame, matching: Matching) -> Iterator[DataFrame]:
+    """The fingerprints of the items' shingles, in parts that were counted to give a small enough index."""
+    windows = with_simhash(indexed, _hashes(F.split("shingle", " ")), matching.shingle_words)
+    windows = checkpoint(windows.selectExpr("item", "xxhash64(item, shingle) AS draw", "share", "size", "fingerprint"))
     most = max(1, matching.index_rows // (_BLOCKS * len(_variations(matching.radius))))
     parts = max(1, math.ceil(windows.count() / most))
-    draw = F.xxhash64("item", "offset")
+    draw = F.col("draw")
     while parts > 1 and windows.groupBy(F.pmod(draw, F.lit(parts))).count().agg(F.max("count")).first()[0] > most:
         parts = math.ceil(1.25 * parts)
     return (windows.where(F.pmod(draw, F.lit(parts)) == part) for part in range(parts))
 
 
-def _candidates(texts: DataFrame, item_windows: DataFrame, matching: Matching) -> DataFrame:
-    """The stretches of documents that a close pair of windows lines up with a whole item."""
+def _shares_met(texts: DataFrame, item_windows: DataFrame, matching: Matching) -> DataFrame:
+    """For each document and item, the ``share`` of the item's weight that windows of the document come close to."""
     sizes = sorted(item_windows.agg(F.collect_set("size")).first()[0]) or [matching.shingle_words]
-    windows = _fingerprints(_with_hashes(texts).withColumn("size", F.explode(F.lit(sizes))), matching)
-    return (
-        within_radius(windows, item_windows, matching.radius)
-        .withColumn("start", F.expr("greatest(position - offset, 0)"))
-        .withColumn("stretch", F.expr("slice(words, start + 1, position - offset + length - start)"))
-        .select("doc_id", "text_hash", "item", "start", "stretch")
-        .distinct()
+    places = (
+        texts.select("key", _hashes(_words()).alias("hashes"))
+        .withColumn("size", F.explode(F.lit(sizes)))
+        .withColumn("position", F.expr("explode(sequence(0, greatest(size(hashes) - size, 0)))"))
     )
+    windows = with_simhash(places, F.expr("slice(hashes, position + 1, size)"), matching.shingle_words)
+    met = within_radius(windows, item_windows, matching.radius).select("key", "item", "draw", "share").distinct()
+    return met.groupBy("key", "item").agg(F.sum("share").alias("share"))
 
 
-def _with_similarity(candidates: DataFrame, items: DataFrame, shingle_words: int) -> DataFrame:
-    """Add ``item_id`` and ``similarity``, the weighted cosine of a trimmed stretch's shingles with those of its item.
-
-    An item's shingle weighs less the more items have it, as a template's do. One that the item lacks weighs fully.
-    """
-
-    def shingles(words: str) -> Column:
-        starts = f"sequence(1, greatest(size({words}) - {shingle_words - 1}, 1))"
-        shingle = f"array_join(slice({words}, place, {shingle_words}), ' ')"
-        return F.expr(f"transform({starts}, place -> {shingle})")
-
-    def squared_weight(holders: Column) -> Column:
-        return F.pow(F.log1p(n_items / holders), 2)
-
-    def cosine(weights: Column) -> Column:
-        shared = F.aggregate(F.array_compact(weights), F.lit(0.0), lambda so_far, weight: so_far + weight)
-        foreign = F.size(F.filter(weights, F.isnull)) * squared_weight(F.lit(1))
-        return F.round(shared / F.sqrt((shared + foreign) * F.col("total_weight")), 9)
-
-    n_items = items.count()
-    held = items.select("item", "item_id", F.explode(F.array_distinct(shingles("words"))).alias("shingle"))
-    weights = held.groupBy("shingle").agg(squared_weight(F.count("*")).alias("weight"))
-    profiles = (
-        skew_safe_join(held, weights, "shingle")
-        .groupBy("item", "item_id")
-        .agg(
-            F.map_from_entries(F.collect_list(F.struct("shingle", "weight"))).alias("weights"),
-            F.sum("weight").alias("total_weight"),
-        )
+def _with_profile(suspects: DataFrame, held: DataFrame) -> DataFrame:
+    """Add the text's ``shingles``, and the item's ``item_id``, shingle ``size``, ``weights`` and ``total_weight``."""
+    profiles = held.groupBy("item", "item_id", "size").agg(
+        F.map_from_entries(F.collect_list(F.struct("shingle", "weight"))).alias("weights"),
+        F.sum("weight").alias("total_weight"),
     )
     are_few = held.count() <= _BROADCAST_SHINGLES
-    paired = candidates.join(F.broadcast(profiles), "item") if are_few else skew_safe_join(candidates, profiles, "item")
-    trimmed = _trimmed(with_computed_once(paired, "shingles", shingles("stretch")))
-    weighed = F.transform(F.array_distinct("shingles"), lambda shingle: F.try_element_at("weights", shingle))
-    return with_computed_once(trimmed, "similarity", let(weighed, cosine))
-
+    paired = suspects.join(F.broadcast(profiles), "item") if are_few else skew_safe_join(suspects, profiles, "item")
+    return with_computed_once(with_computed_once(paired, "words", _words()), "shingles", _shingles())
 
-def _trimmed(stretches: DataFrame) -> DataFrame:
-    """The stretches that hold a shingle of their item, cut down to the ``n_words`` from the first such to the last.
 
-    Otherwise the document's own words before or after a shortened quotation would count against it.
-    """
+def _trimmed(pairs: DataFrame) -> DataFrame:
+    """The texts that hold a shingle of their item, cut down from the first such, at ``head``, to the last."""
 
     def foreign_at_head(shingles: Column) -> Column:
         first_shared = F.get(F.array_intersect(shingles, F.map_keys("weights")), 0)
         return F.array_position(shingles, first_shared).cast("int") - 1
 
     ends = {"head": foreign_at_head(F.col("shingles")), "tail": foreign_at_head(F.reverse("shingles"))}
-    cut = {
-        "start": F.expr("start + head"),
-        "n_words": F.expr("size(stretch) - head - tail"),
-        "shingles": F.expr("slice(shingles, head + 1, size(shingles) - head - tail)"),
+    cut = F.expr("slice(shingles, head + 1, size(shingles) - head - tail)")
+    return pairs.where("arrays_overlap(shingles, map_keys(weights))").withColumns(ends).withColumn("shingles", cut)
+
+
+def _stretches(pairs: DataFrame, n_items: int) -> DataFrame:
+    """For each run of shared shingles, ``start``, ``n_words`` and ``similarity`` of the best stretch that it begins.
+
+    A shared shingle never lowers the cosine, so no better stretch begins elsewhere. A shingle that the item lacks
+    weighs fully, and one that the stretch already has counts no more.
+    """
+
+    def in_text_order(by_shingle: Column) -> Column:
+        def step(own: Column, rank: Column) -> Column:
+            before = F.get(by_shingle, rank - 1)
+            last_seen = F.when(before["shingle"] == own["shingle"], before["place"]).otherwise(-1)
+            return _record(place=own["place"], last_seen=last_seen, weight=F.try_element_at("weights", own["shingle"]))
+
+        return F.sort_array(F.transform(by_shingle, step))
+
+    def extended(so_far: Column, step: Column) -> Column:
+        is_new = (step["last_seen"] < F.col("first")).cast("int")
+        shared = so_far["shared"] + is_new * F.coalesce(step["weight"], F.lit(0.0))
+        whole = so_far["whole"] + is_new * F.coalesce(step["weight"], _squared_weight(n_items, F.lit(1)))
+        here = _record(cosine=shared / F.sqrt(whole * F.col("total_weight")), last=step["place"])
+        best = F.when(step["weight"].isNull(), so_far["best"]).otherwise(F.greatest(so_far["best"], here))
+        return _record(shared=shared, whole=whole, best=best)
+
+    placed = F.sort_array(F.transform("shingles", lambda shingle, place: _record(shingle=shingle, place=place)))
+    firsts = "filter(steps, step -> step.weight IS NOT NULL AND get(steps, step.place - 1).weight IS NULL).place"
+    runs = with_computed_once(pairs, "steps", let(placed, in_text_order)).withColumn("first", F.explode(F.expr(firsts)))
+    empty = _record(shared=F.lit(0.0), whole=F.lit(0.0), best=_record(cosine=F.lit(0.0), last=F.col("first")))
+    best = F.aggregate(F.expr("slice(steps, first + 1, size(steps) - first)"), empty, extended)["best"]
+    described = {
+        "start": F.expr("head + first"),
+        "n_words": F.expr("best.last - first + size"),
+        "similarity": F.round("best.cosine", 9),
     }
-    return stretches.where("arrays_overlap(shingles, map_keys(weights))").withColumns(ends).withColumns(cut)
+    return with_computed_once(runs, "best", best).withColumns(described)
+
+
+def _record(**fields: Column) -> Column:
+    return F.struct(*[value.alias(name) for name, value in fields.items()])
